@@ -48,9 +48,18 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
+def to_numbers(texts: Sequence[Column | str]) -> Column:
+    """An array with :func:`to_number` of several texts.
+
+    One loop over an array keeps the generated code short. Dozens of separate conversions make a
+    method that is too long for the JVM to compile, and run five times slower.
+    """
+    return F.transform(F.array(*texts).cast("array<string>"), to_number)
+
+
 def marker_to_null(text: Column) -> Column:
     """A cell of an export file, with empty text and the missing markers turned into null."""
-    return F.when(~F.array_contains(text_array(MISSING_MARKERS), text), text)
+    return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
 def type_label(present_count: Column, number_count: Column) -> Column:

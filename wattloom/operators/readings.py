@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.cells import is_present, nan_to_null
 from wattloom.functions.clock import parse_date, parse_slot, parse_slot_no
+from wattloom.operators.reshape import with_computed_once
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
@@ -24,18 +25,13 @@ def loaded(readings: DataFrame) -> DataFrame:
     return without_nan(readings.where(is_present("load_mw")))
 
 
-def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is costly to compute, and keep the rows in which it is not null.
-
-    Catalyst would copy the expression into the filter and evaluate it twice. It cannot push a
-    filter through a generator, so the value is passed through one.
-    """
-    return rows.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
+def _with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    return with_computed_once(rows, name, value).where(F.col(name).isNotNull())
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
     """The rows with a readable ``obs_date``, as ``obs_day``, ``obs_year`` and ``obs_month``."""
-    return with_required(rows, "obs_day", parse_date(F.col("obs_date"))).withColumns(
+    return _with_parsed(rows, "obs_day", parse_date(F.col("obs_date"))).withColumns(
         {"obs_year": F.year("obs_day"), "obs_month": F.month("obs_day")}
     )
 
@@ -47,7 +43,7 @@ def dated(readings: DataFrame) -> DataFrame:
 
 def timed(readings: DataFrame) -> DataFrame:
     """The loaded rows with a readable date and time, at any minute, as ``slot``."""
-    return with_required(loaded(readings), "slot", parse_slot(F.col("obs_date"), F.col("obs_time")))
+    return _with_parsed(loaded(readings), "slot", parse_slot(F.col("obs_date"), F.col("obs_time")))
 
 
 def points(readings: DataFrame, columns: Sequence[str] = ("load_mw",)) -> DataFrame:
@@ -58,7 +54,7 @@ def points(readings: DataFrame, columns: Sequence[str] = ("load_mw",)) -> DataFr
     """
     slot_no = parse_slot_no(F.col("obs_date"), F.col("obs_time"))
     return (
-        with_required(loaded(readings), "slot_no", slot_no)
+        _with_parsed(loaded(readings), "slot_no", slot_no)
         .groupBy("site_id", "slot_no")
         .agg(*(F.max_by(name, "reading_id").alias(name) for name in columns))
     )

@@ -1,4 +1,4 @@
-"""From wide rows to long ones."""
+"""Changing the shape of rows without shuffling them."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from wattloom.functions.cells import text_array
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is costly to compute and will be filtered on.
+
+    Catalyst would copy the expression into the filter and evaluate it again. It cannot push a
+    filter through a generator, so the value is passed through one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def melt(rows: DataFrame, keep: Sequence[Column | str], cells: Sequence[Column | str]) -> DataFrame:
     """One row per cell, as ``position`` (from 0) and ``value``.
 

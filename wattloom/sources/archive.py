@@ -33,7 +33,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_P
     """Lay archived lines out as Latin-1 files, in place of those restored there earlier.
 
     One file is one task's work, so a long export becomes several volumes that each start with
-    its header line: ``<folder>/export=<file name>/volume=<number>/<part>.txt``.
+    its header line: ``<folder>/volume=<number>/export=<file name>/<part>.txt``.
     """
     outlines = file_outlines(lines).withColumn(
         "volumes", F.ceil(F.col("line_count") / lines_per_volume)
@@ -53,10 +53,10 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_P
             # The text sink writes the bytes of a string as they are.
             F.encode("line_text", ENCODING).cast("string").alias("value"),
         )
-        .repartition("export", "volume")
-        .sortWithinPartitions("export", "volume", "line_no")
+        .repartition("volume", "export")
+        .sortWithinPartitions("volume", "export", "line_no")
         .drop("line_no")
-        .write.partitionBy("export", "volume")
+        .write.partitionBy("volume", "export")
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .text(folder)
@@ -65,4 +65,4 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_P
 
 def restored_pattern(folder: str, names: str = FINAL_EXPORTS) -> str:
     """The path pattern that selects restored exports by their file names."""
-    return f"{folder}/export={names}"
+    return f"{folder}/volume=*/export={names}"

@@ -6,7 +6,7 @@ asks for. A second, small table says for each split where its file keeps each co
 number its first row has, and a join brings the two together.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.columns import DATA_COLUMNS, HEADERS, NUMERIC_COLUMNS
-from wattloom.functions.cells import column, text_array, to_number, type_label
+from wattloom.columns import DATA_COLUMNS, HEADERS
+from wattloom.functions.cells import text_array, to_numbers
 from wattloom.functions.lines import ENCODING, cell_at, cell_index, is_blank, split_cells
 from wattloom.operators.joins import lookup
-from wattloom.operators.reshape import melt
+from wattloom.operators.reshape import with_computed_once
 from wattloom.operators.windows import over_groups, sum_before
 from wattloom.sources.workspace import checkpointed
 
@@ -30,63 +30,41 @@ _RESERVED_NAMES = ("row_index", "file_name", *DATA_COLUMNS)
 class Exports:
     """The data rows of a set of export files, as text.
 
-    ``rows`` has ``row_index`` (from 0, by file name and line), ``file_name`` and ``cells``, an
-    array in the order of ``headers``. ``headers`` maps each column's name to its exact header, in
-    order of first appearance.
+    ``headers`` maps each column's name to its exact header, in order of first appearance.
+    ``rows`` has ``row_index`` (from 0, by file name and line), ``file_name``, ``cells`` (an array
+    in the order of ``headers``) and ``is_kept``. A row is kept if it has a consumption; those at
+    :15 and :45 have none, nor do footers.
     """
 
     rows: DataFrame
     headers: Mapping[str, str]
 
-    def text(self, name: str) -> Column:
-        """The cells of a column as written; null throughout if no file has it."""
-        if name not in self.headers:
-            return F.lit(None).cast("string")
-        return self.text_at(F.lit(list(self.headers).index(name)))
-
-    def text_at(self, position: Column) -> Column:
-        """The cells of the column at a position of ``headers``."""
-        return cell_at(F.col("cells"), F.get("indexes", position))
-
-    @property
-    def is_kept(self) -> Column:
-        """Whether a row has a consumption. Those at :15 and :45 have none, nor do footers."""
-        return self.text("load_mw").isNotNull()
-
     def require(self, names: Iterable[str]) -> None:
         """Fail if one of these usual columns is in no file."""
         if absent := [HEADERS[name] for name in names if name not in self.headers]:
             raise ValueError(f"No export file has the columns {absent}.")
 
-    def cells(self) -> DataFrame:
-        """One row per cell: ``row_index``, ``is_kept``, ``position`` and ``value``."""
-        positions = F.sequence(F.lit(0), F.lit(len(self.headers) - 1))
-        return self.rows.select(
-            "*", self.is_kept.alias("is_kept"), F.explode(positions).alias("position")
-        ).select("row_index", "is_kept", "position", self.text_at(F.col("position")).alias("value"))
-
-    def readings(self) -> DataFrame:
-        """The kept rows under the 40 usual columns, typed like the stored readings."""
-        cells = self.rows.where(self.is_kept).select(
-            "row_index", "file_name", *(self.text(name).alias(name) for name in DATA_COLUMNS)
-        )
-        return cells.withColumns({name: to_number(F.col(name)) for name in NUMERIC_COLUMNS})
+    def text(self, name: str) -> Column:
+        """The cells of a column as written; null throughout if no file has it."""
+        if name not in self.headers:
+            return F.lit(None).cast("string")
+        return F.get("cells", list(self.headers).index(name))
 
-    def table(self, numeric: Iterable[str] = ()) -> DataFrame:
-        """The kept rows with every column that the files have, the ``numeric`` ones as doubles.
+    def table(self, names: Iterable[str], numeric: Sequence[str] = ()) -> DataFrame:
+        """The kept rows with the named columns, of which the ``numeric`` ones become doubles.
 
         Each column carries its exact header as metadata, which Parquet keeps.
         """
-        types = dict.fromkeys(self.headers, "string") | dict.fromkeys(numeric, "double")
-        return self.rows.where(self.is_kept).select(
-            "row_index",
-            "file_name",
-            *(
-                self.text(name).cast(types[name]).alias(name, metadata={"header": header})
-                for name, header in self.headers.items()
-            ),
+        kept = self.rows.where("is_kept").withColumn(
+            "numbers", to_numbers([self.text(name) for name in numeric])
         )
 
+        def typed(name: str) -> Column:
+            value = F.get("numbers", numeric.index(name)) if name in numeric else self.text(name)
+            return value.alias(name, metadata={"header": self.headers.get(name) or HEADERS[name]})
+
+        return kept.select("row_index", "file_name", *map(typed, names))
+
 
 def scan_lines(files: DataFrame) -> DataFrame:
     """Decode a batch or streaming ``text`` scan, noting where each line came from."""
@@ -121,18 +99,25 @@ def parse_lines(lines: DataFrame, known: Mapping[str, str] | None = None) -> Exp
     )
     splits = checkpointed(_outline_splits(lines))
     headers = name_columns(_headers_in_order(splits), known or {})
-    indexes = F.transform(
-        text_array(list(headers.values())), lambda header: cell_index(F.col("headers"), header)
+    layouts = splits.withColumns(
+        {
+            "indexes": F.transform(
+                text_array(list(headers.values())),
+                lambda header: cell_index(F.col("headers"), header),
+            ),
+            "load_index": cell_index(F.col("headers"), HEADERS["load_mw"]),
+        }
     )
-    layouts = splits.withColumn("indexes", indexes).drop("headers")
+    written = F.col("written")
     rows = (
-        lookup(lines, layouts, ["path", "split_start"])
+        lookup(lines, layouts.drop("headers"), ["path", "split_start"])
         .where(F.col("line_id") >= F.col("first_row_id"))
+        .transform(with_computed_once, "written", split_cells(F.col("line_text")))
         .select(
             (F.col("rows_before") + F.col("line_id") - F.col("first_row_id")).alias("row_index"),
             "file_name",
-            "indexes",
-            split_cells(F.col("line_text")).alias("cells"),
+            F.transform("indexes", lambda index: cell_at(written, index)).alias("cells"),
+            cell_at(written, F.col("load_index")).isNotNull().alias("is_kept"),
         )
     )
     return Exports(rows, headers)
@@ -167,7 +152,7 @@ def stored_headers(schema: StructType) -> dict[str, str]:
 def _export_name(path: Column) -> Column:
     """The name under which a file was delivered: its own, or that of its restored export."""
     plain_path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    restored = F.regexp_extract(plain_path, r"/export=([^/]+)/volume=[0-9]+/[^/]+\z", 1)
+    restored = F.regexp_extract(plain_path, r"/volume=[0-9]+/export=([^/]+)/[^/]+\z", 1)
     # A restored name was escaped twice: once by this library and once by Spark's writer.
     return F.when(restored != "", F.url_decode(F.url_decode(restored))).otherwise(
         F.substring_index(plain_path, "/", -1)
