@@ -14,6 +14,11 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
+def rmse(predicted: Column, actual: Column) -> Column:
+    """Aggregate: the root of the mean squared error."""
+    return F.sqrt(F.avg((predicted - actual) * (predicted - actual)))
+
+
 def error_scores(predicted: Column, actual: Column, *names: str) -> list[Column]:
     """Aggregates: the named scores, out of ``bias``, ``mae``, ``mse``, ``rmse`` and ``r2``.
 
@@ -27,7 +32,7 @@ def error_scores(predicted: Column, actual: Column, *names: str) -> list[Column]
         "bias": F.avg(error),
         "mae": F.avg(F.abs(error)),
         "mse": mse,
-        "rmse": F.sqrt(mse),
+        "rmse": rmse(predicted, actual),
         "r2": F.when(varies(scored), 1 - F.try_divide(mse, F.var_pop(scored))),
     }
     return [scores[name].alias(name) for name in names]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.cells import is_present, nan_to_null
-from wattloom.functions.clock import parse_date, parse_slot, parse_slot_no
+from wattloom.functions.clock import parse_date, parse_slot, parse_slot_no, slot_time
 from wattloom.operators.reshape import with_computed_once
 
 
@@ -60,6 +60,12 @@ def points(readings: DataFrame, columns: Sequence[str] = ("load_mw",)) -> DataFr
     )
 
 
+def with_slot_time(rows: DataFrame) -> DataFrame:
+    """Put the timestamp ``slot`` in the place of ``slot_no``."""
+    timestamps = rows.withColumn("slot_no", slot_time(F.col("slot_no")))
+    return timestamps.withColumnRenamed("slot_no", "slot")
+
+
 def with_area(rows: DataFrame) -> DataFrame:
     """The rows that name an area."""
     return rows.where(F.col("area").isNotNull())

@@ -1,6 +1,6 @@
 """Building blocks of the DuckDB statements that the tests compare the queries with."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from wattloom.columns import FORECASTS, NUMERIC_COLUMNS, SOURCES
 from wattloom.functions.cells import MISSING_MARKERS
@@ -57,6 +57,58 @@ def scores(predicted: str) -> str:
         CASE WHEN min(load_mw) < max(load_mw) THEN 1 - {mse} / var_pop(load_mw) END AS r2"""
 
 
+def earlier(alias: str, slots: int) -> str:
+    """Join the points ``p`` to those of the same site so many slots earlier."""
+    return (
+        f"JOIN points {alias} ON {alias}.site_id = p.site_id "
+        f"AND {alias}.slot = p.slot - INTERVAL {30 * slots} MINUTE"
+    )
+
+
+def least_squares(training: str, features: Sequence[str], penalty: str = "0") -> str:
+    """Common table expressions that fit ``load_mw`` for each ``fit`` of a table of examples.
+
+    The last one, ``fits``, has the ``intercept`` and a weight ``w1``, ``w2``... per feature. The
+    normal equations are solved by Gauss-Jordan elimination, one expression per pivot.
+    """
+    size = len(features)
+    values = dict(enumerate([*features, "load_mw"], 1))
+    cells = [(row, col) for row in range(1, size + 1) for col in values]
+
+    def moment(row: int, col: int) -> str:
+        a, b = values[row], values[col]
+        ridge = f" * (1 + {penalty})" if row == col else ""
+        varying = f"min({a}) < max({a}) AND min({b}) < max({b})"
+        return f"if({varying}, covar_pop({a}, {b}){ridge}, {int(row == col)}) AS m{row}_{col}"
+
+    def eliminated(pivot: int, row: int, col: int) -> str:
+        scaled = f"s.m{pivot}_{col} / s.m{pivot}_{pivot}"
+        value = scaled if row == pivot else f"s.m{row}_{col} - s.m{row}_{pivot} * {scaled}"
+        return f"{value} AS m{row}_{col}"
+
+    steps = [
+        f"""step0 AS (
+        SELECT fit, count(*) AS train_count, {each("avg($name) AS mean$position", values.values())},
+            {", ".join(moment(*cell) for cell in cells)}
+        FROM {training} GROUP BY fit)"""
+    ]
+    for pivot in range(1, size + 1):
+        changes = ", ".join(eliminated(pivot, *cell) for cell in cells)
+        steps.append(f"step{pivot} AS (SELECT * REPLACE ({changes}) FROM step{pivot - 1} s)")
+    steps.append(
+        f"""fits AS (
+        SELECT fit, train_count, {each(f"m$position_{size + 1} AS w$position", features)},
+            mean{size + 1} - {each("w$position * mean$position", features, " - ")} AS intercept
+        FROM step{size})"""
+    )
+    return ",\n".join(steps)
+
+
+def predicted(features: Sequence[str]) -> str:
+    """A row of ``fits`` applied to the features."""
+    return f"(intercept + {each('w$position * $name', features, ' + ')})"
+
+
 STATUS_RANK = (
     "CASE status WHEN 'définitif' THEN 3 WHEN 'consolidé' THEN 2 WHEN 'temps réel' THEN 1 "
     "ELSE 0 END"
