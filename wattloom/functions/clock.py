@@ -88,6 +88,11 @@ def wall_clock_micros(timestamp: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _origin(), timestamp)
 
 
+def as_instant(timestamp: Column) -> Column:
+    """A zoned stand-in for a wall-clock time, as watermarks need. It keeps order and distances."""
+    return F.timestamp_micros(wall_clock_micros(timestamp))
+
+
 def day_of_week(day: Column) -> Column:
     """Monday is 1 and Sunday is 7."""
     return F.weekday(day) + 1

@@ -14,6 +14,11 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
+def deviation(value: Column) -> Column:
+    """Aggregate: the sample standard deviation, which is exactly 0 for equal values."""
+    return F.stddev_samp(value) * varies(value).cast("int")
+
+
 def rmse(predicted: Column, actual: Column) -> Column:
     """Aggregate: the root of the mean squared error."""
     return F.sqrt(F.avg((predicted - actual) * (predicted - actual)))

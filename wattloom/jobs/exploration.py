@@ -32,11 +32,14 @@ def infer_numeric_columns(exports: Exports) -> list[str]:
     return [name for position, name in enumerate(exports.headers) if position not in textual]
 
 
+def text_in(table: DataFrame, name: str) -> Column:
+    """A usual column of a loaded table as text; null if no file had it."""
+    return (F.col(name) if name in table.columns else F.lit(None)).cast("string")
+
+
 def number_in(table: DataFrame, name: str) -> Column:
-    """A measure of a loaded table as a number, whether it is stored as one, as text or not at all."""
-    if name not in table.columns:
-        return F.lit(None).cast("double")
-    return F.col(name) if dict(table.dtypes)[name] == "double" else to_number(F.col(name))
+    """A usual column of a loaded table as a number, however it is stored."""
+    return F.col(name) if (name, "double") in table.dtypes else to_number(text_in(table, name))
 
 
 def chart_rows(table: DataFrame, output_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def chart_rows(table: DataFrame, output_dir: str) -> DataFrame:
     rows = table.select(
         "row_index",
         "file_name",
-        F.col("obs_date").cast("string"),
+        text_in(table, "obs_date").alias("obs_date"),
         *(number_in(table, name).alias(name) for name in SOURCES),
     )
     unreadable = rows.where(parse_date(F.col("obs_date")).isNull()).drop(*SOURCES)

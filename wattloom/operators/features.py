@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions import clock
 from wattloom.functions.cells import count_true
 from wattloom.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK
-from wattloom.functions.scores import varies
+from wattloom.functions.scores import deviation
 from wattloom.operators.reshape import aggregate_columns
 from wattloom.operators.series import day_before, load_before, slots_around, with_nearby
 
@@ -75,8 +75,7 @@ def learn_scaling(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per column with its ``mean`` and sample deviation ``std``."""
 
     def statistics(name: str) -> list[Column]:
-        spread = F.stddev_samp(name) * varies(F.col(name)).cast("int")
-        return [F.avg(name).alias("mean"), spread.alias("std")]
+        return [F.avg(name).alias("mean"), deviation(F.col(name)).alias("std")]
 
     return aggregate_columns(rows, [], names, statistics)
 

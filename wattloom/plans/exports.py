@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from wattloom.columns import DATA_COLUMNS, NUMERIC_COLUMNS
 from wattloom.jobs.exploration import CHART_COLUMNS, chart_rows, explore, infer_numeric_columns
+from wattloom.jobs.study import fingerprint, run_stage, run_study
 from wattloom.operators.cards import CardMetadata, export_entries, save_card
 from wattloom.operators.rollups import annual_mix, monthly_mix
 from wattloom.sources.archive import restore_files, restored_pattern
-from wattloom.sources.exports import read_exports
-from wattloom.sources.tables import read_table, save_table
+from wattloom.sources.exports import list_files, read_exports
+from wattloom.sources.tables import read_table, save_table, table_path
 from wattloom.sources.workspace import checkpointed, output_folder, scratch_folder
 
 PREVIEW_ROWS = 10
@@ -97,3 +98,22 @@ def exploration_run(spark: SparkSession, data_dir: str, output_dir: str | None =
         output_folder(spark, output_dir, "exploration"),
         dictionary=read_table(spark, data_dir, "column_dictionary"),
     )
+
+
+def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run exploration, transformation and training in order, and report on each stage.
+
+    With the same ``output_dir``, a second run starts at the first stage that is unfinished. The
+    restored files are kept there too, or they would look new to every run.
+    """
+    folder = output_folder(spark, output_dir, "study")
+
+    def restore(stage_folder: str) -> dict:
+        restore_files(read_table(spark, data_dir, "export_lines"), f"{stage_folder}/files")
+        return {}
+
+    archive = fingerprint(list_files(spark, table_path(data_dir, "export_lines")))
+    restored = run_stage(spark, folder, "exports", archive, restore)
+    dictionary = read_table(spark, data_dir, "column_dictionary")
+    pattern = restored_pattern(f"{restored.folder}/files")
+    return run_study(spark, pattern, folder, dictionary=dictionary)

@@ -1,5 +1,7 @@
 """The archive of delivered files: a table of ``file_name``, ``line_no`` and ``line_text``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,17 @@ def file_outlines(lines: DataFrame) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME) -> None:
+def restore_files(
+    lines: DataFrame,
+    folder: str,
+    subfolders: Sequence[str] = (),
+    lines_per_volume: int = LINES_PER_VOLUME,
+) -> None:
     """Lay archived lines out as Latin-1 files, in place of those restored there earlier.
 
     One file is one task's work, so a long export becomes several volumes that each start with
-    its header line: ``<folder>/volume=<number>/export=<file name>/<part>.txt``.
+    its header line: ``<folder>/volume=<number>/export=<file name>/<part>.txt``. Any
+    ``subfolders`` name further columns of ``lines`` by which the files are sorted into folders.
     """
     outlines = file_outlines(lines).withColumn(
         "volumes", F.ceil(F.col("line_count") / lines_per_volume)
@@ -45,8 +53,9 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_P
     copies = F.when(is_header, F.sequence(F.lit(1), "volumes")).otherwise(F.array(volume))
     (
         lookup(lines, outlines.drop("header_line"), ["file_name"])
-        .select("file_name", F.explode(copies).alias("volume"), "line_no", "line_text")
+        .withColumn("volume", F.explode(copies))
         .select(
+            *subfolders,
             F.url_encode("file_name").alias("export"),
             F.lpad("volume", 9, "0").alias("volume"),
             "line_no",
@@ -54,9 +63,9 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_P
             F.encode("line_text", ENCODING).cast("string").alias("value"),
         )
         .repartition("volume", "export")
-        .sortWithinPartitions("volume", "export", "line_no")
+        .sortWithinPartitions(*subfolders, "volume", "export", "line_no")
         .drop("line_no")
-        .write.partitionBy("volume", "export")
+        .write.partitionBy(*subfolders, "volume", "export")
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .text(folder)

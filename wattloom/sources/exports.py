@@ -77,13 +77,21 @@ def scan_lines(files: DataFrame) -> DataFrame:
 
 def read_exports(spark: SparkSession, pattern: str) -> Exports:
     """Read the export files that match a path pattern; fail if there are none."""
+    return parse_lines(scan_lines(_open(spark, pattern, "text")))
+
+
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The path, time and size of the files that match a pattern; fail if there are none."""
+    return _open(spark, pattern, "binaryFile").drop("content")
+
+
+def _open(spark: SparkSession, pattern: str, source: str) -> DataFrame:
     try:
-        files = spark.read.text(pattern, recursiveFileLookup=True)
+        return spark.read.load(pattern, source, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"No export file matches {pattern}.") from error
-    return parse_lines(scan_lines(files))
 
 
 def parse_lines(lines: DataFrame, known: Mapping[str, str] | None = None) -> Exports:

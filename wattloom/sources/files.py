@@ -32,6 +32,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in storage.globStatus(location) or ())
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    storage, destination = _locate(spark, target)
+    storage.mkdirs(destination.getParent())
+    if storage.exists(destination) or not storage.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a new name, which is removed when the application ends."""
     path = f"{parent}/{label}-{uuid.uuid4().hex}"
