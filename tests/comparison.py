@@ -1,6 +1,8 @@
-"""Comparing a Spark result with a DuckDB statement over the same tables."""
+"""Comparing a Spark result with a DuckDB statement over the same tables, and reading its plan."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,7 +15,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -44,3 +46,9 @@ def assert_matches_sql(
     result: DataFrame, statement: str, data_dir: str, tolerance: float = 1e-9
 ) -> None:
     assert_same_rows(result.toArrow(), run_sql(statement, data_dir), tolerance)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -42,17 +42,20 @@ def finite(value: Column) -> Column:
 def to_number(text: Column) -> Column:
     """The finite decimal number that a text spells, else null.
 
-    The pattern comes first because a cast alone accepts ``1d`` and ``Infinity``, and pays for an
-    exception on each cell that it rejects.
+    A cast alone would accept ``1d`` and ``Infinity``, and pay for an exception on each cell that
+    it rejects. Most cells are short integers, which ``conv`` recognises at half the cost of the
+    full pattern.
     """
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    is_integer = (F.octet_length(text) < 10) & (F.conv(text, 10, -10) == text)
+    is_number = (text != NO_DATA) & text.rlike(_NUMBER)
+    return F.when(is_integer, text.try_cast("int")).when(is_number, finite(text.try_cast("double")))
 
 
 def to_numbers(texts: Sequence[Column | str]) -> Column:
-    """An array with :func:`to_number` of several texts.
+    """An array with :func:`to_number` of several texts of one row.
 
     One loop over an array keeps the generated code short. Dozens of separate conversions make a
-    method that is too long for the JVM to compile, and run five times slower.
+    method that is too long for the JVM to compile.
     """
     return F.transform(F.array(*texts).cast("array<string>"), to_number)
 

@@ -11,6 +11,7 @@ from wattloom.functions.clock import parse_date
 from wattloom.operators.cards import CardMetadata, export_entries, save_card
 from wattloom.operators.readings import with_calendar
 from wattloom.operators.rollups import annual_mix, monthly_mix
+from wattloom.operators.texts import count_texts
 from wattloom.sources.exports import Exports, read_exports
 from wattloom.sources.tables import save_table
 
@@ -20,15 +21,10 @@ log = logging.getLogger(__name__)
 
 
 def infer_numeric_columns(exports: Exports) -> list[str]:
-    """The columns whose present cells are all numbers. Each distinct text is parsed once."""
-    texts = exports.rows.select(F.posexplode("cells").alias("position", "text"))
-    verdicts = (
-        texts.where(F.col("text").isNotNull())
-        .distinct()
-        .groupBy("position")
-        .agg(F.count_if(to_number(F.col("text")).isNull()).alias("other_texts"))
-    )
-    textual = {row.position for row in verdicts.collect() if row.other_texts}
+    """The columns whose present cells are all numbers."""
+    cells = exports.cells().where(F.isnotnull("value"))
+    others = count_texts(cells, []).where(F.isnull("number")).select("position").distinct()
+    textual = {row.position for row in others.collect()}
     return [name for position, name in enumerate(exports.headers) if position not in textual]
 
 

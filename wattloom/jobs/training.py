@@ -5,14 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.models.base import Learner, evaluate
+from wattloom.models.base import Learner, Split, evaluate, split_in_time
 from wattloom.models.cards import conclusion, lowest, save_model_card
-from wattloom.models.examples import is_training
 from wattloom.models.linear import LeastSquares
 from wattloom.models.trees import Boosting, Forest
 from wattloom.models.validation import run_trials
 from wattloom.sources.tables import save_table
-from wattloom.sources.workspace import checkpointed
 
 CANDIDATES = (Boosting(), Forest(), LeastSquares())
 
@@ -25,35 +23,37 @@ def train_best(
     The scores of each candidate and fold are saved as ``comparison``. The result is the winner's
     test predictions with its ``model_name`` and ``cv_rmse``, the mean RMSE of its folds.
     """
-    examples = checkpointed(examples)
-    trials = run_trials(examples.where(is_training()), candidates, f"{output_dir}/trials")
+    split = split_in_time(examples, candidates)
+    trials = run_trials(split.training, candidates, f"{output_dir}/trials")
     comparison = save_table(trials.coalesce(1), f"{output_dir}/comparison")
 
     learners = {learner.name: learner for learner in candidates}
     errors = dict.fromkeys(learners) | dict(comparison.groupBy("model_name").avg("rmse").collect())
     winner = lowest(errors) or min(learners)
-    return train(examples, learners[winner], output_dir, errors).withColumns(
+    return _fit_and_save(split, learners[winner], output_dir, errors).withColumns(
         {"model_name": F.lit(winner), "cv_rmse": F.lit(errors[winner]).cast("double")}
     )
 
 
-def train(
-    examples: DataFrame,
-    learner: Learner,
-    output_dir: str,
-    cv_errors: Mapping[str, float | None] | None = None,
-) -> DataFrame:
+def train(examples: DataFrame, learner: Learner, output_dir: str) -> DataFrame:
     """Fit a model on the training years, and return its predictions for the test years.
 
     ``output_dir`` receives the ``model``, its ``predictions`` and a ``model_card.yaml`` with the
     test scores. The predictions come from the model as loaded back, which proves the saved copy.
-    The examples are read several times, so they should be checkpointed.
     """
-    spark, training = examples.sparkSession, examples.where(is_training())
-    learner.fit(training).save(spark, f"{output_dir}/model")
+    return _fit_and_save(split_in_time(examples, [learner]), learner, output_dir)
+
+
+def _fit_and_save(
+    split: Split,
+    learner: Learner,
+    output_dir: str,
+    cv_errors: Mapping[str, float | None] | None = None,
+) -> DataFrame:
+    spark = split.training.sparkSession
+    learner.fit(split.training).save(spark, f"{output_dir}/model")
     model = learner.load(spark, f"{output_dir}/model")
-    tested = model.predict(examples.where(~is_training()))
-    predictions = save_table(tested, f"{output_dir}/predictions")
+    predictions = save_table(model.predict(split.test), f"{output_dir}/predictions")
 
     scores = evaluate(predictions)
     if cv_errors:
@@ -61,5 +61,5 @@ def train(
     else:
         verdict = conclusion(learner.name, {learner.name: scores["rmse"]}, "test RMSE")
     path = f"{output_dir}/model_card.yaml"
-    save_model_card(spark, path, learner, training.count(), scores, verdict)
+    save_model_card(spark, path, learner, split.training.count(), scores, verdict)
     return predictions

@@ -6,6 +6,7 @@ from wattloom.operators.cards import CardMetadata, save_card, table_entries
 from wattloom.operators.features import training_rows
 from wattloom.operators.readings import points
 from wattloom.sources.tables import small_table
+from wattloom.sources.workspace import checkpointed
 
 # Name, type and meaning of each column of the training table.
 COLUMNS = (
@@ -32,14 +33,12 @@ def transform(
 ) -> DataFrame:
     """Write ``training_table`` and its ``data_card.yaml``, and return the table as read back."""
     spark = readings.sparkSession
-    rows = training_rows(points(readings, ["load_mw", "day_ahead_mw"]))
+    rows = checkpointed(training_rows(points(readings, ["load_mw", "day_ahead_mw"])))
     rows.write.options(**_CSV_OPTIONS).csv(f"{output_dir}/training_table", mode="overwrite")
 
-    table = read_training_table(spark, output_dir)
     dictionary = small_table(spark, COLUMNS, "header_text string, type string, description string")
-    entries = table_entries(table, ["site_id", "slot"], dictionary)
-    save_card(entries, metadata, f"{output_dir}/data_card.yaml")
-    return table
+    save_card(table_entries(rows, "slot", dictionary), metadata, f"{output_dir}/data_card.yaml")
+    return read_training_table(spark, output_dir)
 
 
 def read_training_table(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Protocol, TypeVar
+from typing import NamedTuple, Protocol, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.scores import SCORES, error_scores
-from wattloom.models.examples import PREDICTION, TARGET
+from wattloom.models.examples import PREDICTION, TARGET, is_training
 from wattloom.sources.workspace import checkpointed
 
 SEED = 7
@@ -22,6 +22,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class Split(NamedTuple):
+    """The examples of the training years and those of the test years."""
+
+    training: DataFrame
+    test: DataFrame
+
+
 class Model(Protocol):
     """A fitted model. One that had nothing to learn from predicts null."""
 
@@ -37,6 +44,7 @@ class Learner(Protocol):
 
     name: str
     model_type: str
+    is_random: bool
 
     def hyperparameters(self) -> dict:
         """The settings, as a model card lists them."""
@@ -54,16 +62,25 @@ def evaluate(predictions: DataFrame) -> dict:
     return predictions.agg(F.count("*").alias("test_count"), *scores).first().asDict()
 
 
-def stable_layout(rows: DataFrame, row_count: int, keys: Sequence[str]) -> DataFrame:
-    """Arrange rows in a way that depends on nothing but the rows themselves.
+def stable_layout(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Arrange rows with distinct keys in a way that depends on nothing but the rows themselves.
 
     MLlib draws its random numbers per partition and in row order. With this layout, a seeded fit
     is the same whatever the cluster, the files or the rows that were filtered out.
     """
-    partitions = max(_FEWEST_PARTITIONS, math.ceil(row_count / _ROWS_PER_PARTITION))
+    partitions = max(_FEWEST_PARTITIONS, math.ceil(rows.count() / _ROWS_PER_PARTITION))
     return checkpointed(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
+def split_in_time(examples: DataFrame, learners: Iterable[Learner]) -> Split:
+    """Compute the examples once, and split them for the learners that are to use them."""
+    examples = checkpointed(examples)
+    training = examples.where(is_training())
+    if any(learner.is_random for learner in learners):
+        training = stable_layout(training, ["site_id", "slot"])
+    return Split(training, examples.where(~is_training()))
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

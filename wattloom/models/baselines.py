@@ -48,6 +48,7 @@ class SeasonalMean:
 
     name = "seasonal_mean"
     model_type = "Lookup table: the mean training load per hour, weekdays and weekends apart"
+    is_random = False
 
     def hyperparameters(self) -> dict:
         """The settings, as a model card lists them."""

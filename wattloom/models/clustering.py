@@ -57,10 +57,10 @@ class PointSet:
     """
 
     def __init__(self, rows: DataFrame, point: Column, dimensions: int) -> None:
-        distinct = checkpointed(rows.groupBy(point.alias("point")).agg(F.count("*").alias("weight")))
-        self.size = distinct.count()
+        distinct = rows.groupBy(point.alias("point")).agg(F.count("*").alias("weight"))
+        self._points = stable_layout(checkpointed(distinct), ["point"])
         self._dimensions = dimensions
-        self._points = stable_layout(distinct, self.size, ["point"])
+        self.size = self._points.count()
 
     def cluster(self, k: int, tolerance: float) -> list[Cluster]:
         """Form ``k`` clusters, or one per point if there are fewer, ordered by their centres.

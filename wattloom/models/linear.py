@@ -124,6 +124,7 @@ class LeastSquares:
 
     name = "linear"
     model_type = "Linear regression by least squares"
+    is_random = False
 
     def hyperparameters(self) -> dict:
         """The settings, as a model card lists them."""

@@ -20,7 +20,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.models.base import SEED, stable_layout
+from wattloom.models.base import SEED
 from wattloom.models.examples import DAY_AHEAD, PREDICTION, TARGET, Task
 from wattloom.sources.files import read_json, write_json
 
@@ -77,6 +77,7 @@ class TreeLearner(ABC):
     name: ClassVar[str]
     model_type: ClassVar[str]
     _saved_as: ClassVar[type]
+    is_random = True
 
     @abstractmethod
     def _estimator(self, **shared: int) -> Estimator:
@@ -89,10 +90,9 @@ class TreeLearner(ABC):
 
     def fit(self, training: DataFrame) -> TreeModel:
         """Learn from examples."""
-        row_count = training.count()
-        if not row_count:
+        if training.isEmpty():
             return TreeModel(self, None)
-        rows = stable_layout(training, row_count, ["site_id", "slot"]).select(
+        rows = training.select(
             _inputs(self.task).alias("features"),
             (F.col(TARGET) - _starting_guess(self.task)).alias("label"),
         )

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wattloom.functions.cells import to_number, type_label
+from wattloom.functions.cells import type_label
 from wattloom.operators import profile
 from wattloom.operators.reshape import name_at
+from wattloom.operators.texts import count_texts
 from wattloom.sources.exports import Exports
 from wattloom.sources.files import write_yaml
 from wattloom.sources.workspace import checkpointed
@@ -49,22 +50,15 @@ class CardMetadata:
 def export_entries(exports: Exports, dictionary: DataFrame | None = None) -> DataFrame:
     """The card entry of each header of the export files.
 
-    A column's type is judged on all data rows, and everything else on the kept ones. Cells are
-    counted as text first, so that each distinct text is parsed once. In a numeric column the
-    spellings of one number, such as ``7`` and ``7.0``, are then merged.
+    A column's type is judged on all data rows, and everything else on the kept ones. In a numeric
+    column the spellings of one number, such as ``7`` and ``7.0``, count as one value.
     """
-    texts = checkpointed(
-        exports.rows.select("row_index", "is_kept", F.posexplode("cells").alias("position", "text"))
-        .groupBy("position", "text")
-        .agg(
-            F.count_if("is_kept").alias("value_count"),
-            F.min(F.when(F.col("is_kept"), F.col("row_index"))).alias("first_seen"),
-        )
-        .withColumn("number", to_number(F.col("text")))
-    )
+    kept_cells = F.count_if("is_kept").alias("value_count")
+    first_kept = F.min(F.when(F.col("is_kept"), F.col("row_index"))).alias("first_seen")
+    texts = checkpointed(count_texts(exports.cells(), [], kept_cells, first_kept))
     types = F.broadcast(
         texts.groupBy("position").agg(
-            type_label(F.count("text"), F.count("number")).alias("type_label")
+            type_label(F.count("value"), F.count("number")).alias("type_label")
         )
     )
     is_numeric = F.col("type_label") == "float64"
@@ -74,10 +68,10 @@ def export_entries(exports: Exports, dictionary: DataFrame | None = None) -> Dat
         .groupBy(
             "position",
             F.when(is_numeric, F.col("number")).alias("value_number"),
-            F.when(~is_numeric, F.col("text")),
+            F.when(~is_numeric, F.col("value")),
         )
         .agg(
-            F.min_by("text", "first_seen").alias("value_text"),
+            F.min_by("value", "first_seen").alias("value_text"),
             F.sum("value_count").alias("value_count"),
             F.min("first_seen").alias("first_seen"),
         )
@@ -87,13 +81,10 @@ def export_entries(exports: Exports, dictionary: DataFrame | None = None) -> Dat
     return typed.select(*ENTRY_COLUMNS)
 
 
-def table_entries(
-    table: DataFrame, order: Sequence[str], dictionary: DataFrame | None = None
-) -> DataFrame:
-    """The card entry of each column of a typed table, whose rows follow the ``order`` columns."""
+def table_entries(table: DataFrame, order: str, dictionary: DataFrame | None = None) -> DataFrame:
+    """The card entry of each column of a typed table. Samples follow the ``order`` column."""
     names, numeric = table.columns, profile.numeric_columns(table)
-    key = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    counts = profile.value_counts(table.withColumn("_key", key), names, order="_key")
+    counts = profile.value_counts(table, names, order=order)
     labels = [
         "float64" if name in numeric else "str" if kind == "string" else kind
         for name, kind in table.dtypes

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.cells import add_up
 from wattloom.operators.reshape import melt, name_at
 from wattloom.operators.windows import group_sum, over_groups, sum_before
+from wattloom.sources.tables import small_table
 
 
 def histograms(rows: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
@@ -47,57 +48,46 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     on their column's mean first, or large offsets would drown the sums of products.
     """
     means = rows.agg(*(F.avg(name).alias(name) for name in names)).first()
-    pairs = list(combinations(range(len(names)), 2))
-    centred = [F.col(f"centred_{index}") for index in range(len(names))]
-    shape = add_up(F.col(name).isNull().cast("long") * 2**index for index, name in enumerate(names))
-    groups = (
-        rows.select(
-            shape.alias("shape"),
-            *(
-                (F.col(name) - (means[name] or 0.0)).alias(f"centred_{index}")
-                for index, name in enumerate(names)
-            ),
-        )
-        .groupBy("shape")
+    centred = F.array(*(F.col(name) - (means[name] or 0.0) for name in names))
+    shape = add_up(F.isnull(name).cast("long") * 2**index for index, name in enumerate(names))
+    value = F.col("value")
+    sides = (
+        rows.select(shape.alias("shape"), centred.alias("row"))
+        .select("*", F.posexplode("row").alias("own", "value"))
+        .groupBy("shape", "own")
         .agg(
-            F.count("*").alias("rows"),
-            F.array(*map(F.sum, centred)).alias("sums"),
-            F.array(*(F.sum(value * value) for value in centred)).alias("squares"),
-            F.array(*map(F.min, centred)).alias("lows"),
-            F.array(*map(F.max, centred)).alias("highs"),
-            F.array(*(F.sum(centred[a] * centred[b]) for a, b in pairs)).alias("products"),
+            F.count(value).alias("size"),
+            F.sum(value).alias("total"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            F.array(*(F.sum(value * F.get("row", i)) for i in range(len(names)))).alias("products"),
         )
+        .select("*", F.posexplode("products").alias("partner", "product"))
+        .where(F.isnotnull("product") & (F.col("own") != F.col("partner")))
     )
-    # A group without rows keeps every pair in the result even if the input is empty.
-    no_rows = rows.sparkSession.range(1).select(
-        F.array_repeat(F.lit(None).cast("double"), len(pairs)).alias("products")
-    )
-    per_pair = groups.unionByName(no_rows, allowMissingColumns=True).select(
-        "*", F.posexplode("products").alias("position", "product")
-    )
-    has_both = F.col("product").isNotNull()
-    count = F.sum(F.when(has_both, F.col("rows")))
 
-    def side(which: int) -> tuple[Column, Column]:
-        index = F.get(F.lit([pair[which] for pair in pairs]), F.col("position"))
-        sums, squares, lows, highs = (
-            F.when(has_both, F.get(name, index)) for name in ("sums", "squares", "lows", "highs")
+    def side(is_side: Column) -> tuple[Column, Column, Column]:
+        """One column's count, sum and root of summed squared deviations over a pair's rows."""
+        size, total, squares = (
+            F.sum(F.when(is_side, amount))
+            for amount in (F.col("size"), F.col("total"), F.get("products", F.col("own")))
         )
-        scatter = F.sum(squares) - F.sum(sums) ** 2 / count
-        return F.sum(sums), F.when((F.min(lows) < F.max(highs)) & (scatter > 0), F.sqrt(scatter))
+        varies = F.min(F.when(is_side, F.col("low"))) < F.max(F.when(is_side, F.col("high")))
+        scatter = squares - total * total / size
+        return size, total, F.when(varies & (scatter > 0), F.sqrt(scatter))
 
-    (sum_a, spread_a), (sum_b, spread_b) = side(0), side(1)
-    coefficient = F.try_divide(F.sum("product") - sum_a * sum_b / count, spread_a * spread_b)
-    return (
-        per_pair.groupBy("position")
-        .agg(
-            name_at([names[a] for a, _ in pairs]).alias("column_a"),
-            name_at([names[b] for _, b in pairs]).alias("column_b"),
-            F.coalesce(count, F.lit(0)).alias("pair_count"),
-            coefficient.alias("correlation"),
-        )
-        .drop("position")
+    is_first = F.col("own") < F.col("partner")
+    (size, total_a, spread_a), (_, total_b, spread_b) = side(is_first), side(~is_first)
+    together = F.sum(F.when(is_first, F.col("product"))) - total_a * total_b / size
+    measured = sides.groupBy(
+        F.least("own", "partner").alias("a"), F.greatest("own", "partner").alias("b")
+    ).agg(size.alias("pair_count"), F.try_divide(together, spread_a * spread_b).alias("correlation"))
+    pairs = small_table(
+        rows.sparkSession,
+        ((a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)),
+        "a int, b int, column_a string, column_b string",
     )
+    return pairs.join(F.broadcast(measured), ["a", "b"], "left").fillna(0, "pair_count").drop("a", "b")
 
 
 def shift_between_periods(rows: DataFrame, names: Sequence[str], period: str) -> DataFrame:

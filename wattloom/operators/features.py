@@ -10,7 +10,13 @@ from wattloom.functions.cells import count_true
 from wattloom.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK
 from wattloom.functions.scores import deviation
 from wattloom.operators.reshape import aggregate_columns
-from wattloom.operators.series import day_before, load_before, slots_around, with_nearby
+from wattloom.operators.series import (
+    day_before,
+    load_before,
+    slots_around,
+    trailing_mean,
+    with_nearby,
+)
 
 TREND_ORIGIN = "2012-01-01"
 
@@ -18,7 +24,7 @@ TREND_ORIGIN = "2012-01-01"
 def with_trend_features(points: DataFrame) -> DataFrame:
     """Add calendar fields, three lags, and statistics of the past day and week."""
     day = clock.slot_date(F.col("slot_no"))
-    past_day, past_week = slots_around(-SLOTS_PER_DAY, -1), slots_around(-SLOTS_PER_WEEK, -1)
+    past_day = slots_around(-SLOTS_PER_DAY, -1)
     features = {
         "day_index": F.datediff(day, F.lit(TREND_ORIGIN)),
         "day_of_year": F.dayofyear(day),
@@ -30,7 +36,7 @@ def with_trend_features(points: DataFrame) -> DataFrame:
         "mean_1d_mw": F.avg("load_mw").over(past_day),
         "min_1d_mw": F.min("load_mw").over(past_day),
         "max_1d_mw": F.max("load_mw").over(past_day),
-        "mean_7d_mw": F.avg("load_mw").over(past_week),
+        "mean_7d_mw": trailing_mean(SLOTS_PER_WEEK),
     }
     return with_nearby(points, features, back=SLOTS_PER_WEEK)
 

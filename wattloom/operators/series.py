@@ -21,15 +21,20 @@ from wattloom.operators.windows import PIECE, Carry, over_pieces, previous
 from wattloom.sources.workspace import checkpointed
 
 BLOCK_SLOTS = 10 * SLOTS_PER_WEEK
+_ABSURD_MW = 1e8
 
 
 def _block(slot_no: Column) -> Column:
     return F.floor(slot_no / BLOCK_SLOTS).cast("int")
 
 
+def _in_block() -> WindowSpec:
+    return Window.partitionBy("site_id", PIECE).orderBy("slot_no")
+
+
 def slots_around(first: int, last: int) -> WindowSpec:
     """For :func:`with_nearby`: the site's points from ``first`` to ``last`` slots away."""
-    return Window.partitionBy("site_id", PIECE).orderBy("slot_no").rangeBetween(first, last)
+    return _in_block().rangeBetween(first, last)
 
 
 def day_before() -> WindowSpec:
@@ -43,6 +48,27 @@ def load_before(slots: int) -> Column:
     return F.first("load_mw").over(slots_around(-slots, -slots))
 
 
+def trailing_mean(slots: int) -> Column:
+    """For :func:`with_nearby`: the mean load of the points up to so many slots earlier.
+
+    Spark would add up the whole frame anew for each row, so this subtracts two running sums
+    instead. Absurd loads have a sum of their own, or they would wipe out the digits of the others
+    long after they have left the frame.
+    """
+
+    def in_frame(amount: Column) -> Column:
+        until_now, until_then = (
+            F.coalesce(F.sum(amount).over(slots_around(Window.unboundedPreceding, last)), F.lit(0))
+            for last in (-1, -slots - 1)
+        )
+        return until_now - until_then
+
+    load = F.col("load_mw")
+    absurd = F.abs(load) > _ABSURD_MW
+    total = in_frame(F.when(absurd, load)) + in_frame(F.when(~absurd, load))
+    return F.try_divide(total, in_frame(F.lit(1)))
+
+
 def with_nearby(
     points: DataFrame, columns: Mapping[str, Column], back: int, ahead: int = 0
 ) -> DataFrame:
@@ -64,7 +90,7 @@ def with_lags(points: DataFrame, lags: Mapping[str, int]) -> DataFrame:
 
 
 def _along_series(points: DataFrame, **columns: Carry) -> DataFrame:
-    blocks = points.withColumn(PIECE, _block(F.col("slot_no")))
+    blocks = checkpointed(points).withColumn(PIECE, _block(F.col("slot_no")))
     return over_pieces(blocks, ["site_id"], ["slot_no"], **columns).drop(PIECE)
 
 
@@ -94,8 +120,12 @@ def interpolate(points: DataFrame, longest_gap: int) -> DataFrame:
     bridged = F.when(missing <= longest_gap, missing).otherwise(0)
     rise = F.col("load_mw") - F.col("load_before_mw")
     on_the_line = F.col("load_before_mw") + rise * (missing + 1 - back) / (missing + 1)
+    step = {
+        "load_before_mw": F.lag("load_mw").over(_in_block()),
+        "missing_slots": F.col("slot_no") - F.lag("slot_no").over(_in_block()) - 1,
+    }
     return (
-        with_gap_before(points)
+        with_nearby(points, step, back=longest_gap + 1)
         .withColumn("back", F.explode(F.sequence(F.lit(0), bridged)))
         .select(
             "site_id",

@@ -7,6 +7,7 @@ last value) from a second window over one summary row per piece.
 Group keys must not be null, and the order must not have ties within a group.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from wattloom.sources.workspace import checkpointed
 PIECE = "_piece"
 WINDOW_ROWS_SETTING = "spark.wattloom.maxWindowRows"
 _DEFAULT_WINDOW_ROWS = 100_000
+_SMALLEST_PIECE = 4_000
 
 
 class Carry(NamedTuple):
@@ -92,23 +94,27 @@ def following(value: Column) -> Carry:
 
 
 def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Measure the groups, and cut those that are too large for one task into ranges.
+    """Measure the groups, and cut those that are too large for one task into pieces.
 
-    If there is such a group the rows get a ``PIECE`` column, null in the groups left whole. The
-    ranges are checkpointed because Spark draws their bounds anew on each evaluation.
+    If there is such a group the rows get a ``PIECE`` column, null in the groups left whole. Pieces
+    grow with the root of the largest group, as does their number, so both windows stay small.
+    They are checkpointed because Spark draws the bounds of a sort anew on each evaluation.
     """
     limit = int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, str(_DEFAULT_WINDOW_ROWS)))
     rows = checkpointed(rows)
     large = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit)
-    if large.isEmpty():
+    largest = large.orderBy(F.desc("_size")).first()
+    if largest is None:
         return rows
+
+    piece_rows = max(min(limit, _SMALLEST_PIECE), math.isqrt(largest["_size"]))
     marked = lookup(rows, large, keys, "left") if keys else rows.withColumn("_size", F.lit(limit))
     pieces = (
-        marked.where(F.col("_size").isNotNull())
-        .repartitionByRange(*keys, *order)
-        .withColumn(PIECE, F.spark_partition_id())
+        marked.where(F.isnotnull("_size"))
+        .orderBy(*keys, *order)
+        .withColumn(PIECE, F.floor(F.monotonically_increasing_id() / piece_rows))
     )
-    uncut = marked.where(F.col("_size").isNull())
+    uncut = marked.where(F.isnull("_size"))
     return checkpointed(pieces).unionByName(uncut, allowMissingColumns=True).drop("_size")
 
 

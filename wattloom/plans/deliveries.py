@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.columns import HEADERS
-from wattloom.functions.cells import marker_to_null, to_number, type_label
+from wattloom.functions.cells import marker_to_null, type_label
 from wattloom.functions.lines import cell_at, cell_index, is_blank, name_matches, split_cells
 from wattloom.operators.joins import lookup
+from wattloom.operators.texts import cells_where, count_texts
 from wattloom.sources.archive import FINAL_EXPORTS, file_outlines
 from wattloom.sources.tables import read_table
 from wattloom.sources.workspace import checkpointed
@@ -21,8 +22,8 @@ def _final_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_columns(outlines: DataFrame) -> DataFrame:
-    """One row per file and header, with the header's ``place`` from 0."""
-    headers = F.posexplode(split_cells(F.col("header_line"))).alias("place", "column_name")
+    """One row per file and header, with the header's ``position`` from 0."""
+    headers = F.posexplode(split_cells(F.col("header_line"))).alias("position", "column_name")
     return outlines.select("file_name", "data_rows", headers)
 
 
@@ -71,8 +72,8 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("file_count"),
             F.min("file_name").alias("first_file"),
             F.max("file_name").alias("last_file"),
-            (F.min("place") + 1).alias("min_position"),
-            (F.max("place") + 1).alias("max_position"),
+            (F.min("position") + 1).alias("min_position"),
+            (F.max("position") + 1).alias("max_position"),
             (all_files - F.count("*")).alias("files_lacking"),
             (F.lit(all_rows) - F.sum("data_rows")).alias("rows_lacking"),
         )
@@ -84,20 +85,22 @@ def infer_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _final_lines(spark, data_dir)
     outlines = checkpointed(file_outlines(lines))
     text = F.col("line_text")
-    cell = marker_to_null(F.col("text"))
-    counts = (
+    cells = (
         lookup(lines, outlines.select("file_name", "header_no"), ["file_name"])
         .where((F.col("line_no") > F.col("header_no")) & ~is_blank(text))
-        .select("file_name", F.posexplode(split_cells(text)).alias("place", "text"))
-        .where(cell.isNotNull())
-        .groupBy("file_name", "place")
+        .select("file_name", F.posexplode(split_cells(text)).alias("position", "value"))
+        .where(F.col("value") != "")
+    )
+    counts = (
+        count_texts(cells, ["file_name"])
+        .groupBy("file_name", "position")
         .agg(
-            F.count("*").alias("present_count"),
-            F.count(to_number(F.col("text"))).alias("number_count"),
+            cells_where(marker_to_null(F.col("value")).isNotNull()).alias("present_count"),
+            cells_where(F.isnotnull("number")).alias("number_count"),
         )
     )
     per_file = checkpointed(
-        _file_columns(outlines).join(counts, ["file_name", "place"], "left").fillna(0)
+        _file_columns(outlines).join(counts, ["file_name", "position"], "left").fillna(0)
     )
     combined = per_file.groupBy("column_name").agg(
         type_label(F.sum("present_count"), F.sum("number_count")).alias("combined_label")

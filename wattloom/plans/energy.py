@@ -14,6 +14,7 @@ from wattloom.functions.units import SLOT_HOURS, combined_mw, total_mwh
 from wattloom.operators.readings import dated, points, with_area
 from wattloom.operators.reshape import aggregate_columns, melt, name_at
 from wattloom.operators.rollups import energy_by_year, power_by_month, stack_series
+from wattloom.operators.texts import cells_where, count_texts
 from wattloom.operators.windows import group_sum, over_groups, sum_before
 from wattloom.sources.tables import read_table
 
@@ -108,48 +109,44 @@ def technology_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     its row is left out of both sides of the share.
     """
     sources = list(TECHNOLOGIES.values())
-    cells = melt(
-        _dated_readings(spark, data_dir),
-        ["obs_year", F.array(*sources).alias("sources")],
-        list(TECHNOLOGIES),
-    ).select(
-        "obs_year",
-        "position",
-        to_number(F.col("value")).alias("part_mw"),
-        F.get("sources", F.col("position")).alias("source_mw"),
-    )
-    known = F.col("part_mw").isNotNull() & F.col("source_mw").isNotNull()
-    totals = cells.groupBy("obs_year", "position").agg(
-        name_at(list(TECHNOLOGIES)).alias("technology"),
-        name_at(sources).alias("source_name"),
-        F.count_if(known).alias("reading_count"),
-        total_mwh(F.when(known, F.col("part_mw"))).alias("mwh"),
-        total_mwh(F.when(known, F.col("source_mw"))).alias("source_mwh"),
+    keep = ["obs_year", F.array(*sources).alias("sources")]
+    source = F.get("sources", F.col("position"))
+    texts = count_texts(
+        melt(_dated_readings(spark, data_dir), keep, list(TECHNOLOGIES)).where(source.isNotNull()),
+        ["obs_year"],
+        F.sum(source).alias("source_mw"),
     )
     return (
-        totals.where(F.col("reading_count") > 0)
+        texts.where(F.isnotnull("number"))
+        .groupBy(
+            "obs_year",
+            name_at(list(TECHNOLOGIES)).alias("technology"),
+            name_at(sources).alias("source_name"),
+        )
+        .agg(
+            F.sum("cell_count").alias("reading_count"),
+            total_mwh(F.col("number") * F.col("cell_count")).alias("mwh"),
+            total_mwh("source_mw").alias("source_mwh"),
+        )
         .withColumn("source_share", F.try_divide("mwh", "source_mwh"))
-        .drop("position")
     )
 
 
 def border_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly imports and exports on each border, and how many cells could not be read."""
     cells = melt(_dated_readings(spark, data_dir), ["obs_year"], BORDERS)
-    flow = F.col("flow_mw")
+    flow = F.col("number") * F.col("cell_count")
     imported, exported = total_mwh(F.when(flow > 0, flow)), total_mwh(F.when(flow < 0, -flow))
     return (
-        cells.withColumn("flow_mw", to_number(F.col("value")))
-        .groupBy("obs_year", "position")
+        count_texts(cells, ["obs_year"])
+        .groupBy("obs_year", name_at(BORDERS).alias("border"))
         .agg(
-            name_at(BORDERS).alias("border"),
             imported.alias("import_mwh"),
             exported.alias("export_mwh"),
             (imported - exported).alias("net_mwh"),
-            (F.count_if(flow > 0) * SLOT_HOURS).alias("import_hours"),
-            F.count_if(flow.isNull()).alias("unknown_count"),
+            (cells_where(flow > 0) * SLOT_HOURS).alias("import_hours"),
+            cells_where(flow.isNull()).alias("unknown_count"),
         )
-        .drop("position")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.scores import SCORES, error_scores, rmse
 from wattloom.jobs.training import train, train_best
-from wattloom.models.base import Learner, concurrently, evaluate
+from wattloom.models.base import Learner, concurrently, evaluate, split_in_time
 from wattloom.models.baselines import OverallMean, SeasonalMean
 from wattloom.models.cards import conclusion, lowest, save_model_card
 from wattloom.models.examples import (
@@ -43,7 +43,7 @@ _KEY = ("site_id", "slot")
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpointed(day_ahead_examples(read_table(spark, data_dir, "grid_readings")))
+    return day_ahead_examples(read_table(spark, data_dir, "grid_readings"))
 
 
 def linear_load_model(
@@ -51,7 +51,8 @@ def linear_load_model(
 ) -> DataFrame:
     """Train and save one linear model for all sites, and predict the test years with it."""
     folder = output_folder(spark, output_dir, "linear_load_model")
-    return train(_examples(spark, data_dir), LeastSquares(), folder).select(*_KEY, TARGET, PREDICTION)
+    predictions = train(_examples(spark, data_dir), LeastSquares(), folder)
+    return predictions.select(*_KEY, TARGET, PREDICTION)
 
 
 def forest_load_model(
@@ -59,14 +60,15 @@ def forest_load_model(
 ) -> DataFrame:
     """Train and save a random forest with its test scores, and predict the test years with it."""
     folder = output_folder(spark, output_dir, "forest_load_model")
-    return train(_examples(spark, data_dir), Forest(), folder).select(*_KEY, TARGET, PREDICTION)
+    predictions = train(_examples(spark, data_dir), Forest(), folder)
+    return predictions.select(*_KEY, TARGET, PREDICTION)
 
 
 def boosted_load_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save boosted trees that predict the next half hour from the latest reading."""
-    examples = checkpointed(next_slot_examples(read_table(spark, data_dir, "grid_readings")))
+    examples = next_slot_examples(read_table(spark, data_dir, "grid_readings"))
     folder = output_folder(spark, output_dir, "boosted_load_model")
     predictions = train(examples, Boosting(NEXT_SLOT), folder)
     return predictions.select(*_KEY, TARGET, NEXT_SLOT.earlier_load, PREDICTION)
@@ -76,16 +78,15 @@ def train_and_select_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the training: keep the best of a linear, a forest and a boosted model."""
-    examples = day_ahead_examples(read_table(spark, data_dir, "grid_readings"))
-    predictions = train_best(examples, output_folder(spark, output_dir, "training"))
+    folder = output_folder(spark, output_dir, "training")
+    predictions = train_best(_examples(spark, data_dir), folder)
     return predictions.select(*_KEY, TARGET, "model_name", "cv_rmse", PREDICTION)
 
 
 def model_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the linear model and two baselines, and save a card for each in ``cards``."""
-    examples = _examples(spark, data_dir)
-    training, test = examples.where(is_training()), examples.where(~is_training())
     learners = (OverallMean(), SeasonalMean(), LeastSquares())
+    training, test = split_in_time(_examples(spark, data_dir), learners)
 
     def score(learner: Learner) -> dict:
         return evaluate(learner.fit(training).predict(test))
@@ -111,7 +112,7 @@ def model_cards(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the linear model on each year, after training it on all earlier years only."""
-    examples = _examples(spark, data_dir)
+    examples = checkpointed(_examples(spark, data_dir))
     moments = YearlyMoments(examples, DAY_AHEAD.features)
     folds = [
         (year, moments.count(before=year), moments.fit(before=year))
@@ -131,7 +132,7 @@ def tune_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Of two penalties with the same error, the larger one wins.
     """
-    examples = _examples(spark, data_dir)
+    examples = checkpointed(_examples(spark, data_dir))
     moments = YearlyMoments(examples, DAY_AHEAD.features)
     fits = [
         (year, penalty, moments.fit(before=year, penalty=penalty))
@@ -154,7 +155,7 @@ def tune_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature is worth to the linear model: the test error after refitting without it."""
-    examples = _examples(spark, data_dir)
+    examples = checkpointed(_examples(spark, data_dir))
     moments = YearlyMoments(examples, DAY_AHEAD.features)
     full = moments.fit(before=FIRST_TEST_YEAR)
 
@@ -189,7 +190,8 @@ def tune_tree_models(
         *(Forest(**size) for size in sizes),
     ]
     folder = output_folder(spark, output_dir, "tune_tree_models")
-    trials = run_trials(_examples(spark, data_dir).where(is_training()), learners, f"{folder}/trials")
+    training, _ = split_in_time(_examples(spark, data_dir), learners)
+    trials = run_trials(training, learners, f"{folder}/trials")
     settings = F.from_json("hyperparameters", "depth int, trees int, learning_rate double")
     searched = ("depth", "trees", "learning_rate")
     best_first = Window.partitionBy("model_name").orderBy("cv_rmse", *searched)

@@ -1,15 +1,16 @@
 """Cleaning the stored readings, and checking what is wrong with them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.columns import NUMERIC_COLUMNS, SOURCES, SUPPLY, TEXT_MEASURES
+from wattloom.columns import MEASURES, NUMERIC_COLUMNS, SOURCES, SUPPLY, TEXT_MEASURES
 from wattloom.functions.cells import NO_DATA, add_up, any_true, is_present, to_number, to_numbers
 from wattloom.functions.clock import SLOT_MINUTES, parse_date, parse_minutes
 from wattloom.functions.units import SLOT_HOURS
 from wattloom.operators.cleaning import typed_readings, unreadable_rows, with_broken_rules
 from wattloom.operators.readings import dated, loaded, timed, with_area
 from wattloom.operators.reshape import melt, name_at
+from wattloom.operators.texts import cells_where, count_texts
 from wattloom.sources.tables import read_table, save_table
 from wattloom.sources.workspace import output_folder
 
@@ -50,11 +51,10 @@ def validate_readings(
 def non_numeric_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that keep a measure from being numeric, with how often and where they occur."""
     readings = read_table(spark, data_dir, "grid_readings")
-    token = F.col("value")
     return (
         melt(readings, ["reading_id", "site_id"], TEXT_MEASURES)
-        .where(token.isNotNull() & ((token == NO_DATA) | to_number(token).isNull()))
-        .groupBy(name_at(TEXT_MEASURES).alias("column_name"), token.alias("token"))
+        .where(F.isnotnull("value") & to_number(F.col("value")).isNull())
+        .groupBy(name_at(TEXT_MEASURES).alias("column_name"), F.col("value").alias("token"))
         .agg(
             F.count("*").alias("cell_count"),
             F.count_distinct("site_id").alias("site_count"),
@@ -127,32 +127,22 @@ def supply_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which years each measure has data, telling absent cells from ``ND`` and from junk."""
-    rows = dated(read_table(spark, data_dir, "grid_readings"))
-    value = F.col("value")
-
-    def tally(names: tuple[str, ...], state: Column) -> DataFrame:
-        return (
-            melt(rows, ["obs_year", "obs_day"], names)
-            .withColumn("state", state)
-            .groupBy("obs_year", "position")
-            .agg(
-                name_at(names).alias("column_name"),
-                *(
-                    F.count_if(F.col("state") == name).alias(f"{name}_count")
-                    for name in ("missing", "usable", "nd", "junk")
-                ),
-                F.avg((F.col("state") == "usable").cast("double")).alias("usable_share"),
-                F.min(F.when(F.col("state") == "usable", F.col("obs_day"))).alias(
-                    "first_usable_date"
-                ),
-            )
-            .drop("position")
+    # A stored number is usable whatever its value, so the text "0" can stand in for it.
+    as_texts = [*(F.when(F.isnotnull(name), "0") for name in NUMERIC_COLUMNS), *TEXT_MEASURES]
+    readings = dated(read_table(spark, data_dir, "grid_readings"))
+    cells = melt(readings, ["obs_year", "obs_day"], as_texts)
+    text, usable = F.col("value"), F.isnotnull("number")
+    return (
+        count_texts(cells, ["obs_year"], F.min("obs_day").alias("first_day"))
+        .groupBy("obs_year", name_at(MEASURES).alias("column_name"))
+        .agg(
+            cells_where(text.isNull()).alias("missing_count"),
+            cells_where(usable).alias("usable_count"),
+            cells_where(text == NO_DATA).alias("nd_count"),
+            cells_where((text != NO_DATA) & ~usable).alias("junk_count"),
+            (cells_where(usable) / F.sum("cell_count")).alias("usable_share"),
+            F.min(F.when(usable, F.col("first_day"))).alias("first_usable_date"),
         )
-
-    absent = F.when(value.isNull(), "missing")
-    text_state = absent.when(value == NO_DATA, "nd").when(to_number(value).isNull(), "junk")
-    return tally(NUMERIC_COLUMNS, absent.otherwise("usable")).union(
-        tally(TEXT_MEASURES, text_state.otherwise("usable"))
     )
 
 
@@ -161,12 +151,13 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pattern has one character per measure in table order: ``1`` where the row has no number.
     """
-    numbers = F.concat(F.array(*NUMERIC_COLUMNS), to_numbers(TEXT_MEASURES))
-    flags = F.transform(numbers, lambda number: F.when(number.isNull(), "1").otherwise("0"))
+    parsed = [F.get("numbers", index) for index in range(len(TEXT_MEASURES))]
+    flags = (F.when(F.isnull(cell), "1").otherwise("0") for cell in (*NUMERIC_COLUMNS, *parsed))
     return (
         loaded(read_table(spark, data_dir, "grid_readings"))
+        .withColumn("numbers", to_numbers(TEXT_MEASURES))
         .select(
-            F.array_join(flags, "").alias("gap_pattern"),
+            F.concat(*flags).alias("gap_pattern"),
             "site_id",
             parse_date(F.col("obs_date")).alias("obs_day"),
         )

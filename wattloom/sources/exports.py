@@ -50,6 +50,11 @@ class Exports:
             return F.lit(None).cast("string")
         return F.get("cells", list(self.headers).index(name))
 
+    def cells(self) -> DataFrame:
+        """One row per cell, with its row's index, ``is_kept``, ``position`` and ``value``."""
+        cell = F.posexplode("cells").alias("position", "value")
+        return self.rows.select("row_index", "is_kept", cell)
+
     def table(self, names: Iterable[str], numeric: Sequence[str] = ()) -> DataFrame:
         """The kept rows with the named columns, of which the ``numeric`` ones become doubles.
 

@@ -1,4 +1,4 @@
-"""What the streaming jobs have in common: how they start, where they keep things, how they write."""
+"""What the streaming jobs have in common: how they start, resume and write."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -9,12 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattloom.sources.versioned import UpsertTable
 
-# State goes to RocksDB rather than the heap, because a feed without a time limit outgrows memory.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Unless the session chooses otherwise, state goes to disk: a feed of years outgrows the heap.
+_STATE_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -25,6 +25,8 @@ class StreamJob(ABC):
     a row.
     """
 
+    needs_arrival_order = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
@@ -38,7 +40,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start the job, with the arguments of ``DataStreamWriter.trigger``."""
-        with default_settings(self.spark, _STATE_SETTINGS):
+        settings = {} if self.spark.conf.get(_PROVIDER, None) else _STATE_ON_DISK
+        with temporary_settings(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
                 for name, writer in self.writers(stream).items()
@@ -56,19 +59,19 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while those settings that the session leaves unset.
-
-    A streaming query keeps the settings that it was started with.
-    """
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while. A query keeps those that it was started with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def upsert_changes(aggregates: DataFrame, table: UpsertTable) -> DataStreamWriter:

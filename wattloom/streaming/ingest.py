@@ -10,19 +10,16 @@ from wattloom.sources.versioned import AppendTable
 from wattloom.streaming.base import StreamJob
 
 FILES_PER_BATCH = 10_000
+# By default Spark ignores a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 def watch_exports(
     spark: SparkSession, pattern: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of the files that match a pattern, as a stream. Files must appear whole."""
-    reader = spark.readStream.options(
-        maxFilesPerTrigger=files_per_batch,
-        recursiveFileLookup=True,
-        # By default Spark ignores a file that is dated a week before the newest one it has seen.
-        maxFileAge="36500d",
-    )
-    return scan_lines(reader.text(pattern))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return scan_lines(reader.text(pattern, recursiveFileLookup=True))
 
 
 class ExportIngest(StreamJob):

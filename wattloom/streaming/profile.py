@@ -32,17 +32,14 @@ class RunningProfile(StreamJob):
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         """One query over raw readings."""
         position, number = F.col("position"), F.col("number")
-        stored = F.get("numbers", position)
-        text = F.get("texts", position - len(NUMERIC_COLUMNS))
-        cells = (
-            loaded(stream)
-            .select(F.array(*NUMERIC_COLUMNS).alias("numbers"), F.array(*TEXT_MEASURES).alias("texts"))
-            .withColumn("position", F.explode(F.lit(list(range(len(MEASURES))))))
-            .select(
-                position,
-                (stored.isNull() & text.isNull()).alias("is_missing"),
-                F.coalesce(stored, to_number(text)).alias("number"),
-            )
+        rows = loaded(stream).select(
+            F.array(*NUMERIC_COLUMNS).alias("numbers"), F.array(*TEXT_MEASURES).alias("texts")
+        )
+        stored, text = F.get("numbers", position), F.get("texts", position - len(NUMERIC_COLUMNS))
+        cells = rows.withColumn("position", F.explode(F.lit(list(range(len(MEASURES)))))).select(
+            position,
+            (stored.isNull() & text.isNull()).alias("is_missing"),
+            F.coalesce(stored, to_number(text)).alias("number"),
         )
         profile = cells.groupBy(position).agg(
             name_at(MEASURES).alias("column_name"),

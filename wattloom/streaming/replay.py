@@ -2,76 +2,94 @@
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.sources import files
 from wattloom.sources.archive import restore_files, restored_pattern
 from wattloom.sources.tables import SCHEMAS, read_table, table_path
-from wattloom.streaming.base import StreamJob, default_settings
-from wattloom.streaming.ingest import ExportIngest, watch_exports
+from wattloom.streaming.base import StreamJob, temporary_settings
+from wattloom.streaming.ingest import ANY_FILE_AGE, ExportIngest, watch_exports
 
-FEWEST_WAVES = 3
-_BYTES_PER_WAVE = 2**38
-_BYTES_PER_PARTITION = 2**19
+FEWEST_BATCHES = 3
+_BYTES_PER_BATCH = 2**38
+_BYTES_PER_PARTITION = 2**21
 
 
 def replay_table(job: StreamJob, data_dir: str, name: str, arrival: Column) -> DataFrame:
-    """Stream a stored table through a job in the order of a numeric ``arrival``."""
-    spark = job.spark
-    rows = read_table(spark, data_dir, name)
+    """Stream a stored table through a job, and return the job's result.
+
+    A table of many files is streamed from where it lies. If it has too few, or if the job needs
+    its rows in order, it is first copied into waves by the integer ``arrival``.
+    """
+    spark, source = job.spark, table_path(data_dir, name)
+    rows, size = read_table(spark, data_dir, name), files.size_in_bytes(spark, source)
+    batches = _batch_count(size)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
 
-    def prepare(folder: str, waves: int) -> None:
-        fractions = F.lit([wave / waves for wave in range(1, waves)])
+    def prepare(folder: str) -> None:
+        fractions = F.lit([batch / batches for batch in range(1, batches)])
         cuts = rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or []
         wave = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: arrival > cut))
         rows.withColumn("wave", wave).write.parquet(folder, mode="overwrite", partitionBy="wave")
 
-    def watch(inbox: str) -> DataFrame:
-        return spark.readStream.schema(SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
-
-    return _replay(job, table_path(data_dir, name), prepare, watch)
+    files_per_batch = len(rows.inputFiles()) // batches
+    with _sized_for(spark, size):
+        if files_per_batch and not job.needs_arrival_order:
+            job.catch_up(reader.option("maxFilesPerTrigger", files_per_batch).parquet(source))
+        else:
+            _deliver_waves(job, prepare, reader.parquet)
+    return job.result()
 
 
 def replay_exports(job: ExportIngest, data_dir: str) -> DataFrame:
     """Deliver the archived export files to a watched folder, whole and in no particular order."""
-    lines = read_table(job.spark, data_dir, "export_lines")
+    spark = job.spark
+    size = files.size_in_bytes(spark, table_path(data_dir, "export_lines"))
+    wave = F.pmod(F.xxhash64("file_name"), F.lit(_batch_count(size)))
+    lines = read_table(spark, data_dir, "export_lines").withColumn("wave", wave)
+    _deliver_waves(
+        job,
+        prepare=lambda folder: restore_files(lines, folder, subfolders=["wave"]),
+        watch=lambda inbox: watch_exports(spark, restored_pattern(inbox)),
+    )
+    return job.result()
 
-    def prepare(folder: str, waves: int) -> None:
-        wave = F.pmod(F.xxhash64("file_name"), F.lit(waves))
-        restore_files(lines.withColumn("wave", wave), folder, subfolders=["wave"])
 
-    def watch(inbox: str) -> DataFrame:
-        return watch_exports(job.spark, restored_pattern(inbox))
+def _batch_count(size: int) -> int:
+    return max(FEWEST_BATCHES, math.ceil(size / _BYTES_PER_BATCH))
 
-    return _replay(job, table_path(data_dir, "export_lines"), prepare, watch)
 
+def _sized_for(spark: SparkSession, size: int) -> AbstractContextManager:
+    """Spare a small replay the many state partitions that adaptive execution cannot merge."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, max(2, math.ceil(size / _BYTES_PER_PARTITION)))
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        # The next batch follows at once, and clears expired state just as well.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    return temporary_settings(spark, settings)
 
-def _replay(
-    job: StreamJob,
-    source: str,
-    prepare: Callable[[str, int], None],
-    watch: Callable[[str], DataFrame],
-) -> DataFrame:
+
+def _deliver_waves(
+    job: StreamJob, prepare: Callable[[str], None], watch: Callable[[str], DataFrame]
+) -> None:
     """Move prepared waves of files into the job's inbox one by one, and let it catch up on each.
 
     The job resumes from its checkpoint for every wave. A replay that was stopped goes on with the
     waves that are still pending.
     """
     spark, pending, inbox = job.spark, f"{job.folder}/pending", f"{job.folder}/inbox"
-    size = files.size_in_bytes(spark, source)
     if not files.exists(spark, f"{pending}/_READY"):
-        prepare(pending, max(FEWEST_WAVES, math.ceil(size / _BYTES_PER_WAVE)))
+        prepare(pending)
         files.write_text(spark, f"{pending}/_READY", "")
 
-    # Adaptive execution cannot resize the partitions of a stream's state.
-    partitions = min(math.ceil(size / _BYTES_PER_PARTITION), spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.shuffle.partitions": str(max(partitions, 2))}):
-        waves = files.matching(spark, f"{pending}/wave=*")
-        for number in sorted(int(wave.rpartition("=")[2]) for wave in waves):
-            files.move(spark, f"{pending}/wave={number}", f"{inbox}/{number}")
-            job.catch_up(watch(f"{inbox}/*"))
-        if not waves:
-            job.catch_up(watch(f"{inbox}/*"))
-    return job.result()
+    waves = files.matching(spark, f"{pending}/wave=*")
+    for number in sorted(int(wave.rpartition("=")[2]) for wave in waves):
+        files.move(spark, f"{pending}/wave={number}", f"{inbox}/{number}")
+        job.catch_up(watch(f"{inbox}/*"))
+    if not waves:
+        job.catch_up(watch(f"{inbox}/*"))

@@ -107,6 +107,8 @@ class RevisionPairs(StreamJob):
     ``disorder``.
     """
 
+    needs_arrival_order = True
+
     WAIT_SECONDS = 30 * 24 * 3600
     _SCHEMA = (
         "live_update_id bigint, revised_update_id bigint, site_id bigint, slot timestamp_ntz, "
