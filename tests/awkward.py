@@ -183,6 +183,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
 
 def write_empty_tables(folder: Path) -> str:
     """Tables without rows, but for one export file that has only its header line."""
-    write_tables(folder, export_lines=archive({"grid_final_2020_a.xls": ["|".join(HEADERS.values())]}))
+    header = "|".join(HEADERS.values())
+    write_tables(folder, export_lines=archive({"grid_final_2020_a.xls": [header]}))
     pq.write_table(_any_table().slice(0, 0), folder / "lineitem.parquet")
     return str(folder)

@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables, write_empty_tables
-from wattloom.operators.joins import BROADCAST_BYTES_SETTING
-from wattloom.operators.windows import WINDOW_ROWS_SETTING
-from wattloom.session import build_session
-from wattloom.streaming.base import temporary_settings
+from tests.tables import HUGE_DATA_SETTINGS
+from wattloom.session import build_session, temporary_settings
+
+# Tests run many short jobs, for which the JVM's optimising compiler does not pay.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +19,7 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests run many short jobs, for which the JVM's quick compiler is the better one.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             # A zone with daylight saving shows whether any wall-clock time gets shifted.
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.ui.showConsoleProgress": "false",
@@ -51,6 +51,5 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that small tables take the paths for large ones: salted joins, cut windows."""
-    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "0", WINDOW_ROWS_SETTING: "3"}):
+    with temporary_settings(spark, HUGE_DATA_SETTINGS):
         yield

@@ -8,10 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from wattloom.functions.maturity import LIVE
+from wattloom.operators.joins import BROADCAST_BYTES_SETTING
+from wattloom.operators.windows import WINDOW_ROWS_SETTING
 from wattloom.sources.tables import SCHEMAS
 
 HALF_HOUR = timedelta(minutes=30)
 
+# Limits so low that small tables take the paths for huge ones: salted joins and cut windows.
+HUGE_DATA_SETTINGS = {BROADCAST_BYTES_SETTING: "0", WINDOW_ROWS_SETTING: "3"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),

@@ -37,7 +37,7 @@ def test_distinct_counts(spark, data_dir, loaded):
 
 def test_distinct_counts_hold_from_few_values_to_millions(spark):
     sizes = [1, 3, 40, 900, 16_000, 50_000, 2_000_000]
-    table = spark.range(2_000_000).select(*((F.col("id") % size).alias(str(size)) for size in sizes))
+    table = spark.range(2_000_000).select(*((F.col("id") % n).alias(str(n)) for n in sizes))
     for row in sketches.estimate_distinct(table).collect():
         assert row.approx_unique == pytest.approx(int(row.column_name), rel=0.03)
 

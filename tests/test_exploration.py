@@ -9,10 +9,10 @@ from tests.tables import archive, write_exports
 from wattloom.jobs.exploration import explore, infer_numeric_columns
 from wattloom.operators.cards import CardMetadata
 from wattloom.operators.rollups import stack_series
+from wattloom.session import temporary_settings
 from wattloom.sources.archive import restore_files, restored_pattern
 from wattloom.sources.exports import name_columns, read_exports, stored_headers
-from wattloom.sources.tables import SCHEMAS, save_table, small_table
-from wattloom.streaming.base import temporary_settings
+from wattloom.sources.tables import SCHEMAS, save_table, small_table, typed
 
 OTHER_SOURCES = "Fioul|Charbon|Nucléaire|Eolien|Solaire|Hydraulique"
 FILES = {
@@ -172,6 +172,6 @@ def test_column_names_never_clash():
 
 
 def test_negative_values_stack_below_the_axis(spark):
-    bar = small_table(spark, [(5, -2, 3, 0, None)], "a double, b double, c double, d double, e double")
+    bar = small_table(spark, [(5, -2, 3, 0, None)], typed("abcde", "double"))
     bands = stack_series(bar, [], {name: name for name in bar.columns}).select("lower", "upper")
     assert bands.collect() == [(0, 5), (-2, 0), (5, 8), (-2, -2), (-2, -2)]

@@ -22,8 +22,8 @@ def evaluate(spark, function, inputs, schema="a string"):
 def test_numbers_are_plain_finite_decimals(spark):
     expected = {"7": 7, "-12": -12, " 14 ": 14, "007": 7, "+6": 6, "1e2": 100, ".5": 0.5, "5.": 5}
     expected |= {"99999999999999999999": 1e20}
-    expected |= dict.fromkeys(["ND", "1d", "2f", "0x1F", "12,5", "1 204", "--4", "-", ".", "", "7\n"])
-    expected |= dict.fromkeys(["\t7", "1e999", "Infinity", "NaN", "٣", None])
+    expected |= dict.fromkeys(["ND", "1d", "2f", "0x1F", "12,5", "1 204", "--4", "-", ".", ""])
+    expected |= dict.fromkeys(["7\n", "\t7", "1e999", "Infinity", "NaN", "٣", None])
     assert evaluate(spark, cells.to_number, expected) == expected
 
 
@@ -50,7 +50,8 @@ def test_type_labels(spark):
 def test_dates_have_two_spellings(spark):
     expected = {"2012-01-02": date(2012, 1, 2), "02/01/2012": date(2012, 1, 2)}
     expected |= {"29/02/2020": date(2020, 2, 29), "9999-12-31": date(9999, 12, 31)}
-    expected |= dict.fromkeys(["2019-02-29", "1899-12-31", "2012-1-2", "2012-01-02\n", "2012", None])
+    expected |= dict.fromkeys(["2019-02-29", "1899-12-31", "2012-1-2", "2012-01-02\n", "2012"])
+    expected |= {None: None}
     assert evaluate(spark, clock.parse_date, expected) == expected
 
 
@@ -89,7 +90,8 @@ def test_file_names_match_as_a_whole(spark):
 
 
 def test_r2_punishes_bias_and_needs_a_varying_target(spark):
-    rows = [("biased", y + 2.0, y) for y in (1.0, 3.0)] + [("flat", y, 0.1) for y in (1.0, 2.0, 4.0)]
+    rows = [("biased", y + 2.0, y) for y in (1.0, 3.0)]
+    rows += [("flat", y, 0.1) for y in (1.0, 2.0, 4.0)]
     predicted, actual = F.col("predicted"), F.col("actual")
     result = (
         small_table(spark, rows, "name string, predicted double, actual double")

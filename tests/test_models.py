@@ -56,8 +56,8 @@ def test_fits_from_moments_equal_numpy(spark, penalty):
         (datetime(2010 + index % 3, 1, 1), a, b, 0.1, load)
         for index, (a, b, load) in enumerate(zip(*inputs.T.tolist(), loads.tolist()))
     ]
-    table = small_table(spark, rows, "slot timestamp_ntz, a double, b double, c double, load_mw double")
-    model = YearlyMoments(table, ["a", "b", "c"]).fit(penalty=penalty)
+    schema = "slot timestamp_ntz, a double, b double, c double, load_mw double"
+    model = YearlyMoments(small_table(spark, rows, schema), ["a", "b", "c"]).fit(penalty=penalty)
 
     design = np.vstack([inputs - inputs.mean(0), np.diag(inputs.std(0) * np.sqrt(90 * penalty))])
     weights = np.linalg.lstsq(design, np.append(loads - loads.mean(), [0, 0]))[0]
@@ -76,7 +76,8 @@ def test_the_forest_is_accurate_and_saved_with_its_scores(spark, sample_dir, tmp
     result = modelling.forest_load_model(spark, sample_dir, str(tmp_path)).toPandas()
     assert relative_error(result, DAY_AHEAD_EXAMPLES, sample_dir) < 0.1
     card = yaml.safe_load((tmp_path / "model_card.yaml").read_text())
-    assert card["scores"]["mse"] == pytest.approx(((result.predicted_mw - result.load_mw) ** 2).mean())
+    errors = result.predicted_mw - result.load_mw
+    assert card["scores"]["mse"] == pytest.approx((errors**2).mean())
     saved = json.loads((tmp_path / "model" / "model.json").read_text())
     assert saved["hyperparameters"] == card["hyperparameters"] == Forest().hyperparameters()
 
@@ -95,10 +96,11 @@ def test_test_examples_and_row_order_do_not_change_a_random_fit(examples):
         model = learner.fit(split_in_time(given, [learner]).training)
         return model.predict(examples).orderBy("site_id", "slot").toPandas().predicted_mw
 
-    assert np.allclose(predictions(examples), predictions(examples.where(is_training()).repartition(5)))
+    rearranged = examples.where(is_training()).repartition(5)
+    assert np.allclose(predictions(examples), predictions(rearranged))
 
 
-@pytest.mark.parametrize("learner", [LeastSquares(), Forest(), SeasonalMean()], ids=lambda it: it.name)
+@pytest.mark.parametrize("learner", [LeastSquares(), Forest(), SeasonalMean()], ids=type)
 def test_a_model_without_training_examples_predicts_null(examples, learner, tmp_path):
     predictions = train(examples.where(~is_training()), learner, str(tmp_path))
     assert predictions.select("predicted_mw").distinct().collect() == [(None,)]

@@ -1,55 +1,61 @@
 """Every query that SQL can state, against that statement run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.tables import HUGE_DATA_SETTINGS
 from wattloom.catalog import all_queries, writes_output
+from wattloom.session import temporary_settings
 
 QUERIES = all_queries()
 
 
 def statement_of(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
-    return getattr(import_module(module), f"{name.upper()}_SQL", None) if find_spec(module) else None
+    return find_spec(module) and getattr(import_module(module), f"{name.upper()}_SQL", None)
 
 
 WITH_SQL = [name for name in QUERIES if statement_of(name)]
 REPORTS = [name for name in WITH_SQL if not writes_output(QUERIES[name])]
-
-
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
-
-
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize(
-    "name",
-    [
-        "area_data_cards",
-        "distinct_values",
-        "distribution_shift",
-        "load_outliers",
-        "preview_exports",
-        "revision_history",
-    ],
-)
-def test_on_the_paths_for_large_data(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+WITH_A_PATH_FOR_HUGE_DATA = [
+    "area_data_cards",
+    "distinct_values",
+    "distribution_shift",
+    "load_outliers",
+    "preview_exports",
+    "revision_history",
+]
+CASES = [
+    *((name, "awkward_dir", "usual") for name in WITH_SQL),
+    *((name, tables, "usual") for tables in ("sample_dir", "empty_dir") for name in REPORTS),
+    *((name, "awkward_dir", "huge") for name in WITH_A_PATH_FOR_HUGE_DATA),
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Starts the selected cases together, as a small query alone leaves most cores idle."""
+
+    def run(name, data_dir, limits):
+        session = spark.newSession()
+        with temporary_settings(session, HUGE_DATA_SETTINGS if limits == "huge" else {}):
+            return QUERIES[name](session, data_dir).toArrow()
+
+    items = (item for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, tables, limits): pool.submit(run, name, request.getfixturevalue(tables), limits)
+            for name, tables, limits in (item.callspec.params["case"] for item in items)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(results, request, case):
+    name, tables, _ = case
+    expected = run_sql(statement_of(name), request.getfixturevalue(tables))
+    assert_same_rows(results[case].result(), expected)

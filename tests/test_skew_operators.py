@@ -11,8 +11,8 @@ from tests.comparison import assert_same_rows, plan_of
 from wattloom.operators import windows
 from wattloom.operators.joins import lookup
 from wattloom.operators.quantiles import exact_quantiles
+from wattloom.session import temporary_settings
 from wattloom.sources.tables import small_table
-from wattloom.streaming.base import temporary_settings
 
 
 @pytest.fixture(scope="module")
@@ -56,8 +56,8 @@ def test_cut_windows_equal_plain_ones(skewed, keys):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_hot_group_is_cut_into_small_pieces(skewed):
-    pieces = windows.cut_large_groups(skewed, ["key"], ["step"]).groupBy("key", windows.PIECE).count()
-    assert pieces.agg(F.max("count")).first()[0] <= 21
+    pieces = windows.cut_large_groups(skewed, ["key"], ["step"])
+    assert pieces.groupBy("key", windows.PIECE).count().agg(F.max("count")).first()[0] <= 21
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -1,7 +1,7 @@
 """Streaming jobs under other arrival orders than a replay's, and after a crash."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +10,9 @@ import pytest
 from tests.comparison import assert_matches_sql
 from tests.tables import HALF_HOUR, update, write_exports, write_rows
 from wattloom.plans import streams, streams_sql
+from wattloom.session import temporary_settings
 from wattloom.sources.tables import SCHEMAS
-from wattloom.streaming.base import StreamJob, temporary_settings
+from wattloom.streaming.base import StreamJob
 from wattloom.streaming.ingest import ExportIngest, watch_exports
 from wattloom.streaming.monitors import HourlyLoad
 from wattloom.streaming.reporting import ReportingRuns
@@ -83,6 +84,18 @@ def test_a_replaced_version_leaves_no_rounding_error(spark, tmp_path):
     ]
 
 
+def test_the_pair_join_forgets_live_readings_that_can_get_no_partner(spark, tmp_path):
+    job, held = RevisionPairs(spark, str(tmp_path)), []
+    for number in range(3):
+        rows = [update(number, NOON + timedelta(days=100 * number), 1.0)]
+        write_rows(tmp_path / "feed" / f"{number}.parquet", "reading_updates", rows)
+        feed = spark.readStream.schema(SCHEMAS["reading_updates"]).parquet(f"{tmp_path}/feed")
+        (query,) = job.start(feed, availableNow=True)
+        query.awaitTermination()
+        held.append(sum(state.numRowsTotal for state in query.lastProgress.stateOperators))
+    assert held == [held[0]] * 3
+
+
 def test_side_tables(spark, tmp_path):
     late = update(2, NOON, 7.0, delay=5 * HALF_HOUR)
     updates = [update(1, NOON, 5.0, delay=4 * HALF_HOUR), late, late, update(3, NOON, None)]

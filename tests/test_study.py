@@ -20,7 +20,8 @@ def export(year: int) -> list[str]:
     """Three made-up days on which the load is always 1.1 times its forecast."""
     slots = [datetime(year, 5, 1) + index * HALF_HOUR for index in range(144)]
     forecasts = [1000 + index * 37 % 200 for index in range(144)]
-    return [HEADER, *(f"{slot:%Y-%m-%d|%H:%M}|{1.1 * mw}|{mw}" for slot, mw in zip(slots, forecasts))]
+    rows = (f"{slot:%Y-%m-%d|%H:%M}|{1.1 * mw}|{mw}" for slot, mw in zip(slots, forecasts))
+    return [HEADER, *rows]
 
 
 def test_a_study_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):

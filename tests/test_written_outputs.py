@@ -55,7 +55,8 @@ def test_each_area_has_one_nested_card(spark, tmp_path):
     texts = [part.read_text() for part in (tmp_path / "out" / "area_cards").glob("*.json")]
     cards = {card["area"]: card["data"] for card in map(json.loads, "".join(texts).splitlines())}
 
-    assert {area: card["instance_count"] for area, card in cards.items()} == {"North": 4, "Sud-Est": 1}
+    sizes = {area: card["instance_count"] for area, card in cards.items()}
+    assert sizes == {"North": 4, "Sud-Est": 1}
     features = {feature["name"]: feature["stats"] for feature in cards["North"]["feature_list"]}
     assert tuple(features) == DATA_COLUMNS
     assert [features["load_mw"][name] for name in ("p25", "p50", "p75")] == [1.75, 2.5, 3.25]

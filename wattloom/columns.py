@@ -59,6 +59,7 @@ MEASURES = NUMERIC_COLUMNS + TEXT_MEASURES
 
 FORECASTS = _span("day_ahead_mw", "same_day_mw")
 SOURCES = _span("oil_mw", "hydro_mw")
+RENEWABLES = _span("wind_mw", "hydro_mw")
 SUPPLY = _span("oil_mw", "exchange_mw")
 BORDERS = _span("trade_england", "trade_germany_belgium")
 

@@ -78,11 +78,6 @@ def half_hour(slot_no: Column) -> Column:
     return slot_no % SLOTS_PER_DAY
 
 
-def slot_hour(slot_no: Column) -> Column:
-    """The clock hour of a numbered slot, 0 to 23."""
-    return (half_hour(slot_no) / 2).cast("int")
-
-
 def wall_clock_micros(timestamp: Column) -> Column:
     """The microseconds from 1900-01-01 to a timestamp without zone."""
     return F.timestamp_diff("MICROSECOND", _origin(), timestamp)

@@ -29,7 +29,7 @@ class Stage:
     name: str
     folder: str
     run_id: str
-    figures: dict
+    outcome: dict
     resumed: bool
 
 
@@ -48,9 +48,9 @@ def run_stage(
     log.info("Stage %s: %s", name, "finished earlier" if resumed else "starting")
     if not resumed:
         files.write_json(spark, marker, {})
-        state = {"inputs": inputs, "figures": work(folder), "run_id": uuid.uuid4().hex}
+        state = {"inputs": inputs, "outcome": work(folder), "run_id": uuid.uuid4().hex}
         files.write_json(spark, marker, state)
-    return Stage(name, folder, state["run_id"], state["figures"], resumed)
+    return Stage(name, folder, state["run_id"], state["outcome"], resumed)
 
 
 def fingerprint(rows: DataFrame | None) -> list | None:
@@ -100,7 +100,7 @@ def run_study(
     return small_table(
         spark,
         (
-            (number, stage.name, stage.resumed, *map(stage.figures.get, reported))
+            (number, stage.name, stage.resumed, *map(stage.outcome.get, reported))
             for number, stage in enumerate((explored, transformed, trained), 1)
         ),
         "stage_no int, stage_name string, resumed boolean, row_count bigint, model_name string, "

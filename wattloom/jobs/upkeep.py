@@ -41,7 +41,7 @@ class ReadingStore(UpsertTable):
         self.commit(base, 0)
 
     def changes(self, updates: DataFrame, version: int) -> DataFrame:
-        """The updates that beat what was stored before a step, each with the row it ``replaces``."""
+        """Each update that beats what was stored before a step, with the row it ``replaces``."""
         columns = ["site_id", "slot", "update_id", "received_at", *VALUES]
         offered = checkpointed(
             current_versions(updates.select(*columns)).withColumn(
@@ -49,7 +49,9 @@ class ReadingStore(UpsertTable):
             )
         )
         stored = self.rows_for(offered.select(*self.keys), before=version).select(
-            *self.keys, precedence().alias("to_beat"), F.struct(*VALUES, "outcome").alias("replaces")
+            *self.keys,
+            precedence().alias("to_beat"),
+            F.struct(*VALUES, "outcome").alias("replaces"),
         )
         is_new = F.isnull("replaces") | (F.col("replaces.outcome") == "inserted")
         return (

@@ -75,11 +75,10 @@ class PointSet:
             centres = sorted(centres)
             assigned = self._points.withColumn("best", nearest(F.col("point"), centres))
             members = self._describe(assigned)
-            if len(members) == k and all(
-                math.dist(centre, found.mean) <= tolerance for centre, found in zip(centres, members)
-            ):
+            means = [found.mean for found in members]
+            if len(means) == k and max(map(math.dist, centres, means), default=0) <= tolerance:
                 return [Cluster(at, found.size, found.sse) for at, found in zip(centres, members)]
-            centres = [found.mean for found in members]
+            centres = means
             if len(centres) < k:
                 centres.append(assigned.orderBy(F.desc("best.distance"), "point").first().point)
         raise RuntimeError(f"K-means did not converge in {_MOST_STEPS} further steps.")
@@ -88,7 +87,7 @@ class PointSet:
         if k in (1, self.size):
             return [row.point for row in self._points.take(k)]
         search = KMeans(k=k, weightCol="weight", tol=tolerance, maxIter=_MOST_STEPS, seed=SEED)
-        model = search.fit(self._points.select(array_to_vector("point").alias("features"), "weight"))
+        model = search.fit(self._points.withColumn("features", array_to_vector("point")))
         return [centre.tolist() for centre in model.clusterCenters()]
 
     def _describe(self, assigned: DataFrame) -> list:

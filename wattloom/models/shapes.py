@@ -17,7 +17,9 @@ def daily_shapes(points: DataFrame) -> DataFrame:
     mean = F.col("mean_load_mw")
     return (
         points.groupBy("site_id", slot_date(F.col("slot_no")).alias("obs_day"))
-        .agg(F.avg("load_mw").alias("mean_load_mw"), loads.alias("loads"))
+        .agg(loads.alias("loads"))
+        # Added up in time order, the mean is the same to the last bit on every run.
+        .withColumn("mean_load_mw", F.aggregate("loads", F.lit(0.0), F.try_add) / SLOTS_PER_DAY)
         .where((F.size("loads") == SLOTS_PER_DAY) & (mean > 0))
         .withColumn("shape", F.transform("loads", lambda load: load / mean))
         .drop("loads")

@@ -50,7 +50,7 @@ class CardMetadata:
 def export_entries(exports: Exports, dictionary: DataFrame | None = None) -> DataFrame:
     """The card entry of each header of the export files.
 
-    A column's type is judged on all data rows, and everything else on the kept ones. In a numeric
+    A column's type comes from all data rows, and everything else from the kept ones. In a numeric
     column the spellings of one number, such as ``7`` and ``7.0``, count as one value.
     """
     kept_cells = F.count_if("is_kept").alias("value_count")

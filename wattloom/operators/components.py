@@ -8,7 +8,7 @@ steps. Unlike label propagation, no step joins a whole component on one key.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.sources.workspace import checkpointed
+from wattloom.sources.workspace import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges = _symmetric(edges)
     while not steps or not edges.isEmpty():
-        steps.append(checkpointed(_choose_targets(edges, seed=len(steps))))
+        steps.append(staged(_choose_targets(edges, seed=len(steps))))
         edges = _symmetric(_follow(_follow(edges, "node", steps[-1]), "other", steps[-1]))
 
     labels = steps.pop()
@@ -35,7 +35,7 @@ def _symmetric(edges: DataFrame) -> DataFrame:
         F.struct(F.col("other").alias("node"), F.col("node").alias("other")),
     )
     proper = edges.where(F.col("node") != F.col("other"))
-    return checkpointed(proper.select(F.inline(both_ways)).distinct())
+    return staged(proper.select(F.inline(both_ways)).distinct())
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -47,4 +47,5 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, name: str, targets: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their targets, where they have one."""
     moves = targets.select(F.col("node").alias(name), F.col("target").alias("_moved"))
-    return rows.join(moves, name, "left").withColumn(name, F.coalesce("_moved", name)).drop("_moved")
+    joined = rows.join(moves, name, "left")
+    return joined.withColumn(name, F.coalesce("_moved", name)).drop("_moved")

@@ -79,15 +79,17 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     is_first = F.col("own") < F.col("partner")
     (size, total_a, spread_a), (_, total_b, spread_b) = side(is_first), side(~is_first)
     together = F.sum(F.when(is_first, F.col("product"))) - total_a * total_b / size
-    measured = sides.groupBy(
-        F.least("own", "partner").alias("a"), F.greatest("own", "partner").alias("b")
-    ).agg(size.alias("pair_count"), F.try_divide(together, spread_a * spread_b).alias("correlation"))
+    pair = F.least("own", "partner").alias("a"), F.greatest("own", "partner").alias("b")
+    measured = sides.groupBy(*pair).agg(
+        size.alias("pair_count"), F.try_divide(together, spread_a * spread_b).alias("correlation")
+    )
     pairs = small_table(
         rows.sparkSession,
         ((a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)),
         "a int, b int, column_a string, column_b string",
     )
-    return pairs.join(F.broadcast(measured), ["a", "b"], "left").fillna(0, "pair_count").drop("a", "b")
+    every_pair = pairs.join(F.broadcast(measured), ["a", "b"], "left")
+    return every_pair.fillna(0, "pair_count").drop("a", "b")
 
 
 def shift_between_periods(rows: DataFrame, names: Sequence[str], period: str) -> DataFrame:

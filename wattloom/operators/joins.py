@@ -11,18 +11,22 @@ BROADCAST_BYTES_SETTING = "spark.wattloom.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, as an inner, left, semi or anti join.
 
     The table is computed and measured first. Within the broadcast limit it is sent to every task
-    and ``rows`` stay where they are. Beyond it, both sides are shuffled with the hot keys salted.
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    and ``rows`` stay where they are. Beyond it both sides are shuffled, with the hot keys salted
+    unless the caller knows that the keys of ``rows`` cannot be ``skewed``.
     """
     table = checkpointed(table)
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     if _size_in_bytes(table) <= limit:
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, list(on), how)
+    if skewed:
+        return _salted_join(rows, table, list(on), how)
+    return rows.join(table.hint("merge"), list(on), how)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.cells import add_up
 from wattloom.operators.components import connected_components
 from wattloom.operators.joins import lookup
-from wattloom.sources.workspace import checkpointed
+from wattloom.sources.workspace import checkpointed, staged
 
 EARTH_RADIUS_M = 6_371_000
 
@@ -78,8 +78,9 @@ def _places(sites: DataFrame, side: float) -> DataFrame:
 
 def _cube(side: float, shifts: tuple[float, ...] = (0, 0, 0)) -> Column:
     """The cube of a grid that holds a place, once that is shifted by so many sides."""
-    indexes = (F.floor(F.col(axis) / side + shift).alias(axis) for axis, shift in zip(_AXES, shifts))
-    return F.struct(*indexes)
+    return F.struct(
+        *(F.floor(F.col(axis) / side + shift).alias(axis) for axis, shift in zip(_AXES, shifts))
+    )
 
 
 def _boxes(places: DataFrame, side: float, singly: Column) -> DataFrame:
@@ -113,7 +114,7 @@ def _links(places: DataFrame, reach: float, side: float) -> DataFrame:
     boxes = _boxes(places.withColumn("parent", _cube(2 * reach)), side, singly=F.lit(False))
     settled = []
     while True:
-        met = checkpointed(
+        met = staged(
             lookup(probes, boxes, ["parent"])
             .where(touches)
             .groupBy(*probe, "clique", F.when(~covers, F.col("cube")).alias("parent"))

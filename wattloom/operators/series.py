@@ -182,8 +182,8 @@ def constant_runs(points: DataFrame, shortest: int) -> DataFrame:
     long_enough = F.col("slot_count") >= shortest
     at_edge = _block(F.col("run_start") - 1) != _block(F.col("run_end") + 1)
     within_blocks = merge_runs(singles, ["site_id", "load_mw", PIECE], F.lit(1))
-    joined = merge_runs(within_blocks.where(long_enough | at_edge), ["site_id", "load_mw"], F.lit(1))
-    return joined.where(long_enough)
+    promising = within_blocks.where(long_enough | at_edge)
+    return merge_runs(promising, ["site_id", "load_mw"], F.lit(1)).where(long_enough)
 
 
 def decompose(points: DataFrame) -> DataFrame:

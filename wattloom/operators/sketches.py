@@ -119,7 +119,7 @@ def period_summaries(rows: DataFrame, names: Sequence[str], period: str) -> Data
 
 
 def running_profiles(summaries: DataFrame, period: str) -> DataFrame:
-    """From :func:`period_summaries` alone, each column's profile up to and including each period."""
+    """From :func:`period_summaries` alone, each column's profile through each period."""
     so_far = Window.partitionBy("column_name").orderBy(period)
     merged = summaries.select(
         period,

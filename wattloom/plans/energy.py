@@ -7,8 +7,7 @@ it for half an hour. A row that was delivered twice therefore counts twice.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattloom.columns import BORDERS, SOURCES, SUPPLY, TECHNOLOGIES
-from wattloom.functions.cells import to_number
+from wattloom.columns import BORDERS, RENEWABLES, SOURCES, SUPPLY, TECHNOLOGIES
 from wattloom.functions.clock import day_of_week, parse_minutes, season, slot_date, slot_time
 from wattloom.functions.units import SLOT_HOURS, combined_mw, total_mwh
 from wattloom.operators.readings import dated, points, with_area
@@ -28,8 +27,9 @@ def _dated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated(read_table(spark, data_dir, "grid_readings"))
 
 
-def _area_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_area(points(read_table(spark, data_dir, "grid_readings"), ["area", "load_mw"]))
+def _area_loads(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    readings = read_table(spark, data_dir, "grid_readings")
+    return with_area(points(readings, ["area", "load_mw", *others]))
 
 
 def annual_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,6 +233,28 @@ def temporal_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each area's yearly load wind, sun and water covered, and what they left.
+
+    The residual load is what an area's sites together still need in a half hour. Its peak sizes
+    the other plants, and ``surplus_hours`` are those in which it was negative. A slot counts once.
+    """
+    renewable = combined_mw(RENEWABLES)
+    slots = (
+        _area_loads(spark, data_dir, *RENEWABLES)
+        .groupBy("area", "slot_no")
+        .agg(F.sum("load_mw").alias("load_mw"), F.sum(renewable).alias("renewable_mw"))
+    )
+    residual = F.col("load_mw") - F.col("renewable_mw")
+    return slots.groupBy("area", F.year(slot_date(F.col("slot_no"))).alias("obs_year")).agg(
+        total_mwh("load_mw").alias("load_mwh"),
+        total_mwh("renewable_mw").alias("renewable_mwh"),
+        F.try_divide(F.sum("renewable_mw"), F.sum("load_mw")).alias("renewable_share"),
+        F.max(residual).alias("peak_residual_mw"),
+        (F.count_if(residual < 0) * SLOT_HOURS).alias("surplus_hours"),
+    )
+
+
 def source_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-run rise or fall of each source in each area, in MW per year.
 

@@ -8,6 +8,9 @@ MONTH_LABEL = (
     "[obs_month]"
 )
 
+SEASON = """CASE WHEN obs_month IN (12, 1, 2) THEN 'winter' WHEN obs_month <= 5 THEN 'spring'
+    WHEN obs_month <= 8 THEN 'summer' ELSE 'autumn' END"""
+
 ANNUAL_ENERGY_SQL = f"""
 WITH {READINGS}
 SELECT obs_year, count(*) AS reading_count,
@@ -128,14 +131,26 @@ FROM levels
 
 TEMPORAL_PATTERN_SQL = f"""
 WITH {READINGS}
-SELECT CASE WHEN obs_month IN (12, 1, 2) THEN 'winter' WHEN obs_month <= 5 THEN 'spring'
-        WHEN obs_month <= 8 THEN 'summer' ELSE 'autumn' END AS season,
+SELECT {SEASON} AS season,
     isodow(slot)::INT AS day_of_week, hour(slot)::INT AS obs_hour, count(*) AS reading_count,
     avg(load_mw) AS mean_load_mw, max(load_mw) AS max_load_mw,
     avg(wind_mw) AS mean_wind_mw, avg(solar_mw) AS mean_solar_mw
 FROM loaded WHERE slot IS NOT NULL GROUP BY ALL
 """
 
+RENEWABLE_SHARE_SQL = f"""
+WITH {READINGS},
+slots AS (
+    SELECT area, obs_year, slot, sum(load_mw) AS demand,
+        sum(coalesce(wind_mw, 0) + coalesce(solar_mw, 0) + coalesce(hydro_mw, 0)) AS supply
+    FROM points WHERE area IS NOT NULL GROUP BY ALL
+)
+SELECT area, obs_year, sum(demand) / 2 AS load_mwh, sum(supply) / 2 AS renewable_mwh,
+    renewable_mwh / nullif(load_mwh, 0) AS renewable_share,
+    max(demand - supply) AS peak_residual_mw, count(*) FILTER (supply > demand) / 2 AS surplus_hours
+FROM slots GROUP BY area, obs_year
+"""
+
 _DAILY_MEANS = union(
     """SELECT area, '$name' AS source_name, (obs_day - DATE '2012-01-01') / 365.25 AS years,
         avg($name) AS mw

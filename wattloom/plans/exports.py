@@ -14,6 +14,7 @@ from wattloom.operators.cards import CardMetadata, export_entries, save_card
 from wattloom.operators.rollups import annual_mix, monthly_mix
 from wattloom.sources.archive import restore_files, restored_pattern
 from wattloom.sources.exports import list_files, read_exports
+from wattloom.sources.files import new_path
 from wattloom.sources.tables import read_table, save_table, table_path
 from wattloom.sources.workspace import checkpointed, output_folder, scratch_folder
 
@@ -21,7 +22,7 @@ PREVIEW_ROWS = 10
 
 
 def _restore_final_exports(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "exports")
+    folder = f"{scratch_folder(spark, 'exports')}/files"
     restore_files(read_table(spark, data_dir, "export_lines"), folder)
     return restored_pattern(folder)
 
@@ -51,7 +52,7 @@ def preview_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     def head(stage: str, rows: DataFrame) -> DataFrame:
         return rows.orderBy("row_index").limit(PREVIEW_ROWS).withColumn("stage", F.lit(stage))
 
-    heads = head("loaded", exports.rows).union(head("kept", exports.rows.where("is_kept")))
+    heads = head("loaded", exports.rows).union(head("kept", exports.rows.where(exports.is_kept())))
     return heads.select(
         "stage",
         F.row_number().over(Window.partitionBy("stage").orderBy("row_index")).alias("row_position"),
@@ -60,7 +61,7 @@ def preview_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         exports.text("obs_date").alias("obs_date"),
         exports.text("obs_time").alias("obs_time"),
         exports.text("load_mw").alias("load_text"),
-        F.size(F.array_compact("cells")).alias("present_cells"),
+        F.size(F.array_compact(exports.texts(exports.headers))).alias("present_cells"),
     )
 
 
@@ -109,11 +110,11 @@ def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir, "study")
 
     def restore(stage_folder: str) -> dict:
-        restore_files(read_table(spark, data_dir, "export_lines"), f"{stage_folder}/files")
-        return {}
+        path = new_path(stage_folder, "files")
+        restore_files(read_table(spark, data_dir, "export_lines"), path)
+        return {"pattern": restored_pattern(path)}
 
     archive = fingerprint(list_files(spark, table_path(data_dir, "export_lines")))
     restored = run_stage(spark, folder, "exports", archive, restore)
     dictionary = read_table(spark, data_dir, "column_dictionary")
-    pattern = restored_pattern(f"{restored.folder}/files")
-    return run_study(spark, pattern, folder, dictionary=dictionary)
+    return run_study(spark, restored.outcome["pattern"], folder, dictionary=dictionary)

@@ -109,7 +109,7 @@ def repeated_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far production, pumping and exchange are from adding up to the load, per area and year.
 
-    Only rows that have all of these values are judged.
+    Only rows that have all of these values are checked.
     """
     imbalance = F.abs(F.col("load_mw") - add_up(map(F.col, SUPPLY)))
     return (

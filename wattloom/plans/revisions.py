@@ -1,10 +1,13 @@
 """Applying the feed of live, consolidated and final figures in batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.maturity import LIVE
+from wattloom.functions.cells import column
+from wattloom.functions.maturity import CONSOLIDATED, FINAL, LIVE, precedence
+from wattloom.functions.scores import error_scores
 from wattloom.jobs.upkeep import VALUES, DailyEnergy, ReadingStore
+from wattloom.operators.reshape import aggregate_columns
 from wattloom.operators.revisions import READING_KEY, history, unusable, usable
 from wattloom.sources.tables import read_table, save_table
 from wattloom.sources.workspace import output_folder
@@ -47,10 +50,41 @@ def refresh_daily_energy(
     )
 
 
-def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def revision_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save as ``history`` which load was known for each slot at any time.
 
     With it, a model can be tested on the figures of the day rather than on later corrections.
     """
     versions = history(read_table(spark, data_dir, "reading_updates"))
     return save_table(versions, f"{output_folder(spark, output_dir, 'revision_history')}/history")
+
+
+def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far live and consolidated loads were from the final figure, month by month.
+
+    This tells whether recent, unsettled data can be studied together with the final exports. Of
+    several updates with one status for a slot, the last to arrive counts.
+    """
+
+    def last_load(status: str) -> Column:
+        return F.max_by("load_mw", F.when(F.col("status") == status, precedence())).alias(status)
+
+    def errors(status: str) -> list[Column]:
+        early, final = column(status), column(FINAL)
+        return [
+            F.count(early - final).alias("slot_count"),
+            F.count_if(early != final).alias("changed_count"),
+            *error_scores(early, final, "bias", "mae", "rmse"),
+        ]
+
+    slots = (
+        usable(read_table(spark, data_dir, "reading_updates"))
+        .groupBy(*READING_KEY)
+        .agg(*map(last_load, (LIVE, CONSOLIDATED, FINAL)))
+        .withColumns({"obs_year": F.year("slot"), "obs_month": F.month("slot")})
+    )
+    by_month = ["obs_year", "obs_month"]
+    monthly = aggregate_columns(slots, by_month, (LIVE, CONSOLIDATED), errors, label="status")
+    return monthly.where(F.col("slot_count") > 0)

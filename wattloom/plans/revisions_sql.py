@@ -56,3 +56,22 @@ SELECT update_id, site_id, slot, (row_number() OVER arrivals)::INT AS version_no
     load_mw - lag(load_mw) OVER arrivals AS change_mw
 FROM effective WINDOW arrivals AS (PARTITION BY site_id, slot ORDER BY received_at, update_id)
 """
+
+REVISION_SIZES_SQL = f"""
+WITH {UPDATES},
+last_of_status AS (
+    SELECT * FROM updates
+    QUALIFY row_number() OVER (
+        PARTITION BY site_id, slot, status ORDER BY received_at DESC, update_id DESC
+    ) = 1
+),
+misses AS (
+    SELECT slot, early.status, early.load_mw - settled.load_mw AS miss
+    FROM last_of_status early JOIN last_of_status settled USING (site_id, slot)
+    WHERE early.status_rank IN (1, 2) AND settled.status_rank = 3
+)
+SELECT year(slot)::INT AS obs_year, month(slot)::INT AS obs_month, status, count(*) AS slot_count,
+    count(*) FILTER (miss <> 0) AS changed_count, avg(miss) AS bias, avg(abs(miss)) AS mae,
+    sqrt(avg(miss * miss)) AS rmse
+FROM misses GROUP BY ALL
+"""

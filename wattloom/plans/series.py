@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.columns import NUMERIC_COLUMNS, SOURCES
-from wattloom.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK, slot_time
+from wattloom.functions.clock import (
+    SLOTS_PER_DAY,
+    SLOTS_PER_WEEK,
+    half_hour,
+    season,
+    slot_date,
+    slot_time,
+)
 from wattloom.jobs.transformation import transform
 from wattloom.models.examples import is_training
 from wattloom.operators import series
@@ -47,6 +54,50 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each site's series is in each year, to choose which ones to model.
+
+    ``coverage`` is the share of the half hours from the year's first point to its last that have
+    a load, and ``complete_days`` counts the days that have all 48.
+    """
+    slot_no = F.col("slot_no")
+    days = (
+        _points(spark, data_dir)
+        .groupBy("site_id", slot_date(slot_no).alias("obs_day"))
+        .agg(
+            F.count("*").alias("size"), F.min(slot_no).alias("first"), F.max(slot_no).alias("last")
+        )
+    )
+    return days.groupBy("site_id", F.year("obs_day").alias("obs_year")).agg(
+        slot_time(F.min("first")).alias("first_slot"),
+        slot_time(F.max("last")).alias("last_slot"),
+        F.sum("size").alias("point_count"),
+        (F.sum("size") / (F.max("last") - F.min("first") + 1)).alias("coverage"),
+        F.count("*").alias("day_count"),
+        F.count_if(F.col("size") == SLOTS_PER_DAY).alias("complete_days"),
+    )
+
+
+def load_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast loads rise and fall from one half hour to the next, per season and time of day."""
+    slot_no, ramp = F.col("slot_no"), F.col("load_mw") - F.col("lag_30m_mw")
+    return (
+        series.with_lags(_points(spark, data_dir), {"lag_30m_mw": 1})
+        .where(ramp.isNotNull())
+        .groupBy(
+            season(F.month(slot_date(slot_no))).alias("season"),
+            half_hour(slot_no).alias("half_hour"),
+        )
+        .agg(
+            F.count("*").alias("ramp_count"),
+            F.avg(ramp).alias("mean_ramp_mw"),
+            F.avg(F.abs(ramp)).alias("mean_size_mw"),
+            F.min(ramp).alias("min_ramp_mw"),
+            F.max(ramp).alias("max_ramp_mw"),
+        )
+    )
+
+
 def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meters that report the very same load for three hours or more without a gap."""
     return series.constant_runs(_points(spark, data_dir), STUCK_SLOTS).select(
@@ -69,8 +120,8 @@ def load_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     load = F.col("load_mw")
     side = F.when(load < F.col("low_fence_mw"), "low").when(load > F.col("high_fence_mw"), "high")
-    judged = lookup(loads, fences, ["site_id"]).withColumn("side", side)
-    return with_slot_time(judged.where(F.isnotnull("side")))
+    fenced = lookup(loads, fences, ["site_id"]).withColumn("side", side)
+    return with_slot_time(fenced.where(F.isnotnull("side")))
 
 
 def impute_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The queries along each site's series in DuckDB SQL, with plain windows over whole sites."""
 
 from wattloom.columns import NUMERIC_COLUMNS, SOURCES
+from wattloom.plans.energy_sql import SEASON
 from wattloom.plans.shared_sql import READINGS, each, earlier, union
 
 _STEPS = """
@@ -18,6 +19,25 @@ SELECT site_id, slot_before + INTERVAL 30 MINUTE AS gap_start, slot - INTERVAL 3
 FROM steps WHERE missing_slots > 0
 """
 
+SITE_COVERAGE_SQL = f"""
+WITH {READINGS}
+SELECT site_id, obs_year, min(slot) AS first_slot, max(slot) AS last_slot, count(*) AS point_count,
+    count(*) / (date_diff('minute', first_slot, last_slot) / 30 + 1) AS coverage,
+    count(DISTINCT obs_day) AS day_count,
+    count(DISTINCT obs_day) FILTER (points_that_day = 48) AS complete_days
+FROM (SELECT *, count(*) OVER (PARTITION BY site_id, obs_day) AS points_that_day FROM points)
+GROUP BY site_id, obs_year
+"""
+
+LOAD_RAMPS_SQL = f"""
+WITH {READINGS}, {_STEPS}
+SELECT {SEASON} AS season, (hour(slot) * 2 + minute(slot) // 30)::INT AS half_hour,
+    count(*) AS ramp_count, avg(ramp) AS mean_ramp_mw, avg(abs(ramp)) AS mean_size_mw,
+    min(ramp) AS min_ramp_mw, max(ramp) AS max_ramp_mw
+FROM (SELECT *, month(slot) AS obs_month, load_mw - load_before AS ramp FROM steps)
+WHERE missing_slots = 0 GROUP BY ALL
+"""
+
 STUCK_READINGS_SQL = f"""
 WITH {READINGS}, {_STEPS},
 numbered AS (

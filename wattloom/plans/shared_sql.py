@@ -25,7 +25,7 @@ def number(text: str) -> str:
     """The finite number that a text spells, else null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST(trim({text}, ' ') AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def day(text: str) -> str:

@@ -42,16 +42,20 @@ def _clustered_sites(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     clusters = PointSet(sites, _position(), 2).cluster(SITE_CLUSTERS, TOLERANCE_DEGREES)
     best = nearest(_position(), [cluster.centre for cluster in clusters])
     records = ((index, *cluster.centre, cluster.size) for index, cluster in enumerate(clusters))
-    return sites.withColumn("cluster_id", best.cluster_id), small_table(spark, records, _CENTRE_SCHEMA)
+    centres = small_table(spark, records, _CENTRE_SCHEMA)
+    return sites.withColumn("cluster_id", best.cluster_id), centres
 
 
-def spatial_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spatial_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Put each located site in one of eight k-means clusters, numbered from south to north.
 
     The table ``centres`` is saved, so that a new site can be given to the nearest of them.
     """
     sites, centres = _clustered_sites(spark, data_dir)
-    save_table(centres.coalesce(1), f"{output_folder(spark, output_dir, 'spatial_clusters')}/centres")
+    folder = output_folder(spark, output_dir, "spatial_clusters")
+    save_table(centres.coalesce(1), f"{folder}/centres")
     return sites.join(F.broadcast(centres), "cluster_id").select(
         *sites.columns, "centre_latitude", "centre_longitude"
     )
@@ -80,8 +84,8 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
         for k, clusters in zip(counts, clusterings)
         for index, cluster in enumerate(clusters)
     )
-    schema = f"k int, {_CENTRE_SCHEMA}, sse double, total_sites bigint, score double, chosen boolean"
-    return small_table(spark, records, schema)
+    figures = "sse double, total_sites bigint, score double, chosen boolean"
+    return small_table(spark, records, f"k int, {_CENTRE_SCHEMA}, {figures}")
 
 
 def cluster_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:

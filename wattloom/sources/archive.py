@@ -37,7 +37,7 @@ def restore_files(
     subfolders: Sequence[str] = (),
     lines_per_volume: int = LINES_PER_VOLUME,
 ) -> None:
-    """Lay archived lines out as Latin-1 files, in place of those restored there earlier.
+    """Lay archived lines out as Latin-1 files, in a folder that does not exist yet.
 
     One file is one task's work, so a long export becomes several volumes that each start with
     its header line: ``<folder>/volume=<number>/export=<file name>/<part>.txt``. Any
@@ -66,8 +66,6 @@ def restore_files(
         .sortWithinPartitions(*subfolders, "volume", "export", "line_no")
         .drop("line_no")
         .write.partitionBy(*subfolders, "volume", "export")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
         .text(folder)
     )
 

@@ -6,7 +6,7 @@ asks for. A second, small table says for each split where its file keeps each co
 number its first row has, and a join brings the two together.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.columns import DATA_COLUMNS, HEADERS
-from wattloom.functions.cells import text_array, to_numbers
+from wattloom.functions.cells import text_array, to_number
 from wattloom.functions.lines import ENCODING, cell_at, cell_index, is_blank, split_cells
 from wattloom.operators.joins import lookup
 from wattloom.operators.reshape import with_computed_once
 from wattloom.operators.windows import over_groups, sum_before
+from wattloom.session import temporary_settings
 from wattloom.sources.workspace import checkpointed
 
+# Parsing text costs far more than opening a file. At Spark's default price for opening, the small
+# files would be spread over the tasks and the large ones packed into the first.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 MAX_COLUMNS = 2_000
 _RESERVED_NAMES = ("row_index", "file_name", *DATA_COLUMNS)
 
@@ -31,9 +35,8 @@ class Exports:
     """The data rows of a set of export files, as text.
 
     ``headers`` maps each column's name to its exact header, in order of first appearance.
-    ``rows`` has ``row_index`` (from 0, by file name and line), ``file_name``, ``cells`` (an array
-    in the order of ``headers``) and ``is_kept``. A row is kept if it has a consumption; those at
-    :15 and :45 have none, nor do footers.
+    ``rows`` has ``row_index`` (from 0, by file name and line), ``file_name``, the line's cells as
+    ``written``, and the ``indexes`` at which its file keeps the columns of ``headers``.
     """
 
     rows: DataFrame
@@ -45,31 +48,50 @@ class Exports:
             raise ValueError(f"No export file has the columns {absent}.")
 
     def text(self, name: str) -> Column:
-        """The cells of a column as written; null throughout if no file has it."""
-        if name not in self.headers:
-            return F.lit(None).cast("string")
-        return F.get("cells", list(self.headers).index(name))
+        """The cells of a column; null throughout if no file has it."""
+        return _cell(F.lit(self._position(name)))
+
+    def texts(self, names: Iterable[str]) -> Column:
+        """An array with the :meth:`text` of many columns, in far less generated code."""
+        positions = F.lit([self._position(name) for name in names]).cast("array<int>")
+        return F.transform(positions, _cell)
+
+    def is_kept(self) -> Column:
+        """Whether a row has a consumption. Those at :15 and :45 have none, nor do footers."""
+        return self.text("load_mw").isNotNull()
 
     def cells(self) -> DataFrame:
         """One row per cell, with its row's index, ``is_kept``, ``position`` and ``value``."""
-        cell = F.posexplode("cells").alias("position", "value")
-        return self.rows.select("row_index", "is_kept", cell)
+        rows = with_computed_once(self.rows, "is_kept", self.is_kept())
+        value = cell_at(F.col("written"), F.col("index"))
+        return rows.select("*", F.posexplode("indexes").alias("position", "index")).select(
+            "row_index", "is_kept", "position", value.alias("value")
+        )
 
-    def table(self, names: Iterable[str], numeric: Sequence[str] = ()) -> DataFrame:
+    def table(self, names: Collection[str], numeric: Sequence[str] = ()) -> DataFrame:
         """The kept rows with the named columns, of which the ``numeric`` ones become doubles.
 
         Each column carries its exact header as metadata, which Parquet keeps.
         """
-        kept = self.rows.where("is_kept").withColumn(
-            "numbers", to_numbers([self.text(name) for name in numeric])
+        textual = [name for name in names if name not in numeric]
+        kept = self.rows.where(self.is_kept()).withColumns(
+            {"texts": self.texts(textual), "numbers": F.transform(self.texts(numeric), to_number)}
         )
 
         def typed(name: str) -> Column:
-            value = F.get("numbers", numeric.index(name)) if name in numeric else self.text(name)
-            return value.alias(name, metadata={"header": self.headers.get(name) or HEADERS[name]})
+            array, among = ("numbers", numeric) if name in numeric else ("texts", textual)
+            header = self.headers.get(name) or HEADERS[name]
+            return F.get(array, among.index(name)).alias(name, metadata={"header": header})
 
         return kept.select("row_index", "file_name", *map(typed, names))
 
+    def _position(self, name: str) -> int:
+        return list(self.headers).index(name) if name in self.headers else -1
+
+
+def _cell(position: Column) -> Column:
+    return cell_at(F.col("written"), F.get("indexes", position))
+
 
 def scan_lines(files: DataFrame) -> DataFrame:
     """Decode a batch or streaming ``text`` scan, noting where each line came from."""
@@ -82,7 +104,8 @@ def scan_lines(files: DataFrame) -> DataFrame:
 
 def read_exports(spark: SparkSession, pattern: str) -> Exports:
     """Read the export files that match a path pattern; fail if there are none."""
-    return parse_lines(scan_lines(_open(spark, pattern, "text")))
+    with temporary_settings(spark, SCAN_SETTINGS):
+        return parse_lines(scan_lines(_open(spark, pattern, "text")))
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -112,26 +135,16 @@ def parse_lines(lines: DataFrame, known: Mapping[str, str] | None = None) -> Exp
     )
     splits = checkpointed(_outline_splits(lines))
     headers = name_columns(_headers_in_order(splits), known or {})
-    layouts = splits.withColumns(
-        {
-            "indexes": F.transform(
-                text_array(list(headers.values())),
-                lambda header: cell_index(F.col("headers"), header),
-            ),
-            "load_index": cell_index(F.col("headers"), HEADERS["load_mw"]),
-        }
+    indexes = F.transform(
+        text_array(list(headers.values())), lambda header: cell_index(F.col("headers"), header)
     )
-    written = F.col("written")
+    layouts = splits.withColumn("indexes", indexes).drop("headers")
+    row_index = F.col("rows_before") + F.col("line_id") - F.col("first_row_id")
     rows = (
-        lookup(lines, layouts.drop("headers"), ["path", "split_start"])
+        lookup(lines, layouts, ["path", "split_start"], skewed=False)
         .where(F.col("line_id") >= F.col("first_row_id"))
         .transform(with_computed_once, "written", split_cells(F.col("line_text")))
-        .select(
-            (F.col("rows_before") + F.col("line_id") - F.col("first_row_id")).alias("row_index"),
-            "file_name",
-            F.transform("indexes", lambda index: cell_at(written, index)).alias("cells"),
-            cell_at(written, F.col("load_index")).isNotNull().alias("is_kept"),
-        )
+        .select(row_index.alias("row_index"), "file_name", "written", "indexes")
     )
     return Exports(rows, headers)
 

@@ -46,9 +46,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def new_path(parent: str, label: str) -> str:
+    """A path in a folder that no other run has used."""
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a new name, which is removed when the application ends."""
-    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    path = new_path(parent, label)
     storage, location = _locate(spark, path)
     storage.mkdirs(location)
     storage.deleteOnExit(location)

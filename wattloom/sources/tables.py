@@ -46,7 +46,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as read back."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

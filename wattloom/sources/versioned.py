@@ -7,7 +7,7 @@ the new table. Repeating a finished step does nothing, which makes ``foreachBatc
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.cells import any_true
@@ -85,8 +85,9 @@ class UpsertTable(AppendTable):
         ``where`` goes to the Parquet scan. Once it holds for a key, it must hold for all of the
         key's later rows.
         """
-        stored = self._scan(self._needed(before))
-        return self._newest(stored if where is None else stored.where(where))
+        versions = self._needed(before)
+        stored = self._scan(versions).where(F.lit(True) if where is None else where)
+        return self._newest(stored) if len(versions) > 1 else stored
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match ``wanted``, which has some of the keys, ``obs_day`` among them.
@@ -97,7 +98,8 @@ class UpsertTable(AppendTable):
         stored = self._scan(versions)
         if not versions:
             return stored
-        return self._newest(lookup(stored.where(_on_days(wanted)), wanted, wanted.columns, "semi"))
+        nearby = stored.where(_on_days(wanted))
+        return self._newest(lookup(nearby, wanted, wanted.columns, "semi", skewed=False))
 
     def superseded(self) -> list[str]:
         """The folders that only older states of the table need, for a retention job to remove."""
@@ -113,8 +115,9 @@ class UpsertTable(AppendTable):
         return needed
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = (F.max_by(name, "version").alias(name) for name in rows.drop(*self.keys).columns)
-        return rows.groupBy(*self.keys).agg(*values).select(*rows.columns)
+        """A key has at most one row per folder, so no window here can grow large."""
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def _first_covered(version: int) -> int:

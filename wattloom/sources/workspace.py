@@ -1,11 +1,11 @@
 """Where jobs keep intermediate results, so that losing an executor loses none of them."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.sources import files
+from wattloom.sources.tables import save_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,7 +32,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The folder that the caller chose, or else a new, lasting one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return chosen or files.new_path(shared_folder(spark), label)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -41,3 +41,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, for the steps of a loop: the rows go to a scratch table.
+
+    A checkpoint keeps Spark's size estimate, which multiplies with every join until the planner
+    spends minutes on its digits. A written table has its true size.
+    """
+    return save_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")

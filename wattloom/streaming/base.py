@@ -1,12 +1,12 @@
 """What the streaming jobs have in common: how they start, resume and write."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wattloom.session import temporary_settings
 from wattloom.sources.versioned import UpsertTable
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -22,10 +22,11 @@ class StreamJob(ABC):
     """A job that keeps its tables and checkpoints in one folder.
 
     Started again on the same folder, it goes on where it stopped, and neither loses nor doubles
-    a row.
+    a row. ``settings`` are the session settings that its queries start with.
     """
 
     needs_arrival_order = False
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -40,8 +41,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start the job, with the arguments of ``DataStreamWriter.trigger``."""
-        settings = {} if self.spark.conf.get(_PROVIDER, None) else _STATE_ON_DISK
-        with temporary_settings(self.spark, settings):
+        state = {} if self.spark.conf.get(_PROVIDER, None) else _STATE_ON_DISK
+        with temporary_settings(self.spark, {**state, **self.settings}):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
                 for name, writer in self.writers(stream).items()
@@ -58,20 +59,9 @@ class StreamJob(ABC):
                 query.stop()
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while. A query keeps those that it was started with."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def append_rows(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Append a stream to a Parquet table. Spark's file sink does so exactly once."""
+    return rows.writeStream.format("parquet").option("path", path)
 
 
 def upsert_changes(aggregates: DataFrame, table: UpsertTable) -> DataStreamWriter:

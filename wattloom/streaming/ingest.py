@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattloom.sources.exports import parse_lines, scan_lines, stored_headers
+from wattloom.sources.exports import SCAN_SETTINGS, parse_lines, scan_lines, stored_headers
 from wattloom.sources.versioned import AppendTable
 from wattloom.streaming.base import StreamJob
 
@@ -30,6 +30,8 @@ class ExportIngest(StreamJob):
     so far, which makes the newest batch's schema that of the table.
     """
 
+    settings = SCAN_SETTINGS
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._table = AppendTable(spark, f"{folder}/readings", "file_name string")

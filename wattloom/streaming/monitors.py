@@ -16,7 +16,7 @@ from wattloom.models.examples import PREDICTION
 from wattloom.operators.readings import with_area
 from wattloom.operators.revisions import READING_KEY, live
 from wattloom.sources.versioned import UpsertTable
-from wattloom.streaming.base import StreamJob, upsert_changes
+from wattloom.streaming.base import StreamJob, append_rows, upsert_changes
 
 
 def _once(updates: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ class HourlyLoad(StreamJob):
         late = _once(updates.where(is_late))
         return {
             "hours": upsert_changes(hours, self.hours),
-            "late": late.writeStream.format("parquet").option("path", f"{self.folder}/late"),
+            "late": append_rows(late, f"{self.folder}/late"),
         }
 
     def result(self) -> DataFrame:
@@ -110,7 +110,7 @@ class ModelScoring(StreamJob):
         """One query over the feed."""
         scored = self.model.predict(live(stream))
         scores = _once(scored.select("update_id", *READING_KEY, "load_mw", PREDICTION))
-        return {"scores": scores.writeStream.format("parquet").option("path", f"{self.folder}/scores")}
+        return {"scores": append_rows(scores, f"{self.folder}/scores")}
 
     def result(self) -> DataFrame:
         """One row per live update."""

@@ -7,10 +7,11 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.session import temporary_settings
 from wattloom.sources import files
 from wattloom.sources.archive import restore_files, restored_pattern
 from wattloom.sources.tables import SCHEMAS, read_table, table_path
-from wattloom.streaming.base import StreamJob, temporary_settings
+from wattloom.streaming.base import StreamJob
 from wattloom.streaming.ingest import ANY_FILE_AGE, ExportIngest, watch_exports
 
 FEWEST_BATCHES = 3
@@ -82,11 +83,13 @@ def _deliver_waves(
     The job resumes from its checkpoint for every wave. A replay that was stopped goes on with the
     waves that are still pending.
     """
-    spark, pending, inbox = job.spark, f"{job.folder}/pending", f"{job.folder}/inbox"
-    if not files.exists(spark, f"{pending}/_READY"):
-        prepare(pending)
-        files.write_text(spark, f"{pending}/_READY", "")
+    spark, inbox, note = job.spark, f"{job.folder}/inbox", f"{job.folder}/replay.json"
+    if not files.exists(spark, note):
+        prepared = files.new_path(job.folder, "pending")
+        prepare(prepared)
+        files.write_json(spark, note, {"pending": prepared})
 
+    pending = files.read_json(spark, note)["pending"]
     waves = files.matching(spark, f"{pending}/wave=*")
     for number in sorted(int(wave.rpartition("=")[2]) for wave in waves):
         files.move(spark, f"{pending}/wave={number}", f"{inbox}/{number}")

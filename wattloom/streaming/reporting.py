@@ -51,7 +51,8 @@ class ReportingRuns(StreamJob):
     def _apply(self, reports: DataFrame, batch_id: int) -> None:
         gap, highest = F.expr(self.LONGEST_SILENCE), F.max("max_load_mw").alias("max_load_mw")
         singles = self._count_slots(reports, batch_id)
-        fresh = checkpointed(merge_runs(singles, ["site_id", "obs_day"], gap, highest).drop("obs_day"))
+        within_days = merge_runs(singles, ["site_id", "obs_day"], gap, highest)
+        fresh = checkpointed(within_days.drop("obs_day"))
         nearby = checkpointed(self._runs_near(fresh, batch_id))
         joined = merge_runs(fresh.unionByName(nearby), ["site_id"], gap, highest)
         swallowed = nearby.join(joined, self.runs.keys, "anti").withColumn("slot_count", F.lit(0))

@@ -15,7 +15,7 @@ from wattloom.operators.revisions import READING_KEY, unusable, usable
 from wattloom.sources.tables import SCHEMAS, typed
 from wattloom.sources.versioned import AppendTable, UpsertTable
 from wattloom.sources.workspace import checkpointed
-from wattloom.streaming.base import StreamJob
+from wattloom.streaming.base import StreamJob, append_rows
 
 # Sums in this type are exact, so taking a value out again leaves nothing of it behind.
 _EXACT = "decimal(38, 12)"
@@ -96,7 +96,8 @@ class AnnualEnergy(StreamJob):
             power = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
             return (power * SLOT_HOURS / MWH_PER_TWH).alias(in_unit(name, "twh"))
 
-        return self.totals.read().select("obs_year", "slot_count", "final_count", *map(twh, SOURCES))
+        totals = self.totals.read()
+        return totals.select("obs_year", "slot_count", "final_count", *map(twh, SOURCES))
 
 
 class RevisionPairs(StreamJob):
@@ -109,7 +110,8 @@ class RevisionPairs(StreamJob):
 
     needs_arrival_order = True
 
-    WAIT_SECONDS = 30 * 24 * 3600
+    WAIT_DAYS = 30
+    WAIT_SECONDS = WAIT_DAYS * 24 * 3600
     _SCHEMA = (
         "live_update_id bigint, revised_update_id bigint, site_id bigint, slot timestamp_ntz, "
         "live_mw double, revised_mw double, delay_seconds bigint"
@@ -125,12 +127,13 @@ class RevisionPairs(StreamJob):
         # join key, a slot that is revised for years is compared only with its recent past.
         first = self._side(stream, LIVE, "live", periods_back=0)
         second = self._side(stream, CONSOLIDATED, "revised", periods_back=1)
-        deadline = F.col("live_at") + F.expr(f"INTERVAL {self.WAIT_SECONDS} SECONDS")
+        # Spark reads from this bound when to forget a row. It adds days on the session's clock,
+        # which may change, so the bound has a day to spare and the exact limit follows.
+        expiry = F.col("live_at") + F.expr(f"INTERVAL {self.WAIT_DAYS + 1} DAYS")
         delay = F.unix_micros("revised_at") - F.unix_micros("live_at")
         pairs = (
             first.join(second, [*READING_KEY, "period"])
-            # Spark adds days on the session's clock; the spare day covers any change of its zone.
-            .where(F.col("revised_at").between(F.col("live_at"), deadline + F.expr("INTERVAL 1 DAY")))
+            .where(F.col("revised_at").between(F.col("live_at"), expiry))
             .where(delay <= self.WAIT_SECONDS * 1_000_000)
             .select(
                 "live_update_id",
@@ -141,7 +144,7 @@ class RevisionPairs(StreamJob):
                 F.floor(delay / 1_000_000).alias("delay_seconds"),
             )
         )
-        return {"pairs": pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")}
+        return {"pairs": append_rows(pairs, f"{self.folder}/pairs")}
 
     def _side(self, stream: DataFrame, status: str, role: str, periods_back: int) -> DataFrame:
         arrival = f"{role}_at"
