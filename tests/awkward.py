@@ -91,6 +91,9 @@ def _updates(chance: random.Random) -> list[dict]:
         row = update(update_id, slot, load, status, chance.choice(delays), **cells)
         row |= {"site_id": site, "area": chance.choice(AREAS)}
         rows.append(row | {"slot": None} if chance.random() < 0.02 else row)
+    skipped_hour = datetime(2020, 3, 29, 2)
+    rows += [update(10_000 + step, skipped_hour + step * HALF_HOUR, 50.0) for step in range(4)]
+    rows += [update(10_004, skipped_hour, 51.0, "consolidé", timedelta(hours=3))]
     return rows + chance.sample(rows, 150) + [rows[0]] * 300
 
 

@@ -7,12 +7,14 @@ import yaml
 
 from tests.tables import archive, write_exports
 from wattloom.jobs.exploration import explore, infer_numeric_columns
+from wattloom.jobs.importing import import_exports
 from wattloom.operators.cards import CardMetadata
 from wattloom.operators.rollups import stack_series
+from wattloom.plans.energy import annual_energy
 from wattloom.session import temporary_settings
 from wattloom.sources.archive import restore_files, restored_pattern
 from wattloom.sources.exports import name_columns, read_exports, stored_headers
-from wattloom.sources.tables import SCHEMAS, save_table, small_table, typed
+from wattloom.sources.tables import SCHEMAS, read_table, save_table, small_table, typed
 
 OTHER_SOURCES = "Fioul|Charbon|Nucléaire|Eolien|Solaire|Hydraulique"
 FILES = {
@@ -159,6 +161,26 @@ def test_a_long_export_is_restored_in_volumes_and_read_as_one(spark, tmp_path):
     assert stored_headers(spark.read.parquet(str(tmp_path / "table")).schema) == exports.headers
 
 
+def test_imported_files_are_archived_exactly_and_can_be_queried(spark, tmp_path):
+    pattern, data_dir = write_exports(tmp_path / "in", FILES), str(tmp_path / "data")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        counts = import_exports(spark, pattern, data_dir).collect()
+    assert counts == [("export_lines", 14), ("grid_readings", 8)]
+    lines = sorted(read_table(spark, data_dir, "export_lines").collect())
+    assert [line.asDict() for line in lines] == archive(FILES)[:14]
+    assert annual_energy(spark, data_dir).select("obs_year", "gas_twh").collect() == [
+        (2019, 30e-6),
+        (2020, 90e-6),
+    ]
+
+
+def test_two_files_of_one_name_cannot_be_archived(spark, tmp_path):
+    for folder in ("one", "two"):
+        write_exports(tmp_path / folder, FILES)
+    with pytest.raises(ValueError, match="2 files are named a.xls"):
+        import_exports(spark, f"{tmp_path}/*/a.xls", str(tmp_path / "data"))
+
+
 def test_column_names_never_clash():
     headers = ["Gaz", "Note", "note", "NOTE", "gas_mw", "row_index"]
     assert name_columns(headers, known={"note": "note"}) == {

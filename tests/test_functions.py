@@ -70,6 +70,16 @@ def test_slots_ignore_daylight_saving(spark):
         assert evaluate(spark, parse, expected, "a string, b string") == expected
 
 
+def test_instants_stand_for_wall_clock_times_exactly(spark):
+    times = [datetime(2024, 3, 31, 2, 30), datetime(1900, 1, 1), datetime.max]
+
+    def there_and_back(time):
+        return clock.from_instant(clock.as_instant(time)).cast("string")
+
+    expected = {time: str(time) for time in times}
+    assert evaluate(spark, there_and_back, times, "a timestamp_ntz") == expected
+
+
 def test_ratios_are_rounded_half_to_even_on_the_double(spark):
     expected = {(1, 8): 0.12, (23, 40): 0.57, (109, 200): 0.55, (0, 0): None}
     assert evaluate(spark, units.rounded_ratio, expected, "a bigint, b bigint") == expected

@@ -96,6 +96,14 @@ def test_the_pair_join_forgets_live_readings_that_can_get_no_partner(spark, tmp_
     assert held == [held[0]] * 3
 
 
+def test_a_horizon_ignores_slots_far_behind_the_newest(spark, tmp_path):
+    job, later = HourlyLoad(spark, str(tmp_path), horizon="10 days"), NOON + timedelta(days=30)
+    deliver(job, [update(1, NOON, 5.0), update(2, later, 5.0)])
+    deliver(job, [update(3, NOON, 7.0), update(4, later, 7.0)])
+    hours = job.result().select("hour_start", "mean_load_mw")
+    assert sorted(hours.collect()) == [(NOON, 5.0), (later, 6.0)]
+
+
 def test_side_tables(spark, tmp_path):
     late = update(2, NOON, 7.0, delay=5 * HALF_HOUR)
     updates = [update(1, NOON, 5.0, delay=4 * HALF_HOUR), late, late, update(3, NOON, None)]

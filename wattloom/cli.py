@@ -1,4 +1,4 @@
-"""The command line: explore export files, run a whole study, watch a folder or run one query."""
+"""The command line: explore, study, import or watch export files, or run one named query."""
 
 import argparse
 import logging
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.catalog import all_queries, purpose, writes_output
 from wattloom.jobs.exploration import explore
+from wattloom.jobs.importing import import_exports
 from wattloom.jobs.study import run_study
 from wattloom.operators.cards import CardMetadata
 from wattloom.session import build_session
@@ -41,6 +42,10 @@ def _parser() -> argparse.ArgumentParser:
             )
         command.set_defaults(action=_run_on_files, job=job)
 
+    store = commands.add_parser("import", help="turn export files into stored tables")
+    _add_file_options(store)
+    store.set_defaults(action=_import)
+
     watch = commands.add_parser("watch", help="load export files as they arrive")
     _add_file_options(watch)
     watch.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
@@ -66,6 +71,10 @@ def _run_on_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return options.job(spark, options.files, options.output, metadata, dictionary)
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return import_exports(spark, options.files, options.output)
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job, lines = ExportIngest(spark, options.output), watch_exports(spark, options.files)
     if options.every:

@@ -79,8 +79,12 @@ def half_hour(slot_no: Column) -> Column:
 
 
 def wall_clock_micros(timestamp: Column) -> Column:
-    """The microseconds from 1900-01-01 to a timestamp without zone."""
-    return F.timestamp_diff("MICROSECOND", _origin(), timestamp)
+    """The microseconds from 1900-01-01 to a timestamp without zone.
+
+    ``timestamp_diff`` would go through the session's zone, where one hour a year does not exist.
+    """
+    seconds = (timestamp - _origin()).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def as_instant(timestamp: Column) -> Column:
@@ -88,6 +92,11 @@ def as_instant(timestamp: Column) -> Column:
     return F.timestamp_micros(wall_clock_micros(timestamp))
 
 
+def from_instant(instant: Column) -> Column:
+    """The wall-clock time that an :func:`as_instant` stands for."""
+    return _origin() + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def day_of_week(day: Column) -> Column:
     """Monday is 1 and Sunday is 7."""
     return F.weekday(day) + 1

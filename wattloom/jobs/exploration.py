@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.columns import SOURCES
-from wattloom.functions.cells import to_number
 from wattloom.functions.clock import parse_date
 from wattloom.operators.cards import CardMetadata, export_entries, save_card
+from wattloom.operators.loaded_tables import number_in, text_in
 from wattloom.operators.readings import with_calendar
 from wattloom.operators.rollups import annual_mix, monthly_mix
 from wattloom.operators.texts import count_texts
@@ -28,16 +28,6 @@ def infer_numeric_columns(exports: Exports) -> list[str]:
     return [name for position, name in enumerate(exports.headers) if position not in textual]
 
 
-def text_in(table: DataFrame, name: str) -> Column:
-    """A usual column of a loaded table as text; null if no file had it."""
-    return (F.col(name) if name in table.columns else F.lit(None)).cast("string")
-
-
-def number_in(table: DataFrame, name: str) -> Column:
-    """A usual column of a loaded table as a number, however it is stored."""
-    return F.col(name) if (name, "double") in table.dtypes else to_number(text_in(table, name))
-
-
 def chart_rows(table: DataFrame, output_dir: str) -> DataFrame:
     """The rows of a loaded table that the charts can use: those with a readable date.
 

@@ -9,12 +9,13 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.jobs.exploration import explore, number_in, text_in
+from wattloom.jobs.exploration import explore
 from wattloom.jobs.training import CANDIDATES, train_best
 from wattloom.jobs.transformation import read_training_table, transform
 from wattloom.models.base import Learner, evaluate
 from wattloom.models.examples import DAY_AHEAD, TARGET, with_calendar_features
 from wattloom.operators.cards import CardMetadata
+from wattloom.operators.loaded_tables import as_readings
 from wattloom.sources import files
 from wattloom.sources.exports import list_files
 from wattloom.sources.tables import small_table
@@ -80,7 +81,7 @@ def run_study(
         return {"row_count": totals.where(F.col("output_name") == "readings").first().row_count}
 
     def transformation(folder: str) -> dict:
-        readings = _as_readings(spark.read.parquet(f"{explored.folder}/readings"))
+        readings = as_readings(spark.read.parquet(f"{explored.folder}/readings"))
         card = replace(metadata, name=f"{metadata.name}_training_table")
         return {"row_count": transform(readings, folder, card).count()}
 
@@ -108,16 +109,6 @@ def run_study(
     )
 
 
-def _as_readings(loaded: DataFrame) -> DataFrame:
-    """Export files name no site, but each holds one. So each file is taken as a series."""
-    return loaded.select(
-        F.col("row_index").alias("reading_id"),
-        F.xxhash64("file_name").alias("site_id"),
-        *(text_in(loaded, name).alias(name) for name in ("obs_date", "obs_time")),
-        *(number_in(loaded, name).alias(name) for name in ("load_mw", "day_ahead_mw")),
-    )
-
-
 def _as_examples(table: DataFrame) -> DataFrame:
     examples = with_calendar_features(table.withColumnRenamed("forecast_mw", DAY_AHEAD.forecast))
     return examples.select("site_id", "slot", TARGET, *DAY_AHEAD.features)

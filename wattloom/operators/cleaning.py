@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.columns import FORECASTS, NUMERIC_COLUMNS, SOURCES, TEXT_MEASURES
-from wattloom.functions.cells import NO_DATA, any_true, count_true, is_present, to_numbers
+from wattloom.functions.cells import (
+    NO_DATA,
+    any_true,
+    count_true,
+    is_present,
+    to_number,
+    to_numbers,
+)
 from wattloom.functions.clock import SLOT_MINUTES, parse_date, parse_minutes
 from wattloom.functions.maturity import status_rank
 from wattloom.operators.readings import timed
@@ -16,27 +23,25 @@ def typed_readings(readings: DataFrame) -> DataFrame:
     ``nd_cells`` counts the text measures that said ``ND``, and ``rejected_cells`` the others that
     were no number. Repeats and outliers stay.
     """
-    return _with_numbers(timed(readings)).select(
+    texts = [F.col(name) for name in TEXT_MEASURES]
+    numbers = [F.get("numbers", index).alias(name) for index, name in enumerate(TEXT_MEASURES)]
+    parsed = timed(readings).withColumns(
+        {
+            "numbers": to_numbers(texts),
+            "nd_cells": count_true(text == NO_DATA for text in texts),
+            "other_cells": count_true(text != NO_DATA for text in texts),
+        }
+    )
+    return parsed.select(
         "reading_id",
         "site_id",
         "area",
         "status",
         "slot",
         *NUMERIC_COLUMNS,
-        *(F.get("numbers", index).alias(name) for index, name in enumerate(TEXT_MEASURES)),
+        *numbers,
         "nd_cells",
-        "rejected_cells",
-    )
-
-
-def _with_numbers(readings: DataFrame) -> DataFrame:
-    texts = [F.col(name) for name in TEXT_MEASURES]
-    numbers, no_data = to_numbers(texts), count_true(text == NO_DATA for text in texts)
-    unreadable = count_true(map(F.isnotnull, texts)) - count_true(
-        F.get("numbers", index).isNotNull() for index in range(len(texts))
-    )
-    return readings.withColumns({"numbers": numbers, "nd_cells": no_data}).withColumn(
-        "rejected_cells", unreadable - F.col("nd_cells")
+        (F.col("other_cells") - count_true(map(F.isnotnull, numbers))).alias("rejected_cells"),
     )
 
 
@@ -49,11 +54,8 @@ def unreadable_rows(readings: DataFrame) -> DataFrame:
 
 def with_broken_rules(readings: DataFrame) -> DataFrame:
     """The rows that have a load, unchanged and with the list of their ``broken_rules``."""
-    broken = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in _faults().items()))
-    checked = _with_numbers(readings.where(is_present("load_mw")))
-    return checked.select(
-        *readings.columns, F.array_remove(F.split(broken, ","), "").alias("broken_rules")
-    )
+    names = F.array(*(F.when(is_broken, name) for name, is_broken in _faults().items()))
+    return readings.where(is_present("load_mw")).withColumn("broken_rules", F.array_compact(names))
 
 
 def _faults() -> dict[str, Column]:
@@ -67,5 +69,7 @@ def _faults() -> dict[str, Column]:
         "unknown_status": status_rank(F.col("status")) == 0,
         "not_positive": any_true(F.col(name) <= 0 for name in ("load_mw", *FORECASTS)),
         "negative_source": any_true(F.col(name) < 0 for name in SOURCES),
-        "bad_number": F.col("rejected_cells") > 0,
+        "bad_number": F.exists(
+            F.array(*TEXT_MEASURES), lambda text: (text != NO_DATA) & to_number(text).isNull()
+        ),
     }

@@ -11,9 +11,9 @@ from wattloom.columns import FORECASTS
 from wattloom.functions.cells import column, count_true
 from wattloom.functions.clock import parse_date, wall_clock_micros
 from wattloom.functions.units import total_mwh
-from wattloom.jobs.exploration import number_in, text_in
 from wattloom.models.examples import is_training
 from wattloom.models.linear import LeastSquares
+from wattloom.operators.loaded_tables import number_in, text_in
 from wattloom.operators.readings import points, with_slot_time
 from wattloom.sources.exports import stored_headers
 from wattloom.sources.tables import read_table

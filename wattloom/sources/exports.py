@@ -27,6 +27,7 @@ from wattloom.sources.workspace import checkpointed
 # files would be spread over the tasks and the large ones packed into the first.
 SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 MAX_COLUMNS = 2_000
+_SPLIT = ("path", "split_start")
 _RESERVED_NAMES = ("row_index", "file_name", *DATA_COLUMNS)
 
 
@@ -104,8 +105,30 @@ def scan_lines(files: DataFrame) -> DataFrame:
 
 def read_exports(spark: SparkSession, pattern: str) -> Exports:
     """Read the export files that match a path pattern; fail if there are none."""
-    with temporary_settings(spark, SCAN_SETTINGS):
-        return parse_lines(scan_lines(_open(spark, pattern, "text")))
+    return parse_lines(scan_lines(_open(spark, pattern, "text")))
+
+
+def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """The files that match a pattern as an archive: ``file_name``, ``line_no`` and ``line_text``.
+
+    The archive knows a file by its name alone, so two files must not share one.
+    """
+    lines = _with_ids(scan_lines(_open(spark, pattern, "text")))
+    splits = checkpointed(
+        lines.groupBy(*_SPLIT).agg(
+            _export_name(F.col("path")).alias("file_name"),
+            F.max("line_id").alias("last_id"),
+            F.count("*").alias("line_count"),
+        )
+    )
+    names = splits.groupBy("file_name").agg(F.count_distinct("path").alias("paths"))
+    if shared := names.where(F.col("paths") > 1).first():
+        raise ValueError(f"{shared.paths} files are named {shared.file_name}.")
+
+    last_no = F.sum("line_count").over(Window.partitionBy("path").orderBy("split_start"))
+    line_no = F.col("last_no") - F.col("last_id") + F.col("line_id")
+    numbered = lookup(lines, splits.withColumn("last_no", last_no), _SPLIT, skewed=False)
+    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -127,12 +150,7 @@ def parse_lines(lines: DataFrame, known: Mapping[str, str] | None = None) -> Exp
 
     ``known`` are the columns of an earlier load, which keep their names and places.
     """
-    # The ids count up within a split. They hold for one scan only, hence the checkpoint.
-    lines = checkpointed(
-        lines.where(~is_blank(F.col("line_text"))).withColumn(
-            "line_id", F.monotonically_increasing_id()
-        )
-    )
+    lines = _with_ids(lines.where(~is_blank(F.col("line_text"))))
     splits = checkpointed(_outline_splits(lines))
     headers = name_columns(_headers_in_order(splits), known or {})
     indexes = F.transform(
@@ -141,7 +159,7 @@ def parse_lines(lines: DataFrame, known: Mapping[str, str] | None = None) -> Exp
     layouts = splits.withColumn("indexes", indexes).drop("headers")
     row_index = F.col("rows_before") + F.col("line_id") - F.col("first_row_id")
     rows = (
-        lookup(lines, layouts, ["path", "split_start"], skewed=False)
+        lookup(lines, layouts, _SPLIT, skewed=False)
         .where(F.col("line_id") >= F.col("first_row_id"))
         .transform(with_computed_once, "written", split_cells(F.col("line_text")))
         .select(row_index.alias("row_index"), "file_name", "written", "indexes")
@@ -175,6 +193,12 @@ def stored_headers(schema: StructType) -> dict[str, str]:
     return {field.name: field.metadata["header"] for field in schema if "header" in field.metadata}
 
 
+def _with_ids(lines: DataFrame) -> DataFrame:
+    """The ids count up within a split. They hold for one scan only, hence the checkpoint."""
+    with temporary_settings(lines.sparkSession, SCAN_SETTINGS):
+        return checkpointed(lines.withColumn("line_id", F.monotonically_increasing_id()))
+
+
 def _export_name(path: Column) -> Column:
     """The name under which a file was delivered: its own, or that of its restored export."""
     plain_path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
@@ -189,7 +213,7 @@ def _outline_splits(lines: DataFrame) -> DataFrame:
     """Per split: its file's headers, the id of its first data row and the data rows before it."""
     in_file = Window.partitionBy("path").orderBy("split_start")
     splits = (
-        lines.groupBy("path", "split_start")
+        lines.groupBy(*_SPLIT)
         .agg(
             F.min("line_id").alias("first_id"),
             F.min_by("line_text", "line_id").alias("first_line"),
@@ -205,7 +229,7 @@ def _outline_splits(lines: DataFrame) -> DataFrame:
             (F.col("line_count") - F.col("header_lines")).alias("row_count"),
         )
     )
-    order = ["file_name", "path", "split_start"]
+    order = ["file_name", *_SPLIT]
     return over_groups(splits, [], order, rows_before=sum_before(F.col("row_count")))
 
 

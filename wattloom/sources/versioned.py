@@ -83,11 +83,15 @@ class UpsertTable(AppendTable):
         """The table as it is, or as it was ``before`` a step, with each row's ``version``.
 
         ``where`` goes to the Parquet scan. Once it holds for a key, it must hold for all of the
-        key's later rows.
+        key's later rows. The first step tends to hold most rows, and is not shuffled while the
+        keys changed since are few.
         """
-        versions = self._needed(before)
-        stored = self._scan(versions).where(F.lit(True) if where is None else where)
-        return self._newest(stored) if len(versions) > 1 else stored
+        versions, condition = self._needed(before), F.lit(True) if where is None else where
+        first = self._scan(versions[-1:]).where(condition)
+        if len(versions) < 2:
+            return first
+        later = self._scan(versions[:-1]).where(condition)
+        return self._newest(later).unionByName(first.join(later, self.keys, "anti"))
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match ``wanted``, which has some of the keys, ``obs_day`` among them.
@@ -108,6 +112,7 @@ class UpsertTable(AppendTable):
         return [self.folder(version) for version in versions if version not in in_use]
 
     def _needed(self, before: int | None = None) -> list[int]:
+        """The steps whose folders make up the table, newest first."""
         needed: list[int] = []
         for version in reversed(self.versions(before)):
             if not needed or version < _first_covered(needed[-1]):

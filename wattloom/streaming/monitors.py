@@ -1,8 +1,4 @@
-"""Jobs that watch the live figures of the feed.
-
-Live messages sometimes come months late and must still count. These jobs therefore set no
-watermark: they remember each message id and each window, in state that lies on disk.
-"""
+"""Jobs that watch the live figures of the feed."""
 
 from collections.abc import Mapping
 
@@ -10,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wattloom.functions.clock import as_instant, from_instant
 from wattloom.functions.scores import error_scores
 from wattloom.models.base import Model
 from wattloom.models.examples import PREDICTION
@@ -19,11 +16,31 @@ from wattloom.sources.versioned import UpsertTable
 from wattloom.streaming.base import StreamJob, append_rows, upsert_changes
 
 
-def _once(updates: DataFrame) -> DataFrame:
-    return updates.dropDuplicates(["update_id"])
+class Monitor(StreamJob):
+    """A job that takes each live message once, however often it is delivered.
+
+    Messages sometimes come months late, and by default they still count: the job remembers every
+    message id and window, in state that lies on disk. A ``horizon`` such as ``90 days`` bounds
+    that state, at the price of ignoring slots that far behind the newest one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self.horizon = horizon
+
+    def _once(self, updates: DataFrame) -> DataFrame:
+        updates = updates.withColumn("instant", as_instant(F.col("slot")))
+        if self.horizon:
+            updates = updates.withWatermark("instant", self.horizon)
+        return updates.dropDuplicates(["update_id", "instant"])
 
 
-class HourlyLoad(StreamJob):
+def _with_start(windows: DataFrame, name: str) -> DataFrame:
+    started = windows.withColumn("window", from_instant(F.col("window.start")))
+    return started.withColumnRenamed("window", name)
+
+
+class HourlyLoad(Monitor):
     """Keeps the live load per area and hour in ``hours``.
 
     A message that arrives over two hours after its slot is only counted, and appended to ``late``.
@@ -31,8 +48,8 @@ class HourlyLoad(StreamJob):
 
     GRACE = "INTERVAL 2 HOURS"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
+        super().__init__(spark, folder, horizon)
         schema = (
             "area string, hour_start timestamp_ntz, on_time_count bigint, late_count bigint, "
             "mean_load_mw double, max_load_mw double"
@@ -43,10 +60,10 @@ class HourlyLoad(StreamJob):
         """Two queries over the feed, one per table."""
         updates = with_area(live(stream))
         is_late = F.col("received_at") > F.col("slot") + F.expr(self.GRACE)
-        on_time_load = F.when(~is_late, F.col("load_mw"))
+        on_time_load = F.when(~is_late, F.col("load_mw")).alias("on_time_mw")
         hours = (
-            _once(updates.select("update_id", "area", "slot", on_time_load.alias("on_time_mw")))
-            .groupBy("area", F.window("slot", "1 hour").start.alias("hour_start"))
+            self._once(updates.select("update_id", "area", "slot", on_time_load))
+            .groupBy("area", F.window("instant", "1 hour"))
             .agg(
                 F.count("on_time_mw").alias("on_time_count"),
                 F.count_if(F.isnull("on_time_mw")).alias("late_count"),
@@ -54,9 +71,9 @@ class HourlyLoad(StreamJob):
                 F.max("on_time_mw").alias("max_load_mw"),
             )
         )
-        late = _once(updates.where(is_late))
+        late = self._once(updates.where(is_late)).drop("instant")
         return {
-            "hours": upsert_changes(hours, self.hours),
+            "hours": upsert_changes(_with_start(hours, "hour_start"), self.hours),
             "late": append_rows(late, f"{self.folder}/late"),
         }
 
@@ -65,11 +82,11 @@ class HourlyLoad(StreamJob):
         return self.hours.read().drop("version")
 
 
-class ForecastError(StreamJob):
+class ForecastError(Monitor):
     """Keeps in ``windows`` each area's day-ahead error over 24 hours, sliding by six."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
+        super().__init__(spark, folder, horizon)
         schema = (
             "area string, window_start timestamp_ntz, update_count bigint, bias double, "
             "mae double, rmse double"
@@ -81,36 +98,38 @@ class ForecastError(StreamJob):
         forecast, load = F.col("day_ahead_mw"), F.col("load_mw")
         updates = with_area(live(stream)).where(forecast.isNotNull())
         windows = (
-            _once(updates.select("update_id", "area", "slot", forecast, load))
-            .groupBy("area", F.window("slot", "24 hours", "6 hours").start.alias("window_start"))
+            self._once(updates.select("update_id", "area", "slot", forecast, load))
+            .groupBy("area", F.window("instant", "24 hours", "6 hours"))
             .agg(
                 F.count("*").alias("update_count"),
                 *error_scores(forecast, load, "bias", "mae", "rmse"),
             )
         )
-        return {"windows": upsert_changes(windows, self.windows)}
+        return {"windows": upsert_changes(_with_start(windows, "window_start"), self.windows)}
 
     def result(self) -> DataFrame:
         """One row per area and window."""
         return self.windows.read().drop("version")
 
 
-class ModelScoring(StreamJob):
+class ModelScoring(Monitor):
     """Appends to ``scores`` each live reading with the load that a fitted model expected."""
 
     _SCHEMA = (
         f"update_id bigint, site_id bigint, slot timestamp_ntz, load_mw double, {PREDICTION} double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, model: Model) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, model: Model, horizon: str | None = None
+    ) -> None:
+        super().__init__(spark, folder, horizon)
         self.model = model
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         """One query over the feed."""
         scored = self.model.predict(live(stream))
-        scores = _once(scored.select("update_id", *READING_KEY, "load_mw", PREDICTION))
-        return {"scores": append_rows(scores, f"{self.folder}/scores")}
+        scores = self._once(scored.select("update_id", *READING_KEY, "load_mw", PREDICTION))
+        return {"scores": append_rows(scores.drop("instant"), f"{self.folder}/scores")}
 
     def result(self) -> DataFrame:
         """One row per live update."""

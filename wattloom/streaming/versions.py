@@ -109,6 +109,8 @@ class RevisionPairs(StreamJob):
     """
 
     needs_arrival_order = True
+    # Both sides are one feed, so time passes for both even while one of them is silent.
+    settings = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
     WAIT_DAYS = 30
     WAIT_SECONDS = WAIT_DAYS * 24 * 3600
