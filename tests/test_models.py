@@ -10,13 +10,13 @@ import pytest
 import yaml
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from wattloom.jobs.training import train
 from wattloom.models.base import split_in_time
 from wattloom.models.baselines import SeasonalMean
 from wattloom.models.examples import day_ahead_examples, is_training
 from wattloom.models.linear import LeastSquares, YearlyMoments
-from wattloom.models.trees import Forest
+from wattloom.models.trees import Boosting, Forest
 from wattloom.models.validation import run_trials
 from wattloom.plans import modelling
 from wattloom.plans.modelling_sql import CROSS_VALIDATE_SQL, EXAMPLES, MODEL_SCORES_SQL
@@ -89,6 +89,13 @@ def test_boosted_trees_predict_the_next_slot(spark, sample_dir):
     assert errors.predicted_mw < errors.lag_30m_mw
 
 
+def test_the_first_boosted_trees_are_the_smaller_model(examples):
+    small, large = Boosting(trees=2, depth=2), Boosting(trees=3, depth=2)
+    training, test = split_in_time(examples, [small])
+    fitted, reused = small.fit(training), small.reuse(large.fit(training))
+    assert_same_rows(reused.predict(test).toArrow(), fitted.predict(test).toArrow())
+
+
 def test_test_examples_and_row_order_do_not_change_a_random_fit(examples):
     learner = Forest(trees=3, depth=3)
 

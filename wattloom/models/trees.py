@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -38,7 +38,10 @@ def _inputs(task: Task) -> Column:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble, which is None if there was nothing to fit, and its settings."""
+    """A fitted ensemble, which is None if there was nothing to fit, and its settings.
+
+    If the ensemble has more trees than the settings ask for, only its first ones are used.
+    """
 
     learner: "TreeLearner"
     ensemble: RandomForestRegressionModel | GBTRegressionModel | None
@@ -48,9 +51,17 @@ class TreeModel:
         if self.ensemble is None:
             return examples.withColumn(PREDICTION, F.lit(None).cast("double"))
         task = self.learner.task
-        departures = self.ensemble.transform(examples.withColumn("features", _inputs(task)))
-        predicted = _starting_guess(task) + F.col("prediction")
-        return departures.select(*examples.columns, predicted.alias(PREDICTION))
+        rows, departure = examples.withColumn("features", _inputs(task)), F.lit(0.0)
+        for number, (part, weight) in enumerate(self._weighted_parts()):
+            rows = part.transform(rows).withColumnRenamed("prediction", f"_part_{number}")
+            departure += F.col(f"_part_{number}") * weight
+        return rows.select(*examples.columns, (_starting_guess(task) + departure).alias(PREDICTION))
+
+    def _weighted_parts(self) -> list[tuple[Transformer, float]]:
+        count = self.learner.trees
+        if count >= self.ensemble.getNumTrees:
+            return [(self.ensemble, 1.0)]
+        return list(zip(self.ensemble.trees[:count], self.learner.tree_weights()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the trees as ``ensemble`` and their settings as ``model.json`` in a folder."""
@@ -83,6 +94,10 @@ class TreeLearner(ABC):
     def _estimator(self, **shared: int) -> Estimator:
         """The MLlib estimator with the ``shared`` parameters and its own."""
 
+    @abstractmethod
+    def tree_weights(self) -> list[float]:
+        """What each tree counts for in a prediction."""
+
     def hyperparameters(self) -> dict:
         """The settings, as a model card lists them."""
         settings = {name: value for name, value in asdict(self).items() if name != "task"}
@@ -101,6 +116,10 @@ class TreeLearner(ABC):
         )
         return TreeModel(self, estimator.fit(rows))
 
+    def reuse(self, larger: TreeModel) -> TreeModel:
+        """Take the first trees of a model that has more, and otherwise the same settings."""
+        return TreeModel(self, larger.ensemble)
+
     def load(self, spark: SparkSession, path: str) -> TreeModel:
         """Load a saved ensemble that was fitted for this learner's task."""
         fitted = read_json(spark, f"{path}/model.json")["fitted"]
@@ -118,14 +137,18 @@ class Forest(TreeLearner):
     def _estimator(self, **shared: int) -> Estimator:
         return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy="sqrt", **shared)
 
+    def tree_weights(self) -> list[float]:
+        """A forest averages its trees."""
+        return [1 / self.trees] * self.trees
+
 
 @dataclass(frozen=True)
 class Boosting(TreeLearner):
     """Learns gradient-boosted trees."""
 
-    trees: int = 10
-    depth: int = 4
-    learning_rate: float = 0.3
+    trees: int = 8
+    depth: int = 3
+    learning_rate: float = 0.4
 
     name = "boosted"
     model_type = "Gradient-boosted regression trees on the departure from the forecast"
@@ -133,3 +156,7 @@ class Boosting(TreeLearner):
 
     def _estimator(self, **shared: int) -> Estimator:
         return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate, **shared)
+
+    def tree_weights(self) -> list[float]:
+        """The first tree counts fully, and each later one adds a damped correction."""
+        return [1.0] + [self.learning_rate] * (self.trees - 1)

@@ -2,7 +2,11 @@
 
 import hashlib
 import json
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cache
+from itertools import chain, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.scores import SCORES
 from wattloom.models.base import Learner, concurrently, evaluate
 from wattloom.models.examples import VALIDATION_YEARS
+from wattloom.models.trees import TreeLearner
 from wattloom.sources import files
 from wattloom.sources.tables import small_table, typed
 
@@ -19,6 +24,17 @@ _TRIAL_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Fold:
+    """The examples of one year and of all earlier ones, with a checksum over both."""
+
+    year: int
+    training: DataFrame
+    validation: DataFrame
+    train_count: int
+    checksum: str
+
+
 def run_trials(
     examples: DataFrame,
     learners: Sequence[Learner],
@@ -31,29 +47,57 @@ def run_trials(
     the examples it saw. A search that was stopped thus goes on where it was, and a trial is run
     again only if one of these has changed.
     """
-    spark, year_of = examples.sparkSession, F.year("slot")
+    spark = examples.sparkSession
+
+    def run(job: tuple[list[Learner], Fold]) -> list[dict]:
+        family, fold = job
+        largest = family[-1]
+        fit_largest = cache(lambda: largest.fit(fold.training))
+        records = []
+        for learner in family:
+            settings = json.dumps(learner.hyperparameters())
+            digest = hashlib.sha256(f"{settings} {fold.checksum}".encode()).hexdigest()[:16]
+            path = f"{trial_dir}/{learner.name}-{fold.year}-{digest}.json"
+            if not files.exists(spark, path):
+                model = fit_largest() if learner is largest else learner.reuse(fit_largest())
+                trial = {
+                    "model_name": learner.name,
+                    "hyperparameters": settings,
+                    "validation_year": fold.year,
+                    "train_count": fold.train_count,
+                }
+                files.write_json(spark, path, trial | evaluate(model.predict(fold.validation)))
+            records.append(files.read_json(spark, path))
+        return records
+
+    finished = concurrently(spark, run, product(_families(learners), _folds(examples, years)))
+    return small_table(spark, (trial.values() for trial in chain(*finished)), _TRIAL_SCHEMA)
+
+
+def _folds(examples: DataFrame, years: Sequence[int]) -> list[Fold]:
+    year_of = F.year("slot")
     checksum = F.bit_xor(F.xxhash64(*examples.columns))
-    yearly = sorted(examples.groupBy(year_of).agg(F.count("*"), checksum).collect())
-    sizes = {year: size for year, size, _ in yearly}
-    folds = [year for year in years if year in sizes and year > min(sizes)]
-
-    def run(trial: tuple[Learner, int]) -> dict:
-        learner, year = trial
-        record = {
-            "model_name": learner.name,
-            "hyperparameters": json.dumps(learner.hyperparameters()),
-            "validation_year": year,
-            "train_count": sum(size for earlier, size in sizes.items() if earlier < year),
-        }
-        identity = json.dumps([record, [seen for seen in yearly if seen[0] <= year]])
-        digest = hashlib.sha256(identity.encode()).hexdigest()[:16]
-        path = f"{trial_dir}/{learner.name}-{year}-{digest}.json"
-        if files.exists(spark, path):
-            return files.read_json(spark, path)
-        model = learner.fit(examples.where(year_of < year))
-        record |= evaluate(model.predict(examples.where(year_of == year)))
-        files.write_json(spark, path, record)
-        return record
-
-    records = concurrently(spark, run, [(learner, year) for learner in learners for year in folds])
-    return small_table(spark, (record.values() for record in records), _TRIAL_SCHEMA)
+    yearly = sorted(map(tuple, examples.groupBy(year_of).agg(F.count("*"), checksum).collect()))
+    return [
+        Fold(
+            year=year,
+            training=examples.where(year_of < year),
+            validation=examples.where(year_of == year),
+            train_count=sum(size for _, size, _ in yearly[:earlier]),
+            checksum=str(yearly[: earlier + 1]),
+        )
+        for earlier, (year, _, _) in enumerate(yearly)
+        if earlier and year in years
+    ]
+
+
+def _families(learners: Sequence[Learner]) -> list[list[Learner]]:
+    """Ensembles that differ only in their number of trees share the fit of the largest."""
+    families = defaultdict(list)
+    for learner in learners:
+        is_ensemble = isinstance(learner, TreeLearner)
+        family = families[replace(learner, trees=0) if is_ensemble else learner]
+        family.append(learner)
+        if is_ensemble:
+            family.sort(key=lambda member: member.trees)
+    return list(families.values())

@@ -35,8 +35,8 @@ from wattloom.sources.workspace import checkpointed, output_folder
 
 FEWEST_TRAINING_EXAMPLES = 100
 PENALTIES = (0.0001, 0.001, 0.01, 0.1, 1.0)
-DEPTHS = (2, 5)
-TREE_COUNTS = (4, 10)
+DEPTHS = (2, 4)
+TREE_COUNTS = (4, 8)
 LEARNING_RATES = (0.1, 0.4)
 
 _KEY = ("site_id", "slot")
