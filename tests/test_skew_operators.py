@@ -27,15 +27,14 @@ def skewed(spark):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_cut_windows_equal_plain_ones(skewed, keys):
+def test_cut_windows_equal_plain_ones(skewed):
     value, step = F.col("value"), F.col("step")
-    ordered = Window.partitionBy(*keys).orderBy("step")
+    ordered = Window.partitionBy("key").orderBy("step")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumns(
         {
             "before": F.coalesce(F.sum(value).over(earlier), F.lit(0)),
-            "total": F.sum(value).over(Window.partitionBy(*keys)),
+            "total": F.sum(value).over(Window.partitionBy("key")),
             "highest": F.max(value).over(earlier),
             "last": F.last(value, ignorenulls=True).over(earlier),
             "next": F.lead(step).over(ordered),
@@ -43,7 +42,7 @@ def test_cut_windows_equal_plain_ones(skewed, keys):
     )
     actual = windows.over_groups(
         skewed,
-        keys,
+        ["key"],
         ["step"],
         before=windows.sum_before(value),
         total=windows.group_sum(value),
@@ -54,6 +53,12 @@ def test_cut_windows_equal_plain_ones(skewed, keys):
     assert_same_rows(actual.select(expected.columns).toArrow(), expected.toArrow())
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_whole_table_is_numbered_without_gaps(skewed):
+    numbered = windows.over_table(skewed, ["step"], number=windows.sum_before(F.lit(1)))
+    assert sorted(numbered.select("step", "number").collect()) == [(i, i) for i in range(600)]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_hot_group_is_cut_into_small_pieces(skewed):
     pieces = windows.cut_large_groups(skewed, ["key"], ["step"])

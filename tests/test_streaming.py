@@ -9,12 +9,13 @@ import pytest
 
 from tests.comparison import assert_matches_sql
 from tests.tables import HALF_HOUR, update, write_exports, write_rows
+from wattloom.models.linear import LinearModel
 from wattloom.plans import streams, streams_sql
 from wattloom.session import temporary_settings
 from wattloom.sources.tables import SCHEMAS
 from wattloom.streaming.base import StreamJob
 from wattloom.streaming.ingest import ExportIngest, watch_exports
-from wattloom.streaming.monitors import HourlyLoad
+from wattloom.streaming.monitors import HourlyLoad, ModelScoring
 from wattloom.streaming.reporting import ReportingRuns
 from wattloom.streaming.versions import AnnualEnergy, LatestReadings, RevisionPairs
 
@@ -104,6 +105,16 @@ def test_a_horizon_ignores_slots_far_behind_the_newest(spark, tmp_path):
     assert sorted(hours.collect()) == [(NOON, 5.0), (later, 6.0)]
 
 
+def test_copies_of_one_message_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    write_rows(tmp_path / "feed" / "0.parquet", "reading_updates", [update(1, NOON, 5.0)] * 25_000)
+    feed = spark.readStream.schema(SCHEMAS["reading_updates"]).parquet(f"{tmp_path}/feed")
+    job = ModelScoring(spark, str(tmp_path), LinearModel(4.0, {}))
+    (query,) = job.start(feed, availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 5
+    assert job.result().collect() == [(1, 1, NOON, 5.0, 4.0)]
+
+
 def test_side_tables(spark, tmp_path):
     late = update(2, NOON, 7.0, delay=5 * HALF_HOUR)
     updates = [update(1, NOON, 5.0, delay=4 * HALF_HOUR), late, late, update(3, NOON, None)]

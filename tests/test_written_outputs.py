@@ -73,6 +73,8 @@ def test_the_training_table_is_csv_with_a_card(spark, tmp_path):
     assert "2024-03-31 02:30:00" in text
     card = yaml.safe_load((output / "data_card.yaml").read_text("utf-8"))["data"]
     assert (card["instance_count"], list(card["feature_list"])) == (60, table.columns)
+    year = card["feature_list"]["obs_year"]
+    assert (year["type"], year["sample"], year["stats"]["std"]) == ("int64", [2024], 0)
     assert all(feature["description"] for feature in card["feature_list"].values())
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattloom.functions.cells import type_label
 from wattloom.operators import profile
@@ -83,16 +84,18 @@ def export_entries(exports: Exports, dictionary: DataFrame | None = None) -> Dat
 
 def table_entries(table: DataFrame, order: str, dictionary: DataFrame | None = None) -> DataFrame:
     """The card entry of each column of a typed table. Samples follow the ``order`` column."""
-    names, numeric = table.columns, profile.numeric_columns(table)
+    names, labels = table.columns, [_label(field.dataType) for field in table.schema]
     counts = profile.value_counts(table, names, order=order)
-    labels = [
-        "float64" if name in numeric else "str" if kind == "string" else kind
-        for name, kind in table.dtypes
-    ]
     entries = _entries(checkpointed(counts), names, dictionary)
     return entries.withColumn("type_label", name_at(labels)).select(*ENTRY_COLUMNS)
 
 
+def _label(kind: T.DataType) -> str:
+    if isinstance(kind, T.NumericType):
+        return "int64" if isinstance(kind, T.IntegralType) else "float64"
+    return "str" if isinstance(kind, T.StringType) else kind.simpleString()
+
+
 def _entries(counts: DataFrame, names: Sequence[str], dictionary: DataFrame | None) -> DataFrame:
     entries = (
         profile.per_column(profile.summarise(counts), names)
@@ -127,13 +130,13 @@ def card_document(
 
 
 def _feature(entry: Row) -> dict:
-    is_numeric = entry.type_label == "float64"
-    statistics = profile.QUALITY + profile.SUMMARY if is_numeric else profile.QUALITY
+    value_type = {"float64": float, "int64": int}.get(entry.type_label, str)
+    statistics = profile.QUALITY if value_type is str else profile.QUALITY + profile.SUMMARY
     return {
         "description": entry.description,
         "type": entry.type_label,
         "stats": {_CARD_KEYS.get(name, name): entry[name] for name in statistics},
-        "sample": [float(text) if is_numeric else text for text in entry.sample],
+        "sample": [value_type(text) for text in entry.sample],
     }
 
 

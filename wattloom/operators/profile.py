@@ -40,8 +40,8 @@ def value_counts(
 ) -> DataFrame:
     """Count each distinct value of the named columns, within the groups of ``by``.
 
-    ``position`` is the column's place in ``names``. A number comes as ``value_number`` and any
-    other value as ``value_text``. Null, NaN and infinite cells are counted under neither. With an
+    ``position`` is the column's place in ``names``. Each value comes as ``value_text``, and a
+    number also as ``value_number``. Null, NaN and infinite cells are counted under null. With an
     ``order`` column, ``first_seen`` is its smallest value. Columns of one type are counted
     together and in that type, so two large integers stay apart even if they are one double.
     """
@@ -53,8 +53,8 @@ def value_counts(
         cells = [_groupable(column(names[position]), kind) for position in positions]
         first_seen = [F.min("_order").alias("first_seen")] if order else []
         keep = [*by, column(order).alias("_order")] if order else by
-        value, is_number = F.col("value"), F.lit(isinstance(kind, T.NumericType))
-        number = value.cast("double") if isinstance(kind, T.NumericType) else F.lit(None)
+        value = F.col("value")
+        number = (value if isinstance(kind, T.NumericType) else F.lit(None)).cast("double")
         return (
             melt(table, keep, cells)
             .groupBy(*by, "position", "value")
@@ -62,8 +62,8 @@ def value_counts(
             .withColumns(
                 {
                     "position": F.get(F.lit(positions), F.col("position")),
-                    "value_number": finite(number.cast("double")),
-                    "value_text": F.when(~is_number, value.cast("string")),
+                    "value_number": number,
+                    "value_text": value.cast("string"),
                 }
             )
             .drop("value")
@@ -73,14 +73,16 @@ def value_counts(
 
 
 def _groupable(cell: Column, kind: T.DataType) -> Column:
-    """Spark cannot group by maps or variants, so nested values are compared as JSON."""
+    """A cell as it is compared. Spark cannot group by maps, so nested values become JSON."""
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return finite(cell)
     nested = isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
     return F.to_json(cell) if nested else cell
 
 
 def has_value() -> Column:
     """Whether a row of value counts stands for present cells."""
-    return F.col("value_number").isNotNull() | F.col("value_text").isNotNull()
+    return F.col("value_text").isNotNull()
 
 
 def count_cells(counts: DataFrame, keys: Sequence[str] = ("position",)) -> DataFrame:
@@ -120,7 +122,7 @@ def first_values(counts: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
 
     Spark applies the limit before the shuffle, so a column's values never meet in one task.
     """
-    text = F.coalesce("value_text", F.col("value_number").cast("string")).alias("text")
+    text = F.col("value_text").alias("text")
     appearance = F.row_number().over(Window.partitionBy("position").orderBy("first_seen", text))
     return (
         counts.where(has_value())

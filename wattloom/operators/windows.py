@@ -108,7 +108,7 @@ def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         return rows
 
     piece_rows = max(min(limit, _SMALLEST_PIECE), math.isqrt(largest["_size"]))
-    marked = lookup(rows, large, keys, "left") if keys else rows.withColumn("_size", F.lit(limit))
+    marked = lookup(rows, large, keys, "left")
     pieces = (
         marked.where(F.isnotnull("_size"))
         .orderBy(*keys, *order)
@@ -150,3 +150,9 @@ def over_groups(
 ) -> DataFrame:
     """Add window columns to groups of unknown size."""
     return over_pieces(cut_large_groups(rows, keys, order), keys, order, **columns).drop(PIECE)
+
+
+def over_table(rows: DataFrame, order: Sequence[str], **columns: Carry) -> DataFrame:
+    """Add window columns to a table of unknown size, taken as one group."""
+    one_group = rows.withColumn("_group", F.lit(0))
+    return over_groups(one_group, ["_group"], order, **columns).drop("_group")

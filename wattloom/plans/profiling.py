@@ -45,7 +45,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(
         name_at(DATA_COLUMNS).alias("column_name"),
         (F.col("earlier") + 1).alias("appearance"),
-        "value_text",
+        F.when(F.isnull("value_number"), F.col("value_text")).alias("value_text"),
         "value_number",
         "value_count",
         F.col("first_seen").alias("first_reading_id"),

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, and rows of 40 columns easily generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loops and stream batches run the same plans again, and need more than 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

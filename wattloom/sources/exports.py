@@ -19,7 +19,7 @@ from wattloom.functions.cells import text_array, to_number
 from wattloom.functions.lines import ENCODING, cell_at, cell_index, is_blank, split_cells
 from wattloom.operators.joins import lookup
 from wattloom.operators.reshape import with_computed_once
-from wattloom.operators.windows import over_groups, sum_before
+from wattloom.operators.windows import over_table, sum_before
 from wattloom.session import temporary_settings
 from wattloom.sources.workspace import checkpointed
 
@@ -137,8 +137,11 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def _open(spark: SparkSession, pattern: str, source: str) -> DataFrame:
+    # Spark would first look for a stream's log inside the pattern, and warn that it is no folder.
+    plain_files = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
     try:
-        return spark.read.load(pattern, source, recursiveFileLookup=True)
+        with temporary_settings(spark, plain_files):
+            return spark.read.load(pattern, source, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -229,8 +232,7 @@ def _outline_splits(lines: DataFrame) -> DataFrame:
             (F.col("line_count") - F.col("header_lines")).alias("row_count"),
         )
     )
-    order = ["file_name", *_SPLIT]
-    return over_groups(splits, [], order, rows_before=sum_before(F.col("row_count")))
+    return over_table(splits, ["file_name", *_SPLIT], rows_before=sum_before(F.col("row_count")))
 
 
 def _headers_in_order(splits: DataFrame) -> list[str]:

@@ -14,6 +14,7 @@ from wattloom.operators.readings import with_area
 from wattloom.operators.revisions import READING_KEY, live
 from wattloom.sources.versioned import UpsertTable
 from wattloom.streaming.base import StreamJob, append_rows, upsert_changes
+from wattloom.streaming.deliveries import first_deliveries
 
 
 class Monitor(StreamJob):
@@ -30,9 +31,7 @@ class Monitor(StreamJob):
 
     def _once(self, updates: DataFrame) -> DataFrame:
         updates = updates.withColumn("instant", as_instant(F.col("slot")))
-        if self.horizon:
-            updates = updates.withWatermark("instant", self.horizon)
-        return updates.dropDuplicates(["update_id", "instant"])
+        return first_deliveries(updates, "update_id", "instant", self.horizon)
 
 
 def _with_start(windows: DataFrame, name: str) -> DataFrame:

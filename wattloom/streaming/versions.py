@@ -16,6 +16,7 @@ from wattloom.sources.tables import SCHEMAS, typed
 from wattloom.sources.versioned import AppendTable, UpsertTable
 from wattloom.sources.workspace import checkpointed
 from wattloom.streaming.base import StreamJob, append_rows
+from wattloom.streaming.deliveries import first_deliveries
 
 # Sums in this type are exact, so taking a value out again leaves nothing of it behind.
 _EXACT = "decimal(38, 12)"
@@ -151,18 +152,14 @@ class RevisionPairs(StreamJob):
     def _side(self, stream: DataFrame, status: str, role: str, periods_back: int) -> DataFrame:
         arrival = f"{role}_at"
         period = F.floor(F.unix_seconds(arrival) / self.WAIT_SECONDS)
-        return (
-            usable(stream.where(F.col("status") == status))
-            .select(
-                *READING_KEY,
-                F.col("update_id").alias(f"{role}_update_id"),
-                F.col("load_mw").alias(f"{role}_mw"),
-                as_instant(F.col("received_at")).alias(arrival),
-            )
-            .withWatermark(arrival, self.disorder)
-            .dropDuplicates([f"{role}_update_id", arrival])
-            .withColumn("period", F.explode(F.sequence(period - periods_back, period)))
+        updates = usable(stream.where(F.col("status") == status)).select(
+            *READING_KEY,
+            F.col("update_id").alias(f"{role}_update_id"),
+            F.col("load_mw").alias(f"{role}_mw"),
+            as_instant(F.col("received_at")).alias(arrival),
         )
+        distinct = first_deliveries(updates, f"{role}_update_id", arrival, self.disorder)
+        return distinct.withColumn("period", F.explode(F.sequence(period - periods_back, period)))
 
     def result(self) -> DataFrame:
         """One row per pair."""
