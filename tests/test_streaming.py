@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql
-from tests.tables import HALF_HOUR, update, write_exports, write_rows
+from tests.tables import HALF_HOUR, update, write_exports, write_rows, write_tables
 from wattloom.models.linear import LinearModel
 from wattloom.plans import streams, streams_sql
 from wattloom.session import temporary_settings
@@ -16,8 +16,9 @@ from wattloom.sources.tables import SCHEMAS
 from wattloom.streaming.base import StreamJob
 from wattloom.streaming.ingest import ExportIngest, watch_exports
 from wattloom.streaming.monitors import HourlyLoad, ModelScoring
+from wattloom.streaming.pairs import RevisionPairs
 from wattloom.streaming.reporting import ReportingRuns
-from wattloom.streaming.versions import AnnualEnergy, LatestReadings, RevisionPairs
+from wattloom.streaming.versions import AnnualEnergy, LatestReadings
 
 NOON = datetime(2020, 6, 1, 12)
 
@@ -58,8 +59,6 @@ def test_a_crash_and_repeated_deliveries_change_nothing(
     job = kind(spark, str(tmp_path))
     updates = pq.read_table(f"{awkward_dir}/reading_updates.parquet").to_pylist()
     random.Random(4).shuffle(updates)
-    if job.needs_arrival_order:
-        updates.sort(key=lambda row: row["received_at"])
 
     deliver(job, updates[:900])
     deliver(job, updates[900:] + updates[:900:3])
@@ -85,16 +84,23 @@ def test_a_replaced_version_leaves_no_rounding_error(spark, tmp_path):
     ]
 
 
-def test_the_pair_join_forgets_live_readings_that_can_get_no_partner(spark, tmp_path):
-    job, held = RevisionPairs(spark, str(tmp_path)), []
-    for number in range(3):
-        rows = [update(number, NOON + timedelta(days=100 * number), 1.0)]
-        write_rows(tmp_path / "feed" / f"{number}.parquet", "reading_updates", rows)
-        feed = spark.readStream.schema(SCHEMAS["reading_updates"]).parquet(f"{tmp_path}/feed")
-        (query,) = job.start(feed, availableNow=True)
-        query.awaitTermination()
-        held.append(sum(state.numRowsTotal for state in query.lastProgress.stateOperators))
-    assert held == [held[0]] * 3
+def test_a_pair_is_written_by_the_batch_that_completes_it(spark, tmp_path):
+    job, live = RevisionPairs(spark, str(tmp_path)), update(1, NOON, 5.0, delay=timedelta(0))
+    revised = update(2, NOON, 6.0, "consolidé", timedelta(hours=720))
+    deliver(job, [revised, update(3, NOON + timedelta(days=900), 1.0)])
+    deliver(job, [live])
+    deliver(job, [live, revised])
+    assert job.pairs.read().collect() == [(1, 2, 1, NOON, 5.0, 6.0, 720 * 3600, 1)]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_each_pair_of_a_busy_slot_is_found_once(spark, tmp_path):
+    statuses = ["temps réel", "temps réel", "consolidé"] * 30
+    updates = [update(i, NOON, 1.0, status, timedelta(i / 2)) for i, status in enumerate(statuses)]
+    updates += [row | {"update_id": -1 - row["update_id"], "site_id": 2} for row in updates[:3]]
+    data_dir = write_tables(tmp_path, reading_updates=updates)
+    pairs = streams.stream_revision_pairs(spark, data_dir)
+    assert_matches_sql(pairs, streams_sql.STREAM_REVISION_PAIRS_SQL, data_dir)
 
 
 def test_a_horizon_ignores_slots_far_behind_the_newest(spark, tmp_path):

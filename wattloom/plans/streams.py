@@ -21,10 +21,11 @@ from wattloom.sources.workspace import output_folder
 from wattloom.streaming.base import StreamJob
 from wattloom.streaming.ingest import ExportIngest
 from wattloom.streaming.monitors import ForecastError, HourlyLoad, ModelScoring
+from wattloom.streaming.pairs import RevisionPairs
 from wattloom.streaming.profile import RunningProfile
 from wattloom.streaming.replay import replay_exports, replay_table
 from wattloom.streaming.reporting import ReportingRuns
-from wattloom.streaming.versions import AnnualEnergy, LatestReadings, RevisionPairs
+from wattloom.streaming.versions import AnnualEnergy, LatestReadings
 
 
 def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from wattloom.functions.lines import ENCODING, is_blank
 from wattloom.operators.joins import lookup
 
 FINAL_EXPORTS = "grid_final_*.xls"
-LINES_PER_VOLUME = 250_000
+LINES_PER_VOLUME = 50_000
 
 
 def file_outlines(lines: DataFrame) -> DataFrame:

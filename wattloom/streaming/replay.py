@@ -22,8 +22,8 @@ _BYTES_PER_PARTITION = 2**21
 def replay_table(job: StreamJob, data_dir: str, name: str, arrival: Column) -> DataFrame:
     """Stream a stored table through a job, and return the job's result.
 
-    A table of many files is streamed from where it lies. If it has too few, or if the job needs
-    its rows in order, it is first copied into waves by the integer ``arrival``.
+    A table of many files is streamed from where it lies. One with too few for several batches is
+    first copied into waves by the integer ``arrival``.
     """
     spark, source = job.spark, table_path(data_dir, name)
     rows, size = read_table(spark, data_dir, name), files.size_in_bytes(spark, source)
@@ -38,7 +38,7 @@ def replay_table(job: StreamJob, data_dir: str, name: str, arrival: Column) -> D
 
     files_per_batch = len(rows.inputFiles()) // batches
     with _sized_for(spark, size):
-        if files_per_batch and not job.needs_arrival_order:
+        if files_per_batch:
             job.catch_up(reader.option("maxFilesPerTrigger", files_per_batch).parquet(source))
         else:
             _deliver_waves(job, prepare, reader.parquet)
@@ -67,12 +67,7 @@ def _sized_for(spark: SparkSession, size: int) -> AbstractContextManager:
     """Spare a small replay the many state partitions that adaptive execution cannot merge."""
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(most, max(2, math.ceil(size / _BYTES_PER_PARTITION)))
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        # The next batch follows at once, and clears expired state just as well.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    return temporary_settings(spark, settings)
+    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def _deliver_waves(

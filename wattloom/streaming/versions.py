@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattloom.columns import SOURCES, in_unit
-from wattloom.functions.clock import as_instant
-from wattloom.functions.maturity import CONSOLIDATED, FINAL, LIVE
+from wattloom.functions.maturity import FINAL
 from wattloom.functions.units import MWH_PER_TWH, SLOT_HOURS
 from wattloom.jobs.upkeep import ReadingStore
 from wattloom.operators.revisions import READING_KEY, unusable, usable
 from wattloom.sources.tables import SCHEMAS, typed
 from wattloom.sources.versioned import AppendTable, UpsertTable
 from wattloom.sources.workspace import checkpointed
-from wattloom.streaming.base import StreamJob, append_rows
-from wattloom.streaming.deliveries import first_deliveries
+from wattloom.streaming.base import StreamJob
 
 # Sums in this type are exact, so taking a value out again leaves nothing of it behind.
 _EXACT = "decimal(38, 12)"
@@ -99,68 +97,3 @@ class AnnualEnergy(StreamJob):
 
         totals = self.totals.read()
         return totals.select("obs_year", "slot_count", "final_count", *map(twh, SOURCES))
-
-
-class RevisionPairs(StreamJob):
-    """Appends to ``pairs`` each live reading with each consolidated one of the next 30 days.
-
-    This is a join of the stream with itself. A watermark on the time of arrival lets Spark forget
-    a live reading after those 30 days, so the feed must come in order of arrival, give or take
-    ``disorder``.
-    """
-
-    needs_arrival_order = True
-    # Both sides are one feed, so time passes for both even while one of them is silent.
-    settings = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
-
-    WAIT_DAYS = 30
-    WAIT_SECONDS = WAIT_DAYS * 24 * 3600
-    _SCHEMA = (
-        "live_update_id bigint, revised_update_id bigint, site_id bigint, slot timestamp_ntz, "
-        "live_mw double, revised_mw double, delay_seconds bigint"
-    )
-
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = "1 day") -> None:
-        super().__init__(spark, folder)
-        self.disorder = disorder
-
-    def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        """One query over the feed."""
-        # Partners arrive in the same 30-day period or in successive ones. With the period in the
-        # join key, a slot that is revised for years is compared only with its recent past.
-        first = self._side(stream, LIVE, "live", periods_back=0)
-        second = self._side(stream, CONSOLIDATED, "revised", periods_back=1)
-        # Spark reads from this bound when to forget a row. It adds days on the session's clock,
-        # which may change, so the bound has a day to spare and the exact limit follows.
-        expiry = F.col("live_at") + F.expr(f"INTERVAL {self.WAIT_DAYS + 1} DAYS")
-        delay = F.unix_micros("revised_at") - F.unix_micros("live_at")
-        pairs = (
-            first.join(second, [*READING_KEY, "period"])
-            .where(F.col("revised_at").between(F.col("live_at"), expiry))
-            .where(delay <= self.WAIT_SECONDS * 1_000_000)
-            .select(
-                "live_update_id",
-                "revised_update_id",
-                *READING_KEY,
-                "live_mw",
-                "revised_mw",
-                F.floor(delay / 1_000_000).alias("delay_seconds"),
-            )
-        )
-        return {"pairs": append_rows(pairs, f"{self.folder}/pairs")}
-
-    def _side(self, stream: DataFrame, status: str, role: str, periods_back: int) -> DataFrame:
-        arrival = f"{role}_at"
-        period = F.floor(F.unix_seconds(arrival) / self.WAIT_SECONDS)
-        updates = usable(stream.where(F.col("status") == status)).select(
-            *READING_KEY,
-            F.col("update_id").alias(f"{role}_update_id"),
-            F.col("load_mw").alias(f"{role}_mw"),
-            as_instant(F.col("received_at")).alias(arrival),
-        )
-        distinct = first_deliveries(updates, f"{role}_update_id", arrival, self.disorder)
-        return distinct.withColumn("period", F.explode(F.sequence(period - periods_back, period)))
-
-    def result(self) -> DataFrame:
-        """One row per pair."""
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/pairs")
