@@ -1,10 +1,13 @@
 """The approximate profiles keep their error bounds, measured against exact values from pandas."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.tables import series, write_tables
 from wattloom.columns import LABELS, NUMERIC_COLUMNS, TEXT_MEASURES
 from wattloom.operators import sketches
 from wattloom.plans import estimates
@@ -90,3 +93,14 @@ def test_merged_yearly_profiles(spark, data_dir, loaded):
         else:
             assert np.allclose(row[3:6], (values.mean(), values.min(), values.max()))
             assert_rank(values, row.approx_median, 0.5, 0.02)
+
+
+def test_a_new_year_extends_the_profile_without_the_old_readings(spark, tmp_path):
+    for year, loads in ((2020, [1.0, 2.0, 3.0]), (2021, [3.0, 11.0])):
+        rows = series(datetime(year, 1, 1), loads)
+        data_dir = write_tables(tmp_path / str(year), grid_readings=rows)
+        profiles = estimates.merged_yearly_profiles(spark, data_dir, str(tmp_path / "out"))
+    assert sorted(profiles.where(F.col("column_name") == "load_mw").collect()) == [
+        (2020, "load_mw", 3, 2.0, 1.0, 3.0, 3, 2.0),
+        (2021, "load_mw", 5, 4.0, 1.0, 11.0, 4, 3.0),
+    ]

@@ -17,6 +17,7 @@ from wattloom.streaming.base import StreamJob
 from wattloom.streaming.ingest import ExportIngest, watch_exports
 from wattloom.streaming.monitors import HourlyLoad, ModelScoring
 from wattloom.streaming.pairs import RevisionPairs
+from wattloom.streaming.profile import RunningProfile
 from wattloom.streaming.reporting import ReportingRuns
 from wattloom.streaming.versions import AnnualEnergy, LatestReadings
 
@@ -140,6 +141,20 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, awkward_dir, tm
     assert not (tmp_path / "out" / "inbox").exists()
 
 
+def test_a_stopped_replay_goes_on_with_the_pending_waves(spark, awkward_dir, tmp_path, monkeypatch):
+    def stop_after_one_batch(job, stream):
+        if job.profile.versions():
+            raise InterruptedError
+        StreamJob.catch_up(job, stream)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(RunningProfile, "catch_up", stop_after_one_batch)
+        streams.stream_column_profile(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        result = streams.stream_column_profile(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(result, streams_sql.STREAM_COLUMN_PROFILE_SQL, awkward_dir)
+
+
 def test_later_files_bring_new_columns(spark, tmp_path):
     job = ExportIngest(spark, str(tmp_path / "out"))
     pattern = write_exports(tmp_path / "in", {"b.xls": ["Consommation|Note", "1|é", "|dropped"]})

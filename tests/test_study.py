@@ -4,6 +4,7 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+import yaml
 
 from tests.tables import HALF_HOUR, archive, write_exports, write_tables
 from wattloom import cli
@@ -74,3 +75,11 @@ def test_the_command_line(spark, tiny_dir, tmp_path, capsys):
     pattern = write_exports(tmp_path / "in", {"fresh.xls": export(2020)})
     cli.main(["watch", "--files", pattern, "--output", str(tmp_path / "loaded")])
     assert "|fresh.xls|  144|" in capsys.readouterr().out
+
+
+def test_exploring_from_the_command_line_needs_no_yaml_library(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattloom.sources.files.yaml", None)
+    pattern = write_exports(tmp_path / "in", {"fresh.xls": export(2020)})
+    cli.main(["explore", "--files", pattern, "--output", str(tmp_path), "--period", "été 2020"])
+    card = yaml.safe_load((tmp_path / "data_card.yaml").read_text("utf-8"))
+    assert (card["period"], card["data"]["instance_count"]) == ("été 2020", 144)

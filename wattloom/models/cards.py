@@ -24,7 +24,7 @@ def conclusion(name: str, errors: Mapping[str, float | None], measure: str) -> s
     if len(errors) == 1:
         return f"Its {measure} is {error:.1f} MW. Compare it with other models before use."
     if name == best:
-        return f"Recommended: its {measure} of {error:.1f} MW is the lowest of {len(errors)}."
+        return f"Recommended: no other model tried beats its {measure} of {error:.1f} MW."
     return f"Prefer {best}: its {measure} is {errors[best]:.1f} MW, against {error:.1f} MW here."
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.columns import LABELS, NUMERIC_COLUMNS, TEXT_MEASURES
 from wattloom.operators import sketches
 from wattloom.operators.readings import dated, loaded, with_area
-from wattloom.sources.tables import read_table, save_table
+from wattloom.sources.tables import read_table, save_partitions
 from wattloom.sources.workspace import output_folder
 
 PERCENTS = (1, 25, 50, 75, 99)
@@ -34,13 +34,14 @@ def merged_yearly_profiles(
 ) -> DataFrame:
     """The profile of each numeric column up to each year, merged from one summary per year.
 
-    The summaries are saved as ``yearly_summaries``. A new year only adds its own to that table,
-    and the readings of the earlier years are never read again.
+    The summaries are saved as ``yearly_summaries``. A later run with the same ``output_dir``
+    needs only the readings of the new years: it replaces their summaries and keeps the others.
     """
     readings = dated(read_table(spark, data_dir, "grid_readings"))
-    summaries = save_table(
+    summaries = save_partitions(
         sketches.period_summaries(readings, NUMERIC_COLUMNS, "obs_year"),
         f"{output_folder(spark, output_dir, 'merged_yearly_profiles')}/yearly_summaries",
+        partition_by="obs_year",
     )
     profiles = sketches.running_profiles(summaries, "obs_year")
     return profiles.withColumnRenamed("obs_year", "through_year")
