@@ -89,8 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:24} {purpose(query)}")
+        print("\n".join(f"{name:24} {purpose(query)}" for name, query in all_queries().items()))
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
