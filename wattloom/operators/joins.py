@@ -1,11 +1,12 @@
-"""Looking rows up in a table that is usually small, but grows with the data."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from wattloom.sources.workspace import checkpointed
+from wattloom.sources.workspace import staged
 
 BROADCAST_BYTES_SETTING = "spark.wattloom.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -16,22 +17,42 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, as an inner, left, semi or anti join.
 
-    The table is computed and measured first. Within the broadcast limit it is sent to every task
-    and ``rows`` stay where they are. Beyond it both sides are shuffled, with the hot keys salted
-    unless the caller knows that the keys of ``rows`` cannot be ``skewed``.
+    The table is saved first, and measured in the same pass. Within the broadcast limit it is sent
+    to every task and ``rows`` stay where they are. Beyond it both sides are shuffled, with the hot
+    keys salted unless the caller knows that the keys of ``rows`` cannot be ``skewed``.
     """
-    table = checkpointed(table)
+    measured = Observation()
+    row_bytes = sum(map(_cell_bytes, table.schema.fields), F.lit(16))
+    table = staged(table.observe(measured, F.sum(row_bytes).alias("bytes")))
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(table) <= limit:
+    if (measured.get["bytes"] or 0) <= limit:
         return rows.join(F.broadcast(table), list(on), how)
     if skewed:
         return _salted_join(rows, table, list(on), how)
     return rows.join(table.hint("merge"), list(on), how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The size as JSON, which unlike Spark's estimate sees how long texts and arrays are."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that is none of the table's, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def _cell(field: StructField) -> Column:
+    return F.col("`" + field.name.replace("`", "``") + "`")
+
+
+def _cell_bytes(field: StructField) -> Column:
+    """A cell's size, which unlike Spark's estimate sees how long texts and arrays are."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        content = _cell(field)
+    elif isinstance(field.dataType, AtomicType):
+        return F.lit(8)
+    else:
+        content = F.to_json(F.array(_cell(field)))
+    return 8 + F.coalesce(F.octet_length(content), F.lit(0)).cast("long")
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
@@ -39,22 +60,19 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
 
     There are fewer such keys than partitions, which bounds their broadcast.
     """
+    salt, ways = unused_name(rows, "_salt"), unused_name(rows, "_ways")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = checkpointed(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
+    sizes = staged(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
     fair_share = (sizes.agg(F.sum("_rows")).first()[0] or 1) / partitions
     hot_keys = F.broadcast(
         sizes.where(F.col("_rows") > fair_share).select(
-            *on, F.ceil(F.col("_rows") / fair_share).alias("_ways")
+            *on, F.ceil(F.col("_rows") / fair_share).alias(ways)
         )
     )
-    ways = F.coalesce("_ways", F.lit(1))
-    salted = (
-        rows.withColumn("_salt", F.xxhash64("*"))
-        .join(hot_keys, on, "left")
-        .withColumn("_salt", F.pmod("_salt", ways))
-    )
+    spread = F.coalesce(ways, F.lit(1))
+    hashable = [_cell(field) for field in rows.schema if "map<" not in field.simpleString()]
+    salted = rows.join(hot_keys, on, "left").withColumn(salt, F.pmod(F.xxhash64(*hashable), spread))
     copies = table.join(hot_keys, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
+        salt, F.explode(F.sequence(F.lit(0), spread - 1))
     )
-    copies = copies.drop("_ways").hint("merge")
-    return salted.drop("_ways").join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.drop(ways).join(copies.drop(ways).hint("merge"), [*on, salt], how).drop(salt)
