@@ -7,7 +7,18 @@ can be checked against labels that the model has not seen.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.llm import language_id, mixing, pieces, repeats, simhash
+from wattloom.llm import (
+    edit_embedding,
+    language_id,
+    language_model,
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+)
 from wattloom.llm.frames import text_bytes
 from wattloom.sources.tables import read_table
 
@@ -21,6 +32,52 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "piece_ids", "n_pieces", "lossless")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under models that learn from six sevenths of them."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(7, 2)
+    model = language_model.fit(docs.where(~held_out), language_model.Subwords())
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and the passages that make it so."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(5, 0)
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", _predicted(0.5), "passages"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(4, 2)
+    model = quality.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", _predicted(0.7), "log_odds"
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors)
+    return neighbours.nearest(index, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def edit_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that are linked by editing at most one character in twenty."""
+    return edit_embedding.near_duplicate_classes(_documents(spark, data_dir))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the smallest id among those linked to it within two bits."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
@@ -64,3 +121,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a row's ``doc_id`` falls into one of so many folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")
