@@ -4,8 +4,9 @@ Points join in batches of growing size. A greedy search for each proposes its ne
 pruning keeps the near ones that no kept neighbour already leads to. Searches and pruning run for a
 whole batch at once, as array operations.
 
-The graph is built on Euclidean distances after padding all vectors to one length with an extra
-coordinate (Bachrach et al., 2014). There, the nearest point has the largest inner product.
+The graph is built on Euclidean distances after mirroring the vectors in a sphere, which makes the
+long vectors that win inner products each other's neighbours (Zhou et al., NeurIPS 2019). Vectors of
+one length keep their distances. Queries then follow the edges by inner product.
 """
 
 from dataclasses import dataclass
@@ -32,16 +33,17 @@ class GraphSettings:
 def build(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """The neighbours of each vector, padded with -1. The vectors must come in random order."""
     scaled = vectors / np.abs(vectors).max()
-    squares = np.einsum("nd,nd->n", scaled, scaled)
-    lifted = np.column_stack((scaled, np.sqrt(squares.max() - squares))) / np.sqrt(squares.max())
-    points = lifted.astype(np.float32)
+    points = (scaled / (_squares(scaled) + 1e-24)[:, None]).astype(np.float32)
+    # With these extra coordinates, the largest inner product is the smallest distance.
+    sought = np.column_stack((points, -_squares(points) / 2))
+    seeking = np.pad(points, ((0, 0), (0, 1)), constant_values=1)
     # The spare places take incoming edges, so that few of them make a node prune again.
     edges = np.full((len(points), settings.degree * 3 // 2), -1, np.int32)
     size = 1
     while size < len(points):
         new = np.arange(size, min(size + min(size // 4 + 1, _BATCH), len(points)))
         entries = np.arange(min(size, _ENTRY_POINTS))
-        proposed = _beam_search(points, edges, entries, points[new], settings.build_beam)
+        proposed = _beam_search(sought, edges, entries, seeking[new], settings.build_beam)
         # Edges to far entry points lead out of a tight cluster.
         distant = np.broadcast_to(entries[:8], (len(new), min(size, 8)))
         kept = robust_prune(points, new, np.hstack((proposed, distant)), settings)
@@ -56,7 +58,7 @@ def search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: in
     points = (vectors / np.abs(vectors).max()).astype(np.float32)
     reach = np.abs(queries).max(axis=1, keepdims=True)
     directions = (queries / np.where(reach > 0, reach, 1)).astype(np.float32)
-    longest = np.argsort(-np.einsum("nd,nd->n", points, points), kind="stable")[:_ENTRY_POINTS]
+    longest = np.argsort(-_squares(points), kind="stable")[:_ENTRY_POINTS]
     entries = np.union1d(np.arange(len(longest)), longest)
     batches = (directions[at : at + _BATCH] for at in range(0, len(directions), _BATCH))
     return np.vstack([_beam_search(points, edges, entries, some, beam) for some in batches])
@@ -92,6 +94,10 @@ def robust_prune(
     return kept
 
 
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("nd,nd->n", vectors, vectors)
+
+
 def _link_back(
     points: np.ndarray, edges: np.ndarray, new: np.ndarray, kept: np.ndarray, settings: GraphSettings
 ) -> None:
