@@ -104,6 +104,8 @@ class AttentionModel:
         ]
         self._bounds = bounds_of(np.prod(self._shapes, axis=1)).tolist()
         self._mask = np.tri(shape.context, dtype=np.float32)
+        # Small scores keep attention broad until the other weights can use what it brings.
+        self._scale = 0.25 / width
         random = np.random.default_rng(seed)
         self.weights = random.normal(0, 0.2, self._bounds[-1]).astype(np.float32)
         self.layers(self.weights)[-1][:] = 0
@@ -150,9 +152,9 @@ class AttentionModel:
         d_scores -= np.einsum("wts,wts->wt", d_scores, seen.attention)[..., None]
         d_scores *= seen.attention
         d_queries = (d_scores @ seen.embedded).reshape(flat)
-        d_query[:] = seen.embedded.reshape(flat).T @ d_queries
+        d_query[:] = seen.embedded.reshape(flat).T @ d_queries * self._scale
 
-        d_embedded = (d_sum + d_queries @ query.T).reshape(stacked)
+        d_embedded = (d_sum + d_queries @ (query.T * self._scale)).reshape(stacked)
         d_embedded += seen.attention.mT @ d_attended
         d_embedded += d_scores.mT @ seen.queries
         d_positions[:] = d_embedded.sum(axis=0)
@@ -167,7 +169,7 @@ class AttentionModel:
         embedded = flat.reshape(*inputs.shape, width)
         embedded += positions
         # With one head, a key matrix would only multiply into the query matrix.
-        queries = (flat @ query).reshape(embedded.shape)
+        queries = (flat @ (query * self._scale)).reshape(embedded.shape)
         attention = queries @ embedded.mT
         np.exp(attention.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=attention), out=attention)
         attention *= self._mask
@@ -213,7 +215,8 @@ def _frequency_classes(frequency: np.ndarray, opens_word: np.ndarray, classes: i
         left = np.flatnonzero(opens_word == kind)
         left = left[np.argsort(-frequency[left], kind="stable")]
         for done, number in enumerate(numbers):
-            mass = np.cumsum(frequency[left])
             class_of[left] = number
-            left = left[np.searchsorted(mass, mass[-1:].sum() / (len(numbers) - done)) + 1 :]
+            middles = np.cumsum(frequency[left]) - frequency[left] / 2
+            share = frequency[left].sum() / (len(numbers) - done)
+            left = left[max(1, np.searchsorted(middles, share)) :]
     return class_of
