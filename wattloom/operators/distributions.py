@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.cells import add_up
+from wattloom.functions.scores import correlation
 from wattloom.operators.reshape import melt, name_at
 from wattloom.operators.windows import group_sum, over_groups, sum_before
 from wattloom.sources.tables import small_table
@@ -43,53 +43,25 @@ def histograms(rows: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
 def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of each two columns, over the rows in which both are present.
 
-    Rows are grouped by which columns they have, so that within a group plain sums serve all
-    pairs. Each pair then adds up the groups that have both of its columns. The values are centred
-    on their column's mean first, or large offsets would drown the sums of products.
+    Every pair keeps its own running means and deviations, over its own rows only. So neither a
+    large offset nor a spike in a row outside the pair can cost it any digits.
     """
-    means = rows.agg(*(F.avg(name).alias(name) for name in names)).first()
-    centred = F.array(*(F.col(name) - (means[name] or 0.0) for name in names))
-    shape = add_up(F.isnull(name).cast("long") * 2**index for index, name in enumerate(names))
-    value = F.col("value")
-    sides = (
-        rows.select(shape.alias("shape"), centred.alias("row"))
-        .select("*", F.posexplode("row").alias("own", "value"))
-        .groupBy("shape", "own")
-        .agg(
-            F.count(value).alias("size"),
-            F.sum(value).alias("total"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.array(*(F.sum(value * F.get("row", i)) for i in range(len(names)))).alias("products"),
-        )
-        .select("*", F.posexplode("products").alias("partner", "product"))
-        .where(F.isnotnull("product") & (F.col("own") != F.col("partner")))
-    )
-
-    def side(is_side: Column) -> tuple[Column, Column, Column]:
-        """One column's count, sum and root of summed squared deviations over a pair's rows."""
-        size, total, squares = (
-            F.sum(F.when(is_side, amount))
-            for amount in (F.col("size"), F.col("total"), F.get("products", F.col("own")))
-        )
-        varies = F.min(F.when(is_side, F.col("low"))) < F.max(F.when(is_side, F.col("high")))
-        scatter = squares - total * total / size
-        return size, total, F.when(varies & (scatter > 0), F.sqrt(scatter))
-
-    is_first = F.col("own") < F.col("partner")
-    (size, total_a, spread_a), (_, total_b, spread_b) = side(is_first), side(~is_first)
-    together = F.sum(F.when(is_first, F.col("product"))) - total_a * total_b / size
-    pair = F.least("own", "partner").alias("a"), F.greatest("own", "partner").alias("b")
-    measured = sides.groupBy(*pair).agg(
-        size.alias("pair_count"), F.try_divide(together, spread_a * spread_b).alias("correlation")
+    pairs = list(combinations(range(len(names)), 2))
+    a, b = (F.get("row", F.get(F.lit(list(side)), F.col("pair"))) for side in zip(*pairs))
+    measured = (
+        rows.select(F.array(*names).alias("row"))
+        .withColumn("pair", F.explode(F.lit(list(range(len(pairs))))))
+        .select("pair", a.alias("a"), b.alias("b"))
+        .where(F.isnotnull("a") & F.isnotnull("b"))
+        .groupBy("pair")
+        .agg(F.count("*").alias("pair_count"), correlation(F.col("a"), F.col("b")).alias("correlation"))
     )
-    pairs = small_table(
+    listed = small_table(
         rows.sparkSession,
-        ((a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)),
-        "a int, b int, column_a string, column_b string",
+        ((pair, *both) for pair, both in enumerate(combinations(names, 2))),
+        "pair int, column_a string, column_b string",
     )
-    every_pair = pairs.join(F.broadcast(measured), ["a", "b"], "left")
-    return every_pair.fillna(0, "pair_count").drop("a", "b")
+    return listed.join(F.broadcast(measured), "pair", "left").fillna(0, "pair_count").drop("pair")
 
 
 def shift_between_periods(rows: DataFrame, names: Sequence[str], period: str) -> DataFrame:

@@ -10,13 +10,7 @@ from wattloom.functions.cells import count_true
 from wattloom.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK
 from wattloom.functions.scores import deviation
 from wattloom.operators.reshape import aggregate_columns
-from wattloom.operators.series import (
-    day_before,
-    load_before,
-    slots_around,
-    trailing_mean,
-    with_nearby,
-)
+from wattloom.operators.series import day_before, load_before, slots_around, with_nearby
 
 TREND_ORIGIN = "2012-01-01"
 
@@ -36,7 +30,7 @@ def with_trend_features(points: DataFrame) -> DataFrame:
         "mean_1d_mw": F.avg("load_mw").over(past_day),
         "min_1d_mw": F.min("load_mw").over(past_day),
         "max_1d_mw": F.max("load_mw").over(past_day),
-        "mean_7d_mw": trailing_mean(SLOTS_PER_WEEK),
+        "mean_7d_mw": F.avg("load_mw").over(slots_around(-SLOTS_PER_WEEK, -1)),
     }
     return with_nearby(points, features, back=SLOTS_PER_WEEK)
 

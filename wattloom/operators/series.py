@@ -21,7 +21,6 @@ from wattloom.operators.windows import PIECE, Carry, over_pieces, previous
 from wattloom.sources.workspace import checkpointed
 
 BLOCK_SLOTS = 10 * SLOTS_PER_WEEK
-_ABSURD_MW = 1e8
 
 
 def _block(slot_no: Column) -> Column:
@@ -48,27 +47,6 @@ def load_before(slots: int) -> Column:
     return F.first("load_mw").over(slots_around(-slots, -slots))
 
 
-def trailing_mean(slots: int) -> Column:
-    """For :func:`with_nearby`: the mean load of the points up to so many slots earlier.
-
-    Spark would add up the whole frame anew for each row, so this subtracts two running sums
-    instead. Absurd loads have a sum of their own, or they would wipe out the digits of the others
-    long after they have left the frame.
-    """
-
-    def in_frame(amount: Column) -> Column:
-        until_now, until_then = (
-            F.coalesce(F.sum(amount).over(slots_around(Window.unboundedPreceding, last)), F.lit(0))
-            for last in (-1, -slots - 1)
-        )
-        return until_now - until_then
-
-    load = F.col("load_mw")
-    absurd = F.abs(load) > _ABSURD_MW
-    total = in_frame(F.when(absurd, load)) + in_frame(F.when(~absurd, load))
-    return F.try_divide(total, in_frame(F.lit(1)))
-
-
 def with_nearby(
     points: DataFrame, columns: Mapping[str, Column], back: int, ahead: int = 0
 ) -> DataFrame:
