@@ -1,13 +1,15 @@
-"""The command line: explore, study, import or watch export files, or run one named query."""
+"""The command line: explore, check, study, import or watch export files, or run a named query."""
 
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.catalog import all_queries, purpose, writes_output
+from wattloom.functions.lines import ExportFormat
+from wattloom.jobs.checking import check_files
 from wattloom.jobs.exploration import explore
 from wattloom.jobs.importing import import_exports
 from wattloom.jobs.study import run_study
@@ -29,22 +31,31 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the result and for all that the query saves")
     run.set_defaults(action=_run_query)
 
-    for name, job, summary in (
-        ("explore", explore, "load export files and write the production charts and a data card"),
-        ("study", run_study, "explore, transform and train, resuming an unfinished study"),
+    for name, action, summary in (
+        ("explore", _explore, "load export files and write previews, charts and a data card"),
+        ("study", _study, "explore, transform and train, resuming an unfinished study"),
     ):
         command = commands.add_parser(name, help=summary)
         _add_file_options(command)
+        _add_format_options(command)
         command.add_argument("--dictionary", help="Parquet table of header_text and description")
         for field in fields(CardMetadata):
             command.add_argument(
                 f"--{field.name}", default=field.default, help=f"{field.name} on the data card"
             )
-        command.set_defaults(action=_run_on_files, job=job)
+        command.set_defaults(action=action)
+
+    check = commands.add_parser("check", help="check new export files against a saved data card")
+    _add_file_options(check)
+    _add_format_options(check)
+    check.add_argument("--card", required=True, help="a data_card.yaml that explore has written")
+    check.set_defaults(action=_check)
 
     store = commands.add_parser("import", help="turn export files into stored tables")
     _add_file_options(store)
     store.set_defaults(action=_import)
+    for command in (commands.choices["study"], store):
+        command.add_argument("--file-sites", help="Parquet table of file_name and site_id")
 
     watch = commands.add_parser("watch", help="load export files as they arrive")
     _add_file_options(watch)
@@ -58,6 +69,24 @@ def _add_file_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="folder for the results")
 
 
+def _add_format_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--separator", help="the character between cells; a tab by default")
+    command.add_argument("--encoding", help="ISO-8859-1 by default")
+    command.add_argument("--required", help="the header under which a row needs a cell to count")
+    command.add_argument("--measures", nargs="+", help="the headers to chart")
+    command.add_argument("--interval-minutes", type=float, help="the time that one row stands for")
+    command.set_defaults(**asdict(ExportFormat()))
+
+
+def _settings(kind: type, options: argparse.Namespace):
+    """A dataclass, filled from the options that are named like its fields."""
+    return kind(*(getattr(options, field.name) for field in fields(kind)))
+
+
+def _optional_table(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return spark.read.parquet(path) if path else None
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = all_queries()[options.query]
     output = {"output_dir": options.output} if writes_output(query) else {}
@@ -65,14 +94,28 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return save_table(result, f"{options.output}/result") if options.output else result
 
 
-def _run_on_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    metadata = CardMetadata(*(getattr(options, field.name) for field in fields(CardMetadata)))
-    dictionary = spark.read.parquet(options.dictionary) if options.dictionary else None
-    return options.job(spark, options.files, options.output, metadata, dictionary)
+def _exploration_arguments(spark: SparkSession, options: argparse.Namespace) -> tuple:
+    metadata, form = _settings(CardMetadata, options), _settings(ExportFormat, options)
+    return options.files, options.output, metadata, _optional_table(spark, options.dictionary), form
+
+
+def _explore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return explore(spark, *_exploration_arguments(spark, options))
+
+
+def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    file_sites = _optional_table(spark, options.file_sites)
+    return run_study(spark, *_exploration_arguments(spark, options), file_sites=file_sites)
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    form = _settings(ExportFormat, options)
+    return check_files(spark, options.files, options.card, options.output, form).where("NOT passed")
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return import_exports(spark, options.files, options.output)
+    file_sites = _optional_table(spark, options.file_sites)
+    return import_exports(spark, options.files, options.output, file_sites)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,23 +1,38 @@
-"""The lines of an export file: Latin-1 text, cells separated by tabs, no quoting."""
+"""The lines of an export file: text with separated cells and no quoting."""
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattloom.columns import HEADERS, SOURCES
 from wattloom.functions.cells import marker_to_null
 
-ENCODING = "ISO-8859-1"
 
+@dataclass(frozen=True)
+class ExportFormat:
+    """How a delivery is written, and what its rows stand for.
 
-def is_blank(line: Column) -> Column:
-    """Whether a line holds nothing but spaces and tabs."""
-    return ~line.rlike(r"[^ \t]")
+    The ``encoding`` must write line ends as ASCII does. Rows count only if they have a cell under
+    the ``required`` header. Each gives the power of the ``measures`` for ``interval_minutes``.
+    """
 
+    separator: str = "\t"
+    encoding: str = "ISO-8859-1"
+    required: str = HEADERS["load_mw"]
+    measures: tuple[str, ...] = tuple(HEADERS[name] for name in SOURCES)
+    interval_minutes: float = 30
 
-def split_cells(line: Column) -> Column:
+
+def is_blank(line: Column, separator: str = ExportFormat.separator) -> Column:
+    """Whether a line holds nothing but spaces, tabs and separators."""
+    return ~line.rlike(rf"[^ \t{re.escape(separator)}]")
+
+
+def split_cells(line: Column, separator: str = ExportFormat.separator) -> Column:
     """A line's cells, untrimmed, the empty ones at its end included."""
-    return F.split(line, "\t")
+    return F.split(line, re.escape(separator))
 
 
 def cell_index(headers: Column, header: Column | str) -> Column:

@@ -1,49 +1,82 @@
-"""Exploration: from export files to a loaded table, two production charts and a data card."""
+"""Exploration: from export files to previews, a loaded table, two charts and a data card."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattloom.columns import SOURCES
+from wattloom.columns import HEADERS
+from wattloom.functions.cells import marker_to_null, to_number, to_numbers
 from wattloom.functions.clock import parse_date
+from wattloom.functions.lines import ExportFormat
 from wattloom.operators.cards import CardMetadata, export_entries, save_card
-from wattloom.operators.loaded_tables import number_in, text_in
+from wattloom.operators.loaded_tables import number_in
 from wattloom.operators.readings import with_calendar
-from wattloom.operators.rollups import annual_mix, monthly_mix
-from wattloom.operators.texts import count_texts
-from wattloom.sources.exports import Exports, read_exports
+from wattloom.operators.rollups import annual_mix, measure_periods, monthly_mix
+from wattloom.sources.exports import Exports, cell, header_key, read_exports, stored_headers
 from wattloom.sources.tables import save_table
+from wattloom.sources.workspace import checkpointed
 
-CHART_COLUMNS = ("obs_date", *SOURCES)
+PREVIEW_ROWS = 10
 
 log = logging.getLogger(__name__)
 
 
-def infer_numeric_columns(exports: Exports) -> list[str]:
-    """The columns whose present cells are all numbers."""
-    cells = exports.cells().where(F.isnotnull("value"))
-    others = count_texts(cells, []).where(F.isnull("number")).select("position").distinct()
-    textual = {row.position for row in others.collect()}
-    return [name for position, name in enumerate(exports.headers) if position not in textual]
+def infer_numeric_columns(exports: Exports, columns: Mapping[str, str]) -> set[str]:
+    """Those of the named ``columns`` whose present cells are all numbers, in all data rows.
 
-
-def chart_rows(table: DataFrame, output_dir: str) -> DataFrame:
-    """The rows of a loaded table that the charts can use: those with a readable date.
-
-    The others are reported in the table ``unreadable_dates`` and counted in a warning.
+    A task sends at most one row per column: that it has seen a cell that is no number.
     """
-    rows = table.select(
+    headers = exports.headers().select("header", header_key(F.col("header")).alias("position"))
+    with exports.cells() as cells:
+        others = cells.where(to_number(F.col("value")).isNull()).select("position").distinct()
+        textual = {row.header for row in headers.join(others, "position").collect()}
+    return {name for name, header in columns.items() if header not in textual}
+
+
+def previews(exports: Exports, size: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows as ``loaded``, and the first that are ``kept`` for having the required cell."""
+    stages = F.array(F.when(F.col("row_index") < size, "loaded"), F.when(F.col("is_kept"), "kept"))
+    shown = (HEADERS["obs_date"], HEADERS["obs_time"], exports.form.required)
+    with exports.rows(shown, numbered=True) as rows:
+        staged_rows = rows.withColumn("stage", F.explode(stages)).where(F.isnotnull("stage"))
+        heads = checkpointed(staged_rows.orderBy(F.desc("stage"), "row_index").limit(2 * size))
+    under_headers = F.transform(F.slice("written", 1, F.size("header_keys")), marker_to_null)
+    return heads.select(
+        "stage",
+        F.row_number().over(Window.partitionBy("stage").orderBy("row_index")).alias("row_position"),
         "row_index",
         "file_name",
-        text_in(table, "obs_date").alias("obs_date"),
-        *(number_in(table, name).alias(name) for name in SOURCES),
-    )
-    unreadable = rows.where(parse_date(F.col("obs_date")).isNull()).drop(*SOURCES)
+        *(cell(i).alias(name) for i, name in enumerate(("obs_date", "obs_time", "load_text"))),
+        F.size(F.array_compact(under_headers)).alias("present_cells"),
+    ).where(F.col("row_position") <= size)
+
+
+def daily_sums(exports: Exports, output_dir: str) -> DataFrame:
+    """Per file and day, the kept rows' ``row_count`` and the measures' ``totals`` and ``counts``.
+
+    Dates that cannot be read are left out. They are reported, by file and text, in the table
+    ``unreadable_dates`` and counted in a warning.
+    """
+    measures = range(len(exports.form.measures))
+    numbers = [F.get("numbers", position) for position in measures]
+    with exports.rows([*exports.form.measures, HEADERS["obs_date"]]) as rows:
+        sums = checkpointed(
+            rows.where("is_kept")
+            .withColumn("numbers", to_numbers([cell(position) for position in measures]))
+            .groupBy("file_name", cell(len(measures)).alias("obs_date"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.array(*map(F.sum, numbers)).alias("totals"),
+                F.array(*map(F.count, numbers)).alias("counts"),
+            )
+        )
+    unreadable = sums.where(parse_date(F.col("obs_date")).isNull()).drop("totals", "counts")
     path = f"{output_dir}/unreadable_dates"
-    if count := save_table(unreadable, path).count():
-        log.warning("%d rows have a consumption but no readable date; see %s", count, path)
-    return with_calendar(rows)
+    if count := save_table(unreadable, path).agg(F.sum("row_count")).first()[0]:
+        log.warning("%d kept rows have no readable date; see %s", count, path)
+    return with_calendar(sums)
 
 
 def explore(
@@ -52,33 +85,41 @@ def explore(
     output_dir: str,
     metadata: CardMetadata = CardMetadata(),
     dictionary: DataFrame | None = None,
+    form: ExportFormat = ExportFormat(),
+    all_measures_needed: bool = True,
 ) -> DataFrame:
     """Load the files that match ``pattern`` and write the results of the exploration.
 
-    ``output_dir`` receives the tables ``readings``, ``annual``, ``monthly``, ``card`` and
-    ``unreadable_dates``, and the card once more as ``data_card.yaml``. ``dictionary`` describes
-    the headers in its columns ``header_text`` and ``description``.
+    ``output_dir`` receives the tables ``previews``, ``readings``, ``periods``, ``annual``,
+    ``monthly``, ``card`` and ``unreadable_dates``, and the card once more as ``data_card.yaml``.
+    ``dictionary`` describes the headers in its columns ``header_text`` and ``description``.
+    ``form`` gives the separator, encoding, required column, measures and interval.
 
     Nothing is written if no file matches or a needed column is in no file. Each output replaces
     the earlier one, so a run that was stopped can simply be started again. The result is the
     :func:`control_totals` of what was written.
     """
-    exports = read_exports(spark, pattern)
-    exports.require(["load_mw", *CHART_COLUMNS])
+    exports = read_exports(spark, pattern, form)
+    measures = form.measures if all_measures_needed else ()
+    exports.require([form.required, HEADERS["obs_date"], *measures])
+    save_table(previews(exports), f"{output_dir}/previews")
 
     card = save_table(export_entries(exports, dictionary), f"{output_dir}/card")
     labels = dict(card.select("column_name", "type_label").collect())
-    numeric = [name for name, header in exports.headers.items() if labels[header] == "float64"]
-    readings = save_table(exports.table(exports.headers, numeric), f"{output_dir}/readings")
-
-    rows = chart_rows(readings, output_dir)
-    save_table(annual_mix(rows), f"{output_dir}/annual")
-    save_table(monthly_mix(rows), f"{output_dir}/monthly")
+    columns = exports.column_names()
+    numeric = {name for name, header in columns.items() if labels[header] == "float64"}
+    with exports.table(columns, numeric) as readings:
+        save_table(readings, f"{output_dir}/readings")
+
+    days = daily_sums(exports, output_dir)
+    save_table(measure_periods(days, form), f"{output_dir}/periods")
+    save_table(annual_mix(days, form), f"{output_dir}/annual")
+    save_table(monthly_mix(days, form), f"{output_dir}/monthly")
     save_card(card, metadata, f"{output_dir}/data_card.yaml")
-    return control_totals(spark, output_dir)
+    return control_totals(spark, output_dir, form.required)
 
 
-def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+def control_totals(spark: SparkSession, output_dir: str, required: str) -> DataFrame:
     """A count and a sum for each output of an exploration, by which two runs can be compared."""
     readings, annual, monthly, card = (
         spark.read.parquet(f"{output_dir}/{name}")
@@ -92,9 +133,10 @@ def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
             F.coalesce(F.sum(amount), F.lit(0.0)).alias("control_total"),
         )
 
+    names = {header: name for name, header in stored_headers(readings.schema).items()}
     bars = F.count_if(F.col("source_position") == 1)
     return (
-        measure("readings", readings, F.count("*"), number_in(readings, "load_mw"))
+        measure("readings", readings, F.count("*"), number_in(readings, names[required]))
         .union(measure("annual", annual, bars, "twh"))
         .union(measure("monthly", monthly, bars, "mean_mw"))
         .union(measure("card", card, F.count("*"), "present_count"))

@@ -1,18 +1,28 @@
-"""Importing: from export files to a data folder on which the named queries can run."""
+"""Importing: from export files to stored tables, and to one continuous series per site."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.columns import DATA_COLUMNS, NUMERIC_COLUMNS
+from wattloom.columns import FORECASTS, HEADERS, NUMERIC_COLUMNS, SOURCES
+from wattloom.functions.cells import to_number
+from wattloom.functions.clock import SLOTS_PER_DAY, parse_slot, parse_slot_no
+from wattloom.functions.lines import ExportFormat
+from wattloom.operators.joins import lookup
 from wattloom.operators.loaded_tables import as_readings
+from wattloom.operators.readings import with_slot_time
+from wattloom.operators.series import with_lags
 from wattloom.sources.exports import read_exports, read_lines
-from wattloom.sources.tables import read_table, table_path
+from wattloom.sources.tables import read_table, save_table, table_path
+from wattloom.sources.workspace import staged
 
 
-def import_exports(spark: SparkSession, pattern: str, data_dir: str) -> DataFrame:
+def import_exports(
+    spark: SparkSession, pattern: str, data_dir: str, file_sites: DataFrame | None = None
+) -> DataFrame:
     """Store the files as ``export_lines``, and their rows with a load as ``grid_readings``.
 
-    Tables that exist already are never replaced. The result is the row count of both.
+    ``file_sites`` gives the files' sites, as in :func:`as_readings`. Tables that exist already are
+    never replaced. The result is the row count of both.
     """
 
     def store(name: str, rows: DataFrame) -> DataFrame:
@@ -21,5 +31,56 @@ def import_exports(spark: SparkSession, pattern: str, data_dir: str) -> DataFram
         return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 
     lines = store("export_lines", read_lines(spark, pattern))
-    loaded = read_exports(spark, pattern).table(DATA_COLUMNS, NUMERIC_COLUMNS)
-    return lines.union(store("grid_readings", as_readings(loaded)))
+    with read_exports(spark, pattern).table(HEADERS, NUMERIC_COLUMNS) as loaded:
+        return lines.union(store("grid_readings", as_readings(loaded, file_sites)))
+
+
+def import_series(
+    spark: SparkSession,
+    pattern: str,
+    file_sites: DataFrame,
+    sites: DataFrame,
+    output_dir: str,
+    form: ExportFormat = ExportFormat(),
+) -> DataFrame:
+    """Join each site's files into one half-hour series, saved and returned as ``series``.
+
+    ``file_sites`` gives the ``site_id`` of each ``file_name``, and ``sites`` its ``site_name``. Of
+    the rows for one slot the last wins, by file name and line; ``file_count`` says how many files
+    had one. Rows that have a consumption but cannot be used go to ``quarantine`` with the reason.
+    """
+    others = (*FORECASTS, *SOURCES)
+    columns = {name: HEADERS[name] for name in ("obs_date", "obs_time", *others)}
+    when = F.col("obs_date"), F.col("obs_time")
+    reason = (
+        F.when(F.isnull("site_id"), "unmapped_file")
+        .when(F.isnull("load_mw"), "load_not_a_number")
+        .when(F.isnotnull("slot_no"), None)
+        .when(parse_slot(*when).isNull(), "bad_slot")
+        .otherwise("off_the_half_hour")
+    )
+    exports = read_exports(spark, pattern, form)
+    with exports.table({"load_text": HEADERS["load_mw"], **columns}, others) as loaded:
+        rows = staged(
+            lookup(loaded, file_sites.select("file_name", "site_id"), ["file_name"], "left")
+            .withColumns({"load_mw": to_number(F.col("load_text")), "slot_no": parse_slot_no(*when)})
+            .withColumn("reason", reason)
+        )
+    rejected = rows.where(F.isnotnull("reason")).drop("load_mw", "slot_no")
+    save_table(rejected, f"{output_dir}/quarantine")
+
+    def last(*names: str) -> list:
+        return [F.max_by(name, "row_index").alias(name) for name in names]
+
+    winners = (
+        rows.where(F.isnull("reason"))
+        .groupBy("site_id", "slot_no", "file_name")
+        .agg(*last("row_index", "load_mw", *others))
+        .groupBy("site_id", "slot_no")
+        .agg(*last("file_name", "load_mw", *others), F.count("*").alias("file_count"))
+    )
+    lagged = with_slot_time(with_lags(winners, {"lag_1d_mw": SLOTS_PER_DAY}))
+    series = lookup(lagged, sites.select("site_id", "site_name"), ["site_id"], "left").select(
+        "site_id", "slot", "site_name", "file_name", "file_count", "load_mw", *others, "lag_1d_mw"
+    )
+    return save_table(series, f"{output_dir}/series")

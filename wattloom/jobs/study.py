@@ -9,11 +9,12 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.lines import ExportFormat
 from wattloom.jobs.exploration import explore
 from wattloom.jobs.training import CANDIDATES, train_best
 from wattloom.jobs.transformation import read_training_table, transform
 from wattloom.models.base import Learner, evaluate
-from wattloom.models.examples import DAY_AHEAD, TARGET, with_calendar_features
+from wattloom.models.examples import FROM_TRAINING_TABLE, with_calendar_features
 from wattloom.operators.cards import CardMetadata
 from wattloom.operators.loaded_tables import as_readings
 from wattloom.sources import files
@@ -68,32 +69,40 @@ def run_study(
     output_dir: str,
     metadata: CardMetadata = CardMetadata(),
     dictionary: DataFrame | None = None,
+    form: ExportFormat = ExportFormat(),
     candidates: Sequence[Learner] = CANDIDATES,
+    file_sites: DataFrame | None = None,
 ) -> DataFrame:
     """Run the three stages on the export files that match ``pattern``, and report on each.
 
     A run starts at the first stage that is unfinished or whose inputs have changed. The report
     has the rows that each stage wrote, and for the training the chosen model's test scores.
+
+    ``file_sites`` gives the ``site_id`` of each ``file_name``, so that lags reach across files. The
+    ``candidates`` are linear or tree models, perhaps from :func:`wattloom.models.tuning.tune`. They
+    keep their settings, and learn from all features that the transformation writes.
     """
+    candidates = [learner.for_task(FROM_TRAINING_TABLE) for learner in candidates]
 
     def exploration(folder: str) -> dict:
-        totals = explore(spark, pattern, folder, metadata, dictionary)
+        totals = explore(spark, pattern, folder, metadata, dictionary, form)
         return {"row_count": totals.where(F.col("output_name") == "readings").first().row_count}
 
     def transformation(folder: str) -> dict:
-        readings = as_readings(spark.read.parquet(f"{explored.folder}/readings"))
+        readings = as_readings(spark.read.parquet(f"{explored.folder}/readings"), file_sites)
         card = replace(metadata, name=f"{metadata.name}_training_table")
         return {"row_count": transform(readings, folder, card).count()}
 
     def training(folder: str) -> dict:
-        examples = _as_examples(read_training_table(spark, transformed.folder))
+        examples = with_calendar_features(read_training_table(spark, transformed.folder))
         predictions = train_best(examples, folder, candidates)
         scores, winner = evaluate(predictions), predictions.agg(F.max("model_name")).first()[0]
         return {"row_count": scores["test_count"], "model_name": winner, **scores}
 
     sources = [fingerprint(list_files(spark, pattern)), fingerprint(dictionary), asdict(metadata)]
-    explored = run_stage(spark, output_dir, "exploration", sources, exploration)
-    transformed = run_stage(spark, output_dir, "transformation", explored.run_id, transformation)
+    explored = run_stage(spark, output_dir, "exploration", [*sources, asdict(form)], exploration)
+    series = [explored.run_id, fingerprint(file_sites)]
+    transformed = run_stage(spark, output_dir, "transformation", series, transformation)
     settings = {learner.name: learner.hyperparameters() for learner in candidates}
     trained = run_stage(spark, output_dir, "training", [transformed.run_id, settings], training)
 
@@ -107,8 +116,3 @@ def run_study(
         "stage_no int, stage_name string, resumed boolean, row_count bigint, model_name string, "
         "mae double, rmse double, r2 double",
     )
-
-
-def _as_examples(table: DataFrame) -> DataFrame:
-    examples = with_calendar_features(table.withColumnRenamed("forecast_mw", DAY_AHEAD.forecast))
-    return examples.select("site_id", "slot", TARGET, *DAY_AHEAD.features)

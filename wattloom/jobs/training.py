@@ -1,18 +1,23 @@
 """Training: compare several kinds of load model, and keep the best with its card."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.models.base import Learner, Split, evaluate, split_in_time
+from wattloom.functions.scores import SCORES
+from wattloom.models.base import Learner, Split, concurrently, evaluate, split_in_time
+from wattloom.models.baselines import OverallMean
 from wattloom.models.cards import conclusion, lowest, save_model_card
-from wattloom.models.linear import LeastSquares
+from wattloom.models.linear import LeastSquares, Ridge
 from wattloom.models.trees import Boosting, Forest
+from wattloom.models.tuning import Grid, tune
 from wattloom.models.validation import run_trials
-from wattloom.sources.tables import save_table
+from wattloom.sources.tables import save_table, small_table, typed
 
 CANDIDATES = (Boosting(), Forest(), LeastSquares())
+_SEARCHED = ("penalty", "depth", "trees", "learning_rate")
 
 
 def train_best(
@@ -35,6 +40,44 @@ def train_best(
     )
 
 
+def train_tuned(examples: DataFrame, output_dir: str, grid: Grid = Grid()) -> DataFrame:
+    """Tune a ridge, a forest and a boosted model, refit each, and keep the one that validates best.
+
+    ``output_dir`` receives the search's ``fold_errors``, a card for each model in ``cards``, and
+    the selected ``model`` with its test ``predictions``. The result has one row per model. Without
+    any fold to validate on, the ridge model is selected.
+    """
+    spark, learners = examples.sparkSession, grid.all_models()
+    split = split_in_time(examples, learners)
+    tuned = tune(split.training, learners, output_dir)
+    errors = {best.learner.name: best.cv_rmse for best in tuned}
+    selected, train_count = lowest(errors) or Ridge.name, split.training.count()
+
+    def refit(learner: Learner) -> dict:
+        if learner.name == selected:
+            return evaluate(_saved_predictions(split, learner, output_dir))
+        return evaluate(learner.fit(split.training).predict(split.test))
+
+    baseline, *results = concurrently(spark, refit, [OverallMean(), *(t.learner for t in tuned)])
+    records = []
+    for best, scores in zip(tuned, results, strict=True):
+        name, settings = best.learner.name, best.learner.hyperparameters()
+        verdict, card = conclusion(name, errors, "cross-validated RMSE"), f"cards/{name}.yaml"
+        save_model_card(spark, f"{output_dir}/{card}", best.learner, train_count, scores, verdict)
+        searched = json.dumps({key: settings[key] for key in _SEARCHED if key in settings})
+        records.append(
+            (name, best.grid_position, searched, best.cv_rmse, train_count, scores["test_count"])
+            + (baseline["mae"], *map(scores.get, SCORES), name == selected)
+        )
+    return small_table(
+        spark,
+        records,
+        "model_name string, grid_position int, hyperparameters string, cv_rmse double, "
+        f"train_count bigint, test_count bigint, baseline_mae double, {typed(SCORES, 'double')}, "
+        "selected boolean",
+    )
+
+
 def train(examples: DataFrame, learner: Learner, output_dir: str) -> DataFrame:
     """Fit a model on the training years, and return its predictions for the test years.
 
@@ -51,10 +94,7 @@ def _fit_and_save(
     cv_errors: Mapping[str, float | None] | None = None,
 ) -> DataFrame:
     spark = split.training.sparkSession
-    learner.fit(split.training).save(spark, f"{output_dir}/model")
-    model = learner.load(spark, f"{output_dir}/model")
-    predictions = save_table(model.predict(split.test), f"{output_dir}/predictions")
-
+    predictions = _saved_predictions(split, learner, output_dir)
     scores = evaluate(predictions)
     if cv_errors:
         verdict = conclusion(learner.name, cv_errors, "cross-validated RMSE")
@@ -63,3 +103,10 @@ def _fit_and_save(
     path = f"{output_dir}/model_card.yaml"
     save_model_card(spark, path, learner, split.training.count(), scores, verdict)
     return predictions
+
+
+def _saved_predictions(split: Split, learner: Learner, output_dir: str) -> DataFrame:
+    spark = split.training.sparkSession
+    learner.fit(split.training).save(spark, f"{output_dir}/model")
+    model = learner.load(spark, f"{output_dir}/model")
+    return save_table(model.predict(split.test), f"{output_dir}/predictions")

@@ -1,10 +1,10 @@
 """Keeping stored readings and their daily totals up to date as revisions arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.columns import SOURCES
-from wattloom.functions.maturity import precedence
+from wattloom.functions.maturity import LIVE, precedence, status_rank
 from wattloom.functions.units import combined_mw, total_mwh
 from wattloom.operators.readings import points, with_slot_time
 from wattloom.operators.revisions import current_versions
@@ -15,83 +15,115 @@ from wattloom.sources.workspace import checkpointed
 VALUES = ("area", "status", "load_mw", *SOURCES)
 
 
+def _day() -> Column:
+    return F.col("slot").cast("date")
+
+
 class ReadingStore(UpsertTable):
     """The best known version of every reading.
 
-    ``outcome`` says where a row stands to the readings that the store began with: it is one of
-    them (``kept``), has ``replaced`` one, or was ``inserted`` where there was none.
+    ``outcome`` says where a row stands to the points of the raw readings: it is one of them
+    (``kept``), has ``replaced`` one, or was ``inserted`` where there is none.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = (
-            "site_id bigint, obs_day date, slot timestamp_ntz, update_id bigint, "
-            "received_at timestamp_ntz, area string, status string, "
+            "site_id bigint, obs_day date, slot timestamp_ntz, reading_id bigint, "
+            "update_id bigint, received_at timestamp_ntz, area string, status string, "
             f"{typed(('load_mw', *SOURCES), 'double')}, outcome string"
         )
         super().__init__(spark, path, schema, keys=["site_id", "obs_day", "slot"])
 
-    def begin_with(self, readings: DataFrame) -> None:
-        """Store the points of raw readings as step 0.
+    def add_readings(self, readings: DataFrame) -> None:
+        """Upsert the points of raw readings as one step, if any of them changes a row.
 
-        They have no time of arrival, so any update that is as mature takes precedence.
+        A point replaces one that was loaded before it, and an update only if it is more mature.
         """
-        base = with_slot_time(points(readings, VALUES)).withColumns(
-            {"obs_day": F.col("slot").cast("date"), "outcome": F.lit("kept")}
+        offered = with_slot_time(points(readings, ["reading_id", *VALUES])).withColumns(
+            {"obs_day": _day(), "outcome": F.lit("kept")}
         )
-        self.commit(base, 0)
+        if not self.has(0):
+            self.commit(offered)
+            return
 
-    def changes(self, updates: DataFrame, version: int) -> DataFrame:
-        """Each update that beats what was stored before a step, with the row it ``replaces``."""
-        columns = ["site_id", "slot", "update_id", "received_at", *VALUES]
-        offered = checkpointed(
-            current_versions(updates.select(*columns)).withColumn(
-                "obs_day", F.col("slot").cast("date")
-            )
+        offered = checkpointed(offered)
+        stored = self.rows_for(offered.select(*self.keys)).drop("version")
+        met = offered.join(stored.select(*self.keys, F.struct("*").alias("old")), self.keys, "left")
+        wins = F.coalesce(
+            F.col("reading_id") > F.col("old.reading_id"),
+            F.isnull("old") | (status_rank(F.col("status")) > status_rank(F.col("old.status"))),
         )
-        stored = self.rows_for(offered.select(*self.keys), before=version).select(
-            *self.keys,
-            precedence().alias("to_beat"),
-            F.struct(*VALUES, "outcome").alias("replaces"),
+        changed = checkpointed(met.where(wins | (F.col("old.outcome") == "inserted")))
+        if not changed.isEmpty():
+            relabelled = changed.where(~wins).select("old.*").withColumn("outcome", F.lit("replaced"))
+            won = changed.where(wins).drop("old")
+            self.commit(relabelled.unionByName(won, allowMissingColumns=True))
+
+    def changes(self, updates: DataFrame, before: int | None = None) -> DataFrame:
+        """The updates that beat what is stored, or what was stored ``before`` a step."""
+        columns = ["site_id", "slot", "update_id", "received_at", *VALUES]
+        offered = checkpointed(current_versions(updates.select(*columns)).withColumn("obs_day", _day()))
+        stored = self.rows_for(offered.select(*self.keys), before).select(
+            *self.keys, precedence().alias("to_beat"), "outcome"
         )
-        is_new = F.isnull("replaces") | (F.col("replaces.outcome") == "inserted")
+        had_point = F.col("outcome").isin("kept", "replaced")
         return (
             offered.join(stored, self.keys, "left")
             .where(F.isnull("to_beat") | (precedence() > F.col("to_beat")))
-            .withColumn("outcome", F.when(is_new, "inserted").otherwise("replaced"))
+            .withColumn("outcome", F.when(had_point, "replaced").otherwise("inserted"))
             .drop("to_beat")
         )
 
-    def merge(self, updates: DataFrame, version: int | None = None) -> None:
-        """Upsert updates as the given step or the next one. Merging them again changes no row."""
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
-        self.commit(self.changes(updates, version).drop("replaces"), version)
+    def merge(self, updates: DataFrame) -> None:
+        """Upsert updates as one step, if any of them changes a row."""
+        changes = checkpointed(self.changes(updates))
+        if not changes.isEmpty():
+            self.commit(changes)
 
 
 class DailyEnergy(UpsertTable):
-    """Energy per site and day in ``<folder>/daily``, backed by the store ``<folder>/readings``."""
+    """Energy per site and day in ``<folder>/daily``.
+
+    ``first_load_mwh`` is a day's load by the live figures alone, and ``touched`` says whether it
+    has any other. The best versions of both kinds are kept apart, in ``live`` and ``revised``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = (
             "site_id bigint, obs_day date, slot_count bigint, load_mwh double, "
-            "production_mwh double"
+            "production_mwh double, first_load_mwh double, touched boolean"
         )
         super().__init__(spark, f"{folder}/daily", schema, keys=["site_id", "obs_day"])
-        self.readings = ReadingStore(spark, f"{folder}/readings")
+        self.live = ReadingStore(spark, f"{folder}/live")
+        self.revised = ReadingStore(spark, f"{folder}/revised")
 
-    def refresh(self, updates: DataFrame, version: int) -> None:
-        """Merge usable updates as one step, and recompute only the days that they touch."""
-        if self.has(version):
-            return
-        self.readings.merge(updates, version)
-        touched = updates.select("site_id", F.col("slot").cast("date").alias("obs_day")).distinct()
-        days = (
-            self.readings.rows_for(touched)
-            .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("slot_count"),
-                total_mwh("load_mw").alias("load_mwh"),
-                total_mwh(combined_mw(SOURCES)).alias("production_mwh"),
-            )
+    def refresh(self, updates: DataFrame) -> None:
+        """Apply the live updates and then the others, recomputing only the days that change.
+
+        The days are written before the updates are stored. After a stop in between, the same
+        updates therefore still count as changes, and repeating the refresh completes it.
+        """
+        is_live = F.col("status").eqNullSafe(LIVE)
+        for store, belongs in ((self.live, is_live), (self.revised, ~is_live)):
+            changes = checkpointed(store.changes(updates.where(belongs)))
+            if not changes.isEmpty():
+                self.commit(self._days_with(changes, is_live))
+                store.commit(changes)
+
+    def _days_with(self, changes: DataFrame, is_live: Column) -> DataFrame:
+        touched, versions = checkpointed(changes.select(*self.keys).distinct()), changes
+        for store in (self.live, self.revised):
+            versions = versions.unionByName(store.rows_for(touched), allowMissingColumns=True)
+        slots = versions.groupBy(*self.keys, "slot").agg(
+            F.max_by("load_mw", precedence()).alias("load_mw"),
+            F.max_by(combined_mw(SOURCES), precedence()).alias("production_mw"),
+            F.max_by("load_mw", F.when(is_live, precedence())).alias("live_mw"),
+            F.bool_or(~is_live).alias("touched"),
+        )
+        return slots.groupBy(*self.keys).agg(
+            F.count("*").alias("slot_count"),
+            total_mwh("load_mw").alias("load_mwh"),
+            total_mwh("production_mw").alias("production_mwh"),
+            F.when(F.count("live_mw") > 0, total_mwh("live_mw")).alias("first_load_mwh"),
+            F.bool_or("touched").alias("touched"),
         )
-        self.commit(days, version)

@@ -34,6 +34,21 @@ class Task:
 
 DAY_AHEAD = Task("day_ahead_mw", "lag_1d_mw", ("hour", "weekend"))
 NEXT_SLOT = Task("same_day_mw", "lag_30m_mw", ("last_error_mw", "hour", "weekend"))
+# Every feature of the training table, and whether its slot falls on a weekend.
+FROM_TRAINING_TABLE = Task(
+    "forecast_mw",
+    "lag_1d_mw",
+    (
+        "lag_7d_mw",
+        "prev_day_mean_mw",
+        "filled_count",
+        "obs_year",
+        "obs_month",
+        "day_of_week",
+        "half_hour",
+        "weekend",
+    ),
+)
 
 
 def is_training() -> Column:

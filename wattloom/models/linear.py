@@ -6,14 +6,15 @@ tuning and feature importance therefore cost one pass to fit, however many model
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.cells import add_up
-from wattloom.models.examples import DAY_AHEAD, PREDICTION, TARGET
+from wattloom.models.examples import DAY_AHEAD, PREDICTION, TARGET, Task
 from wattloom.sources.files import read_json, write_json
 from wattloom.sources.tables import small_table
 
@@ -44,51 +45,64 @@ class LinearModel:
         write_json(spark, f"{path}/model.json", document)
 
 
-class YearlyMoments:
-    """Count, means, covariances and extremes of the features and the target, year by year."""
-
-    def __init__(self, examples: DataFrame, features: Sequence[str]) -> None:
-        self.features = tuple(features)
-        values = [F.col(name).cast("double") for name in (*features, TARGET)]
-        upper = zip(*np.triu_indices(len(values)))
-        self._years = (
-            examples.groupBy(F.year("slot").alias("year"))
-            .agg(
-                F.count("*").alias("size"),
-                F.array(*map(F.avg, values)).alias("means"),
-                F.array(*(F.covar_pop(values[a], values[b]) for a, b in upper)).alias("upper"),
-                F.array(*map(F.min, values)).alias("lows"),
-                F.array(*map(F.max, values)).alias("highs"),
-            )
-            .collect()
-        )
-        self._years.sort(key=lambda moments: moments.year)
+@dataclass(frozen=True)
+class Moments:
+    """Count, means, covariances and extremes of the features and the target, one row per group.
 
-    @property
-    def years(self) -> list[int]:
-        """The years that have examples."""
-        return [moments.year for moments in self._years]
+    The groups have integer ``keys`` and must be few, such as years or times of the week.
+    """
 
-    def count(self, before: int) -> int:
-        """The number of examples before a year."""
-        return sum(moments.size for moments in self._years if moments.year < before)
+    features: tuple[str, ...]
+    keys: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    upper: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> "Moments":
+        """Reduce the rows in one pass."""
+        values = [F.col(name).cast("double") for name in (*features, TARGET)]
+        pairs = zip(*np.triu_indices(len(values)))
+        parts = [
+            [F.count("*")],
+            [*map(F.avg, values)],
+            [F.covar_pop(values[a], values[b]) for a, b in pairs],
+            [*map(F.min, values)],
+            [*map(F.max, values)],
+        ]
+        groups = rows.groupBy(*by).agg(*chain(*parts))
+        table = np.array(sorted(groups.collect()), float).reshape(-1, len(groups.columns))
+        ends = np.cumsum([len(by), *map(len, parts[:-1])])
+        keys, sizes, *statistics = np.split(table, ends, axis=1)
+        return cls(tuple(features), keys.astype(int), sizes[:, 0], *statistics)
+
+    def where(self, chosen: np.ndarray) -> "Moments":
+        """The moments of some of the groups."""
+        features, *arrays = vars(self).values()
+        return Moments(features, *(array[chosen] for array in arrays))
 
     def fit(
-        self, before: int | None = None, penalty: float = 0.0, without: str | None = None
+        self,
+        penalty: float = 0.0,
+        without: str | None = None,
+        flags: Mapping[str, np.ndarray] | None = None,
     ) -> LinearModel:
-        """Fit the examples ``before`` a year, or all of them.
+        """Fit all rows of the groups. ``flags`` are further features with one value per group.
 
         The fit minimises the mean squared error plus ``penalty`` times the squared weights of the
         standardised features. A constant feature gets weight 0, like the one left ``without``.
         Of several equally good fits, the one with the smallest such weights is taken.
         """
-        years = [moments for moments in self._years if before is None or moments.year < before]
-        weights = np.zeros(len(self.features))
-        if not years:
-            return LinearModel(None, dict.fromkeys(self.features, 0.0))
-
-        means, covariance, varying = self._pool(years)
-        used = [i for i, name in enumerate(self.features) if varying[i] and name != without]
+        flags = flags or {}
+        names = [*flags, *self.features]
+        if not len(self.sizes):
+            return LinearModel(None, dict.fromkeys(names, 0.0))
+
+        means, covariance, varying = self._pool(list(flags.values()))
+        used = [i for i, name in enumerate(names) if varying[i] and name != without]
+        weights = np.zeros(len(names))
         if used:
             spread = np.sqrt(covariance.diagonal()[used])
             system = covariance[np.ix_(used, used)] / np.outer(spread, spread)
@@ -96,23 +110,48 @@ class YearlyMoments:
             solution = np.linalg.lstsq(system, covariance[used, -1] / spread, _COLLINEAR_BELOW)[0]
             weights[used] = solution / spread
         intercept = float(means[-1] - weights @ means[:-1])
-        return LinearModel(intercept, dict(zip(self.features, weights.tolist())))
-
-    @staticmethod
-    def _pool(years: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The covariance of several years is that within the years plus that between them."""
-        sizes = np.array([moments.size for moments in years])
-        shares = sizes / sizes.sum()
-        yearly_means = np.array([moments.means for moments in years])
-        means = shares @ yearly_means
-        within = np.zeros((len(means), len(means)))
-        within[np.triu_indices(len(means))] = shares @ np.array([year.upper for year in years])
-        within += np.triu(within, 1).T
-        offsets = yearly_means - means
-        lows = np.min([moments.lows for moments in years], axis=0)
-        highs = np.max([moments.highs for moments in years], axis=0)
+        return LinearModel(intercept, dict(zip(names, weights.tolist())))
+
+    def _pool(self, flags: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The covariance of several groups is that within the groups plus that between them."""
+        group_means, lows, highs = (
+            np.column_stack((*flags, own)) for own in (self.means, self.lows, self.highs)
+        )
+        shares = self.sizes / self.sizes.sum()
+        means = shares @ group_means
+        within = np.zeros((self.means.shape[1],) * 2)
+        within[np.triu_indices(len(within))] = shares @ self.upper
+        within = np.pad(within + np.triu(within, 1).T, (len(flags), 0))
+        offsets = group_means - means
         covariance = within + (offsets.T * shares) @ offsets
-        return means, covariance, (lows < highs) & (covariance.diagonal() > 0)
+        varying = (lows.min(axis=0) < highs.max(axis=0)) & (covariance.diagonal() > 0)
+        return means, covariance, varying
+
+
+class YearlyMoments:
+    """The :class:`Moments` of each year, from which any span of years can be fitted."""
+
+    def __init__(self, examples: DataFrame, features: Sequence[str]) -> None:
+        self.features = tuple(features)
+        self._moments = Moments.of(examples.withColumn("year", F.year("slot")), ["year"], features)
+
+    @property
+    def years(self) -> list[int]:
+        """The years that have examples."""
+        return self._moments.keys[:, 0].tolist()
+
+    def count(self, before: int) -> int:
+        """The number of examples before a year."""
+        return int(self._before(before).sizes.sum())
+
+    def fit(
+        self, before: float = np.inf, penalty: float = 0.0, without: str | None = None
+    ) -> LinearModel:
+        """Fit the examples ``before`` a year, or all of them, as :meth:`Moments.fit` does."""
+        return self._before(before).fit(penalty, without)
+
+    def _before(self, year: float) -> Moments:
+        return self._moments.where(self._moments.keys[:, 0] < year)
 
 
 @dataclass(frozen=True)
@@ -130,6 +169,10 @@ class LeastSquares:
         """The settings, as a model card lists them."""
         return {"features": list(self.features), "intercept": True, "penalty": self.penalty}
 
+    def for_task(self, task: Task) -> "LeastSquares":
+        """The same settings on the features of another task."""
+        return replace(self, features=task.features)
+
     def fit(self, training: DataFrame) -> LinearModel:
         """Learn from examples."""
         return YearlyMoments(training, self.features).fit(penalty=self.penalty)
@@ -139,6 +182,14 @@ class LeastSquares:
         return LinearModel(**read_json(spark, f"{path}/model.json"))
 
 
+@dataclass(frozen=True)
+class Ridge(LeastSquares):
+    """Least squares with a penalty, as a kind of model of its own."""
+
+    name = "ridge"
+    model_type = "Ridge regression on standardised features"
+
+
 def predict_by_year(
     examples: DataFrame,
     features: Sequence[str],

@@ -6,7 +6,7 @@ load where the forecast is not positive.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml import Estimator, Transformer
@@ -103,6 +103,10 @@ class TreeLearner(ABC):
         settings = {name: value for name, value in asdict(self).items() if name != "task"}
         return {"features": list(self.task.features), **settings}
 
+    def for_task(self, task: Task) -> "TreeLearner":
+        """The same settings on the features of another task."""
+        return replace(self, task=task)
+
     def fit(self, training: DataFrame) -> TreeModel:
         """Learn from examples."""
         if training.isEmpty():
@@ -146,9 +150,8 @@ class Forest(TreeLearner):
 class Boosting(TreeLearner):
     """Learns gradient-boosted trees."""
 
-    trees: int = 8
     depth: int = 3
-    learning_rate: float = 0.4
+    learning_rate: float = 0.3
 
     name = "boosted"
     model_type = "Gradient-boosted regression trees on the departure from the forecast"

@@ -10,9 +10,11 @@ from pyspark.sql import types as T
 
 from wattloom.functions.cells import type_label
 from wattloom.operators import profile
+from wattloom.operators.joins import lookup
 from wattloom.operators.reshape import name_at
 from wattloom.operators.texts import count_texts
-from wattloom.sources.exports import Exports
+from wattloom.operators.windows import over_table, sum_before
+from wattloom.sources.exports import Exports, header_key
 from wattloom.sources.files import write_yaml
 from wattloom.sources.workspace import checkpointed
 
@@ -52,42 +54,57 @@ def export_entries(exports: Exports, dictionary: DataFrame | None = None) -> Dat
     """The card entry of each header of the export files.
 
     A column's type comes from all data rows, and everything else from the kept ones. In a numeric
-    column the spellings of one number, such as ``7`` and ``7.0``, count as one value.
+    column the spellings of one number, such as ``7`` and ``7.0``, count as one value. Headers are
+    rows throughout, so there may be any number of them.
     """
     kept_cells = F.count_if("is_kept").alias("value_count")
     first_kept = F.min(F.when(F.col("is_kept"), F.col("row_index"))).alias("first_seen")
-    texts = checkpointed(count_texts(exports.cells(), [], kept_cells, first_kept))
-    types = F.broadcast(
+    with exports.cells(numbered=True) as cells:
+        texts = checkpointed(count_texts(cells, [], kept_cells, first_kept))
+    types = checkpointed(
         texts.groupBy("position").agg(
-            type_label(F.count("value"), F.count("number")).alias("type_label")
+            type_label(F.count("value"), F.count("number")).alias("type_label"),
+            F.sum("value_count").alias("kept_cells"),
         )
     )
+    is_required = F.col("position") == header_key(F.lit(exports.form.required))
+    kept_rows = sum(row.kept_cells for row in types.where(is_required).collect())
+
     is_numeric = F.col("type_label") == "float64"
-    counts = (
-        texts.where(F.col("value_count") > 0)
-        .join(types, "position")
+    counts = checkpointed(
+        lookup(texts.where(F.col("value_count") > 0), types, ["position"])
         .groupBy(
             "position",
             F.when(is_numeric, F.col("number")).alias("value_number"),
-            F.when(~is_numeric, F.col("value")),
+            F.when(~is_numeric, F.col("value")).alias("word"),
         )
         .agg(
             F.min_by("value", "first_seen").alias("value_text"),
             F.sum("value_count").alias("value_count"),
             F.min("first_seen").alias("first_seen"),
         )
+        .drop("word")
+    )
+    listed = over_table(exports.headers(), ["first_seen"], earlier=sum_before(F.lit(1))).select(
+        header_key(F.col("header")).alias("position"),
+        F.col("header").alias("column_name"),
+        (F.col("earlier") + 1).cast("int").alias("column_position"),
+    )
+    entries = (
+        listed.join(types, "position", "left")
+        .join(profile.summarise(counts), "position", "left")
+        .fillna({"type_label": "float64", "present_count": 0, "unique_count": 0})
+        .withColumn("missing_count", kept_rows - F.col("present_count"))
     )
-    entries = _entries(counts, list(exports.headers.values()), dictionary)
-    typed = entries.join(types, "position", "left").fillna({"type_label": "float64"})
-    return typed.select(*ENTRY_COLUMNS)
+    return _completed(profile.with_quality(entries), counts, dictionary)
 
 
 def table_entries(table: DataFrame, order: str, dictionary: DataFrame | None = None) -> DataFrame:
     """The card entry of each column of a typed table. Samples follow the ``order`` column."""
     names, labels = table.columns, [_label(field.dataType) for field in table.schema]
-    counts = profile.value_counts(table, names, order=order)
-    entries = _entries(checkpointed(counts), names, dictionary)
-    return entries.withColumn("type_label", name_at(labels)).select(*ENTRY_COLUMNS)
+    counts = checkpointed(profile.value_counts(table, names, order=order))
+    entries = profile.per_column(profile.summarise(counts), names)
+    return _completed(entries.withColumn("type_label", name_at(labels)), counts, dictionary)
 
 
 def _label(kind: T.DataType) -> str:
@@ -96,18 +113,16 @@ def _label(kind: T.DataType) -> str:
     return "str" if isinstance(kind, T.StringType) else kind.simpleString()
 
 
-def _entries(counts: DataFrame, names: Sequence[str], dictionary: DataFrame | None) -> DataFrame:
-    entries = (
-        profile.per_column(profile.summarise(counts), names)
-        .join(F.broadcast(profile.first_values(counts)), "position", "left")
-        .withColumn("sample", F.coalesce("sample", F.array()))
-    )
-    if dictionary is None:
-        return entries.withColumn("description", F.lit(""))
-    descriptions = dictionary.where(F.col("header_text").isin(list(names))).select(
-        F.col("header_text").alias("column_name"), "description"
-    )
-    return entries.join(descriptions, "column_name", "left").fillna({"description": ""})
+def _completed(entries: DataFrame, counts: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+    """Add each column's sample and description to its statistics."""
+    entries = entries.join(profile.first_values(counts), "position", "left")
+    description = F.lit("")
+    if dictionary is not None:
+        meanings = dictionary.select(F.col("header_text").alias("column_name"), "description")
+        entries = entries.join(meanings, "column_name", "left")
+        description = F.coalesce("description", description)
+    filled = {"description": description, "sample": F.coalesce("sample", F.array())}
+    return entries.withColumns(filled).select(*ENTRY_COLUMNS)
 
 
 def card_document(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from wattloom.sources.workspace import staged
+from wattloom.functions.cells import column
+from wattloom.sources.workspace import checkpointed
 
 BROADCAST_BYTES_SETTING = "spark.wattloom.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -23,7 +24,7 @@ def lookup(
     """
     measured = Observation()
     row_bytes = sum(map(_cell_bytes, table.schema.fields), F.lit(16))
-    table = staged(table.observe(measured, F.sum(row_bytes).alias("bytes")))
+    table = checkpointed(table.observe(measured, F.sum(row_bytes).alias("bytes")))
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     if (measured.get["bytes"] or 0) <= limit:
         return rows.join(F.broadcast(table), list(on), how)
@@ -32,6 +33,41 @@ def lookup(
     return rows.join(table.hint("merge"), list(on), how)
 
 
+def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Each side is read twice.
+
+    A key's work is its rows plus its pairs. A key with more than a quarter of a task's share is
+    cut into a grid: a row goes to one line of it and is copied along that line, so that each pair
+    meets in one cell. There are at most four such keys per task, which bounds their broadcast.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = [rows.select(*on, F.lit(i).alias("_side")) for i, rows in enumerate((left, right))]
+    lefts, rights = F.col("_lefts"), F.col("_rights")
+    sizes = checkpointed(
+        DataFrame.union(*sides)
+        .groupBy(*on)
+        .agg(F.sum(1.0 - F.col("_side")).alias("_lefts"), F.sum("_side").alias("_rights"))
+        .withColumn("_work", lefts + rights + lefts * rights)
+    )
+    cell_work = max((sizes.agg(F.sum("_work")).first()[0] or 0) / (4 * tasks), 1)
+    cells = F.col("_work") / cell_work
+    across = F.least(F.ceil(F.sqrt(cells * (lefts + 1) / (rights + 1))), F.ceil(cells))
+    grids = sizes.where(cells > 1).select(*on, F.array(across, F.ceil(cells / across)).alias("_grid"))
+
+    def dealt(rows: DataFrame, own: int) -> DataFrame:
+        lines, copies = (F.coalesce(F.get("_grid", axis), F.lit(1)) for axis in (own, 1 - own))
+        placed = (
+            rows.join(F.broadcast(grids), list(on), "left")
+            .withColumn(f"_line{own}", F.pmod(F.xxhash64(*map(column, rows.columns)), lines))
+            .withColumn(f"_line{1 - own}", F.explode(F.sequence(F.lit(0), copies - 1)))
+        )
+        # A fixed count keeps Spark from merging partitions that are small but yield many pairs.
+        return placed.drop("_grid").repartition(tasks, *on, "_line0", "_line1")
+
+    joined = dealt(left, 0).join(dealt(right, 1).hint("merge"), [*on, "_line0", "_line1"])
+    return joined.drop("_line0", "_line1")
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that is none of the table's, in any letter case."""
     taken = {name.lower() for name in rows.columns}
@@ -40,18 +76,14 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def _cell(field: StructField) -> Column:
-    return F.col("`" + field.name.replace("`", "``") + "`")
-
-
 def _cell_bytes(field: StructField) -> Column:
     """A cell's size, which unlike Spark's estimate sees how long texts and arrays are."""
     if isinstance(field.dataType, StringType | BinaryType):
-        content = _cell(field)
+        content = column(field.name)
     elif isinstance(field.dataType, AtomicType):
         return F.lit(8)
     else:
-        content = F.to_json(F.array(_cell(field)))
+        content = F.to_json(F.array(column(field.name)))
     return 8 + F.coalesce(F.octet_length(content), F.lit(0)).cast("long")
 
 
@@ -62,7 +94,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     """
     salt, ways = unused_name(rows, "_salt"), unused_name(rows, "_ways")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = staged(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
+    sizes = checkpointed(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
     fair_share = (sizes.agg(F.sum("_rows")).first()[0] or 1) / partitions
     hot_keys = F.broadcast(
         sizes.where(F.col("_rows") > fair_share).select(
@@ -70,7 +102,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
         )
     )
     spread = F.coalesce(ways, F.lit(1))
-    hashable = [_cell(field) for field in rows.schema if "map<" not in field.simpleString()]
+    hashable = [column(field.name) for field in rows.schema if "map<" not in field.simpleString()]
     salted = rows.join(hot_keys, on, "left").withColumn(salt, F.pmod(F.xxhash64(*hashable), spread))
     copies = table.join(hot_keys, on, "left").withColumn(
         salt, F.explode(F.sequence(F.lit(0), spread - 1))

@@ -1,33 +1,51 @@
 """Using a table loaded from export files, whose columns and types depend on those files."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.columns import DATA_COLUMNS, NUMERIC_COLUMNS
-from wattloom.functions.cells import to_number
+from wattloom.functions.cells import column, to_number, to_numbers
+from wattloom.operators.joins import lookup, unused_name
 
 
 def text_in(table: DataFrame, name: str) -> Column:
-    """A usual column as text; null if no file had it."""
-    return (F.col(name) if name in table.columns else F.lit(None)).cast("string")
+    """A column as text; null if no file had it."""
+    return (column(name) if name in table.columns else F.lit(None)).cast("string")
 
 
 def number_in(table: DataFrame, name: str) -> Column:
-    """A usual column as a number, however it is stored."""
-    return F.col(name) if (name, "double") in table.dtypes else to_number(text_in(table, name))
+    """A column as a number, however it is stored."""
+    return column(name) if (name, "double") in table.dtypes else to_number(text_in(table, name))
+
+
+def with_types(texts: DataFrame, columns: Mapping[str, str], numeric: Collection[str]) -> DataFrame:
+    """From a table of texts, the named ``columns`` with their headers, some of them as numbers."""
+    numbers, places = unused_name(texts, "numbers"), {name: i for i, name in enumerate(numeric)}
+
+    def typed(name: str) -> Column:
+        value = F.get(numbers, places[name]) if name in places else text_in(texts, name)
+        return value.alias(name, metadata={"header": columns[name]})
+
+    parsed = texts.withColumn(numbers, to_numbers([text_in(texts, name) for name in places]))
+    return parsed.select("row_index", "file_name", *map(typed, columns))
 
 
-def as_readings(table: DataFrame) -> DataFrame:
+def as_readings(table: DataFrame, file_sites: DataFrame | None = None) -> DataFrame:
     """The table in the schema of the stored readings.
 
-    Export files name no site, but each holds one. So a file's name is hashed into a ``site_id``.
+    Export files name no site, but each holds one. ``file_sites`` gives the ``site_id`` of each
+    ``file_name``, so that a series goes on from file to file. A file without one is a site of its
+    own, whose id is the hash of its name.
     """
 
     def typed(name: str) -> Column:
         return (number_in if name in NUMERIC_COLUMNS else text_in)(table, name).alias(name)
 
-    return table.select(
-        F.col("row_index").alias("reading_id"),
-        F.xxhash64("file_name").alias("site_id"),
-        *map(typed, DATA_COLUMNS),
-    )
+    rows = table.select("row_index", "file_name", *map(typed, DATA_COLUMNS))
+    site = F.xxhash64("file_name")
+    if file_sites is not None:
+        rows = lookup(rows, file_sites.select("file_name", "site_id"), ["file_name"], "left")
+        site = F.coalesce("site_id", site)
+    return rows.select(F.col("row_index").alias("reading_id"), site.alias("site_id"), *DATA_COLUMNS)

@@ -141,20 +141,21 @@ def per_column(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
     listed = small_table(
         statistics.sparkSession, enumerate(names), "position int, column_name string"
     )
+    named = listed.join(F.broadcast(statistics), "position", "left").fillna(0, list(_COUNTS))
+    return with_quality(named.withColumn("column_position", F.col("position") + 1))
+
+
+def with_quality(statistics: DataFrame) -> DataFrame:
+    """From each column's :func:`count_cells`, the other ``QUALITY`` columns and the row count."""
     present, missing = F.col("present_count"), F.col("missing_count")
     duplicates = present - F.col("unique_count")
-    return (
-        listed.join(F.broadcast(statistics), "position", "left")
-        .fillna(0, list(_COUNTS))
-        .withColumns(
-            {
-                "column_position": F.col("position") + 1,
-                "instance_count": present + missing,
-                "duplicate_count": duplicates,
-                "duplicate_ratio": rounded_ratio(duplicates, present),
-                "missing_ratio": rounded_ratio(missing, present + missing),
-            }
-        )
+    return statistics.withColumns(
+        {
+            "instance_count": present + missing,
+            "duplicate_count": duplicates,
+            "duplicate_ratio": rounded_ratio(duplicates, present),
+            "missing_ratio": rounded_ratio(missing, present + missing),
+        }
     )
 
 

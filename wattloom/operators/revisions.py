@@ -7,6 +7,7 @@ from wattloom.functions.cells import is_present
 from wattloom.functions.maturity import LIVE, precedence, status_rank
 from wattloom.operators import windows
 from wattloom.operators.readings import without_nan
+from wattloom.sources.workspace import checkpointed
 
 READING_KEY = ("site_id", "slot")
 
@@ -73,3 +74,54 @@ def history(updates: DataFrame) -> DataFrame:
         "valid_to",
         (F.col("load_mw") - F.col("load_before")).alias("change_mw"),
     )
+
+
+def known_features(updates: DataFrame, lead_hours: int = 1) -> DataFrame:
+    """Per site and slot, its current load and the loads that were known ``lead_hours`` before it.
+
+    An update is known once it has arrived and its own slot has begun. The features are the latest
+    known slot with its load, and the known loads of a day and a week earlier. ``hindsight_1d_mw``
+    is the current load of a day earlier, which shows what a test on revised data would have used.
+    """
+
+    def hours(count: int) -> Column:
+        return F.make_dt_interval(hours=F.lit(count))
+
+    def known_load(lag: int) -> Column:
+        in_time = known_from <= F.col("slot") + hours(lag - lead_hours)
+        return F.max_by("load_mw", F.when(in_time, precedence()))
+
+    def shifted(lag: int, *columns: Column | str) -> DataFrame:
+        return slots.select("site_id", (F.col("slot") + hours(lag)).alias("slot"), *columns)
+
+    updates, known_from = usable(updates), F.greatest("received_at", "slot")
+    slots = checkpointed(
+        updates.groupBy(*READING_KEY).agg(
+            F.max_by("load_mw", precedence()).alias("load_mw"),
+            known_load(24).alias("lag_1d_mw"),
+            known_load(168).alias("lag_7d_mw"),
+        )
+    )
+    # Arrivals and cutoffs share one time line, on which each cutoff sees the best news before it.
+    news = updates.groupBy("site_id", known_from.alias("moment")).agg(
+        F.max(F.struct("slot", precedence().alias("precedence"), "load_mw")).alias("news")
+    )
+    cutoffs = slots.select(*READING_KEY, "load_mw", (F.col("slot") - hours(lead_hours)).alias("moment"))
+    line = cutoffs.unionByName(news, allowMissingColumns=True)
+    informed = windows.over_groups(
+        line, ["site_id"], ["moment", "slot"], last=windows.max_before(F.col("news"))
+    )
+    return (
+        informed.where(F.isnotnull("slot"))
+        .join(shifted(24, "lag_1d_mw", F.col("load_mw").alias("hindsight")), [*READING_KEY], "left")
+        .join(shifted(168, "lag_7d_mw"), [*READING_KEY], "left")
+        .select(
+            *READING_KEY,
+            "load_mw",
+            F.col("last.slot").alias("last_slot"),
+            F.col("last.load_mw").alias("last_load_mw"),
+            "lag_1d_mw",
+            "lag_7d_mw",
+            F.col("hindsight").alias("hindsight_1d_mw"),
+        )
+    )

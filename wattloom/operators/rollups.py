@@ -1,13 +1,14 @@
 """Production by year and by month, and the bands of a stacked bar chart."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.columns import HEADERS, SOURCES, in_unit
+from wattloom.columns import SOURCES, in_unit
 from wattloom.functions.clock import month_label
-from wattloom.functions.units import mw_label, total_twh, twh_label
+from wattloom.functions.lines import ExportFormat
+from wattloom.functions.units import MWH_PER_TWH, mw_label, total_twh, twh_label
 from wattloom.operators.reshape import name_at
 
 
@@ -56,10 +57,55 @@ def stack_series(bars: DataFrame, keep: Sequence[str], series: Mapping[str, str]
     )
 
 
-def annual_mix(dated: DataFrame) -> DataFrame:
-    """The yearly production chart: one labelled band of TWh per year and source."""
-    series = {in_unit(name, "twh"): HEADERS[name] for name in SOURCES}
-    bands = stack_series(energy_by_year(dated), ["obs_year"], series)
+def measure_periods(days: DataFrame, form: ExportFormat = ExportFormat()) -> DataFrame:
+    """Counts, energy and mean power of each measure, per ``year`` and per ``month`` of the year.
+
+    ``days`` has calendar columns, a ``row_count``, and arrays with each measure's ``totals`` and
+    ``counts`` of numbers.
+    """
+    periods = (
+        F.struct(F.lit(kind).alias("period_kind"), F.col(f"obs_{kind}").alias("period_no"))
+        for kind in ("year", "month")
+    )
+    measures = (
+        F.struct(
+            F.lit(name).alias("measure_name"),
+            F.sum(F.get("counts", position)).alias("value_count"),
+            _twh(position, form).alias("twh"),
+            _mean_mw(position).alias("mean_mw"),
+        )
+        for position, name in enumerate(form.measures)
+    )
+    keys = ("period_kind", "period_no")
+    return (
+        days.select("*", F.inline(F.array(*periods)))
+        .groupBy(*keys)
+        .agg(F.sum("row_count").alias("row_count"), F.array(*measures).alias("measures"))
+        .select("*", F.inline("measures"))
+        .select("measure_name", *keys, "row_count", "value_count", "twh", "mean_mw")
+    )
+
+
+def _twh(position: int, form: ExportFormat) -> Column:
+    total = F.coalesce(F.sum(F.get("totals", position)), F.lit(0.0))
+    return total * (form.interval_minutes / 60) / MWH_PER_TWH
+
+
+def _mean_mw(position: int) -> Column:
+    return F.try_divide(F.sum(F.get("totals", position)), F.sum(F.get("counts", position)))
+
+
+def _bands(
+    days: DataFrame, period: str, form: ExportFormat, height: Callable[[int], Column]
+) -> DataFrame:
+    series = {f"series_{position}": name for position, name in enumerate(form.measures)}
+    heights = (height(position).alias(name) for position, name in enumerate(series))
+    return stack_series(days.groupBy(period).agg(*heights), [period], series)
+
+
+def annual_mix(days: DataFrame, form: ExportFormat = ExportFormat()) -> DataFrame:
+    """From the ``days`` of :func:`measure_periods`, a labelled band of TWh per year and measure."""
+    bands = _bands(days, "obs_year", form, lambda position: _twh(position, form))
     return bands.select(
         "obs_year",
         F.col("series_name").alias("source_name"),
@@ -71,13 +117,12 @@ def annual_mix(dated: DataFrame) -> DataFrame:
     ).orderBy("obs_year", "source_position")
 
 
-def monthly_mix(dated: DataFrame) -> DataFrame:
-    """The seasonal production chart: one labelled band of mean MW per month and source."""
-    series = {name: HEADERS[name] for name in SOURCES}
-    bands = stack_series(power_by_month(dated), ["obs_month", "month_label"], series)
+def monthly_mix(days: DataFrame, form: ExportFormat = ExportFormat()) -> DataFrame:
+    """Like :func:`annual_mix`, a labelled band of mean MW per month of the year and measure."""
+    bands = _bands(days, "obs_month", form, _mean_mw)
     return bands.select(
         "obs_month",
-        "month_label",
+        month_label(F.col("obs_month")).alias("month_label"),
         F.col("series_name").alias("source_name"),
         F.col("series_position").alias("source_position"),
         F.col("value").alias("mean_mw"),

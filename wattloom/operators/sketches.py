@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.cells import column
-from wattloom.operators.profile import per_column
-from wattloom.operators.reshape import aggregate_columns, melt
+from wattloom.operators.reshape import aggregate_columns
 
 # 2^14 buckets give distinct counts a standard error of 0.8%.
 _BUCKET_BITS = 14
@@ -25,35 +24,20 @@ def _hashed(name: str) -> Column:
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """Per column, exact counts of present and missing cells and an estimate of distinct ones.
 
-    This is the MinCount sketch (Giroire, 2009). Hashes are dealt into buckets, and the more
-    distinct values there are, the smaller each bucket's smallest hash. Being a plain aggregate it
-    runs in generated code, about twice as fast as Spark's HyperLogLog at the same accuracy.
+    It is one wide aggregate, for which each task sends one HyperLogLog sketch per column.
     """
-    fraction_bits, value = 64 - _BUCKET_BITS, F.col("value")
-    buckets = (
-        melt(rows, [], [_hashed(name) for name in rows.columns])
-        .groupBy("position", F.shiftrightunsigned(value, fraction_bits))
-        .agg(
-            F.count(value).alias("present"),
-            F.count("*").alias("cells"),
-            (F.min(value).bitwiseAND(2**fraction_bits - 1) / 2**fraction_bits).alias("smallest"),
-        )
-    )
-    filled, present = F.count("smallest"), F.sum("present")
-    unoccupied = (2**_BUCKET_BITS - filled) + F.coalesce(F.sum("smallest"), F.lit(0.0))
-    estimate = F.round(filled / unoccupied * 2**_BUCKET_BITS).cast("long")
-    counts = buckets.groupBy("position").agg(
-        present.alias("present_count"),
-        (F.sum("cells") - present).alias("missing_count"),
-        F.least(estimate, present).alias("unique_count"),
-    )
-    return per_column(counts, rows.columns).select(
-        "column_name",
-        "present_count",
-        "missing_count",
-        F.col("unique_count").alias("approx_unique"),
-        F.col("duplicate_count").alias("approx_duplicates"),
-    )
+
+    def statistics(name: str) -> list[Column]:
+        present = F.count(column(name))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_hashed(name), _BUCKET_BITS))
+        return [
+            present.alias("present_count"),
+            (F.count("*") - present).alias("missing_count"),
+            F.least(estimate, present).alias("approx_unique"),
+        ]
+
+    counts = aggregate_columns(rows, [], rows.columns, statistics)
+    return counts.withColumn("approx_duplicates", F.col("present_count") - F.col("approx_unique"))
 
 
 def estimate_percentiles(
@@ -118,19 +102,28 @@ def period_summaries(rows: DataFrame, names: Sequence[str], period: str) -> Data
     return aggregate_columns(rows, [period], names, statistics)
 
 
+def _merged() -> dict[str, Column]:
+    """Aggregates that combine several summaries into one."""
+    return {
+        "present_count": F.sum("present_count"),
+        "total": F.sum("total"),
+        "min_value": F.min("min_value"),
+        "max_value": F.max("max_value"),
+        "distinct_sketch": F.hll_union_agg("distinct_sketch"),
+        "rank_sketch": F.kll_merge_agg_double("rank_sketch", _KLL_SIZE),
+    }
+
+
+def merge_summaries(summaries: DataFrame, period: str) -> DataFrame:
+    """Combine the :func:`period_summaries` of different rows into one per period and column."""
+    merged = (value.alias(name) for name, value in _merged().items())
+    return summaries.groupBy(period, "column_name").agg(*merged)
+
+
 def running_profiles(summaries: DataFrame, period: str) -> DataFrame:
     """From :func:`period_summaries` alone, each column's profile through each period."""
     so_far = Window.partitionBy("column_name").orderBy(period)
-    merged = summaries.select(
-        period,
-        "column_name",
-        F.sum("present_count").over(so_far).alias("present_count"),
-        F.sum("total").over(so_far).alias("total"),
-        F.min("min_value").over(so_far).alias("min_value"),
-        F.max("max_value").over(so_far).alias("max_value"),
-        F.hll_union_agg("distinct_sketch").over(so_far).alias("distinct_sketch"),
-        F.kll_merge_agg_double("rank_sketch", _KLL_SIZE).over(so_far).alias("rank_sketch"),
-    )
+    merged = summaries.withColumns({name: value.over(so_far) for name, value in _merged().items()})
     present = F.col("present_count")
     median = F.kll_sketch_get_quantile_double("rank_sketch", F.lit(0.5))
     return merged.select(

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattloom.columns import LABELS, NUMERIC_COLUMNS, TEXT_MEASURES
 from wattloom.operators import sketches
 from wattloom.operators.readings import dated, loaded, with_area
-from wattloom.sources.tables import read_table, save_partitions
+from wattloom.sources.intake import Intake
+from wattloom.sources.tables import read_table, save_table
 from wattloom.sources.workspace import output_folder
 
 PERCENTS = (1, 25, 50, 75, 99)
@@ -34,14 +35,19 @@ def merged_yearly_profiles(
 ) -> DataFrame:
     """The profile of each numeric column up to each year, merged from one summary per year.
 
-    The summaries are saved as ``yearly_summaries``. A later run with the same ``output_dir``
-    needs only the readings of the new years: it replaces their summaries and keeps the others.
+    The summaries are saved below ``yearly_summaries``. A later run with the same ``output_dir``
+    merges the readings that are new into them, whether or not the table still has the old ones.
     """
-    readings = dated(read_table(spark, data_dir, "grid_readings"))
-    summaries = save_partitions(
-        sketches.period_summaries(readings, NUMERIC_COLUMNS, "obs_year"),
-        f"{output_folder(spark, output_dir, 'merged_yearly_profiles')}/yearly_summaries",
-        partition_by="obs_year",
-    )
-    profiles = sketches.running_profiles(summaries, "obs_year")
+    folder = output_folder(spark, output_dir, "merged_yearly_profiles")
+    intake = Intake(spark, folder, "grid_readings")
+
+    def extend(readings: DataFrame, path: str) -> None:
+        summaries = sketches.period_summaries(dated(readings), NUMERIC_COLUMNS, "obs_year")
+        if stored := intake.latest():
+            both = summaries.unionByName(spark.read.parquet(stored))
+            summaries = sketches.merge_summaries(both, "obs_year")
+        save_table(summaries, path)
+
+    intake.take(data_dir, f"{folder}/yearly_summaries", extend)
+    profiles = sketches.running_profiles(spark.read.parquet(intake.latest()), "obs_year")
     return profiles.withColumnRenamed("obs_year", "through_year")

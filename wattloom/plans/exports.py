@@ -1,36 +1,46 @@
 """From export files to tables, charts and a data card.
 
-The deliveries are archived as the table ``export_lines``. Each query restores them as files and
-reads the final ones, exactly as :mod:`wattloom.jobs.exploration` reads a folder of fresh exports.
+The deliveries are archived as tables of lines. Each query restores them as files and reads those,
+exactly as the jobs in :mod:`wattloom.jobs` read a folder of fresh exports.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.columns import DATA_COLUMNS, NUMERIC_COLUMNS
-from wattloom.jobs.exploration import CHART_COLUMNS, chart_rows, explore, infer_numeric_columns
+from wattloom.columns import HEADERS, NUMERIC_COLUMNS
+from wattloom.jobs.checking import REPORT_SCHEMA, check_files
+from wattloom.jobs.exploration import daily_sums, explore, infer_numeric_columns, previews
+from wattloom.jobs.importing import import_series
 from wattloom.jobs.study import fingerprint, run_stage, run_study
+from wattloom.jobs.training import CANDIDATES
+from wattloom.models.base import Learner
 from wattloom.operators.cards import CardMetadata, export_entries, save_card
+from wattloom.operators.loaded_tables import with_types
 from wattloom.operators.rollups import annual_mix, monthly_mix
-from wattloom.sources.archive import restore_files, restored_pattern
-from wattloom.sources.exports import list_files, read_exports
-from wattloom.sources.files import new_path
-from wattloom.sources.tables import read_table, save_table, table_path
-from wattloom.sources.workspace import checkpointed, output_folder, scratch_folder
-
-PREVIEW_ROWS = 10
+from wattloom.sources.archive import LIVE_EXPORTS, restore_files, restored_pattern
+from wattloom.sources.exports import Exports, list_files, read_exports
+from wattloom.sources.files import matching, new_path
+from wattloom.sources.tables import read_table, save_table, small_table, table_path
+from wattloom.sources.workspace import checkpointed, output_folder, scratch_folder, staged
 
 
-def _restore_final_exports(spark: SparkSession, data_dir: str) -> str:
+def _restore(spark: SparkSession, data_dir: str, archive: str = "export_lines") -> str:
     folder = f"{scratch_folder(spark, 'exports')}/files"
-    restore_files(read_table(spark, data_dir, "export_lines"), folder)
-    return restored_pattern(folder)
+    restore_files(read_table(spark, data_dir, archive), folder)
+    return folder
+
 
+def _final_exports(spark: SparkSession, data_dir: str) -> Exports:
+    return read_exports(spark, restored_pattern(_restore(spark, data_dir)))
 
-def _chart_rows(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    exports = read_exports(spark, _restore_final_exports(spark, data_dir))
-    table = checkpointed(exports.table(CHART_COLUMNS))
-    return chart_rows(table, output_folder(spark, output_dir, "production_mix"))
+
+def _write_card(exports: Exports, data_dir: str, path: str) -> DataFrame:
+    dictionary = read_table(exports.spark, data_dir, "column_dictionary")
+    entries = checkpointed(export_entries(exports, dictionary))
+    save_card(entries, CardMetadata(), path)
+    return entries
 
 
 def load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,73 +49,92 @@ def load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The table ``readings`` is saved with every column that any file has, as a number if all of
     its cells are. The result has the fixed columns and types of the stored readings instead.
     """
-    exports = read_exports(spark, _restore_final_exports(spark, data_dir))
-    combined = exports.table(exports.headers, infer_numeric_columns(exports))
+    exports = _final_exports(spark, data_dir)
+    columns = exports.column_names()
+    with exports.table(columns) as kept:
+        texts = staged(kept)
+    combined = with_types(texts, columns, infer_numeric_columns(exports, columns))
     save_table(combined, f"{output_folder(spark, output_dir, 'load_exports')}/readings")
-    return exports.table(DATA_COLUMNS, NUMERIC_COLUMNS)
+    return with_types(texts, HEADERS, NUMERIC_COLUMNS)
 
 
 def preview_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows as loaded, and the first ten of those that have a consumption."""
-    exports = read_exports(spark, _restore_final_exports(spark, data_dir))
-
-    def head(stage: str, rows: DataFrame) -> DataFrame:
-        return rows.orderBy("row_index").limit(PREVIEW_ROWS).withColumn("stage", F.lit(stage))
-
-    heads = head("loaded", exports.rows).union(head("kept", exports.rows.where(exports.is_kept())))
-    return heads.select(
-        "stage",
-        F.row_number().over(Window.partitionBy("stage").orderBy("row_index")).alias("row_position"),
-        "row_index",
-        "file_name",
-        exports.text("obs_date").alias("obs_date"),
-        exports.text("obs_time").alias("obs_time"),
-        exports.text("load_mw").alias("load_text"),
-        F.size(F.array_compact(exports.texts(exports.headers))).alias("present_cells"),
-    )
+    return previews(_final_exports(spark, data_dir))
 
 
 def annual_production_mix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stacked chart of TWh per year and source. Rows with a bad date are reported."""
-    return annual_mix(_chart_rows(spark, data_dir, output_dir))
+    folder = output_folder(spark, output_dir, "production_mix")
+    return annual_mix(daily_sums(_final_exports(spark, data_dir), folder))
 
 
 def monthly_production_mix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stacked chart of mean MW per month and source. Rows with a bad date are reported."""
-    return monthly_mix(_chart_rows(spark, data_dir, output_dir))
+    folder = output_folder(spark, output_dir, "production_mix")
+    return monthly_mix(daily_sums(_final_exports(spark, data_dir), folder))
 
 
 def export_data_card(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Describe every column of the exports, and save the description as ``data_card.yaml``."""
-    exports = read_exports(spark, _restore_final_exports(spark, data_dir))
-    dictionary = read_table(spark, data_dir, "column_dictionary")
-    entries = checkpointed(export_entries(exports, dictionary))
     folder = output_folder(spark, output_dir, "export_data_card")
-    save_card(entries, CardMetadata(), f"{folder}/data_card.yaml")
+    entries = _write_card(_final_exports(spark, data_dir), data_dir, f"{folder}/data_card.yaml")
     return entries.withColumn("sample_values", F.array_join("sample", "|")).drop("sample")
 
 
+def check_against_card(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check each live export against the card of the final ones: its columns, types and ranges."""
+    files, folder = _restore(spark, data_dir), output_folder(spark, output_dir, "card_check")
+    card, live = f"{folder}/data_card.yaml", restored_pattern(files, LIVE_EXPORTS)
+    _write_card(read_exports(spark, restored_pattern(files)), data_dir, card)
+    if not matching(spark, live):
+        return save_table(small_table(spark, [], REPORT_SCHEMA), f"{folder}/report")
+    return check_files(spark, live, card, folder)
+
+
+def import_site_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Join each site's final exports into one series, later files replacing earlier slots."""
+    return import_series(
+        spark,
+        restored_pattern(_restore(spark, data_dir, "series_lines")),
+        read_table(spark, data_dir, "file_sites"),
+        read_table(spark, data_dir, "grid_sites"),
+        output_folder(spark, output_dir, "site_series"),
+    )
+
+
 def exploration_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole exploration, and return a count and a control total for each output."""
     return explore(
         spark,
-        _restore_final_exports(spark, data_dir),
+        restored_pattern(_restore(spark, data_dir)),
         output_folder(spark, output_dir, "exploration"),
         dictionary=read_table(spark, data_dir, "column_dictionary"),
     )
 
 
-def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_study_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Sequence[Learner] = CANDIDATES,
+    file_sites: DataFrame | None = None,
+) -> DataFrame:
     """Run exploration, transformation and training in order, and report on each stage.
 
     With the same ``output_dir``, a second run starts at the first stage that is unfinished. The
-    restored files are kept there too, or they would look new to every run.
+    restored files are kept there too, or they would look new to every run. ``candidates`` may be
+    tuned models, and ``file_sites`` says which files continue one site's series.
     """
     folder = output_folder(spark, output_dir, "study")
 
@@ -115,6 +144,11 @@ def full_study_run(spark: SparkSession, data_dir: str, output_dir: str | None =
         return {"pattern": restored_pattern(path)}
 
     archive = fingerprint(list_files(spark, table_path(data_dir, "export_lines")))
-    restored = run_stage(spark, folder, "exports", archive, restore)
-    dictionary = read_table(spark, data_dir, "column_dictionary")
-    return run_study(spark, restored.outcome["pattern"], folder, dictionary=dictionary)
+    return run_study(
+        spark,
+        run_stage(spark, folder, "exports", archive, restore).outcome["pattern"],
+        folder,
+        dictionary=read_table(spark, data_dir, "column_dictionary"),
+        candidates=candidates,
+        file_sites=file_sites,
+    )

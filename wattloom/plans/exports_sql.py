@@ -1,8 +1,18 @@
 """The queries over export files in DuckDB SQL, computed on the archive of their lines."""
 
-from wattloom.columns import HEADERS, NUMERIC_COLUMNS, SOURCES
+from wattloom.columns import FORECASTS, HEADERS, NUMERIC_COLUMNS, SOURCES
 from wattloom.plans.energy_sql import MONTH_LABEL
-from wattloom.plans.shared_sql import EXPORTS, cell, day, number, ratio, summary, union
+from wattloom.plans.shared_sql import (
+    EXPORTS,
+    cell,
+    day,
+    each,
+    earlier,
+    number,
+    ratio,
+    summary,
+    union,
+)
 
 _DATA_COLUMNS = ", ".join(
     f"{number(cell(header)) if name in NUMERIC_COLUMNS else cell(header)} AS {name}"
@@ -127,3 +137,52 @@ UNION ALL SELECT 'monthly', count(DISTINCT obs_month), coalesce(sum(mean_mw), 0)
 UNION ALL SELECT 'card', (SELECT count(DISTINCT column_name) FROM file_columns), count(*)
 FROM long_cells WHERE is_kept
 """
+
+CHECK_AGAINST_CARD_SQL = f"""
+WITH {EXPORTS},
+card AS MATERIALIZED ({EXPORT_DATA_CARD_SQL}),
+live_files AS (SELECT DISTINCT file_name FROM export_lines WHERE file_name GLOB 'grid_live_*.xls'),
+checked AS (
+    SELECT file_name, column_name, if(count(*) = 2, 'both', min(side)) AS presence
+    FROM (
+        SELECT file_name, column_name, 'card_only' AS side FROM live_files, card
+        UNION ALL
+        SELECT file_name, unnest(headers), 'file_only'
+        FROM header_lines JOIN live_files USING (file_name)
+    ) GROUP BY ALL
+),
+checked_cells AS (
+    SELECT checked.*, line_no, cells[list_position(headers, column_name)] AS text
+    FROM checked
+    LEFT JOIN (FROM all_rows WHERE {cell("Consommation")} IS NOT NULL) USING (file_name)
+)
+SELECT file_name, column_name, presence, count(line_no) AS row_count,
+    count(line_no) - count(text) AS missing_count,
+    count(text) FILTER (type_label = 'float64' AND number IS NULL) AS non_number_count,
+    count(*) FILTER (number < min_value) AS below_count,
+    count(*) FILTER (number > max_value) AS above_count,
+    presence = 'both' AND non_number_count + below_count + above_count = 0 AS passed
+FROM (SELECT *, {number("text")} AS number FROM checked_cells) LEFT JOIN card USING (column_name)
+GROUP BY file_name, column_name, presence
+"""
+
+_SERIES_MEASURES = ("load_mw", *FORECASTS, *SOURCES)
+
+IMPORT_SITE_SERIES_SQL = f"""
+WITH {EXPORTS.replace("export_lines", "series_lines")},
+usable AS (
+    SELECT site_id, file_name, row_index,
+        {day(cell("Date"))} + TRY_CAST({cell("Heures")} || ':00' AS TIME) AS slot,
+        {", ".join(f"{number(cell(HEADERS[name]))} AS {name}" for name in _SERIES_MEASURES)}
+    FROM data_rows JOIN file_sites USING (file_name)
+    WHERE regexp_full_match({cell("Heures")}, '([01][0-9]|2[0-3]):[03]0')
+),
+points AS (
+    SELECT *, count(DISTINCT file_name) OVER (PARTITION BY site_id, slot) AS file_count
+    FROM usable WHERE site_id IS NOT NULL AND slot IS NOT NULL AND load_mw IS NOT NULL
+    QUALIFY row_index = max(row_index) OVER (PARTITION BY site_id, slot)
+)
+SELECT p.site_id, p.slot, site_name, p.file_name, p.file_count, {each("p.$name", _SERIES_MEASURES)},
+    e.load_mw AS lag_1d_mw
+FROM points p LEFT {earlier("e", 48)} LEFT JOIN grid_sites s ON s.site_id = p.site_id
+"""

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.scores import SCORES, error_scores, rmse
-from wattloom.jobs.training import train, train_best
+from wattloom.jobs.training import train, train_best, train_tuned
 from wattloom.models.base import Learner, concurrently, evaluate, split_in_time
 from wattloom.models.baselines import OverallMean, SeasonalMean
 from wattloom.models.cards import conclusion, lowest, save_model_card
+from wattloom.models.engineered import EngineeredRidge
 from wattloom.models.examples import (
     DAY_AHEAD,
     FIRST_TEST_YEAR,
@@ -28,16 +29,14 @@ from wattloom.models.examples import (
 )
 from wattloom.models.linear import LeastSquares, YearlyMoments, predict_by_year
 from wattloom.models.trees import Boosting, Forest
-from wattloom.models.validation import run_trials
+from wattloom.models.tuning import PENALTIES, Grid, search
+from wattloom.operators.features import training_rows
+from wattloom.operators.readings import points
 from wattloom.operators.reshape import aggregate_columns
 from wattloom.sources.tables import read_table, small_table, typed
 from wattloom.sources.workspace import checkpointed, output_folder
 
 FEWEST_TRAINING_EXAMPLES = 100
-PENALTIES = (0.0001, 0.001, 0.01, 0.1, 1.0)
-DEPTHS = (2, 4)
-TREE_COUNTS = (4, 8)
-LEARNING_RATES = (0.1, 0.4)
 
 _KEY = ("site_id", "slot")
 
@@ -177,30 +176,43 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_tree_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = Grid()
 ) -> DataFrame:
     """Search depth, tree count and learning rate of both tree models by cross-validation.
 
     There is one row per setting, and ``best`` marks each model's lowest mean RMSE. Every trial is
     saved in ``trials``, so a search that is started again in the same folder runs only the rest.
     """
-    sizes = [{"depth": depth, "trees": trees} for depth, trees in product(DEPTHS, TREE_COUNTS)]
-    learners = [
-        *(Boosting(learning_rate=rate, **size) for size, rate in product(sizes, LEARNING_RATES)),
-        *(Forest(**size) for size in sizes),
-    ]
-    folder = output_folder(spark, output_dir, "tune_tree_models")
+    learners = grid.tree_models()
     training, _ = split_in_time(_examples(spark, data_dir), learners)
-    trials = run_trials(training, learners, f"{folder}/trials")
+    errors = search(training, learners, output_folder(spark, output_dir, "tune_tree_models"))
     settings = F.from_json("hyperparameters", "depth int, trees int, learning_rate double")
-    searched = ("depth", "trees", "learning_rate")
-    best_first = Window.partitionBy("model_name").orderBy("cv_rmse", *searched)
-    return (
-        trials.groupBy("model_name", *(settings[name].alias(name) for name in searched))
-        .agg(
-            F.count("*").cast("int").alias("fold_count"),
-            F.avg("mae").alias("cv_mae"),
-            F.avg("rmse").alias("cv_rmse"),
-        )
-        .withColumn("best", F.row_number().over(best_first) == 1)
+    return errors.withColumn("settings", settings).select(
+        "model_name", "grid_position", "settings.*", "fold_count", "cv_mae", "cv_rmse", "best"
     )
+
+
+def select_tuned_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = Grid()
+) -> DataFrame:
+    """Tune and refit a ridge, a forest and a boosted model, and save the one that validates best."""
+    folder = output_folder(spark, output_dir, "select_tuned_model")
+    return train_tuned(_examples(spark, data_dir), folder, grid)
+
+
+def engineered_load_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train on the time features and the geographic cluster, and predict every row with the result.
+
+    The rows are those of the training table. Centres and weights come from the training years, are
+    saved together, and are applied as loaded back, also to sites that began to report later.
+    """
+    readings = read_table(spark, data_dir, "grid_readings")
+    rows = checkpointed(training_rows(points(readings, [TARGET, "day_ahead_mw"])))
+    learner = EngineeredRidge(read_table(spark, data_dir, "grid_sites"))
+    folder = output_folder(spark, output_dir, "engineered_load_model")
+    train(rows, learner, folder)
+    predictions = learner.load(spark, f"{folder}/model").predict(rows)
+    cluster = ("cluster_id", "centre_latitude", "centre_longitude")
+    return predictions.select(*_KEY, is_training().alias("is_training"), TARGET, *cluster, PREDICTION)

@@ -8,7 +8,7 @@ from wattloom.functions.maturity import CONSOLIDATED, FINAL, LIVE, precedence
 from wattloom.functions.scores import error_scores
 from wattloom.jobs.upkeep import VALUES, DailyEnergy, ReadingStore
 from wattloom.operators.reshape import aggregate_columns
-from wattloom.operators.revisions import READING_KEY, history, unusable, usable
+from wattloom.operators.revisions import READING_KEY, history, known_features, unusable, usable
 from wattloom.sources.tables import read_table, save_table
 from wattloom.sources.workspace import output_folder
 
@@ -16,12 +16,13 @@ from wattloom.sources.workspace import output_folder
 def merge_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the stored readings, never replacing a figure by a less mature one.
 
-    The table is kept in ``readings``. Updates without a slot or a load go to ``quarantine``.
+    The table is kept in ``readings``. Updates without a slot or a load go to ``quarantine``. A
+    later run with the same ``output_dir`` writes only what new readings and updates change.
     """
     folder = output_folder(spark, output_dir, "merge_revisions")
     updates = read_table(spark, data_dir, "reading_updates")
     store = ReadingStore(spark, f"{folder}/readings")
-    store.begin_with(read_table(spark, data_dir, "grid_readings"))
+    store.add_readings(read_table(spark, data_dir, "grid_readings"))
     save_table(unusable(updates).distinct(), f"{folder}/quarantine")
     store.merge(updates)
     return store.read().select(*READING_KEY, *VALUES, "outcome")
@@ -33,21 +34,20 @@ def refresh_daily_energy(
     """Build each site's daily energy from the live figures, then refresh it with all others.
 
     ``first_load_mwh`` is a day's load before the refresh, and ``touched`` says whether the
-    refresh had to recompute the day.
+    refresh had any update for it. A later run with the same ``output_dir`` recomputes only the
+    days that new updates change.
     """
-    updates = usable(read_table(spark, data_dir, "reading_updates"))
-    is_live = F.col("status").eqNullSafe(LIVE)
     daily = DailyEnergy(spark, output_folder(spark, output_dir, "refresh_daily_energy"))
-    daily.refresh(updates.where(is_live), version=0)
-    daily.refresh(updates.where(~is_live), version=1)
-
-    first = daily.read(before=1).select(*daily.keys, F.col("load_mwh").alias("first_load_mwh"))
-    return (
-        daily.read()
-        .join(first, daily.keys, "left")
-        .withColumn("touched", F.col("version") > 0)
-        .drop("version")
-    )
+    daily.refresh(read_table(spark, data_dir, "reading_updates"))
+    return daily.read().drop("version")
+
+
+def point_in_time_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save as ``features`` each slot's earlier loads as they were known an hour before it."""
+    features = known_features(read_table(spark, data_dir, "reading_updates"))
+    return save_table(features, f"{output_folder(spark, output_dir, 'point_in_time')}/features")
 
 
 def revision_history(

@@ -75,3 +75,23 @@ SELECT year(slot)::INT AS obs_year, month(slot)::INT AS obs_month, status, count
     sqrt(avg(miss * miss)) AS rmse
 FROM misses GROUP BY ALL
 """
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH {UPDATES},
+known AS (
+    SELECT c.site_id, c.slot, c.load_mw, u.slot AS known_slot, u.load_mw AS known_mw,
+        (u.slot, u.status_rank, u.received_at, u.update_id) AS precedence
+    FROM current_versions c LEFT JOIN updates u
+        ON u.site_id = c.site_id AND greatest(u.slot, u.received_at) <= c.slot - INTERVAL 1 HOUR
+),
+features AS (
+    SELECT site_id, slot, load_mw, max(known_slot) AS last_slot,
+        arg_max(known_mw, precedence) AS last_load_mw,
+        arg_max(known_mw, precedence) FILTER (known_slot = slot - INTERVAL 1 DAY) AS lag_1d_mw,
+        arg_max(known_mw, precedence) FILTER (known_slot = slot - INTERVAL 7 DAY) AS lag_7d_mw
+    FROM known GROUP BY ALL
+)
+SELECT f.*, h.load_mw AS hindsight_1d_mw
+FROM features f LEFT JOIN current_versions h
+    ON h.site_id = f.site_id AND h.slot = f.slot - INTERVAL 1 DAY
+"""

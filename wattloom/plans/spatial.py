@@ -6,44 +6,29 @@ from pyspark.sql import functions as F
 from wattloom.columns import SOURCES, in_unit
 from wattloom.functions.units import total_mwh
 from wattloom.models.base import concurrently
-from wattloom.models.clustering import Cluster, PointSet, nearest
+from wattloom.models.clustering import Cluster, PointSet
+from wattloom.models.regions import (
+    CENTRE_SCHEMA,
+    TOLERANCE_DEGREES,
+    assign_sites,
+    fit_centres,
+    located,
+    position,
+)
 from wattloom.models.shapes import cluster_shapes, daily_shapes
 from wattloom.operators.proximity import proximity_groups
 from wattloom.operators.readings import dated, loaded, points
 from wattloom.sources.tables import read_table, save_table, small_table
 from wattloom.sources.workspace import output_folder
 
-SITE_CLUSTERS = 8
 CLUSTER_COUNTS = range(2, 11)
-TOLERANCE_DEGREES = 0.005
 LINK_DISTANCE_M = 300
 CELLS_PER_DEGREE = 2
 SHAPE_CLUSTERS = 4
 
-_CENTRE_SCHEMA = (
-    "cluster_id int, centre_latitude double, centre_longitude double, site_count bigint"
-)
-
 
 def _located_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites with real coordinates. NaN and the placeholder 999 are out of range."""
-    located = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    sites = read_table(spark, data_dir, "grid_sites").where(located)
-    return sites.select("site_id", "latitude", "longitude")
-
-
-def _position() -> Column:
-    return F.array("latitude", "longitude")
-
-
-def _clustered_sites(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The located sites with their ``cluster_id``, and one row per cluster."""
-    sites = _located_sites(spark, data_dir)
-    clusters = PointSet(sites, _position(), 2).cluster(SITE_CLUSTERS, TOLERANCE_DEGREES)
-    best = nearest(_position(), [cluster.centre for cluster in clusters])
-    records = ((index, *cluster.centre, cluster.size) for index, cluster in enumerate(clusters))
-    centres = small_table(spark, records, _CENTRE_SCHEMA)
-    return sites.withColumn("cluster_id", best.cluster_id), centres
+    return located(read_table(spark, data_dir, "grid_sites"))
 
 
 def spatial_clusters(
@@ -51,14 +36,11 @@ def spatial_clusters(
 ) -> DataFrame:
     """Put each located site in one of eight k-means clusters, numbered from south to north.
 
-    The table ``centres`` is saved, so that a new site can be given to the nearest of them.
+    The table ``centres`` is saved, from which :func:`assign_sites` can place new sites too.
     """
-    sites, centres = _clustered_sites(spark, data_dir)
+    sites = _located_sites(spark, data_dir)
     folder = output_folder(spark, output_dir, "spatial_clusters")
-    save_table(centres.coalesce(1), f"{folder}/centres")
-    return sites.join(F.broadcast(centres), "cluster_id").select(
-        *sites.columns, "centre_latitude", "centre_longitude"
-    )
+    return assign_sites(sites, save_table(fit_centres(sites).coalesce(1), f"{folder}/centres"))
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +49,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     ``score`` is the Calinski-Harabasz index: the scatter between clusters over that within them,
     each per degree of freedom. Of equal scores, the smaller k wins.
     """
-    positions = PointSet(_located_sites(spark, data_dir), _position(), 2)
+    positions = PointSet(_located_sites(spark, data_dir), position(), 2)
     counts = [k for k in CLUSTER_COUNTS if k < positions.size]
     unsplit, *clusterings = concurrently(
         spark, lambda k: positions.cluster(k, TOLERANCE_DEGREES), [1, *counts]
@@ -85,7 +67,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
         for index, cluster in enumerate(clusters)
     )
     figures = "sse double, total_sites bigint, score double, chosen boolean"
-    return small_table(spark, records, f"k int, {_CENTRE_SCHEMA}, {figures}")
+    return small_table(spark, records, f"k int, {CENTRE_SCHEMA}, {figures}")
 
 
 def cluster_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +76,16 @@ def cluster_energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     Readings are summed per site before they meet the register, so a busy site skews no join.
     """
     powers = ("load_mw", *SOURCES)
-    sites, centres = _clustered_sites(spark, data_dir)
+    sites = _located_sites(spark, data_dir)
+    centres = fit_centres(sites)
     per_site = (
         loaded(read_table(spark, data_dir, "grid_readings"))
         .groupBy("site_id")
         .agg(F.count("*").alias("readings"), *(F.sum(name).alias(name) for name in powers))
     )
     per_cluster = (
-        sites.join(per_site, "site_id", "left")
+        assign_sites(sites, centres)
+        .join(per_site, "site_id", "left")
         .groupBy("cluster_id")
         .agg(
             F.coalesce(F.sum("readings"), F.lit(0)).alias("reading_count"),

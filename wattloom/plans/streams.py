@@ -1,20 +1,21 @@
 """The streaming jobs, run over the stored tables from start to end.
 
 Each query replays its table in several batches and returns what the job has written after the
-last one. With the same ``output_dir``, a query that was stopped goes on where it was.
+last one. With the same ``output_dir``, a query goes on where it stopped and takes in new rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.columns import FORECASTS
-from wattloom.functions.cells import column, count_true
+from wattloom.functions.cells import column
 from wattloom.functions.clock import parse_date, wall_clock_micros
 from wattloom.functions.units import total_mwh
 from wattloom.models.examples import is_training
 from wattloom.models.linear import LeastSquares
 from wattloom.operators.loaded_tables import number_in, text_in
 from wattloom.operators.readings import points, with_slot_time
+from wattloom.sources import files
 from wattloom.sources.exports import stored_headers
 from wattloom.sources.tables import read_table
 from wattloom.sources.workspace import output_folder
@@ -38,7 +39,7 @@ def stream_export_ingest(
     """Load each final export exactly once as it arrives, and sum up the loaded table per file."""
     job = ExportIngest(spark, output_folder(spark, output_dir, "export_ingest"))
     table = replay_exports(job, data_dir)
-    present = count_true(column(name).isNotNull() for name in stored_headers(table.schema))
+    present = F.size(F.array_compact(F.array(*map(column, stored_headers(table.schema)))))
     day = parse_date(text_in(table, "obs_date"))
     return table.groupBy("file_name").agg(
         F.count("*").alias("kept_rows"),
@@ -112,11 +113,12 @@ def stream_model_scoring(
     """Give each live reading the load expected from its two forecasts.
 
     The linear model is fitted on the stored readings of the training years and saved as ``model``.
+    A job that resumes keeps that model, so that all its scores come from one.
     """
     folder = output_folder(spark, output_dir, "model_scoring")
-    measured = points(read_table(spark, data_dir, "grid_readings"), ["load_mw", *FORECASTS])
-    training = with_slot_time(measured).where(is_training()).dropna()
-    learner = LeastSquares(FORECASTS)
-    learner.fit(training).save(spark, f"{folder}/model")
-    job = ModelScoring(spark, folder, learner.load(spark, f"{folder}/model"))
+    learner, path = LeastSquares(FORECASTS), f"{folder}/model"
+    if not files.exists(spark, f"{path}/model.json"):
+        measured = points(read_table(spark, data_dir, "grid_readings"), ["load_mw", *FORECASTS])
+        learner.fit(with_slot_time(measured).where(is_training()).dropna()).save(spark, path)
+    job = ModelScoring(spark, folder, learner.load(spark, path))
     return _replay_feed(job, data_dir)

@@ -1,7 +1,7 @@
 """Starting and adjusting a Spark session. The library also works with any other session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +40,10 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """While opening many folders, list them with one task per core instead of one per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return temporary_settings(spark, {setting: tasks})

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.lines import ENCODING, is_blank
+from wattloom.functions.lines import ExportFormat, is_blank
 from wattloom.operators.joins import lookup
 
 FINAL_EXPORTS = "grid_final_*.xls"
+LIVE_EXPORTS = "grid_live_*.xls"
 LINES_PER_VOLUME = 50_000
 
 
@@ -36,8 +37,9 @@ def restore_files(
     folder: str,
     subfolders: Sequence[str] = (),
     lines_per_volume: int = LINES_PER_VOLUME,
+    encoding: str = ExportFormat.encoding,
 ) -> None:
-    """Lay archived lines out as Latin-1 files, in a folder that does not exist yet.
+    """Lay archived lines out as files, in a folder that does not exist yet.
 
     One file is one task's work, so a long export becomes several volumes that each start with
     its header line: ``<folder>/volume=<number>/export=<file name>/<part>.txt``. Any
@@ -60,7 +62,7 @@ def restore_files(
             F.lpad("volume", 9, "0").alias("volume"),
             "line_no",
             # The text sink writes the bytes of a string as they are.
-            F.encode("line_text", ENCODING).cast("string").alias("value"),
+            F.encode("line_text", encoding).cast("string").alias("value"),
         )
         .repartition("volume", "export")
         .sortWithinPartitions(*subfolders, "volume", "export", "line_no")

@@ -1,13 +1,14 @@
 """Reading export files whose columns differ from one file to the next.
 
 Spark's CSV source applies one header to all files by position, and one scan per layout would let
-the plan grow with the data. So the files are scanned once as text, in as many splits as their size
-asks for. A second, small table says for each split where its file keeps each column and which
-number its first row has, and a join brings the two together.
+the plan grow with the data. So the files are scanned as text, in as many splits as their size asks
+for. A first scan outlines each split: its file's headers, and which of its lines are data rows.
+Later scans join that small table and pick out the cells that a job asks for. The raw text is never
+copied, and rows are numbered only on request.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,97 +16,159 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.columns import DATA_COLUMNS, HEADERS
-from wattloom.functions.cells import text_array, to_number
-from wattloom.functions.lines import ENCODING, cell_at, cell_index, is_blank, split_cells
+from wattloom.functions.cells import marker_to_null, text_array, to_number
+from wattloom.functions.lines import ExportFormat, cell_at, cell_index, is_blank, split_cells
 from wattloom.operators.joins import lookup
 from wattloom.operators.reshape import with_computed_once
 from wattloom.operators.windows import over_table, sum_before
-from wattloom.session import temporary_settings
+from wattloom.session import few_listing_tasks, temporary_settings
 from wattloom.sources.workspace import checkpointed
 
 # Parsing text costs far more than opening a file. At Spark's default price for opening, the small
 # files would be spread over the tasks and the large ones packed into the first.
 SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
-MAX_COLUMNS = 2_000
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 _SPLIT = ("path", "split_start")
 _RESERVED_NAMES = ("row_index", "file_name", *DATA_COLUMNS)
 
 
-@dataclass(frozen=True)
 class Exports:
-    """The data rows of a set of export files, as text.
+    """A set of export files, given as their :func:`scan_lines`.
 
-    ``headers`` maps each column's name to its exact header, in order of first appearance.
-    ``rows`` has ``row_index`` (from 0, by file name and line), ``file_name``, the line's cells as
-    ``written``, and the ``indexes`` at which its file keeps the columns of ``headers``.
+    Lines are known by their place in a split, so every scan must cut the files alike, even while
+    the cluster grows or shrinks. The methods that give rows are therefore context managers, which
+    hold the split size still. Their rows must be computed within the block.
     """
 
-    rows: DataFrame
-    headers: Mapping[str, str]
-
-    def require(self, names: Iterable[str]) -> None:
-        """Fail if one of these usual columns is in no file."""
-        if absent := [HEADERS[name] for name in names if name not in self.headers]:
+    def __init__(self, lines: DataFrame, form: ExportFormat = ExportFormat()) -> None:
+        self.spark, self.form = lines.sparkSession, form
+        fewest = self.spark.conf.get(_FEWEST_SPLITS) or self.spark.sparkContext.defaultParallelism
+        self._settings = {**SCAN_SETTINGS, _FEWEST_SPLITS: str(fewest)}
+        self._lines = _with_ids(lines.where(~is_blank(F.col("line_text"), form.separator)))
+        with temporary_settings(self.spark, self._settings):
+            self._splits = checkpointed(_outline_splits(self._lines, form.separator))
+
+    def file_headers(self) -> DataFrame:
+        """One row per file and ``header``, with ``file_name``, ``path`` and its ``place`` from 0."""
+        headers = F.posexplode("headers").alias("place", "header")
+        listed = self._splits.where("opens_file").select("file_name", "path", headers)
+        return listed.where(F.col("header") != "")
+
+    def headers(self) -> DataFrame:
+        """One row per distinct ``header``. Sorting by ``first_seen`` gives their order."""
+        first_seen = F.min(F.struct("file_name", "path", "place")).alias("first_seen")
+        return self.file_headers().groupBy("header").agg(first_seen)
+
+    def column_names(self, known: Mapping[str, str] | None = None) -> dict[str, str]:
+        """The schema of a table with all columns: each name and its exact header, in order.
+
+        ``known`` are the columns of an earlier load, which keep their names and places.
+        """
+        ordered = sorted(self.headers().collect(), key=lambda row: row.first_seen)
+        return name_columns((row.header for row in ordered), known or {})
+
+    def require(self, headers: Sequence[str]) -> None:
+        """Fail if one of these headers is in no file."""
+        found = self.file_headers().where(F.col("header").isin(*headers)).select("header")
+        present = {row.header for row in found.distinct().collect()}
+        if absent := [header for header in headers if header not in present]:
             raise ValueError(f"No export file has the columns {absent}.")
 
-    def text(self, name: str) -> Column:
-        """The cells of a column; null throughout if no file has it."""
-        return _cell(F.lit(self._position(name)))
-
-    def texts(self, names: Iterable[str]) -> Column:
-        """An array with the :meth:`text` of many columns, in far less generated code."""
-        positions = F.lit([self._position(name) for name in names]).cast("array<int>")
-        return F.transform(positions, _cell)
-
-    def is_kept(self) -> Column:
-        """Whether a row has a consumption. Those at :15 and :45 have none, nor do footers."""
-        return self.text("load_mw").isNotNull()
-
-    def cells(self) -> DataFrame:
-        """One row per cell, with its row's index, ``is_kept``, ``position`` and ``value``."""
-        rows = with_computed_once(self.rows, "is_kept", self.is_kept())
-        value = cell_at(F.col("written"), F.col("index"))
-        return rows.select("*", F.posexplode("indexes").alias("position", "index")).select(
-            "row_index", "is_kept", "position", value.alias("value")
-        )
+    @contextmanager
+    def rows(self, headers: Sequence[str] = (), numbered: bool = False) -> Iterator[DataFrame]:
+        """The data rows, from which :func:`cell` picks the cells under the given ``headers``.
 
-    def table(self, names: Collection[str], numeric: Sequence[str] = ()) -> DataFrame:
-        """The kept rows with the named columns, of which the ``numeric`` ones become doubles.
+        A row has its ``file_name``, its cells as ``written``, the ``header_keys`` above them and
+        whether it ``is_kept``, for having the required cell. If ``numbered``, it also has a
+        ``row_index`` from 0, by file name and line.
+        """
+        splits, place = self._splits, F.col("line_id") - F.col("first_row_id")
+        if numbered:
+            before = sum_before(F.col("row_count"))
+            splits = over_table(splits, ["file_name", *_SPLIT], rows_before=before)
+        own = F.col("headers")
+        layouts = splits.withColumns(
+            {
+                "indexes": F.transform(text_array(headers), lambda name: cell_index(own, name)),
+                "required": cell_index(own, self.form.required),
+                "header_keys": F.transform(own, header_key),
+            }
+        ).drop("headers")
+        fits = place.between(-F.col("opens_file").cast("int"), F.col("row_count") - 1)
+        changed = F.raise_error("The export files or their splits changed between two scans.")
+        rows = (
+            lookup(self._lines, layouts, _SPLIT, "left", skewed=False)
+            .where(F.when(fits, place >= 0).otherwise(changed))
+            .transform(
+                with_computed_once, "written", split_cells(F.col("line_text"), self.form.separator)
+            )
+            .withColumn("is_kept", cell_at(F.col("written"), F.col("required")).isNotNull())
+        )
+        index = [(F.col("rows_before") + place).alias("row_index")] if numbered else []
+        with temporary_settings(self.spark, self._settings):
+            yield rows.select(*index, "file_name", "written", "indexes", "header_keys", "is_kept")
+
+    @contextmanager
+    def cells(self, numbered: bool = False) -> Iterator[DataFrame]:
+        """One row per present cell: its ``value``, and as ``position`` its :func:`header_key`."""
+        with self.rows(numbered=numbered) as rows:
+            under_headers = F.slice("written", 1, F.size("header_keys"))
+            yield (
+                rows.select("*", F.posexplode(under_headers).alias("place", "value"))
+                .where(marker_to_null(F.col("value")).isNotNull())
+                .withColumn("position", F.get("header_keys", F.col("place")))
+                .drop("written", "indexes", "header_keys", "place")
+            )
+
+    @contextmanager
+    def table(
+        self, columns: Mapping[str, str], numeric: Collection[str] = (), numbered: bool = True
+    ) -> Iterator[DataFrame]:
+        """The kept rows with the named ``columns``, of which the ``numeric`` ones become doubles.
 
         Each column carries its exact header as metadata, which Parquet keeps.
         """
-        textual = [name for name in names if name not in numeric]
-        kept = self.rows.where(self.is_kept()).withColumns(
-            {"texts": self.texts(textual), "numbers": F.transform(self.texts(numeric), to_number)}
-        )
+        names = sorted(columns, key=lambda name: name not in numeric)
+        places = {name: place for place, name in enumerate(names)}
 
         def typed(name: str) -> Column:
-            array, among = ("numbers", numeric) if name in numeric else ("texts", textual)
-            header = self.headers.get(name) or HEADERS[name]
-            return F.get(array, among.index(name)).alias(name, metadata={"header": header})
+            value = F.get("numbers" if name in numeric else "texts", places[name])
+            return value.alias(name, metadata={"header": columns[name]})
 
-        return kept.select("row_index", "file_name", *map(typed, names))
+        with self.rows([columns[name] for name in names], numbered) as rows:
+            # Loops over arrays take far less generated code than an expression per column.
+            kept = rows.where("is_kept").withColumn("texts", all_cells())
+            kept = kept.withColumn("numbers", F.transform(F.slice("texts", 1, len(numeric)), to_number))
+            yield kept.select(*["row_index"] * numbered, "file_name", *map(typed, columns))
 
-    def _position(self, name: str) -> int:
-        return list(self.headers).index(name) if name in self.headers else -1
 
-
-def _cell(position: Column) -> Column:
+def cell(position: int) -> Column:
+    """In :meth:`Exports.rows`, the cell under one of the requested headers, counted from 0."""
     return cell_at(F.col("written"), F.get("indexes", position))
 
 
-def scan_lines(files: DataFrame) -> DataFrame:
+def all_cells() -> Column:
+    """In :meth:`Exports.rows`, an array of the cells under all requested headers."""
+    return F.transform("indexes", lambda index: cell_at(F.col("written"), index))
+
+
+def header_key(header: Column) -> Column:
+    """An integer that stands for a header, and is cheaper to group by than its text."""
+    return F.xxhash64(header)
+
+
+def scan_lines(files: DataFrame, encoding: str = ExportFormat.encoding) -> DataFrame:
     """Decode a batch or streaming ``text`` scan, noting where each line came from."""
     return files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("line_text"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("line_text"),
     )
 
 
-def read_exports(spark: SparkSession, pattern: str) -> Exports:
+def read_exports(spark: SparkSession, pattern: str, form: ExportFormat = ExportFormat()) -> Exports:
     """Read the export files that match a path pattern; fail if there are none."""
-    return parse_lines(scan_lines(_open(spark, pattern, "text")))
+    return Exports(scan_lines(_open(spark, pattern, "text"), form.encoding), form)
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -113,7 +176,8 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
     The archive knows a file by its name alone, so two files must not share one.
     """
-    lines = _with_ids(scan_lines(_open(spark, pattern, "text")))
+    with temporary_settings(spark, SCAN_SETTINGS):
+        lines = checkpointed(_with_ids(scan_lines(_open(spark, pattern, "text"))))
     splits = checkpointed(
         lines.groupBy(*_SPLIT).agg(
             _export_name(F.col("path")).alias("file_name"),
@@ -136,11 +200,17 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     return _open(spark, pattern, "binaryFile").drop("content")
 
 
+def list_names(spark: SparkSession, pattern: str) -> DataFrame:
+    """Each distinct ``file_name`` that matches a pattern, also of files with only blank lines."""
+    name = _export_name(F.col("_metadata.file_path")).alias("file_name")
+    return _open(spark, pattern, "binaryFile").select(name).distinct()
+
+
 def _open(spark: SparkSession, pattern: str, source: str) -> DataFrame:
     # Spark would first look for a stream's log inside the pattern, and warn that it is no folder.
     plain_files = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
     try:
-        with temporary_settings(spark, plain_files):
+        with temporary_settings(spark, plain_files), few_listing_tasks(spark):
             return spark.read.load(pattern, source, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -148,28 +218,6 @@ def _open(spark: SparkSession, pattern: str, source: str) -> DataFrame:
         raise FileNotFoundError(f"No export file matches {pattern}.") from error
 
 
-def parse_lines(lines: DataFrame, known: Mapping[str, str] | None = None) -> Exports:
-    """Match the cells of scanned lines to their own file's headers.
-
-    ``known`` are the columns of an earlier load, which keep their names and places.
-    """
-    lines = _with_ids(lines.where(~is_blank(F.col("line_text"))))
-    splits = checkpointed(_outline_splits(lines))
-    headers = name_columns(_headers_in_order(splits), known or {})
-    indexes = F.transform(
-        text_array(list(headers.values())), lambda header: cell_index(F.col("headers"), header)
-    )
-    layouts = splits.withColumn("indexes", indexes).drop("headers")
-    row_index = F.col("rows_before") + F.col("line_id") - F.col("first_row_id")
-    rows = (
-        lookup(lines, layouts, _SPLIT, skewed=False)
-        .where(F.col("line_id") >= F.col("first_row_id"))
-        .transform(with_computed_once, "written", split_cells(F.col("line_text")))
-        .select(row_index.alias("row_index"), "file_name", "written", "indexes")
-    )
-    return Exports(rows, headers)
-
-
 def name_columns(headers: Iterable[str], known: Mapping[str, str]) -> dict[str, str]:
     """Give each new header a column name: the usual one, or else the header itself.
 
@@ -177,10 +225,10 @@ def name_columns(headers: Iterable[str], known: Mapping[str, str]) -> dict[str,
     by case gets a number.
     """
     usual = {header: name for name, header in HEADERS.items()}
-    named = dict(known)
+    named, seen = dict(known), set(known.values())
     taken = {name.lower() for name in (*_RESERVED_NAMES, *named)}
     for header in headers:
-        if header in known.values():
+        if header in seen:
             continue
         name, copy = usual.get(header, header), 1
         while header not in usual and name.lower() in taken:
@@ -197,9 +245,8 @@ def stored_headers(schema: StructType) -> dict[str, str]:
 
 
 def _with_ids(lines: DataFrame) -> DataFrame:
-    """The ids count up within a split. They hold for one scan only, hence the checkpoint."""
-    with temporary_settings(lines.sparkSession, SCAN_SETTINGS):
-        return checkpointed(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    """The ids count up within a split, and depend on how the files are cut into tasks."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def _export_name(path: Column) -> Column:
@@ -212,38 +259,26 @@ def _export_name(path: Column) -> Column:
     )
 
 
-def _outline_splits(lines: DataFrame) -> DataFrame:
-    """Per split: its file's headers, the id of its first data row and the data rows before it."""
+def _outline_splits(lines: DataFrame, separator: str) -> DataFrame:
+    """Per split: its file's headers, the id of its first data row and its number of data rows."""
     in_file = Window.partitionBy("path").orderBy("split_start")
-    splits = (
-        lines.groupBy(*_SPLIT)
+    header_lines = F.col("opens_file").cast("int")
+    return (
+        lines.groupBy("path", F.col("split_start").alias("split"))
         .agg(
             F.min("line_id").alias("first_id"),
             F.min_by("line_text", "line_id").alias("first_line"),
             F.count("*").alias("line_count"),
+            # With a collecting aggregate Spark hashes the groups; without, it sorts every line.
+            F.collect_set("split_start")[0].alias("split_start"),
         )
-        .withColumn("header_lines", (F.row_number().over(in_file) == 1).cast("int"))
+        .withColumn("opens_file", F.row_number().over(in_file) == 1)
         .select(
-            "path",
-            "split_start",
+            *_SPLIT,
+            "opens_file",
             _export_name(F.col("path")).alias("file_name"),
-            split_cells(F.first("first_line").over(in_file)).alias("headers"),
-            (F.col("first_id") + F.col("header_lines")).alias("first_row_id"),
-            (F.col("line_count") - F.col("header_lines")).alias("row_count"),
+            split_cells(F.first("first_line").over(in_file), separator).alias("headers"),
+            (F.col("first_id") + header_lines).alias("first_row_id"),
+            (F.col("line_count") - header_lines).alias("row_count"),
         )
     )
-    return over_table(splits, ["file_name", *_SPLIT], rows_before=sum_before(F.col("row_count")))
-
-
-def _headers_in_order(splits: DataFrame) -> list[str]:
-    found = (
-        splits.select("file_name", "path", F.posexplode("headers").alias("place", "header"))
-        .where(F.col("header") != "")
-        .groupBy("header")
-        .agg(F.min(F.struct("file_name", "path", "place")).alias("first_seen"))
-        .orderBy("first_seen")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files have over {MAX_COLUMNS} headers. Do some lack a header line?")
-    return [row.header for row in found]

@@ -105,3 +105,9 @@ def write_yaml(spark: SparkSession, path: str, document: dict) -> None:
         write_json(spark, path, document)
     else:
         write_text(spark, path, yaml.safe_dump(document, sort_keys=False, allow_unicode=True))
+
+
+def read_yaml(spark: SparkSession, path: str) -> dict:
+    """Load a document saved by :func:`write_yaml`, in either syntax."""
+    text = read_text(spark, path)
+    return json.loads(text) if yaml is None or text.startswith("{") else yaml.safe_load(text)

@@ -29,6 +29,8 @@ SCHEMAS = {
     "grid_sites": (
         "site_id bigint, site_name string, area string, latitude double, longitude double"
     ),
+    "series_lines": "file_name string, line_no bigint, line_text string",
+    "file_sites": "file_name string, site_id bigint",
     "column_dictionary": "header_text string, description string",
 }
 
@@ -51,13 +53,6 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def save_partitions(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Replace only those partitions of a table that the rows fall in, and return all of it."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python records as a table. Going through Arrow spares starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -1,22 +1,21 @@
 """Parquet tables that change in numbered steps, each of which happens wholly or not at all.
 
-A step writes the folder ``version=<number>`` and counts once Spark has marked that folder as
-successful. Nothing that readers use is ever rewritten, so a stop at any moment leaves the old or
-the new table. Repeating a finished step does nothing, which makes ``foreachBatch`` exactly-once.
+A step writes the folder ``version=<number>`` and counts once the table's head file names it.
+Nothing that readers use is ever rewritten, so a stop at any moment leaves the old or the new table.
+Steps have rising numbers, and repeating one does nothing, which makes ``foreachBatch`` exactly-once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.cells import any_true
 from wattloom.operators.joins import lookup
+from wattloom.session import few_listing_tasks
 from wattloom.sources import files
 from wattloom.sources.tables import small_table
 
 _FOLD = 16
-_MOST_DAY_RANGES = 8
 
 
 class AppendTable:
@@ -25,36 +24,61 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark, self.path, self.schema = spark, path, schema
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished steps, in order."""
-        markers = files.matching(self.spark, f"{self.folder('*')}/_SUCCESS")
-        numbers = (int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+    def last_step(self, before: int | None = None) -> dict:
+        """The ``version`` and the notes of the newest step, or of the newest ``before`` another.
+
+        Without such a step, the version is -1.
+        """
+        head = f"{self.path}/_head.json"
+        step = files.read_json(self.spark, head) if files.exists(self.spark, head) else None
+        while step and before is not None and step["version"] >= before:
+            earlier = f"{self.folder(step['previous'])}/_step.json"
+            step = files.read_json(self.spark, earlier) if step["previous"] >= 0 else None
+        return step or {"version": -1}
+
+    def next_version(self) -> int:
+        """The lowest number that a new step may have."""
+        return self.last_step()["version"] + 1
 
     def has(self, version: int) -> bool:
-        """Whether a step is finished."""
-        return files.exists(self.spark, f"{self.folder(version)}/_SUCCESS")
+        """Whether the table has got as far as a step."""
+        return version < self.next_version()
+
+    def versions(self) -> list[int]:
+        """The numbers of all finished steps, in order. This lists the table's folder."""
+        markers, end = files.matching(self.spark, f"{self.folder('*')}/_step.json"), self.next_version()
+        numbers = (int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+        return sorted(number for number in numbers if number < end)
 
     def folder(self, version: int | str) -> str:
         """Where a step keeps its rows."""
         return f"{self.path}/version={version}"
 
-    def commit(self, rows: DataFrame, version: int) -> None:
-        """Write a step, unless it is finished already."""
-        if not self.has(version):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self.folder(version), mode="overwrite")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a step, with each row's ``version``."""
-        return self._scan(self.versions(before))
-
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
+    def commit(self, rows: DataFrame, version: int | None = None, **notes: object) -> None:
+        """Write the given step, unless it is finished already, or else the next one."""
+        last = self.last_step()
+        version = last["version"] + 1 if version is None else version
+        if version > last["version"]:
+            notes |= self._write(rows, version, last)
+            step = {"version": version, "previous": last["version"], **notes}
+            files.write_json(self.spark, f"{self.folder(version)}/_step.json", step)
+            files.write_json(self.spark, f"{self.path}/_head.json", step)
+
+    def read(self) -> DataFrame:
+        """The whole table, with each row's ``version``."""
+        return self._scan([self.folder(version) for version in self.versions()])
+
+    def _write(self, rows: DataFrame, version: int, last: dict) -> dict:
+        """Save a step's rows, and return what to note about them."""
+        rows.write.parquet(self.folder(version), mode="overwrite")
+        return {}
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, version bigint"
-        if not versions:
+        if not folders:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self.folder, versions))
+        with few_listing_tasks(self.spark):
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
 class UpsertTable(AppendTable):
@@ -62,23 +86,17 @@ class UpsertTable(AppendTable):
 
     A step writes only the rows that it changes, and reading picks each key's newest. To keep the
     folders that must be read few, every 16th step takes in the 15 before it, every 256th the 255
-    before it, and so on. The folders so taken in are :meth:`superseded`.
+    before it, and so on. The folders so taken in are :meth:`superseded`. Each step notes the
+    others as its ``parts``, so no batch has to list the table's history.
+
+    With ``obs_day`` among the keys, a step has a folder per month, and a lookup opens only the
+    months that it asks for. A month too large for one task is written by several.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
-    def commit(self, rows: DataFrame, version: int) -> None:
-        """Upsert rows with distinct keys as one step, unless that is finished already."""
-        taken_in = [old for old in self._needed(version) if old >= _first_covered(version)]
-        if taken_in:
-            newest = rows.withColumn("version", F.lit(version))
-            rows = self._newest(self._scan(taken_in).unionByName(newest)).drop("version")
-        if "obs_day" in self.keys:
-            rows = rows.sortWithinPartitions("obs_day")
-        super().commit(rows, version)
-
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a step, with each row's ``version``.
 
@@ -86,38 +104,68 @@ class UpsertTable(AppendTable):
         key's later rows. The first step tends to hold most rows, and is not shuffled while the
         keys changed since are few.
         """
-        versions, condition = self._needed(before), F.lit(True) if where is None else where
-        first = self._scan(versions[-1:]).where(condition)
-        if len(versions) < 2:
+        parts, condition = self._parts(before), F.lit(True) if where is None else where
+        first = self._scan_parts(parts[:1]).where(condition)
+        if len(parts) < 2:
             return first
-        later = self._scan(versions[:-1]).where(condition)
+        later = self._scan_parts(parts[1:]).where(condition)
         return self._newest(later).unionByName(first.join(later, self.keys, "anti"))
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match ``wanted``, which has some of the keys, ``obs_day`` among them.
 
-        Files and pages of other days are skipped, and only the matching rows are shuffled.
+        Other months are not opened, and only the matching rows are shuffled.
         """
-        versions = self._needed(before)
-        stored = self._scan(versions)
-        if not versions:
-            return stored
-        nearby = stored.where(_on_days(wanted))
+        parts = self._parts(before)
+        if not parts:
+            return self._scan([])
+        nearby = self._scan_parts(parts, months_of(wanted))
         return self._newest(lookup(nearby, wanted, wanted.columns, "semi", skewed=False))
 
+    def rows_in(self, months: Collection[str]) -> DataFrame:
+        """The rows of some of the :func:`months_of` a table."""
+        return self._newest(self._scan_parts(self._parts(), months))
+
     def superseded(self) -> list[str]:
         """The folders that only older states of the table need, for a retention job to remove."""
-        versions = self.versions()
-        in_use = {*self._needed(), *self._needed(before=max(versions, default=0))}
-        return [self.folder(version) for version in versions if version not in in_use]
-
-    def _needed(self, before: int | None = None) -> list[int]:
-        """The steps whose folders make up the table, newest first."""
-        needed: list[int] = []
-        for version in reversed(self.versions(before)):
-            if not needed or version < _first_covered(needed[-1]):
-                needed.append(version)
-        return needed
+        recent = self._parts() + self._parts(before=self.last_step()["version"])
+        in_use = {part["version"] for part in recent}
+        return [self.folder(version) for version in self.versions() if version not in in_use]
+
+    def _write(self, rows: DataFrame, version: int, last: dict) -> dict:
+        parts = last.get("parts", [])
+        kept = [part for part in parts if part["version"] < _first_covered(version)]
+        if taken_in := parts[len(kept) :]:
+            newest = rows.withColumn("version", F.lit(version))
+            older = self._scan_parts(taken_in)
+            rows = self._newest(older.unionByName(newest, allowMissingColumns=True)).drop("version")
+        part = {"version": version}
+        if "obs_day" in self.keys:
+            part["months"] = self._write_months(rows, self.folder(version))
+        else:
+            super()._write(rows, version, last)
+        return {"parts": [*kept, part]}
+
+    def _write_months(self, rows: DataFrame, folder: str) -> list[str]:
+        dealt = rows.withColumn("month", _month()).hint("rebalance", "month")
+        writer = dealt.sortWithinPartitions("month", *self.keys).write.partitionBy("month")
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+        return [path.rpartition("=")[2] for path in files.matching(self.spark, f"{folder}/month=*")]
+
+    def _parts(self, before: int | None = None) -> list[dict]:
+        """The steps whose folders make up the table, oldest first."""
+        return self.last_step(before).get("parts", [])
+
+    def _scan_parts(self, parts: Sequence[dict], months: Collection[str] | None = None) -> DataFrame:
+        if "obs_day" not in self.keys:
+            return self._scan([self.folder(part["version"]) for part in parts])
+        folders = [
+            f"{self.folder(part['version'])}/month={month}"
+            for part in parts
+            for month in part["months"]
+            if months is None or month in months
+        ]
+        return self._scan(folders).drop("month")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """A key has at most one row per folder, so no window here can grow large."""
@@ -125,20 +173,18 @@ class UpsertTable(AppendTable):
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+def months_of(rows: DataFrame) -> set[str]:
+    """The months of a table's ``obs_day``, as they are named in folders."""
+    return {month for (month,) in rows.select(_month()).distinct().collect()}
+
+
+def _month() -> Column:
+    return F.trunc("obs_day", "month").cast("string")
+
+
 def _first_covered(version: int) -> int:
     """The oldest step whose changes a step's folder holds."""
     span = 1
     while version and version % (span * _FOLD) == 0:
         span *= _FOLD
     return version - span + 1
-
-
-def _on_days(wanted: DataFrame) -> Column:
-    """A few ranges of ``obs_day`` that cover the wanted days and leave out the widest gaps."""
-    day = F.col("obs_day")
-    monthly = wanted.groupBy(F.trunc(day, "month")).agg(F.min(day), F.max(day))
-    ranges = [(first, last) for _, first, last in sorted(monthly.collect())]
-    while len(ranges) > _MOST_DAY_RANGES:
-        at = min(range(1, len(ranges)), key=lambda i: ranges[i][0] - ranges[i - 1][1])
-        ranges[at - 1 : at + 1] = [(ranges[at - 1][0], ranges[at][1])]
-    return any_true(day.between(first, last) for first, last in ranges)

@@ -1,5 +1,6 @@
 """Where jobs keep intermediate results, so that losing an executor loses none of them."""
 
+import logging
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from wattloom.sources.tables import save_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the session.
@@ -32,7 +35,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The folder that the caller chose, or else a new, lasting one in the shared folder."""
-    return chosen or files.new_path(shared_folder(spark), label)
+    if chosen:
+        return chosen
+    folder = files.new_path(shared_folder(spark), label)
+    log.warning("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wattloom.session import temporary_settings
 from wattloom.sources.versioned import UpsertTable
 
+STATE_PARTITIONS_SETTING = "spark.wattloom.statePartitions"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # Unless the session chooses otherwise, state goes to disk: a feed of years outgrows the heap.
 _STATE_ON_DISK = {
@@ -40,8 +41,14 @@ class StreamJob(ABC):
         """What the job has written so far."""
 
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        """Start the job, with the arguments of ``DataStreamWriter.trigger``."""
-        state = {} if self.spark.conf.get(_PROVIDER, None) else _STATE_ON_DISK
+        """Start the job, with the arguments of ``DataStreamWriter.trigger``.
+
+        A job keeps the number of state partitions that it first started with: that of
+        ``spark.wattloom.statePartitions``, or else the session's shuffle partitions.
+        """
+        state = {} if self.spark.conf.get(_PROVIDER, None) else dict(_STATE_ON_DISK)
+        if partitions := self.spark.conf.get(STATE_PARTITIONS_SETTING, None):
+            state["spark.sql.shuffle.partitions"] = partitions
         with temporary_settings(self.spark, {**state, **self.settings}):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")

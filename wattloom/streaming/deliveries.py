@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_deliveries(messages: DataFrame, key: str, time: str, horizon: str | None) -> DataFrame:
-    """Drop the rows whose ``key`` was seen before. Copies of a message must have the same ``time``.
+def first_deliveries(messages: DataFrame, key: str = "update_id") -> DataFrame:
+    """Drop the rows whose ``key`` was seen before, however long ago.
 
-    Keys are remembered for the ``horizon``, such as ``90 days``, or for ever without one. Spark
-    sends all copies of a key to one task, so they are first thinned out where they are read.
+    Spark sends all copies of a key to one task, so they are first thinned out where they are read.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -19,7 +18,4 @@ def first_deliveries(messages: DataFrame, key: str, time: str, horizon: str | No
             _, firsts = np.unique(batch.column(key).to_numpy(), return_index=True)
             yield batch.take(firsts)
 
-    fewer = messages.mapInArrow(thin_out, messages.schema)
-    if horizon:
-        fewer = fewer.withWatermark(time, horizon)
-    return fewer.dropDuplicates([key, time])
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates([key])

@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from wattloom.sources.exports import SCAN_SETTINGS, parse_lines, scan_lines, stored_headers
+from wattloom.sources.exports import SCAN_SETTINGS, Exports, scan_lines, stored_headers
 from wattloom.sources.versioned import AppendTable
 from wattloom.streaming.base import StreamJob
 
@@ -41,12 +42,18 @@ class ExportIngest(StreamJob):
         return {"readings": stream.writeStream.foreachBatch(self._load)}
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        exports = parse_lines(lines, known=stored_headers(self.result().schema))
-        self._table.commit(exports.table(exports.headers).drop("row_index"), batch_id)
+        exports = Exports(lines)
+        columns = exports.column_names(known=stored_headers(self._schema()))
+        with exports.table(columns, numbered=False) as rows:
+            self._table.commit(rows, batch_id)
+
+    def _schema(self) -> StructType:
+        newest = self._table.last_step()["version"]
+        if newest < 0:
+            return StructType.fromDDL(self._table.schema)
+        return self.spark.read.parquet(self._table.folder(newest)).schema
 
     def result(self) -> DataFrame:
         """All rows loaded so far. A column is null in the rows of files that lack it."""
         folders = [self._table.folder(version) for version in self._table.versions()]
-        if not folders:
-            return self._table.read().drop("version")
-        return self.spark.read.schema(self.spark.read.parquet(folders[-1]).schema).parquet(*folders)
+        return self.spark.read.schema(self._schema()).parquet(*folders)

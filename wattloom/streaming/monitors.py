@@ -1,4 +1,8 @@
-"""Jobs that watch the live figures of the feed."""
+"""Jobs that watch the live figures of the feed, taking each message once.
+
+Messages sometimes come months late and still count. So the jobs remember every message id and
+window, in state that lies on disk.
+"""
 
 from collections.abc import Mapping
 
@@ -17,21 +21,8 @@ from wattloom.streaming.base import StreamJob, append_rows, upsert_changes
 from wattloom.streaming.deliveries import first_deliveries
 
 
-class Monitor(StreamJob):
-    """A job that takes each live message once, however often it is delivered.
-
-    Messages sometimes come months late, and by default they still count: the job remembers every
-    message id and window, in state that lies on disk. A ``horizon`` such as ``90 days`` bounds
-    that state, at the price of ignoring slots that far behind the newest one.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
-        super().__init__(spark, folder)
-        self.horizon = horizon
-
-    def _once(self, updates: DataFrame) -> DataFrame:
-        updates = updates.withColumn("instant", as_instant(F.col("slot")))
-        return first_deliveries(updates, "update_id", "instant", self.horizon)
+def _timed_once(updates: DataFrame) -> DataFrame:
+    return first_deliveries(updates).withColumn("instant", as_instant(F.col("slot")))
 
 
 def _with_start(windows: DataFrame, name: str) -> DataFrame:
@@ -39,7 +30,7 @@ def _with_start(windows: DataFrame, name: str) -> DataFrame:
     return started.withColumnRenamed("window", name)
 
 
-class HourlyLoad(Monitor):
+class HourlyLoad(StreamJob):
     """Keeps the live load per area and hour in ``hours``.
 
     A message that arrives over two hours after its slot is only counted, and appended to ``late``.
@@ -47,8 +38,8 @@ class HourlyLoad(Monitor):
 
     GRACE = "INTERVAL 2 HOURS"
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         schema = (
             "area string, hour_start timestamp_ntz, on_time_count bigint, late_count bigint, "
             "mean_load_mw double, max_load_mw double"
@@ -61,7 +52,7 @@ class HourlyLoad(Monitor):
         is_late = F.col("received_at") > F.col("slot") + F.expr(self.GRACE)
         on_time_load = F.when(~is_late, F.col("load_mw")).alias("on_time_mw")
         hours = (
-            self._once(updates.select("update_id", "area", "slot", on_time_load))
+            _timed_once(updates.select("update_id", "area", "slot", on_time_load))
             .groupBy("area", F.window("instant", "1 hour"))
             .agg(
                 F.count("on_time_mw").alias("on_time_count"),
@@ -70,7 +61,7 @@ class HourlyLoad(Monitor):
                 F.max("on_time_mw").alias("max_load_mw"),
             )
         )
-        late = self._once(updates.where(is_late)).drop("instant")
+        late = first_deliveries(updates.where(is_late))
         return {
             "hours": upsert_changes(_with_start(hours, "hour_start"), self.hours),
             "late": append_rows(late, f"{self.folder}/late"),
@@ -81,11 +72,11 @@ class HourlyLoad(Monitor):
         return self.hours.read().drop("version")
 
 
-class ForecastError(Monitor):
+class ForecastError(StreamJob):
     """Keeps in ``windows`` each area's day-ahead error over 24 hours, sliding by six."""
 
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         schema = (
             "area string, window_start timestamp_ntz, update_count bigint, bias double, "
             "mae double, rmse double"
@@ -97,7 +88,7 @@ class ForecastError(Monitor):
         forecast, load = F.col("day_ahead_mw"), F.col("load_mw")
         updates = with_area(live(stream)).where(forecast.isNotNull())
         windows = (
-            self._once(updates.select("update_id", "area", "slot", forecast, load))
+            _timed_once(updates.select("update_id", "area", "slot", forecast, load))
             .groupBy("area", F.window("instant", "24 hours", "6 hours"))
             .agg(
                 F.count("*").alias("update_count"),
@@ -111,24 +102,22 @@ class ForecastError(Monitor):
         return self.windows.read().drop("version")
 
 
-class ModelScoring(Monitor):
+class ModelScoring(StreamJob):
     """Appends to ``scores`` each live reading with the load that a fitted model expected."""
 
     _SCHEMA = (
         f"update_id bigint, site_id bigint, slot timestamp_ntz, load_mw double, {PREDICTION} double"
     )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, model: Model, horizon: str | None = None
-    ) -> None:
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str, model: Model) -> None:
+        super().__init__(spark, folder)
         self.model = model
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         """One query over the feed."""
         scored = self.model.predict(live(stream))
-        scores = self._once(scored.select("update_id", *READING_KEY, "load_mw", PREDICTION))
-        return {"scores": append_rows(scores.drop("instant"), f"{self.folder}/scores")}
+        scores = first_deliveries(scored.select("update_id", *READING_KEY, "load_mw", PREDICTION))
+        return {"scores": append_rows(scores, f"{self.folder}/scores")}
 
     def result(self) -> DataFrame:
         """One row per live update."""

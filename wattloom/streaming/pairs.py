@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattloom.functions.clock import wall_clock_micros
 from wattloom.functions.maturity import CONSOLIDATED, LIVE
-from wattloom.operators.joins import lookup
+from wattloom.operators.joins import balanced_join
 from wattloom.operators.revisions import READING_KEY, usable
 from wattloom.sources.versioned import AppendTable, UpsertTable
 from wattloom.sources.workspace import checkpointed
@@ -26,7 +26,7 @@ class RevisionPairs(StreamJob):
 
     A batch is joined with the updates ``seen`` for its slots, and a pair is written by the batch
     that brings its second half. Unlike a stream-stream join, this needs no order of arrival,
-    splits a hot slot over tasks, and does not pass every row through a state store.
+    spreads the pairs of a hot slot over the tasks, and needs no state store.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -77,18 +77,24 @@ def _new_pairs(updates: DataFrame) -> DataFrame:
     """The pairs of which at least one half is new.
 
     Partners arrive in the same 30-day period or in successive ones. With the period in the join
-    key, a slot that is revised for years is compared only with its recent past.
+    key, a slot that is revised for years is compared only with its recent past. The key also says
+    whether the live half is new: every revision meets the new ones, and only a new one the old.
     """
     period = F.expr(f"arrival DIV {_WAIT_MICROS}")
-    half = F.struct("update_id", "load_mw", "arrival", "is_new")
-    live = updates.where("is_live").select(*READING_KEY, period.alias("period"), half.alias("live"))
-    revised = updates.where(~F.col("is_live")).select(
-        *READING_KEY, F.explode(F.array(period - 1, period)).alias("period"), half.alias("revised")
+    half, is_new = F.struct("update_id", "load_mw", "arrival"), F.col("is_new")
+    live = updates.where("is_live").select(
+        *READING_KEY, period.alias("period"), is_new.alias("live_is_new"), half.alias("live")
+    )
+    meets = F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
+    revised = (
+        updates.where(~F.col("is_live"))
+        .withColumn("period", F.explode(F.array(period - 1, period)))
+        .select(*READING_KEY, "period", F.explode(meets).alias("live_is_new"), half.alias("revised"))
     )
     delay = F.col("revised.arrival") - F.col("live.arrival")
     return (
-        lookup(live, revised, [*READING_KEY, "period"])
-        .where(delay.between(0, _WAIT_MICROS) & (F.col("live.is_new") | F.col("revised.is_new")))
+        balanced_join(live, revised, [*READING_KEY, "period", "live_is_new"])
+        .where(delay.between(0, _WAIT_MICROS))
         .select(
             F.col("live.update_id").alias("live_update_id"),
             F.col("revised.update_id").alias("revised_update_id"),

@@ -1,93 +1,80 @@
-"""Feeding stored data to a streaming job in several batches, to backfill it or to try it out."""
+"""Feeding stored data to a streaming job in several batches, to backfill it or to try it out.
+
+A replay copies the rows that the job has not had yet into waves, and moves these into the job's
+inbox one by one. The job always reads that inbox, whatever the size and layout of the table, so a
+replay can be repeated as the table grows, and one that was stopped goes on where it was.
+"""
 
 import math
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.session import temporary_settings
 from wattloom.sources import files
 from wattloom.sources.archive import restore_files, restored_pattern
-from wattloom.sources.tables import SCHEMAS, read_table, table_path
+from wattloom.sources.intake import Intake
+from wattloom.sources.tables import SCHEMAS
 from wattloom.streaming.base import StreamJob
 from wattloom.streaming.ingest import ANY_FILE_AGE, ExportIngest, watch_exports
 
 FEWEST_BATCHES = 3
-_BYTES_PER_BATCH = 2**38
-_BYTES_PER_PARTITION = 2**21
+ROWS_PER_BATCH = 10**10
 
 
 def replay_table(job: StreamJob, data_dir: str, name: str, arrival: Column) -> DataFrame:
-    """Stream a stored table through a job, and return the job's result.
-
-    A table of many files is streamed from where it lies. One with too few for several batches is
-    first copied into waves by the integer ``arrival``.
-    """
-    spark, source = job.spark, table_path(data_dir, name)
-    rows, size = read_table(spark, data_dir, name), files.size_in_bytes(spark, source)
-    batches = _batch_count(size)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
+    """Stream a stored table through a job in the order of ``arrival``, and return its result."""
 
-    def prepare(folder: str) -> None:
+    def prepare(rows: DataFrame, folder: str) -> None:
+        batches = _batch_count(rows)
         fractions = F.lit([batch / batches for batch in range(1, batches)])
         cuts = rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or []
         wave = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: arrival > cut))
-        rows.withColumn("wave", wave).write.parquet(folder, mode="overwrite", partitionBy="wave")
-
-    files_per_batch = len(rows.inputFiles()) // batches
-    with _sized_for(spark, size):
-        if files_per_batch:
-            job.catch_up(reader.option("maxFilesPerTrigger", files_per_batch).parquet(source))
-        else:
-            _deliver_waves(job, prepare, reader.parquet)
-    return job.result()
+        rows.withColumn("wave", wave).write.parquet(folder, partitionBy="wave")
+
+    reader = job.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
+    return _replay(job, data_dir, name, prepare, reader.parquet)
 
 
 def replay_exports(job: ExportIngest, data_dir: str) -> DataFrame:
     """Deliver the archived export files to a watched folder, whole and in no particular order."""
-    spark = job.spark
-    size = files.size_in_bytes(spark, table_path(data_dir, "export_lines"))
-    wave = F.pmod(F.xxhash64("file_name"), F.lit(_batch_count(size)))
-    lines = read_table(spark, data_dir, "export_lines").withColumn("wave", wave)
-    _deliver_waves(
-        job,
-        prepare=lambda folder: restore_files(lines, folder, subfolders=["wave"]),
-        watch=lambda inbox: watch_exports(spark, restored_pattern(inbox)),
-    )
-    return job.result()
 
+    def prepare(lines: DataFrame, folder: str) -> None:
+        wave = F.pmod(F.xxhash64("file_name"), F.lit(_batch_count(lines)))
+        restore_files(lines.withColumn("wave", wave), folder, subfolders=["wave"])
 
-def _batch_count(size: int) -> int:
-    return max(FEWEST_BATCHES, math.ceil(size / _BYTES_PER_BATCH))
+    def watch(inbox: str) -> DataFrame:
+        return watch_exports(job.spark, restored_pattern(inbox))
 
+    return _replay(job, data_dir, "export_lines", prepare, watch)
 
-def _sized_for(spark: SparkSession, size: int) -> AbstractContextManager:
-    """Spare a small replay the many state partitions that adaptive execution cannot merge."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most, max(2, math.ceil(size / _BYTES_PER_PARTITION)))
-    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
+def _batch_count(rows: DataFrame) -> int:
+    return max(FEWEST_BATCHES, math.ceil(rows.count() / ROWS_PER_BATCH))
 
-def _deliver_waves(
-    job: StreamJob, prepare: Callable[[str], None], watch: Callable[[str], DataFrame]
-) -> None:
-    """Move prepared waves of files into the job's inbox one by one, and let it catch up on each.
 
-    The job resumes from its checkpoint for every wave. A replay that was stopped goes on with the
-    waves that are still pending.
-    """
-    spark, inbox, note = job.spark, f"{job.folder}/inbox", f"{job.folder}/replay.json"
-    if not files.exists(spark, note):
-        prepared = files.new_path(job.folder, "pending")
-        prepare(prepared)
-        files.write_json(spark, note, {"pending": prepared})
+def _replay(
+    job: StreamJob,
+    data_dir: str,
+    name: str,
+    prepare: Callable[[DataFrame, str], None],
+    watch: Callable[[str], DataFrame],
+) -> DataFrame:
+    spark, inbox = job.spark, f"{job.folder}/inbox"
+    intake = Intake(spark, job.folder, name)
 
-    pending = files.read_json(spark, note)["pending"]
-    waves = files.matching(spark, f"{pending}/wave=*")
-    for number in sorted(int(wave.rpartition("=")[2]) for wave in waves):
-        files.move(spark, f"{pending}/wave={number}", f"{inbox}/{number}")
-        job.catch_up(watch(f"{inbox}/*"))
-    if not waves:
+    def deliver_pending() -> int:
+        """Let the job catch up on each wave that is left, resuming from its checkpoint."""
+        pending = intake.latest()
+        waves = files.matching(spark, f"{pending}/wave=*") if pending else []
+        for number in sorted(int(wave.rpartition("=")[2]) for wave in waves):
+            delivery = pending.rpartition("/")[2]
+            files.move(spark, f"{pending}/wave={number}", f"{inbox}/{delivery}-{number}")
+            job.catch_up(watch(f"{inbox}/*"))
+        return len(waves)
+
+    delivered = deliver_pending()
+    intake.take(data_dir, f"{job.folder}/pending", prepare)
+    if not delivered + deliver_pending():
         job.catch_up(watch(f"{inbox}/*"))
+    return job.result()

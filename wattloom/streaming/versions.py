@@ -12,13 +12,10 @@ from wattloom.functions.units import MWH_PER_TWH, SLOT_HOURS
 from wattloom.jobs.upkeep import ReadingStore
 from wattloom.operators.revisions import READING_KEY, unusable, usable
 from wattloom.sources.tables import SCHEMAS, typed
-from wattloom.sources.versioned import AppendTable, UpsertTable
+from wattloom.sources.versioned import AppendTable, UpsertTable, months_of
 from wattloom.sources.workspace import checkpointed
 from wattloom.streaming.base import StreamJob
 
-# Sums in this type are exact, so taking a value out again leaves nothing of it behind.
-_EXACT = "decimal(38, 12)"
-
 
 class LatestReadings(StreamJob):
     """Keeps the best known version of every reading in ``readings``.
@@ -39,7 +36,7 @@ class LatestReadings(StreamJob):
 
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
         self.quarantine.commit(unusable(updates), batch_id)
-        self.readings.merge(updates, batch_id)
+        self.readings.commit(self.readings.changes(updates, before=batch_id), batch_id)
 
     def result(self) -> DataFrame:
         """One row per site and slot."""
@@ -51,48 +48,48 @@ class LatestReadings(StreamJob):
 class AnnualEnergy(StreamJob):
     """Keeps each year's production in ``totals``, counting each slot by its current version.
 
-    A batch adds the versions that win and subtracts those that they replace, so its cost does
-    not grow with the year.
+    A batch sums up anew the ``days`` of each site that it changes, and the ``months`` that hold
+    them. Nothing is ever subtracted, so even an extreme value leaves no trace once it is replaced.
     """
 
     _AMOUNTS = ("slot_count", "final_count", *SOURCES)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        amounts = f"slot_count bigint, final_count bigint, {typed(SOURCES, 'double')}"
+
+        def table(name: str, **keys: str) -> UpsertTable:
+            schema = ", ".join([*map(" ".join, keys.items()), amounts])
+            return UpsertTable(spark, f"{folder}/{name}", schema, list(keys))
+
         self.readings = ReadingStore(spark, f"{folder}/readings")
-        schema = f"obs_year int, slot_count bigint, final_count bigint, {typed(SOURCES, _EXACT)}"
-        self.totals = UpsertTable(spark, f"{folder}/totals", schema, keys=["obs_year"])
+        self.days = table("days", site_id="bigint", obs_day="date")
+        self.months = table("months", month_start="date")
+        self.totals = table("totals", obs_year="int")
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         """One query over the feed."""
         return {"totals": usable(stream).writeStream.foreachBatch(self._apply)}
 
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
-        def contribution(prefix: str, sign: int) -> list[Column]:
-            return [
-                F.year("slot").alias("obs_year"),
-                F.lit(sign).alias("slot_count"),
-                F.when(F.col(f"{prefix}status") == FINAL, sign).otherwise(0).alias("final_count"),
-                *((F.col(prefix + name) * sign).cast(_EXACT).alias(name) for name in SOURCES),
-            ]
-
-        changes = checkpointed(self.readings.changes(updates, batch_id))
-        replaced = changes.where(F.isnotnull("replaces")).select(*contribution("replaces.", -1))
-        totals = (
-            changes.select(*contribution("", 1))
-            .unionByName(replaced)
-            .unionByName(self.totals.read(before=batch_id).drop("version"))
-            .groupBy("obs_year")
-            .agg(*(F.sum(name).alias(name) for name in self._AMOUNTS))
-        )
-        self.readings.commit(changes.drop("replaces"), batch_id)
-        self.totals.commit(totals, batch_id)
+        def roll_up(rows: DataFrame, table: UpsertTable, **derived: Column) -> None:
+            sums = (F.sum(name).alias(name) for name in self._AMOUNTS)
+            table.commit(rows.withColumns(derived).groupBy(*table.keys).agg(*sums), batch_id)
+
+        changes = checkpointed(self.readings.changes(updates, before=batch_id))
+        self.readings.commit(changes, batch_id)
+        slots = self.readings.rows_for(changes.select(*self.days.keys).distinct())
+        is_final = F.col("status").eqNullSafe(FINAL).cast("int")
+        roll_up(slots, self.days, slot_count=F.lit(1), final_count=is_final)
+        days = self.days.rows_in(months_of(changes))
+        roll_up(days, self.months, month_start=F.trunc("obs_day", "month"))
+        roll_up(self.months.read(), self.totals, obs_year=F.year("month_start"))
 
     def result(self) -> DataFrame:
         """TWh per year and source, with the number of slots and of final figures behind them."""
 
         def twh(name: str) -> Column:
-            power = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+            power = F.coalesce(name, F.lit(0.0))
             return (power * SLOT_HOURS / MWH_PER_TWH).alias(in_unit(name, "twh"))
 
         totals = self.totals.read()
