@@ -105,8 +105,8 @@ def _sites(chance: random.Random) -> list[dict]:
     spots += [(None, 2.0), (math.nan, 2.0), (999.0, 999.0), (45.0, 180.5)]
     chance.shuffle(spots)
     return [
-        {"site_id": index - 4, "latitude": latitude, "longitude": longitude}
-        for index, (latitude, longitude) in enumerate(spots)
+        {"site_id": index - 4, "site_name": f"No. {index}", "latitude": north, "longitude": east}
+        for index, (north, east) in enumerate(spots)
     ]
 
 
@@ -141,11 +141,33 @@ def _export_lines(chance: random.Random) -> list[dict]:
         "grid_final_2022_blank.xls": ["", " "],
         "grid_final_2018_a.xls.bak": _export(chance, usual, 2017, 5),
         "Grid_final_2018_c.xls": _export(chance, usual, 2017, 5),
+        "grid_live_2024_a.xls": _export(chance, usual[2:20] + ["Neuf"], 2024, 30),
+        "grid_live_2024_b.xls": ["Fioul|Consommation|Solaire", "8|1|5", "-1e7|1|x", "ND|1", "9|"],
+        "grid_live_2024_blank.xls": [""],
         "_notes": ["rien à signaler"],
     }
     return archive(files, step=1000)
 
 
+def _series_lines(chance: random.Random) -> list[dict]:
+    def export(start: datetime) -> list[str]:
+        lines = ["Heures|Date|Gaz|Consommation"]
+        for slot in (start + chance.randrange(130) * HALF_HOUR for _ in range(150)):
+            time = chance.choice((*[f"{slot:%H:%M}"] * 12, "12:15", "7:30", ""))
+            day = chance.choice((*[f"{slot:%Y-%m-%d}"] * 8, f"{slot:%d/%m/%Y}", "2019-02-30"))
+            gas, load = (chance.choice((*range(20), "ND", "NA", " 7.0")) for _ in range(2))
+            lines.append(f"{time}|{day}|{gas}|{load}")
+        return lines
+
+    names = [f"grid_final_2019_{tag}.xls" for tag in "aBcdef"] + ["grid_live_2019_a.xls"]
+    return archive({name: export(datetime(2019, 12, 29 + i % 3)) for i, name in enumerate(names)})
+
+
+def _file_sites() -> list[dict]:
+    sites = {"a": 1, "B": 1, "c": 1, "d": 2**40, "e": None, "never_came": 2}
+    return [{"file_name": f"grid_final_2019_{tag}.xls", "site_id": i} for tag, i in sites.items()]
+
+
 def _any_table() -> pa.Table:
     return pa.table(
         {
@@ -176,6 +198,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         reading_updates=_updates(chance),
         grid_sites=_sites(chance),
         export_lines=_export_lines(chance),
+        series_lines=_series_lines(chance),
+        file_sites=_file_sites(),
         column_dictionary=[
             {"header_text": header, "description": text} for header, text in dictionary.items()
         ],

@@ -1,16 +1,23 @@
 """From real files on disk to tables and a card. The files are made up for the tests."""
 
 import re
+from datetime import datetime
 
 import pytest
 import yaml
+from pyspark.errors import PySparkException
 
-from tests.tables import archive, write_exports
+from tests.comparison import plan_of
+from tests.tables import archive, write_exports, write_tables
+from wattloom.functions.lines import ExportFormat
+from wattloom.jobs.checking import check_files
 from wattloom.jobs.exploration import explore, infer_numeric_columns
-from wattloom.jobs.importing import import_exports
+from wattloom.jobs.importing import import_exports, import_series
 from wattloom.operators.cards import CardMetadata
 from wattloom.operators.rollups import stack_series
+from wattloom.plans import exports as export_queries
 from wattloom.plans.energy import annual_energy
+from wattloom.plans.streams import stream_export_ingest
 from wattloom.session import temporary_settings
 from wattloom.sources.archive import restore_files, restored_pattern
 from wattloom.sources.exports import name_columns, read_exports, stored_headers
@@ -77,7 +84,7 @@ def test_the_table_is_numeric_only_where_all_cells_are(spark, explored):
 
 def test_unreadable_dates_are_reported(spark, explored):
     report = spark.read.parquet(str(explored[0] / "unreadable_dates"))
-    assert report.collect() == [(10, "b +.xls", "bientôt")]
+    assert report.collect() == [("b +.xls", "bientôt", 1)]
 
 
 def test_the_card(explored):
@@ -140,9 +147,10 @@ def test_row_order_survives_reading_a_file_in_many_splits(spark, tmp_path):
     lines = [" " * 90, "|" * 90, "Consommation", *map(str, range(300))]
     pattern = write_exports(tmp_path, {"b.xls": lines, "a.xls": lines})
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
-        table = read_exports(spark, pattern).table(["load_mw"], numeric=["load_mw"])
+        with read_exports(spark, pattern).table({"load": "Consommation"}, ["load"]) as table:
+            rows = table.collect()
     expected = [(i, "a.xls" if i < 300 else "b.xls", i % 300) for i in range(600)]
-    assert sorted(table.collect()) == expected
+    assert sorted(rows) == expected
 
 
 def test_a_long_export_is_restored_in_volumes_and_read_as_one(spark, tmp_path):
@@ -155,10 +163,11 @@ def test_a_long_export_is_restored_in_volumes_and_read_as_one(spark, tmp_path):
     assert volumes[0].read_bytes().startswith(b"\nConsommation\ta.`b`\tA.`B`\n0\t\xe9\t1\n")
 
     exports = read_exports(spark, restored_pattern(str(tmp_path / "files")))
-    combined = exports.table(exports.headers, infer_numeric_columns(exports))
-    table = save_table(combined, str(tmp_path / "table"))
+    columns = exports.column_names()
+    with exports.table(columns, infer_numeric_columns(exports, columns)) as combined:
+        table = save_table(combined, str(tmp_path / "table"))
     assert sorted(table.collect()) == [(i, "grid_final_é.xls", i, "é", 1) for i in range(50)]
-    assert stored_headers(spark.read.parquet(str(tmp_path / "table")).schema) == exports.headers
+    assert stored_headers(spark.read.parquet(str(tmp_path / "table")).schema) == columns
 
 
 def test_imported_files_are_archived_exactly_and_can_be_queried(spark, tmp_path):
@@ -197,3 +206,84 @@ def test_negative_values_stack_below_the_axis(spark):
     bar = small_table(spark, [(5, -2, 3, 0, None)], typed("abcde", "double"))
     bands = stack_series(bar, [], {name: name for name in bar.columns}).select("lower", "upper")
     assert bands.collect() == [(0, 5), (-2, 0), (5, 8), (-2, -2), (-2, -2)]
+
+
+def test_rows_come_straight_from_the_files_and_are_not_numbered(spark, tmp_path):
+    with read_exports(spark, write_exports(tmp_path, FILES)).rows(["Gaz"]) as rows:
+        plan = plan_of(rows)
+    assert "Scan text" in plan
+    assert not re.search(r"row_index|rows_before|Window|\) Exchange", plan)
+
+
+def test_files_that_change_between_two_scans_are_refused(spark, tmp_path):
+    exports = read_exports(spark, write_exports(tmp_path, {"a.xls": ["Consommation", "12345"]}))
+    write_exports(tmp_path, {"a.xls": ["Consommation", "1", "2", "3"]})
+    with exports.rows() as rows, pytest.raises(PySparkException, match="changed between two scans"):
+        rows.collect()
+
+
+def test_thousands_of_headers(spark, tmp_path):
+    def wide(tag: str) -> list[str]:
+        extra = "|".join(f"{tag}{number}" for number in range(700))
+        return [f"{extra}|Date|Consommation|Gaz", "7|" * 700 + "2020-01-01|5|2000000"]
+
+    files = {f"grid_final_2020_{tag}.xls": wide(tag) for tag in "abc"}
+    data_dir = write_tables(tmp_path, export_lines=archive(files))
+    chart = export_queries.annual_production_mix(spark, data_dir)
+    assert chart.where("twh > 0").select("source_name", "twh").collect() == [("Gaz", 3)]
+    card = export_queries.export_data_card(spark, data_dir).where("column_name = 'c699'")
+    assert card.select("column_position", "present_count", "missing_count").first() == (2103, 1, 2)
+    assert export_queries.load_exports(spark, data_dir, f"{tmp_path}/out").count() == 3
+    assert len(spark.read.parquet(f"{tmp_path}/out/readings").columns) == 2105
+    assert [row.present_cells for row in stream_export_ingest(spark, data_dir).collect()] == [703] * 3
+
+
+def test_a_delivery_in_another_format(spark, tmp_path):
+    lines = ["Date;Prévu;Œuvre", ";;", "2021-03-01;;9", "2021-03-01;1;4e6", "01/03/2022;ND;x"]
+    (tmp_path / "a.csv").write_text("\n".join(lines), "utf-8")
+    form = ExportFormat(";", "UTF-8", required="Prévu", measures=("Œuvre",), interval_minutes=15)
+    explore(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out", form=form)
+    assert sorted(spark.read.parquet(f"{tmp_path}/out/periods").collect()) == [
+        ("Œuvre", "month", 3, 2, 1, 1.0, 4e6),
+        ("Œuvre", "year", 2021, 1, 1, 1.0, 4e6),
+        ("Œuvre", "year", 2022, 1, 0, 0.0, None),
+    ]
+    previews = spark.read.parquet(f"{tmp_path}/out/previews")
+    assert sorted(previews.select("stage", "row_index", "load_text").collect()) == [
+        ("kept", 1, "1"),
+        ("kept", 2, "ND"),
+        ("loaded", 0, None),
+        ("loaded", 1, "1"),
+        ("loaded", 2, "ND"),
+    ]
+
+
+def test_new_files_are_checked_against_the_saved_card(spark, explored, tmp_path):
+    lines = ["Consommation|Gaz|Neuf", "100|9|x", "800|71", "450|ND", "450|NA", "|-5"]
+    pattern = write_exports(tmp_path / "in", {"new.xls": lines})
+    report = check_files(spark, pattern, str(explored[0] / "data_card.yaml"), str(tmp_path))
+    columns = {row.column_name: row[2:] for row in report.collect()}
+    assert columns["Consommation"] == ("both", 4, 0, 0, 0, 0, True)
+    assert columns["Gaz"] == ("both", 4, 1, 1, 1, 1, False)
+    assert columns["Neuf"] == ("file_only", 4, 3, 0, 0, 0, False)
+    assert columns["Date"] == ("card_only", 4, 4, 0, 0, 0, False)
+
+
+def test_a_series_continues_across_files_and_the_later_file_wins(spark, tmp_path):
+    header = "Date|Heures|Consommation|Gaz"
+    files = {
+        "a.xls": [header, "2019-12-31|12:00|1|5", "2020-01-01|12:00|2|5", "2020-01-01|12:15|9"],
+        "b.xls": [header, "01/01/2020|12:00|3", "2020-01-01|12:00|ND", "2020-01-01|noon|9"],
+        "c.xls": [header, "2020-01-01|12:00|9"],
+    }
+    file_sites = small_table(spark, [("a.xls", 7), ("b.xls", 7)], SCHEMAS["file_sites"])
+    sites = small_table(spark, [(7, "Seven")], "site_id bigint, site_name string")
+    series = import_series(spark, write_exports(tmp_path / "in", files), file_sites, sites, str(tmp_path))
+    shown = series.select("slot", "site_name", "file_count", "load_mw", "gas_mw", "lag_1d_mw")
+    assert sorted(shown.collect()) == [
+        (datetime(2019, 12, 31, 12), "Seven", 1, 1, 5, None),
+        (datetime(2020, 1, 1, 12), "Seven", 2, 3, None, 1),
+    ]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").orderBy("row_index").collect()
+    reasons = ["off_the_half_hour", "load_not_a_number", "bad_slot", "unmapped_file"]
+    assert [row.reason for row in quarantine] == reasons

@@ -11,19 +11,28 @@ import yaml
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.tables import series, write_tables
 from wattloom.jobs.training import train
 from wattloom.models.base import split_in_time
 from wattloom.models.baselines import SeasonalMean
 from wattloom.models.examples import day_ahead_examples, is_training
 from wattloom.models.linear import LeastSquares, YearlyMoments
 from wattloom.models.trees import Boosting, Forest
+from wattloom.models.tuning import Grid
 from wattloom.models.validation import run_trials
 from wattloom.plans import modelling
-from wattloom.plans.modelling_sql import CROSS_VALIDATE_SQL, EXAMPLES, MODEL_SCORES_SQL
+from wattloom.plans.modelling_sql import (
+    CROSS_VALIDATE_SQL,
+    EXAMPLES,
+    MODEL_SCORES_SQL,
+    TUNE_RIDGE_SQL,
+)
+from wattloom.plans.series_sql import BUILD_TRAINING_TABLE_SQL
 from wattloom.plans.shared_sql import READINGS, earlier
 from wattloom.sources.tables import read_table, small_table
 from wattloom.sources.workspace import checkpointed
 
+SMALL_GRID = Grid(depths=(2, 3), tree_counts=(2, 4), learning_rates=(0.1, 0.4))
 DAY_AHEAD_EXAMPLES = f"WITH {EXAMPLES} SELECT site_id, slot, load_mw FROM examples"
 NEXT_SLOT_EXAMPLES = f"""
 WITH {READINGS}
@@ -164,9 +173,75 @@ def test_a_stopped_search_runs_only_the_missing_trials(examples, tmp_path):
 
 
 def test_tuning_marks_the_best_setting_of_each_tree_model(spark, awkward_dir, tmp_path):
-    result = modelling.tune_tree_models(spark, awkward_dir, str(tmp_path)).toPandas()
+    result = modelling.tune_tree_models(spark, awkward_dir, str(tmp_path), SMALL_GRID).toPandas()
     assert result.groupby("model_name").size().to_dict() == {"boosted": 8, "forest": 4}
     assert sorted(result[result.best].cv_rmse) == sorted(result.groupby("model_name").cv_rmse.min())
     trials = [json.loads(path.read_text()) for path in (tmp_path / "trials").glob("*.json")]
     assert len(trials) == result.fold_count.sum() == 36
     assert np.mean([trial["rmse"] for trial in trials]) == pytest.approx(result.cv_rmse.mean())
+
+
+def test_the_default_grid_spans_the_default_models():
+    assert {Boosting(), Forest()} <= set(Grid().tree_models())
+
+
+def test_the_tuned_model_that_validates_best_is_saved(spark, sample_dir, tmp_path):
+    grid = Grid(depths=(2,), tree_counts=(2, 3), learning_rates=(0.3,))
+    result = modelling.select_tuned_model(spark, sample_dir, str(tmp_path), grid).toPandas()
+    models = result.set_index("model_name")
+    folds = pd.read_parquet(tmp_path / "fold_errors").groupby(["model_name", "hyperparameters"])
+    assert np.allclose(models.cv_rmse, folds.rmse.mean().groupby("model_name").min())
+    assert (models.mae < 0.5 * models.baseline_mae).all()
+
+    ridge = run_sql(TUNE_RIDGE_SQL, sample_dir).to_pandas().query("best").iloc[0]
+    assert models.grid_position["ridge"] == ridge.grid_position
+    assert json.loads(models.hyperparameters["ridge"]) == {"penalty": ridge.penalty}
+
+    (winner,) = models.index[models.selected]
+    predictions = pd.read_parquet(tmp_path / "predictions")
+    assert winner == models.cv_rmse.idxmin()
+    assert (predictions.predicted_mw - predictions.load_mw).abs().mean() == pytest.approx(models.mae[winner])
+    for name, row in models.iterrows():
+        card = yaml.safe_load((tmp_path / "cards" / f"{name}.yaml").read_text())
+        assert json.loads(row.hyperparameters).items() <= card["hyperparameters"].items()
+
+
+def test_without_folds_the_first_ridge_setting_is_selected(spark, empty_dir):
+    result = modelling.select_tuned_model(spark, empty_dir)
+    assert result.select("model_name", "grid_position", "cv_rmse", "selected").collect() == [
+        ("boosted", 1, None, False),
+        ("forest", 1, None, False),
+        ("ridge", 1, None, True),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_the_engineered_model_equals_ridge_regression_on_explicit_flags(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    result = modelling.engineered_load_model(spark, data_dir).toPandas()
+    rows = run_sql(BUILD_TRAINING_TABLE_SQL, data_dir).to_pandas().merge(result, "outer")
+    assert len(rows) == len(result) and rows.is_training.equals(rows.slot < "2022")
+
+    categories = ["obs_month", "day_of_week", "half_hour", "cluster_id"]
+    numbers = ["forecast_mw", "lag_1d_mw", "lag_7d_mw", "prev_day_mean_mw"]
+    design = pd.get_dummies(rows[numbers + categories], columns=categories, dtype=float)
+    design["days"] = (rows.slot - pd.Timestamp("2012-01-01")).dt.days
+    seen, loads = design[rows.is_training], rows.load_mw[rows.is_training]
+    scaled = ((design - seen.mean()) / seen.std(ddof=0)).loc[:, seen.nunique() > 1].to_numpy()
+    inputs = scaled[rows.is_training]
+    system = inputs.T @ inputs / len(inputs) + 0.0001 * np.eye(inputs.shape[1])
+    weights = np.linalg.solve(system, inputs.T @ (loads - loads.mean()) / len(inputs))
+    assert np.allclose(rows.predicted_mw, scaled @ weights + loads.mean(), rtol=0, atol=1e-3)
+
+    sites = result.drop_duplicates("site_id").merge(pd.read_parquet(f"{data_dir}/grid_sites.parquet"))
+    sites = sites[sites.latitude.between(-90, 90) & sites.longitude.between(-180, 180)]
+    centres = sites[["centre_latitude", "centre_longitude"]].to_numpy()
+    distances = np.linalg.norm(sites[["latitude", "longitude"]].to_numpy()[:, None] - centres, axis=2)
+    assert np.allclose(distances.diagonal(), distances.min(axis=1))
+
+
+def test_the_engineered_model_without_training_rows_or_centres(spark, tmp_path):
+    rows = series(datetime(2023, 1, 1), [5.0], day_ahead_mw=4.0)
+    sites = [{"site_id": 1, "latitude": 45.0, "longitude": 3.0}]
+    data_dir = write_tables(tmp_path, grid_readings=rows, grid_sites=sites)
+    assert modelling.engineered_load_model(spark, data_dir).first()[2:] == (False, 5.0, *[None] * 4)

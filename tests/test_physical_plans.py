@@ -54,3 +54,9 @@ def test_one_scan_without_python_or_a_cartesian_product(spark, tiny_dir, query):
     plan = plan_of(query(spark, tiny_dir))
     assert nodes(plan, "Scan parquet") == 1
     assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan)
+
+
+def test_distinct_counts_are_one_wide_aggregate(spark, tiny_dir):
+    plan = plan_of(estimates.approx_column_profile(spark, tiny_dir))
+    assert "partial_hll_sketch_agg" in plan and "explode" not in plan
+    assert nodes(plan, "Exchange") == 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, plan_of
 from wattloom.operators import windows
-from wattloom.operators.joins import lookup
+from wattloom.operators.joins import balanced_join, lookup
 from wattloom.operators.quantiles import exact_quantiles
 from wattloom.session import temporary_settings
 from wattloom.sources.tables import small_table
@@ -97,3 +97,14 @@ def test_salted_lookup_spreads_the_hot_key(spark, skewed):
 def test_lookup_broadcasts_a_table_that_is_small(spark, skewed):
     table = small_table(spark, [(0, "hot")], "key int, name string")
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, table, ["key"]))
+
+
+def test_the_pairs_of_a_hot_key_are_spread_over_the_tasks(spark):
+    key = F.greatest(F.col("id") - 1_999, F.lit(0)).alias("key")
+    left, right = (spark.range(202_000).select(key, F.col("id").alias(name)) for name in "ab")
+    pairs = balanced_join(left, right, ["key"])
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("a") * F.col("b")))
+    _, sizes, checksums = zip(*tasks.collect())
+    assert sum(sizes) == 2_000 * 2_000 + 200_000
+    assert sum(checksums) == sum(range(2_000)) ** 2 + sum(n * n for n in range(2_000, 202_000))
+    assert max(sizes) < 0.3 * sum(sizes)

@@ -13,7 +13,7 @@ from wattloom.models.linear import LinearModel
 from wattloom.plans import streams, streams_sql
 from wattloom.session import temporary_settings
 from wattloom.sources.tables import SCHEMAS
-from wattloom.streaming.base import StreamJob
+from wattloom.streaming.base import STATE_PARTITIONS_SETTING, StreamJob
 from wattloom.streaming.ingest import ExportIngest, watch_exports
 from wattloom.streaming.monitors import HourlyLoad, ModelScoring
 from wattloom.streaming.pairs import RevisionPairs
@@ -76,9 +76,10 @@ def test_a_late_message_joins_the_runs_on_both_sides(spark, tmp_path):
     assert job.result().collect() == [(1, NOON, NOON + 4 * HALF_HOUR, 3, 9.0)]
 
 
-def test_a_replaced_version_leaves_no_rounding_error(spark, tmp_path):
+@pytest.mark.parametrize("spike", [1e15, 3.4e38])
+def test_a_replaced_version_leaves_no_rounding_error(spark, tmp_path, spike):
     job, slots = AnnualEnergy(spark, str(tmp_path)), [NOON, NOON + HALF_HOUR]
-    deliver(job, [update(1, slots[0], 5.0, gas_mw=0.1), update(2, slots[1], 5.0, gas_mw=1e15)])
+    deliver(job, [update(1, slots[0], 5.0, gas_mw=0.1), update(2, slots[1], 5.0, gas_mw=spike)])
     deliver(job, [update(3, slots[1], 5.0, "définitif")])
     assert job.result().select("slot_count", "final_count", "gas_twh").collect() == [
         (2, 1, 0.1 * 0.5 / 1e6)
@@ -104,12 +105,14 @@ def test_each_pair_of_a_busy_slot_is_found_once(spark, tmp_path):
     assert_matches_sql(pairs, streams_sql.STREAM_REVISION_PAIRS_SQL, data_dir)
 
 
-def test_a_horizon_ignores_slots_far_behind_the_newest(spark, tmp_path):
-    job, later = HourlyLoad(spark, str(tmp_path), horizon="10 days"), NOON + timedelta(days=30)
-    deliver(job, [update(1, NOON, 5.0), update(2, later, 5.0)])
+def test_a_message_counts_however_far_it_is_behind_the_newest(spark, tmp_path):
+    job, later = HourlyLoad(spark, str(tmp_path)), NOON + timedelta(days=3000)
+    with temporary_settings(spark, {STATE_PARTITIONS_SETTING: "1"}):
+        deliver(job, [update(1, NOON, 5.0), update(2, later, 5.0)])
     deliver(job, [update(3, NOON, 7.0), update(4, later, 7.0)])
     hours = job.result().select("hour_start", "mean_load_mw")
-    assert sorted(hours.collect()) == [(NOON, 5.0), (later, 6.0)]
+    assert sorted(hours.collect()) == [(NOON, 6.0), (later, 6.0)]
+    assert [path.name for path in tmp_path.glob("progress/hours/state/0/[0-9]*")] == ["0"]
 
 
 def test_copies_of_one_message_are_thinned_out_before_the_shuffle(spark, tmp_path):
@@ -132,13 +135,12 @@ def test_side_tables(spark, tmp_path):
     assert latest.quarantine.read().select("update_id", "reason").collect() == [(3, "no_load")]
 
 
-def test_a_table_of_many_files_is_streamed_without_a_copy(spark, awkward_dir, tmp_path):
+def test_a_table_of_many_files_is_streamed_in_several_batches(spark, awkward_dir, tmp_path):
     feed = spark.read.parquet(f"{awkward_dir}/reading_updates.parquet")
     feed.repartition(3).write.parquet(f"{tmp_path}/reading_updates.parquet")
     result = streams.stream_forecast_error(spark, str(tmp_path), f"{tmp_path}/out")
     assert_matches_sql(result, streams_sql.STREAM_FORECAST_ERROR_SQL, str(tmp_path))
     assert len(list(tmp_path.glob("out/windows/version=*"))) == 3
-    assert not (tmp_path / "out" / "inbox").exists()
 
 
 def test_a_stopped_replay_goes_on_with_the_pending_waves(spark, awkward_dir, tmp_path, monkeypatch):

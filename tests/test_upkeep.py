@@ -8,7 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.tables import HALF_HOUR, reading, update, write_tables
+from wattloom.jobs.upkeep import ReadingStore
 from wattloom.plans.revisions import merge_revisions, refresh_daily_energy
+from wattloom.sources import files
 from wattloom.sources.tables import small_table
 from wattloom.sources.versioned import UpsertTable
 
@@ -73,6 +75,19 @@ def test_lookups_find_scattered_days(spark, table):
     assert content(table.rows_for(wanted)) == {number: number for number in numbers if number < 200}
 
 
+def test_a_one_day_batch_opens_one_month_and_lists_no_history(spark, table, monkeypatch):
+    for version in range(3):
+        commit(table, version, {number: version for number in range(6)})
+    listed, matching = [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *call: listed.append(call[1]) or matching(*call))
+
+    found = table.rows_for(small_table(spark, [(day(1),)], "obs_day date"))
+    commit(table, 3, {1: 3})
+    assert content(found) == {1: 2}
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"month=2000-02-01"}
+    assert listed == [f"{table.folder(3)}/month=*"]
+
+
 def test_merging_the_same_updates_again_changes_nothing(spark, tmp_path):
     later = NOON + HALF_HOUR
     data_dir = write_tables(
@@ -107,3 +122,16 @@ def test_a_refresh_writes_only_the_touched_days(spark, tmp_path):
     assert first == again
     assert first[0] == (1, NOON.date(), 1, 2.0, 0.0, 5.0, True)
     assert spark.read.parquet(str(tmp_path / "out" / "daily" / "version=1")).count() == 1
+
+
+def test_a_refresh_that_stopped_halfway_is_completed(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    data_dir = write_tables(tmp_path, reading_updates=[update(1, NOON, 10.0)])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(ReadingStore, "commit", stop)
+        refresh_daily_energy(spark, data_dir, f"{tmp_path}/out")
+    write_tables(tmp_path, reading_updates=[update(1, NOON, 10.0), update(2, NOON + HALF_HOUR, 4.0)])
+    days = refresh_daily_energy(spark, data_dir, f"{tmp_path}/out")
+    assert days.collect() == [(1, NOON.date(), 2, 7.0, 0.0, 7.0, False)]
