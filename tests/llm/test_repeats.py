@@ -71,6 +71,13 @@ def test_planted_repeats_at_the_minimum_length(spark):
     assert [len(text) for text in kept[:9]] == [2, 2, 201, 201, 100, 200, 250, 200, 0]
 
 
+def test_repeats_are_found_anywhere_in_a_very_long_text(spark):
+    text = prose(7, 100_000)
+    texts = [text, *(text[at : at + 200] for at in (2**18 - 1, 2**19, len(text) - 200))]
+    kept = column_of(with_kept_bytes(documents(spark, texts)), "kept")
+    assert kept == kept_bytes(texts, 200) and len(kept[0]) == len(text) - 600
+
+
 def test_crowded_passages_are_split_without_losing_a_repeat(spark):
     chance, passage = random.Random(5), prose(5, 40)
 

@@ -24,20 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.cells import column
 from wattloom.llm.arrays import Ragged, opens_run, rolling_hashes, slices_within
 from wattloom.llm.burrows_wheeler import repeated_starts
-from wattloom.llm.frames import (
-    column,
-    digest,
-    map_blocks,
-    text_bytes,
-    with_computed,
-    with_looked_up,
-)
+from wattloom.llm.frames import digest, map_blocks, text_bytes, with_computed, with_looked_up
 from wattloom.operators.joins import lookup, unused_name
 from wattloom.sources.workspace import staged
 
 _SPANS = "array<struct<start: int, stop: int>>"
+_RUNS = "anchor long, key binary, start int, size int, uses int"
+_SLICE_BYTES = 2**18
 
 
 class _Routing(NamedTuple):
@@ -106,7 +102,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", **options) -> DataFrame:
 def _repeated_windows(
     texts: DataFrame, min_bytes: int, shard_bytes: int, routings: Sequence[_Routing]
 ) -> DataFrame:
-    """For texts (data, key, copies), the runs (key, start, stop) at which repeated windows start."""
+    """For texts (data, key, copies), the runs (key, start, stop) where repeated windows start."""
     excerpts = staged(_excerpts(texts, min_bytes, routings[0]))
     distinct = staged(
         excerpts.groupBy("home", "excerpt", "data").agg(F.sum("copies").alias("copies"))
@@ -135,8 +131,15 @@ def _repeated_windows(
 
 def _excerpts(texts: DataFrame, min_bytes: int, routing: _Routing) -> DataFrame:
     """Cut out every run of windows that may repeat, with its ``home`` and ``offset``."""
-    find = partial(_anchor_runs, min_bytes=min_bytes, anchor_bytes=routing.anchor_bytes)
-    runs = staged(map_blocks(texts, find, "anchor long, key binary, start int, size int, uses int"))
+    find = partial(_anchor_runs, min_bytes, routing.anchor_bytes)
+    # Slices that overlap by a window bound the memory that a long text takes.
+    last_start = F.length("data") - min_bytes
+    slices = (
+        texts.where(last_start >= 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), last_start, F.lit(_SLICE_BYTES))))
+        .withColumn("data", F.substring("data", F.col("offset") + 1, _SLICE_BYTES + min_bytes - 1))
+    )
+    runs = staged(map_blocks(slices, find, _RUNS))
     # Places are ordered by text first, so all anchors that two texts share elect the same text.
     stretch = F.floor(F.col("start") / routing.home_bytes)
     place = F.shiftright(F.xxhash64("key"), 1) + stretch
@@ -168,7 +171,12 @@ def _merged(runs: DataFrame, *keys: str) -> DataFrame:
 
 
 def _anchor_runs(
-    data: pa.Array, keys: pa.Array, copies: pa.Array, min_bytes: int, anchor_bytes: int
+    min_bytes: int,
+    anchor_bytes: int,
+    data: pa.Array,
+    keys: pa.Array,
+    copies: pa.Array,
+    offsets: pa.Array,
 ) -> tuple:
     """The runs of windows with one anchor, and whether a run uses its anchor once or more."""
     texts = Ragged.of_bytes(data)
@@ -192,7 +200,8 @@ def _anchor_runs(
     seen = reach.take(np.arange(0, 2 * len(starts), 2))
     uses = seen.holding(seen.values == np.repeat(least[starts], seen.sizes)).reduce(dtype=np.int32)
     uses = np.minimum(uses * copies.to_numpy()[owners], 2)
-    return least[starts], keys.take(owners), starts - texts.bounds[owners], stops - starts, uses
+    in_text = starts - texts.bounds[owners] + offsets.to_numpy()[owners]
+    return least[starts], keys.take(owners), in_text, stops - starts, uses
 
 
 def _search_shards(
