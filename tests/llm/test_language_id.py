@@ -38,6 +38,15 @@ def test_languages_that_cannot_be_told_apart_get_low_scores(spark):
     assert sum(column_of(unseen, "rejected")) >= 36
 
 
+def test_some_wrong_labels_do_not_get_clean_texts_rejected(spark):
+    languages = ["aa", "bb"] * 400
+    labels = [languages[i - (i % 23 == 0)] for i in range(800)]
+    rows = [(i, prose(i, 30, languages[i]), labels[i], "web") for i in range(800)]
+    noisy = fit(table(spark, rows))
+    unseen = documents(spark, [prose(i + 1000, 100, languages[i]) for i in range(40)])
+    assert drop_rejected(unseen, noisy).count() == 40
+
+
 def test_partitions_change_neither_the_model_nor_a_score(spark, training, model):
     assert (fit(training.repartition(3), max_examples=90).embeddings == model.embeddings).all()
     docs = documents(spark, ["ka", "sch", "ka", "жи", "ka"]).coalesce(1)

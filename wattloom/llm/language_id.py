@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.cells import column
 from wattloom.llm.arrays import Ragged, uniform
-from wattloom.llm.frames import column, map_blocks, text_bytes, with_computed
+from wattloom.llm.frames import map_blocks, text_bytes, with_computed
 from wattloom.llm.words import SPACE, between, is_wordlike, lower_case
 from wattloom.operators.joins import lookup
 
@@ -32,6 +33,8 @@ _BATCH = 32
 _LEAST_STEPS = 1_500
 _EPOCHS = 3
 _EMBEDDING_RATE, _OUTPUT_RATE = 4.0, 0.1
+# Wrong labels can put a precision out of reach. Chasing it may cost this share of right answers.
+_MOST_LOST = 0.02
 
 
 @dataclass(frozen=True)
@@ -198,10 +201,11 @@ def _calibrated(
     scale = float(max(np.geomspace(0.25, 2, 25), key=log_likelihood))
     chances = _softmax(logits * scale)
     order = np.argsort(-chances.max(axis=1))
-    right = np.cumsum(chances.argmax(axis=1)[order] == labels[order])
-    precise = right >= precision * np.arange(1, len(labels) + 1)
-    lowest = chances[order[precise][-1]].max() if precise.any() and not precise[-1] else 0.0
-    threshold = max(model.threshold, min(float(lowest), precision))
+    scores, right = chances.max(axis=1)[order], (chances.argmax(axis=1) == labels)[order]
+    precise = np.cumsum(right) >= precision * np.arange(1, len(labels) + 1)
+    needed = 0.0 if precise[-1] else scores[precise].min(initial=1.0)
+    affordable = np.quantile(scores[right], _MOST_LOST) if right.any() else 1.0
+    threshold = max(model.threshold, float(min(needed, affordable)))
     return replace(model, output=model.output * scale, threshold=threshold)
 
 
