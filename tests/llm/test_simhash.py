@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from tests.llm import corpus
-from tests.llm.corpus import column_of, documents, lowest_linked, prose, table, words_of
+from tests.llm.corpus import documents, lowest_linked, prose, table, words_of
 from wattloom.llm.components import components
 from wattloom.llm.hamming import allocate_thresholds, choose_parts, hamming_links
 from wattloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -38,8 +38,11 @@ def test_groups_of_copies_and_near_copies(spark):
     assert len({row.component_id for row in groups}) < len(set(expected))
 
 
-@pytest.mark.parametrize(("distance", "bucket_limit"), [(2, 2_048), (2, 5), (3, 40), (0, 5)])
-def test_links_connect_what_all_pairs_would(spark, distance, bucket_limit):
+@pytest.mark.parametrize(
+    ("distance", "bucket_limit", "least_bits"),
+    [(2, 2_048, 1), (2, 5, 1), (3, 40, 1), (0, 5, 1), (2, 2_048, 32), (3, 40, 32)],
+)
+def test_links_connect_what_all_pairs_would(spark, distance, bucket_limit, least_bits):
     chance = random.Random(distance)
     values = [chance.getrandbits(64) for _ in range(12)]
     while len(values) < 400:
@@ -47,7 +50,7 @@ def test_links_connect_what_all_pairs_would(spark, distance, bucket_limit):
         values.append(chance.choice(values) ^ sum(1 << bit for bit in flipped))
     values = sorted({value - 2**63 for value in values})
     rows = table(spark, [(value,) for value in values], "value long")
-    links = hamming_links(rows, distance, bucket_limit).distinct().collect()
+    links = hamming_links(rows, distance, bucket_limit, least_bits).distinct().collect()
     found = lowest_linked(len(values), (tuple(map(values.index, link)) for link in links))
     assert found == groups_within(values, distance)
 

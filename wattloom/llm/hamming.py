@@ -53,13 +53,16 @@ class Part:
         return cells
 
 
-def hamming_links(values: DataFrame, distance: int, bucket_limit: int = 2_048) -> DataFrame:
+def hamming_links(
+    values: DataFrame, distance: int, bucket_limit: int = 2_048, least_bits: int = 1
+) -> DataFrame:
     """Links (node, other) that connect the same values as all pairs within ``distance`` bits do.
 
     ``values`` has one column of distinct longs, ``value``, and is read several times. Each task
-    reduces the pairs that it verifies to a spanning forest.
+    reduces the pairs that it verifies to a spanning forest. Neither ``bucket_limit`` nor the
+    ``least_bits`` of a part change what is connected.
     """
-    parts = choose_parts(values, distance)
+    parts = choose_parts(values, distance, least_bits)
     entries = staged(_entries(values, parts, _estimate_costs(values, parts), distance))
     sizes = entries.groupBy("bucket").count()
     flagged = lookup(entries, sizes.where(F.col("count") > bucket_limit), ["bucket"], "left")
@@ -68,7 +71,7 @@ def hamming_links(values: DataFrame, distance: int, bucket_limit: int = 2_048) -
     return _verify(calm.unionByName(_halfway_entries(crowd, distance)), distance)
 
 
-def choose_parts(values: DataFrame, distance: int) -> list[Part]:
+def choose_parts(values: DataFrame, distance: int, least_bits: int = 1) -> list[Part]:
     """Group correlated bits, in parts wide enough to tell the values apart."""
 
     def products(blocks: Iterator[list[pa.Array]]) -> np.ndarray:
@@ -85,7 +88,8 @@ def choose_parts(values: DataFrame, distance: int) -> list[Part]:
     closeness = np.abs(covariance) / np.outer(spread, spread)
     np.fill_diagonal(closeness, 0)
 
-    wanted = min(distance + 1, max(64 // int(count).bit_length(), distance // 2 + 1))
+    fitting = 64 // max(int(count).bit_length(), least_bits)
+    wanted = min(distance + 1, max(fitting, distance // 2 + 1))
     free, parts = list(range(64)), []
     for left in range(wanted, 0, -1):
         width, chosen = len(free) // left, []
