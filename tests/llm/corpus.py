@@ -27,7 +27,8 @@ CLASHING_NAMES = (
 def prose(seed: int, words: int, language: str = "aa") -> str:
     chance = random.Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def words_of(text: str | None) -> list[str]:

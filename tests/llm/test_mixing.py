@@ -58,7 +58,8 @@ def test_the_seed_alone_decides_which_rows_are_repeated(spark):
 def test_weights_follow_code_points_with_null_last(spark):
     names = ["é", None, "b", "B", "", "b"]
     docs = table(spark, [(0, "x", "aa", name) for name in names])
-    assert dict(cyclic_weights(docs, (1, 2, 3)).collect()) == {"": 1, "B": 2, "b": 3, "é": 1, None: 2}
+    weights = dict(cyclic_weights(docs, (1, 2, 3)).collect())
+    assert weights == {"": 1, "B": 2, "b": 3, "é": 1, None: 2}
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -63,7 +63,8 @@ def test_odd_rows_copies_and_ties(spark):
     rows += [(key, [1.0, 0.0]) for key in range(12, 500)] + [(500, [-1e30, 2.0])]
     vectors = table(spark, rows, SCHEMA).withColumns({"id": F.lit(0), "point": F.lit("mine")})
     found = nearest(build_index(vectors), vectors.where("vec_id < 13 OR vec_id = 500"), 3)
-    neighbours = found.groupBy("query_id").agg(F.sort_array(F.collect_list(F.array("rank", "vec_id"))))
+    in_order = F.sort_array(F.collect_list(F.array("rank", "vec_id")))
+    neighbours = found.groupBy("query_id").agg(in_order)
     assert {query: [key for _, key in ranked] for query, ranked in neighbours.collect()} == {
         10: [11, 12, 13],
         11: [10, 12, 13],

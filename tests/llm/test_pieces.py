@@ -68,7 +68,8 @@ def test_only_the_seed_and_the_key_decide_the_draw(spark, model):
 
 def test_ids_that_spell_nothing_are_skipped(spark, model):
     letter = int(model.byte_ids[ord("x")])
-    rows = corpus.table(spark, [(0, [1, None, letter, -4, 99_999, 2])], "doc_id int, ids array<int>")
+    ids = [1, None, letter, -4, 99_999, 2]
+    rows = corpus.table(spark, [(0, ids)], "doc_id int, ids array<int>")
     assert column_of(decode(rows, model, "ids"), "decoded") == ["x"]
 
 

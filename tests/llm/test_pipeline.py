@@ -20,7 +20,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = {key: prose(key, 100, "aa" if key % 2 else "bb") for key in range(20)}
     planted = {1: f"{texts[1]}<{passage}", 3: f"{texts[3]}[{passage}", 20: texts[5], 21: "12 34"}
     rows = [
-        (key, text, "bb" if key % 2 == 0 and key < 20 else "aa", "rare" if key in (1, 3) else "common")
+        (key, text, "bb" if key in range(0, 20, 2) else "aa", "rare" if key in (1, 3) else "main")
         for key, text in (texts | planted).items()
     ]
     with_length(table(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")

@@ -44,7 +44,8 @@ def test_language_model_scores(spark, tiny_dir, tmp_path):
 
 def test_source_mixture(spark, tiny_dir):
     result = queries.source_mixture(spark, tiny_dir)
-    assert_matches_sql(result.drop("taken", "repetitions"), queries_sql.SOURCE_TARGETS_SQL, tiny_dir)
+    targets = result.drop("taken", "repetitions")
+    assert_matches_sql(targets, queries_sql.SOURCE_TARGETS_SQL, tiny_dir)
     sources = result.toPandas().merge(stored(tiny_dir, "documents")).groupby("source")
     assert ((sources.taken.sum() - sources.target.max()).abs() <= sources["size"].max() / 2).all()
     assert sources.repetitions.max().max() <= 3

@@ -54,7 +54,8 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     first, last = "zzork grobbles zzork", "Grobblex… zzork zzork"
     text = f"é {first} {prose(3, 20_000)} {last}"
     (row,) = toxicity.score(documents(spark, [text]), model).collect()
-    assert [text.encode()[found.start : found.stop].decode() for found in row.passages] == [first, last]
+    quoted = [text.encode()[found.start : found.stop].decode() for found in row.passages]
+    assert quoted == [first, last]
     assert row.score > 0.5
 
 

@@ -48,7 +48,7 @@ def build(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
         distant = np.broadcast_to(entries[:8], (len(new), min(size, 8)))
         kept = robust_prune(points, new, np.hstack((proposed, distant)), settings)
         edges[new, : settings.degree] = kept
-        _link_back(points, edges, new, kept, settings)
+        _link_back(points, edges, new, settings)
         size += len(new)
     return edges
 
@@ -99,9 +99,10 @@ def _squares(vectors: np.ndarray) -> np.ndarray:
 
 
 def _link_back(
-    points: np.ndarray, edges: np.ndarray, new: np.ndarray, kept: np.ndarray, settings: GraphSettings
+    points: np.ndarray, edges: np.ndarray, new: np.ndarray, settings: GraphSettings
 ) -> None:
     """Add the reverse of every new edge, and prune the nodes that have no room for theirs."""
+    kept = edges[new]
     rows, places = np.nonzero(kept >= 0)
     order = np.argsort(kept[rows, places], kind="stable")
     targets, counts = np.unique(kept[rows, places], return_counts=True)

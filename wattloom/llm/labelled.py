@@ -5,8 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.cells import column
 from wattloom.llm.arrays import Ragged, ranges, rolling_hashes
-from wattloom.llm.frames import column, text_bytes, with_computed
+from wattloom.llm.frames import text_bytes, with_computed
 from wattloom.sources.workspace import staged
 
 _SHINGLE_BYTES = 24
@@ -19,7 +20,7 @@ def labelled_sample(
 
     Labels other than 0 and 1, null keys and keys without a document are ignored. A key with both
     labels has label 1. Of texts with the same least shingle hash, which are mostly copies or near
-    copies, one stays with their majority label: a large group would otherwise be all that is learned.
+    copies, one stays with their majority label, or a large group would be all that is learned.
     """
     texts = docs.select(column(key).alias("key"), text_bytes(text).alias("data"))
     given = labels.where(column(label).isin(0, 1)).groupBy(column(key).alias("key"))

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.cells import column
 from wattloom.llm.arrays import Ragged, bounds_of, ranges
-from wattloom.llm.frames import arrow_schema, column, digest
+from wattloom.llm.frames import arrow_schema, digest
 from wattloom.llm.graph import GraphSettings, build, search
 from wattloom.sources.workspace import staged
 

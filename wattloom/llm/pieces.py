@@ -22,8 +22,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.cells import column
 from wattloom.llm.arrays import Ragged, bounds_of, ranges, uniform
-from wattloom.llm.frames import column, with_computed
+from wattloom.llm.frames import with_computed
 from wattloom.llm.words import SPACE
 
 DEFAULT_MODEL = "piece_bpe_32k.model"

@@ -173,5 +173,6 @@ def _triples(words: Ragged) -> Ragged:
 def _repetition(items: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """How many of each text's items repeat an earlier one, and the count of its commonest item."""
     firsts = np.flatnonzero(opens_run(np.sort(items.owners() << 32 | items.values)))
-    counts = Ragged(np.diff(firsts, append=len(items.values)), np.searchsorted(firsts, items.bounds))
+    lengths = np.diff(firsts, append=len(items.values))
+    counts = Ragged(lengths, np.searchsorted(firsts, items.bounds))
     return items.sizes - counts.sizes, counts.reduce(np.maximum)

@@ -12,9 +12,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.cells import column
 from wattloom.llm.arrays import Ragged, bounds_of, ranges
 from wattloom.llm.components import components
-from wattloom.llm.frames import column, digest, text_bytes, with_computed, with_looked_up
+from wattloom.llm.frames import digest, text_bytes, with_computed, with_looked_up
 from wattloom.llm.hamming import bits_of, hamming_links
 from wattloom.llm.words import SPACE, Words
 from wattloom.operators.joins import lookup, unused_name

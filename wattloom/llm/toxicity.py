@@ -84,7 +84,7 @@ def fit(
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add the probability ``score`` that a text is toxic, its significant ``passages``, ``n_words``.
+    """Add ``n_words``, the significant ``passages`` and the probability ``score`` of toxicity.
 
     A passage has its ``log_odds`` and a range of UTF-8 bytes, from ``start`` to before ``stop``.
     Null and empty texts have no passage and the score of any text without evidence. Long texts are
