@@ -235,7 +235,8 @@ def test_thousands_of_headers(spark, tmp_path):
     assert card.select("column_position", "present_count", "missing_count").first() == (2103, 1, 2)
     assert export_queries.load_exports(spark, data_dir, f"{tmp_path}/out").count() == 3
     assert len(spark.read.parquet(f"{tmp_path}/out/readings").columns) == 2105
-    assert [row.present_cells for row in stream_export_ingest(spark, data_dir).collect()] == [703] * 3
+    ingested = stream_export_ingest(spark, data_dir).collect()
+    assert [row.present_cells for row in ingested] == [703] * 3
 
 
 def test_a_delivery_in_another_format(spark, tmp_path):
@@ -278,7 +279,8 @@ def test_a_series_continues_across_files_and_the_later_file_wins(spark, tmp_path
     }
     file_sites = small_table(spark, [("a.xls", 7), ("b.xls", 7)], SCHEMAS["file_sites"])
     sites = small_table(spark, [(7, "Seven")], "site_id bigint, site_name string")
-    series = import_series(spark, write_exports(tmp_path / "in", files), file_sites, sites, str(tmp_path))
+    pattern = write_exports(tmp_path / "in", files)
+    series = import_series(spark, pattern, file_sites, sites, str(tmp_path))
     shown = series.select("slot", "site_name", "file_count", "load_mw", "gas_mw", "lag_1d_mw")
     assert sorted(shown.collect()) == [
         (datetime(2019, 12, 31, 12), "Seven", 1, 1, 5, None),

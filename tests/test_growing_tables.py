@@ -15,7 +15,8 @@ from wattloom.plans.streams import stream_model_scoring
 
 NOON = datetime(2020, 6, 1, 12)
 LATER = datetime(2023, 1, 31, 23)
-JOBS = ["merge_revisions", "refresh_daily_energy", *(name for name in QUERIES if name.startswith("stream_"))]
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
+JOBS = ["merge_revisions", "refresh_daily_energy", *STREAMS]
 
 FORECASTS = {"day_ahead_mw": 9.0, "same_day_mw": 8.0}
 TRAINING = [
@@ -38,8 +39,9 @@ UPDATES = [
 def add_files(folder: Path, step: int) -> None:
     """One more file for each table."""
     lines = ["Date|Consommation|Gaz", f"2020-01-0{step + 1}|5|{step}"]
+    numbered = enumerate(READINGS[step], 10 * step)
     tables = {
-        "grid_readings": [{"reading_id": 10 * step + i, **row} for i, row in enumerate(READINGS[step])],
+        "grid_readings": [{"reading_id": number, **row} for number, row in numbered],
         "reading_updates": UPDATES[step],
         "export_lines": archive({f"grid_final_2020_{step}.xls": lines}),
     }
@@ -89,7 +91,8 @@ def test_a_resumed_scoring_job_keeps_its_model(spark, tmp_path):
 def test_yearly_profiles_take_in_stray_rows_and_count_none_twice(spark, tmp_path):
     year, stray = series(NOON, [1.0] * 100), reading(datetime(2020, 12, 31), 203.0)
     next_year = [stray, reading(datetime(2021, 1, 1), 105.0)]
-    for folder, rows in (("old", year[:60]), ("old", year), ("new", next_year), ("copy", next_year)):
+    deliveries = [("old", year[:60]), ("old", year), ("new", next_year), ("copy", next_year)]
+    for folder, rows in deliveries:
         data_dir = write_tables(tmp_path / folder, grid_readings=rows)
         profiles = merged_yearly_profiles(spark, data_dir, f"{tmp_path}/out")
     loads = profiles.where(F.col("column_name") == "load_mw")

@@ -200,7 +200,8 @@ def test_the_tuned_model_that_validates_best_is_saved(spark, sample_dir, tmp_pat
     (winner,) = models.index[models.selected]
     predictions = pd.read_parquet(tmp_path / "predictions")
     assert winner == models.cv_rmse.idxmin()
-    assert (predictions.predicted_mw - predictions.load_mw).abs().mean() == pytest.approx(models.mae[winner])
+    errors = predictions.predicted_mw - predictions.load_mw
+    assert errors.abs().mean() == pytest.approx(models.mae[winner])
     for name, row in models.iterrows():
         card = yaml.safe_load((tmp_path / "cards" / f"{name}.yaml").read_text())
         assert json.loads(row.hyperparameters).items() <= card["hyperparameters"].items()
@@ -233,10 +234,12 @@ def test_the_engineered_model_equals_ridge_regression_on_explicit_flags(spark, r
     weights = np.linalg.solve(system, inputs.T @ (loads - loads.mean()) / len(inputs))
     assert np.allclose(rows.predicted_mw, scaled @ weights + loads.mean(), rtol=0, atol=1e-3)
 
-    sites = result.drop_duplicates("site_id").merge(pd.read_parquet(f"{data_dir}/grid_sites.parquet"))
+    register = pd.read_parquet(f"{data_dir}/grid_sites.parquet")
+    sites = result.drop_duplicates("site_id").merge(register)
     sites = sites[sites.latitude.between(-90, 90) & sites.longitude.between(-180, 180)]
     centres = sites[["centre_latitude", "centre_longitude"]].to_numpy()
-    distances = np.linalg.norm(sites[["latitude", "longitude"]].to_numpy()[:, None] - centres, axis=2)
+    positions = sites[["latitude", "longitude"]].to_numpy()
+    distances = np.linalg.norm(positions[:, None] - centres, axis=2)
     assert np.allclose(distances.diagonal(), distances.min(axis=1))
 
 

@@ -51,15 +51,17 @@ def test_a_study_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
 
 def test_a_study_takes_a_site_for_each_file_and_tuned_settings(spark, tmp_path):
     rows = export(2021)[1:]
-    pattern = write_exports(tmp_path, {"a.xls": [HEADER, *rows[:48]], "b.xls": [HEADER, *rows[48:]]})
+    files = {"a.xls": [HEADER, *rows[:48]], "b.xls": [HEADER, *rows[48:]]}
+    pattern, tuned = write_exports(tmp_path, files), [Ridge(penalty=0.1)]
     sites = small_table(spark, [("a.xls", 7), ("b.xls", 7)], SCHEMAS["file_sites"])
-    study.run_study(spark, pattern, str(tmp_path), candidates=[Ridge(penalty=0.1)], file_sites=sites)
+    study.run_study(spark, pattern, str(tmp_path), candidates=tuned, file_sites=sites)
 
     table = sorted(read_training_table(spark, f"{tmp_path}/transformation").collect())
     assert (table[48].site_id, table[48].lag_1d_mw) == (7, table[0].load_mw)
     card = yaml.safe_load((tmp_path / "training" / "model_card.yaml").read_text())
     assert card["hyperparameters"]["penalty"] == 0.1
-    assert set(table[0].asDict()) - set(card["hyperparameters"]["features"]) == {"site_id", "slot", "load_mw"}
+    unused = set(table[0].asDict()) - set(card["hyperparameters"]["features"])
+    assert unused == {"site_id", "slot", "load_mw"}
 
 
 def test_a_stage_runs_again_when_its_inputs_change_or_it_was_cut_short(spark, tmp_path):
@@ -100,5 +102,6 @@ def test_exploring_from_the_command_line_needs_no_yaml_library(spark, tmp_path,
     card = yaml.safe_load((tmp_path / "data_card.yaml").read_text("utf-8"))
     assert (card["period"], card["data"]["instance_count"]) == ("été 2020", 144)
 
-    cli.main(["check", "--files", pattern, "--card", f"{tmp_path}/data_card.yaml", "--output", str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/report").select("passed").distinct().collect() == [(True,)]
+    saved = f"{tmp_path}/data_card.yaml"
+    cli.main(["check", "--files", pattern, "--card", saved, "--output", str(tmp_path)])
+    assert {row.passed for row in spark.read.parquet(f"{tmp_path}/report").collect()} == {True}

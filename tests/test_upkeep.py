@@ -132,6 +132,7 @@ def test_a_refresh_that_stopped_halfway_is_completed(spark, tmp_path, monkeypatc
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(ReadingStore, "commit", stop)
         refresh_daily_energy(spark, data_dir, f"{tmp_path}/out")
-    write_tables(tmp_path, reading_updates=[update(1, NOON, 10.0), update(2, NOON + HALF_HOUR, 4.0)])
+    grown = [update(1, NOON, 10.0), update(2, NOON + HALF_HOUR, 4.0)]
+    write_tables(tmp_path, reading_updates=grown)
     days = refresh_daily_energy(spark, data_dir, f"{tmp_path}/out")
     assert days.collect() == [(1, NOON.date(), 2, 7.0, 0.0, 7.0, False)]

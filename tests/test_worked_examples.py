@@ -206,7 +206,8 @@ def test_a_trend_weighs_days_alike(answer):
 
 def test_coverage_and_ramps(answer):
     rows = series(MONDAY, [10.0, 14.0, *[1.0] * 46, 20.0, 12.0, *[None] * 9, 1.0])
-    assert answer("site_coverage", grid_readings=rows) == [(1, 2020, MONDAY, slot(59), 51, 0.85, 2, 1)]
+    coverage = answer("site_coverage", grid_readings=rows)
+    assert coverage == [(1, 2020, MONDAY, slot(59), 51, 0.85, 2, 1)]
     ramps = answer("load_ramps", where="half_hour = 1", grid_readings=rows)
     assert ramps == [("summer", 1, 2, -2, 6, -8, 4)]
 
@@ -217,7 +218,7 @@ def test_the_residual_load_is_that_of_the_whole_area(answer):
 
 
 def test_a_less_mature_update_never_takes_effect(answer):
-    versions = [(10.0, "temps réel"), (13.0, "consolidé"), (11.0, "temps réel"), (13.0, "définitif")]
+    versions = [(10, "temps réel"), (13, "consolidé"), (11, "temps réel"), (13, "définitif")]
     rows = [update(i, MONDAY, load, status, i * DAY) for i, (load, status) in enumerate(versions)]
     shown = "update_id version_no valid_to change_mw"
     history = answer("revision_history", shown, reading_updates=rows * 2)

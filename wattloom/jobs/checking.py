@@ -55,7 +55,9 @@ def check_files(
                 F.count_if(number > F.col("high")).alias("above_count"),
             )
         )
-    kept = counts.where(F.col("position") == header_key(F.lit(form.required)))
+    kept = counts.where(F.col("position") == header_key(F.lit(form.required))).select(
+        "file_name", F.col("present_count").alias("row_count")
+    )
 
     on_card = F.explode(F.lit(list(features)).cast("array<string>")).alias("header")
     expected = list_names(spark, pattern).select("*", on_card, F.lit(True).alias("on_card"))
@@ -69,7 +71,7 @@ def check_files(
         expected.join(found.distinct(), ["file_name", "header"], "full")
         .withColumn("position", header_key(F.col("header")))
         .join(counts, ["file_name", "position"], "left")
-        .join(kept.select("file_name", F.col("present_count").alias("row_count")), "file_name", "left")
+        .join(kept, "file_name", "left")
         .fillna(0)
         .select(
             "file_name",

@@ -36,7 +36,7 @@ def infer_numeric_columns(exports: Exports, columns: Mapping[str, str]) -> set[s
 
 
 def previews(exports: Exports, size: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows as ``loaded``, and the first that are ``kept`` for having the required cell."""
+    """The first rows as ``loaded``, and the first ``kept`` ones, which have the required cell."""
     stages = F.array(F.when(F.col("row_index") < size, "loaded"), F.when(F.col("is_kept"), "kept"))
     shown = (HEADERS["obs_date"], HEADERS["obs_time"], exports.form.required)
     with exports.rows(shown, numbered=True) as rows:

@@ -63,7 +63,8 @@ def import_series(
     with exports.table({"load_text": HEADERS["load_mw"], **columns}, others) as loaded:
         rows = staged(
             lookup(loaded, file_sites.select("file_name", "site_id"), ["file_name"], "left")
-            .withColumns({"load_mw": to_number(F.col("load_text")), "slot_no": parse_slot_no(*when)})
+            .withColumn("load_mw", to_number(F.col("load_text")))
+            .withColumn("slot_no", parse_slot_no(*when))
             .withColumn("reason", reason)
         )
     rejected = rows.where(F.isnotnull("reason")).drop("load_mw", "slot_no")

@@ -55,14 +55,15 @@ class ReadingStore(UpsertTable):
         )
         changed = checkpointed(met.where(wins | (F.col("old.outcome") == "inserted")))
         if not changed.isEmpty():
-            relabelled = changed.where(~wins).select("old.*").withColumn("outcome", F.lit("replaced"))
-            won = changed.where(wins).drop("old")
+            won, stays = changed.where(wins).drop("old"), changed.where(~wins).select("old.*")
+            relabelled = stays.withColumn("outcome", F.lit("replaced"))
             self.commit(relabelled.unionByName(won, allowMissingColumns=True))
 
     def changes(self, updates: DataFrame, before: int | None = None) -> DataFrame:
         """The updates that beat what is stored, or what was stored ``before`` a step."""
         columns = ["site_id", "slot", "update_id", "received_at", *VALUES]
-        offered = checkpointed(current_versions(updates.select(*columns)).withColumn("obs_day", _day()))
+        best = current_versions(updates.select(*columns))
+        offered = checkpointed(best.withColumn("obs_day", _day()))
         stored = self.rows_for(offered.select(*self.keys), before).select(
             *self.keys, precedence().alias("to_beat"), "outcome"
         )

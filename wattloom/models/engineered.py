@@ -29,12 +29,13 @@ CATEGORIES = ("obs_month", "day_of_week", "half_hour", "cluster_id")
 def _with_features(rows: DataFrame, sites: DataFrame, centres: list) -> DataFrame:
     assigned = assign_sites(sites, small_table(rows.sparkSession, centres, CENTRE_SCHEMA))
     placed = lookup(rows, assigned.drop("latitude", "longitude"), ["site_id"], "left")
-    return placed.withColumn("day_index", F.datediff(F.col("slot").cast("date"), F.lit(TREND_ORIGIN)))
+    day = F.col("slot").cast("date")
+    return placed.withColumn("day_index", F.datediff(day, F.lit(TREND_ORIGIN)))
 
 
 @dataclass(frozen=True)
 class EngineeredModel:
-    """The cluster ``centres`` and the ``linear`` fit, whose flags are named like ``half_hour=7``."""
+    """The cluster ``centres`` and the ``linear`` fit, with flags named like ``half_hour=7``."""
 
     sites: DataFrame
     centres: list

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.scores import correlation
@@ -54,7 +54,10 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         .select("pair", a.alias("a"), b.alias("b"))
         .where(F.isnotnull("a") & F.isnotnull("b"))
         .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), correlation(F.col("a"), F.col("b")).alias("correlation"))
+        .agg(
+            F.count("*").alias("pair_count"),
+            correlation(F.col("a"), F.col("b")).alias("correlation"),
+        )
     )
     listed = small_table(
         rows.sparkSession,

@@ -52,7 +52,8 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     cell_work = max((sizes.agg(F.sum("_work")).first()[0] or 0) / (4 * tasks), 1)
     cells = F.col("_work") / cell_work
     across = F.least(F.ceil(F.sqrt(cells * (lefts + 1) / (rights + 1))), F.ceil(cells))
-    grids = sizes.where(cells > 1).select(*on, F.array(across, F.ceil(cells / across)).alias("_grid"))
+    grid = F.array(across, F.ceil(cells / across))
+    grids = sizes.where(cells > 1).select(*on, grid.alias("_grid"))
 
     def dealt(rows: DataFrame, own: int) -> DataFrame:
         lines, copies = (F.coalesce(F.get("_grid", axis), F.lit(1)) for axis in (own, 1 - own))

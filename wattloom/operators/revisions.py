@@ -106,7 +106,8 @@ def known_features(updates: DataFrame, lead_hours: int = 1) -> DataFrame:
     news = updates.groupBy("site_id", known_from.alias("moment")).agg(
         F.max(F.struct("slot", precedence().alias("precedence"), "load_mw")).alias("news")
     )
-    cutoffs = slots.select(*READING_KEY, "load_mw", (F.col("slot") - hours(lead_hours)).alias("moment"))
+    cutoff = F.col("slot") - hours(lead_hours)
+    cutoffs = slots.select(*READING_KEY, "load_mw", cutoff.alias("moment"))
     line = cutoffs.unionByName(news, allowMissingColumns=True)
     informed = windows.over_groups(
         line, ["site_id"], ["moment", "slot"], last=windows.max_before(F.col("news"))

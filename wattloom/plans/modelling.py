@@ -195,7 +195,7 @@ def tune_tree_models(
 def select_tuned_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = Grid()
 ) -> DataFrame:
-    """Tune and refit a ridge, a forest and a boosted model, and save the one that validates best."""
+    """Tune and refit a ridge, a forest and a boosted model, and save the best validated one."""
     folder = output_folder(spark, output_dir, "select_tuned_model")
     return train_tuned(_examples(spark, data_dir), folder, grid)
 
@@ -215,4 +215,5 @@ def engineered_load_model(
     train(rows, learner, folder)
     predictions = learner.load(spark, f"{folder}/model").predict(rows)
     cluster = ("cluster_id", "centre_latitude", "centre_longitude")
-    return predictions.select(*_KEY, is_training().alias("is_training"), TARGET, *cluster, PREDICTION)
+    split = is_training().alias("is_training")
+    return predictions.select(*_KEY, split, TARGET, *cluster, PREDICTION)

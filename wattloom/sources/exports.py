@@ -49,7 +49,7 @@ class Exports:
             self._splits = checkpointed(_outline_splits(self._lines, form.separator))
 
     def file_headers(self) -> DataFrame:
-        """One row per file and ``header``, with ``file_name``, ``path`` and its ``place`` from 0."""
+        """One row per file and ``header``, with ``file_name``, ``path`` and ``place`` from 0."""
         headers = F.posexplode("headers").alias("place", "header")
         listed = self._splits.where("opens_file").select("file_name", "path", headers)
         return listed.where(F.col("header") != "")
@@ -137,8 +137,9 @@ class Exports:
 
         with self.rows([columns[name] for name in names], numbered) as rows:
             # Loops over arrays take far less generated code than an expression per column.
+            numbers = F.transform(F.slice("texts", 1, len(numeric)), to_number)
             kept = rows.where("is_kept").withColumn("texts", all_cells())
-            kept = kept.withColumn("numbers", F.transform(F.slice("texts", 1, len(numeric)), to_number))
+            kept = kept.withColumn("numbers", numbers)
             yield kept.select(*["row_index"] * numbered, "file_name", *map(typed, columns))
 
 

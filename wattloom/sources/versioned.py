@@ -2,7 +2,7 @@
 
 A step writes the folder ``version=<number>`` and counts once the table's head file names it.
 Nothing that readers use is ever rewritten, so a stop at any moment leaves the old or the new table.
-Steps have rising numbers, and repeating one does nothing, which makes ``foreachBatch`` exactly-once.
+Step numbers rise, and repeating a step does nothing, which makes ``foreachBatch`` exactly-once.
 """
 
 from collections.abc import Collection, Sequence
@@ -46,7 +46,8 @@ class AppendTable:
 
     def versions(self) -> list[int]:
         """The numbers of all finished steps, in order. This lists the table's folder."""
-        markers, end = files.matching(self.spark, f"{self.folder('*')}/_step.json"), self.next_version()
+        end = self.next_version()
+        markers = files.matching(self.spark, f"{self.folder('*')}/_step.json")
         numbers = (int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
         return sorted(number for number in numbers if number < end)
 
@@ -156,7 +157,7 @@ class UpsertTable(AppendTable):
         """The steps whose folders make up the table, oldest first."""
         return self.last_step(before).get("parts", [])
 
-    def _scan_parts(self, parts: Sequence[dict], months: Collection[str] | None = None) -> DataFrame:
+    def _scan_parts(self, parts: list[dict], months: Collection[str] | None = None) -> DataFrame:
         if "obs_day" not in self.keys:
             return self._scan([self.folder(part["version"]) for part in parts])
         folders = [

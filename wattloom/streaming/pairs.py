@@ -89,7 +89,8 @@ def _new_pairs(updates: DataFrame) -> DataFrame:
     revised = (
         updates.where(~F.col("is_live"))
         .withColumn("period", F.explode(F.array(period - 1, period)))
-        .select(*READING_KEY, "period", F.explode(meets).alias("live_is_new"), half.alias("revised"))
+        .withColumn("live_is_new", F.explode(meets))
+        .select(*READING_KEY, "period", "live_is_new", half.alias("revised"))
     )
     delay = F.col("revised.arrival") - F.col("live.arrival")
     return (
