@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import corpus
@@ -80,6 +81,22 @@ def test_attention_learns_what_the_last_id_alone_cannot_tell():
     assert -model.score(texts).mean() / math.log(2) < 1.1
 
 
+def test_common_and_rare_words_are_spelled_and_counted_alike(subwords):
+    texts = [*corpus.ODD_TEXTS, prose(1, 300, "bb"), "x" * 16, "x" * 17, "x" * 200, "a\x00"]
+    common = sorted({word for text in texts[::2] for word in words_of(text)} | {"x" * 16})
+    common = [word.encode() for word in common if len(word.encode()) <= 16 and word != "a\x00"]
+    vocabulary = language_model.Vocabulary(subwords, pa.array(common), np.arange(len(common)) + 1)
+    ids, counts, others = vocabulary.read(pa.array(texts))
+
+    spellings = {rank: token for token, rank in subwords.ranks.items()} | {subwords.end_id: b"$"}
+    rows = zip(texts, ids.to_lists().to_pylist(), counts.to_lists().to_pylist(), others.to_pylist())
+    for text, own_ids, own_counts, rare in rows:
+        words = [word.encode() for word in words_of(text)]
+        assert b"".join(map(spellings.get, own_ids)) == b"".join(b" " + w for w in words) + b"$"
+        assert own_counts == [common.index(word) + 1 if word in common else 0 for word in words]
+        assert rare == [word for word in words if word not in common]
+
+
 def test_the_baseline_is_exact_on_odd_rows_with_most_words_joined(spark, subwords):
     docs = corpus.odd_documents(spark)
     training = docs.where("doc_id NOT IN (7, 22)")

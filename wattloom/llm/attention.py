@@ -8,6 +8,7 @@ whole vocabulary for the price of a small softmax, and an untrained model equals
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,7 +19,11 @@ from wattloom.llm.arrays import Ragged, bounds_of, ranges
 
 # Exponents stay below this, which single precision can hold without shifting by the maximum.
 _EXPONENT_LIMIT = 40.0
-_SCORING_WINDOWS = 96
+_SCORING_WINDOWS = 192
+# Powers of two are much quicker to compute than powers of e.
+_LOG2_E = float(np.log2(np.e))
+# BLAS multiplies up to about this many rows directly, and more only after repacking them.
+_PANEL_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,7 @@ class Architecture:
 
 
 class Windows(NamedTuple):
-    """A batch of windows: the ids read and predicted, and which predictions count, for which text."""
+    """The ids that some windows read and predict, which predictions count, and for which text."""
 
     inputs: np.ndarray
     targets: np.ndarray
@@ -61,10 +66,10 @@ def windows(
     starts, skipped = texts.bounds[owners] + numbers * stride, (numbers > 0) * overlap
     left = texts.bounds[owners + 1] - starts
     padded = np.pad(texts.values, (1, context), constant_values=texts.values[-1])
-    stretches = np.lib.stride_tricks.sliding_window_view(padded, context + 1)
+    reach = np.arange(context + 1)
     for at in range(0, len(owners), batch):
         some = slice(at, at + batch)
-        ids = stretches[starts[some]].astype(np.intp)
+        ids = padded.take(starts[some, None] + reach).astype(np.intp)
         counted = (places >= skipped[some, None]) & (places < left[some, None])
         yield Windows(ids[:, :-1], ids[:, 1:], counted, owners[some])
 
@@ -72,6 +77,7 @@ def windows(
 class _Activations(NamedTuple):
     rows: np.ndarray
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
@@ -117,9 +123,9 @@ class AttentionModel:
 
     def log_probabilities(self, batch: Windows) -> np.ndarray:
         """The natural log probability of every target, given the inputs up to its place."""
-        seen = self._forward(batch.inputs)
-        chosen = seen.raised.ravel()[self._target_cells(batch.targets)] / seen.totals
-        return np.log(chosen).reshape(batch.targets.shape) + self.log_frequency[batch.targets]
+        seen, (_, cells) = self._forward(batch.inputs), self._target_cells(batch.targets)
+        chosen = np.log(seen.raised.take(cells) / seen.totals)
+        return chosen.reshape(batch.targets.shape) + self.log_frequency.take(batch.targets)
 
     def score(self, texts: Ragged) -> np.ndarray:
         """The natural log probability of each whole text."""
@@ -132,60 +138,88 @@ class AttentionModel:
     def gradient(self, batch: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of the targets that count."""
         _, _, query, value, output = self.layers(self.weights)
-        gradient = np.empty_like(self.weights)
+        gradient = np.zeros_like(self.weights)
         d_embeddings, d_positions, d_query, d_value, d_output = self.layers(gradient)
         seen = self._forward(batch.inputs)
         stacked, flat = seen.embedded.shape, seen.hidden.shape
 
         # The error of the logits is ``raised`` times these factors by row and the prior by column.
-        cells = self._target_cells(batch.targets)
-        seen.raised.ravel()[cells] -= seen.totals / self.class_prior[cells % self.shape.classes]
-        factors = (batch.counted.ravel() / (seen.totals * int(batch.counted.sum())))[:, None]
-        d_output[:] = (seen.hidden * factors).T @ seen.raised * self.class_prior
-        d_sum = seen.raised @ (output * self.class_prior).T
-        d_sum *= 1 - seen.hidden * seen.hidden
-        d_sum *= factors
-
-        d_value[:] = seen.attended.T @ d_sum
-        d_attended = (d_sum @ value.T).reshape(stacked)
-        d_scores = d_attended @ seen.embedded.mT
-        d_scores -= np.einsum("wts,wts->wt", d_scores, seen.attention)[..., None]
+        classes, cells = self._target_cells(batch.targets)
+        np.subtract.at(seen.raised.ravel(), cells, seen.totals / self.class_prior.take(classes))
+        factors = batch.counted.ravel() / (seen.totals * int(batch.counted.sum()))
+        factors = np.repeat(factors, self.shape.width).reshape(flat)
+        weighted = seen.hidden * factors
+        d_output[:] = _summed_outer(weighted, seen.raised) * self.class_prior
+        d_sum = _times(seen.raised, (output * self.class_prior).T)
+        weighted *= seen.hidden
+        d_sum *= np.subtract(factors, weighted, out=factors)
+
+        d_value[:] = _summed_outer(seen.attended, d_sum)
+        d_attended = _times(d_sum, value.T).reshape(stacked)
+        d_scores = d_attended @ seen.keys
+        d_scores -= self._row_sums(d_scores * seen.attention)
         d_scores *= seen.attention
         d_queries = (d_scores @ seen.embedded).reshape(flat)
-        d_query[:] = seen.embedded.reshape(flat).T @ d_queries * self._scale
+        d_query[:] = _summed_outer(seen.embedded.reshape(flat), d_queries) * self._scale
 
-        d_embedded = (d_sum + d_queries @ (query.T * self._scale)).reshape(stacked)
+        d_sum += _times(d_queries, query.T * self._scale)
+        d_embedded = d_sum.reshape(stacked)
         d_embedded += seen.attention.mT @ d_attended
         d_embedded += d_scores.mT @ seen.queries
         d_positions[:] = d_embedded.sum(axis=0)
-        for axis, errors in enumerate(d_embedded.reshape(flat).T):
-            d_embeddings[:, axis] = np.bincount(seen.rows, errors, len(d_embeddings))
+        # Read as complex numbers, two coordinates are scattered for the price of one.
+        pair = np.result_type(d_sum, 1j)
+        for totals, errors in zip(d_embeddings.view(pair).T, d_sum.view(pair).T, strict=True):
+            np.add.at(totals, seen.rows, errors)
         return gradient
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
         embeddings, positions, query, value, output = self.layers(self.weights)
-        rows, width = self.row_of[inputs].ravel(), self.shape.width
+        rows, width = self.row_of.take(inputs).ravel(), self.shape.width
         flat = embeddings.take(rows, axis=0)
         embedded = flat.reshape(*inputs.shape, width)
         embedded += positions
         # With one head, a key matrix would only multiply into the query matrix.
-        queries = (flat @ (query * self._scale)).reshape(embedded.shape)
-        attention = queries @ embedded.mT
-        np.exp(attention.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=attention), out=attention)
+        keys = np.ascontiguousarray(embedded.mT)
+        queries = _times(flat, query * self._scale).reshape(embedded.shape)
+        attention = queries @ keys
+        attention *= _LOG2_E
+        np.exp2(attention.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=attention), out=attention)
         attention *= self._mask
-        by_row = attention.reshape(len(rows), -1)
-        by_row /= by_row @ np.ones_like(self._mask)
+        attention /= self._row_sums(attention)
 
         attended = (attention @ embedded).reshape(-1, width)
-        hidden = attended @ value
+        hidden = _times(attended, value)
         hidden += flat
-        raised = np.tanh(hidden, out=hidden) @ output
-        np.exp(raised, out=raised)
-        totals = raised @ self.class_prior
-        return _Activations(rows, embedded, queries, attention, attended, hidden, raised, totals)
+        raised = _times(np.tanh(hidden, out=hidden), output * _LOG2_E)
+        totals = np.exp2(raised, out=raised) @ self.class_prior
+        return _Activations(
+            rows, embedded, keys, queries, attention, attended, hidden, raised, totals
+        )
+
+    def _row_sums(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of each row of attention weights, in all of its places."""
+        by_row = weights.reshape(-1, self.shape.context)
+        return _times(by_row, np.ones_like(self._mask)).reshape(weights.shape)
+
+    def _target_cells(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each target's class, and the place of that among all the logits."""
+        classes = self.class_of.take(targets).ravel()
+        return classes, np.arange(targets.size) * self.shape.classes + classes
+
+
+def _panels(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, math.gcd(len(rows), _PANEL_ROWS), rows.shape[1])
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``, panel by panel."""
+    return (_panels(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
 
-    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(targets.size) * self.shape.classes + self.class_of[targets].ravel()
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, panel by panel."""
+    return (_panels(left).mT @ _panels(right)).sum(axis=0)
 
 
 class Adam:

@@ -14,24 +14,25 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import Ragged, bounds_of
+from wattloom.functions.cells import column
+from wattloom.llm.arrays import GOLDEN, Ragged, bounds_of, ranges
 from wattloom.llm.attention import Adam, Architecture, AttentionModel, windows
-from wattloom.llm.frames import column, map_blocks, sum_over_tasks, text_bytes, with_computed
+from wattloom.llm.frames import map_blocks, sum_over_tasks, text_bytes, with_computed
 from wattloom.llm.words import SPACE, Words
 from wattloom.sources.workspace import staged
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 _BLOCK_BYTES = 2**22
-_LONGEST_COMMON_WORD = 32
+_LONGEST_COMMON_WORD = 16
+_SLOT_BITS = 21
 _TRAINING_WINDOWS = 192
 # The shares of an epoch after which the copies are averaged. Early steps are short, so that the
 # copies agree on what their weights mean before they part for long.
@@ -56,39 +57,64 @@ class Subwords:
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         # Merging takes quadratic time, so a very long word is merged in stretches.
-        pattern = " ?[^ ]{1,48}"
+        pattern = " [^ ]{0,48}|[^ ]{1,48}"
         return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
 
     def split(self, words: pa.Array) -> Ragged:
         """The ids of each word, with a space before it."""
         spaced = Ragged.of_bytes(words).prefixed(SPACE).values.tobytes().decode(errors="replace")
-        ids = np.array(self._encoding.encode_ordinary(spaced), np.int32)
+        ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(np.int32)
         return Ragged(ids, np.append(np.flatnonzero(self.opens_word[ids]), len(ids)))
 
 
-@dataclass(frozen=True)
 class Vocabulary:
-    """The common words, with their ``counts`` and their subword ``ids``."""
+    """The common words with their counts and subword ids, in a table of one word per slot.
+
+    A word that finds its slot taken by a commoner one is simply treated like the rare ones.
+    """
 
-    subwords: Subwords
-    words: pa.Array
-    counts: np.ndarray
-    ids: pa.Array
+    def __init__(self, subwords: Subwords, words: pa.Array, counts: np.ndarray):
+        # Entry 0 is the empty word, which stands in the free slots and matches nothing.
+        order = np.argsort(counts, kind="stable")
+        words = pa.concat_arrays([pa.array([b""], words.type), words.take(order)])
+        spelled = Ragged.of_bytes(words)
+        self.subwords, self._ids = subwords, subwords.split(words).to_lists()
+        self._counts = np.append(0, counts[order])
+        *self._halves, slots = _packed(spelled.values, spelled.bounds[:-1], spelled.sizes)
+        self._entries = np.zeros(2**_SLOT_BITS, np.int32)
+        np.maximum.at(self._entries, slots, np.arange(len(slots), dtype=np.int32))
 
     def read(self, texts: pa.Array) -> tuple[Ragged, Ragged, pa.Array]:
         """Each text's subword ids, its words' counts (0 if not common), and its other words."""
-        words, spellings = Words.of(Ragged.of_bytes(texts)).numbered()
-        entries = pc.index_in(spellings, self.words).fill_null(-1).to_numpy().copy()
-        counts = words.holding(np.append(self.counts, 0)[entries][words.values])
-        rare = np.flatnonzero(entries < 0)
-        entries[rare] = len(self.words) + np.arange(len(rare))
-        spelled = pa.concat_arrays([self.ids, self.subwords.split(spellings.take(rare)).to_lists()])
-        ids = Ragged.of_lists(spelled).take(entries[words.values]).joined(words.bounds)
-        is_rare = counts.values == 0
-        others = Ragged(spellings.take(words.values[is_rare]), bounds_of(is_rare)[words.bounds])
+        words = Words.of(Ragged.of_bytes(texts))
+        data, sizes = words.texts.values, words.stops - words.starts
+        *halves, slots = _packed(data, words.starts, sizes)
+        entries, is_rare = self._entries.take(slots).astype(np.intp), sizes > _LONGEST_COMMON_WORD
+        for own, stored in zip(halves, self._halves, strict=True):
+            is_rare |= own != stored.take(entries)
+        counts = Ragged(self._counts.take(entries) * ~is_rare, words.bounds)
+
+        rare = np.flatnonzero(is_rare)
+        spelled = Ragged(data[ranges(words.starts[rare], sizes[rare])], bounds_of(sizes[rare]))
+        others = Ragged(spelled.to_binary(), np.searchsorted(rare, words.bounds))
+        distinct = others.values.dictionary_encode()
+        entries[rare] = len(self._ids) + distinct.indices.to_numpy()
+        split = pa.concat_arrays([self._ids, self.subwords.split(distinct.dictionary).to_lists()])
+        ids = Ragged.of_lists(split).take(entries).joined(words.bounds)
         return ids.suffixed(self.subwords.end_id), counts, others.to_lists()
 
 
+def _packed(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first 16 bytes of each word as two integers, padded with spaces, and the word's slot."""
+    padded = np.append(data ^ SPACE, np.zeros(16, np.uint8))
+    eights = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
+    masks = np.array([256**size - 1 for size in range(9)], np.uint64)
+    first = eights[starts] & masks.take(sizes, mode="clip")
+    second = eights[starts + 8] & masks.take(sizes - 8, mode="clip")
+    slots = (first + (second * GOLDEN >> np.uint64(7))) * GOLDEN >> np.uint64(64 - _SLOT_BITS)
+    return first, second, slots.view(np.int64)
+
+
 @dataclass(frozen=True)
 class ScoringModel:
     """``word_counts`` (word, count) stays in Spark. ``tokens`` and ``types`` include text ends."""
@@ -124,11 +150,8 @@ def fit(
     ends, tokens, types = (value or 0 for value in totals.first())
     word_counts = counted.where(~is_end)
 
-    short = word_counts.where(F.length("word") <= _LONGEST_COMMON_WORD)
-    common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
-    words = common["word"].combine_chunks().cast(pa.large_binary())
-    ids = subwords.split(words).to_lists()
-    vocabulary = Vocabulary(subwords, words, common["count"].to_numpy(), ids)
+    common = _commonest(word_counts, common_words)
+    vocabulary = Vocabulary(subwords, common["word"].combine_chunks(), common["count"].to_numpy())
 
     frequencies = _count_subwords(word_counts, subwords)
     frequencies[subwords.end_id] = ends
@@ -188,6 +211,16 @@ def _count_words(texts: pa.Array) -> tuple:
     return pa.concat_arrays([spellings, pa.array([b""], spellings.type)]), counts
 
 
+def _commonest(word_counts: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short words, cut off on a histogram of their counts rather than sorted."""
+    short = word_counts.where(F.length("word") <= _LONGEST_COMMON_WORD)
+    level = F.floor(16 * F.log2("count"))
+    histogram = sorted(short.groupBy(level).agg(F.count("*")).collect(), reverse=True)
+    running = accumulate(size for _, size in histogram)
+    too_low = next((at for (at, _), total in zip(histogram, running) if total > limit), -1)
+    return short.where(level > too_low).toArrow()
+
+
 def _count_subwords(word_counts: DataFrame, subwords: Subwords) -> np.ndarray:
     """Each subword's count in the corpus, which takes splitting every distinct word once."""
     size = subwords.end_id + 1
