@@ -3,17 +3,19 @@
 import random
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import column_of, documents, prose, table
 from wattloom.llm import edit_embedding
+from wattloom.llm.edit_distance import edit_distance, within_edits
 from wattloom.llm.edit_embedding import (
     Embedding,
     likeness,
     near_duplicate_classes,
     with_fingerprint,
-    within_edits,
 )
 
 
@@ -21,7 +23,8 @@ def edited(text: str, edits: int, seed: int = 0) -> str:
     """The text with characters inserted, deleted or replaced on purpose."""
     chance = random.Random(seed)
     for _ in range(edits):
-        at, (new, dropped) = chance.randrange(len(text)), chance.choice([("#", 0), ("", 1), ("#", 1)])
+        at = chance.randrange(len(text))
+        new, dropped = chance.choice([("#", 0), ("", 1), ("#", 1)])
         text = text[:at] + new + text[at + dropped :]
     return text
 
@@ -37,13 +40,15 @@ def test_the_walks_equal_tossing_a_coin_at_every_step():
             while at < len(text):
                 moves = tape[(offsets[row][at] + first + len(written)) % len(tape)]
                 written, at = written + text[at], at + int(moves)
-            assert "".join(map(chr, np.repeat(codes[row], stays[: codes.shape[1], walk, row]))) == written
+            embedded = np.repeat(codes[row], stays[: codes.shape[1], walk, row])
+            assert "".join(map(chr, embedded)) == written
 
 
 def test_likeness_falls_with_the_edits_wherever_they_are(spark):
     text = prose(0, 3_000)
     others = [text, "#" + text, edited(text, 100), text[:10_000] + prose(2, 1_500), prose(1, 3_000)]
-    rows = table(spark, [(i, text, other) for i, other in enumerate(others)], "doc_id int, a string, b string")
+    pairs = [(i, text, other) for i, other in enumerate(others)]
+    rows = table(spark, pairs, "doc_id int, a string, b string")
     both = with_fingerprint(with_fingerprint(rows, text="a", name="left"), text="b", name="right")
     alike = both.withColumn("alike", likeness(F.col("left"), F.col("right")))
     same, shifted, many_edits, other_half, unrelated = column_of(alike, "alike")
@@ -51,11 +56,23 @@ def test_likeness_falls_with_the_edits_wherever_they_are(spark):
     assert 0.75 > other_half > 0.4 > 0.2 > unrelated
 
 
-def test_verification_counts_characters_up_to_the_limit(spark):
-    pairs = [("é" * 1000, "é" * 950), ("é" * 1000, "é" * 949), ("", ""), ("a", "b"), ("x" * 20, "x" * 19)]
-    rows = table(spark, [(i, *pair) for i, pair in enumerate(pairs)], "doc_id int, a string, b string")
-    near = rows.withColumn("near", within_edits(F.col("a"), F.col("b"), 0.05))
-    assert column_of(near, "near") == [True, False, True, False, True]
+def test_verification_counts_characters_up_to_the_limit():
+    sizes = [(1000, 950), (1000, 949), (0, 0), (20, 19)]
+    assert [within_edits("é" * a, "é" * b, 0.05) for a, b in sizes] == [True, False, True, True]
+    assert not within_edits("a", "b", 0.05)
+    long_text = prose(0, 200_000)
+    assert edit_distance(long_text, edited(long_text, 30), limit=60_000) == 30
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 20))
+def test_the_edit_distance_equals_the_full_table(left, right, limit):
+    row = list(range(len(right) + 1))
+    for a in left:
+        above, row = row, [row[0] + 1]
+        for at, b in enumerate(right):
+            row.append(min(row[at] + 1, above[at + 1] + 1, above[at] + (a != b)))
+    assert edit_distance(left, right, limit) == min(row[-1], limit + 1)
 
 
 def test_near_copies_share_a_class_and_mere_candidates_do_not(spark):

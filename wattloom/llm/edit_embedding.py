@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.cells import column
 from wattloom.llm.arrays import GOLDEN, scramble, uniform
 from wattloom.llm.components import components
-from wattloom.llm.frames import column, digest, text_bytes, with_computed
+from wattloom.llm.edit_distance import code_points, within_edits
+from wattloom.llm.frames import digest, text_bytes, with_computed
 from wattloom.operators.joins import lookup
 from wattloom.sources.workspace import staged
 
@@ -32,7 +34,7 @@ _PAIR_BLOCK = 256
 
 @dataclass(frozen=True)
 class Embedding:
-    """A fingerprint has ``samples`` bytes for each of its ``walks``; ``band`` of them form a key."""
+    """A fingerprint has ``samples`` bytes from each of ``walks``; a ``band`` of them is a key."""
 
     walks: int = 8
     samples: int = 16
@@ -45,7 +47,10 @@ class Embedding:
 
 
 def with_fingerprint(
-    docs: DataFrame, embedding: Embedding = Embedding(), text: str = "text", name: str = "fingerprint"
+    docs: DataFrame,
+    embedding: Embedding = Embedding(),
+    text: str = "text",
+    name: str = "fingerprint",
 ) -> DataFrame:
     """Add each text's fingerprint, as binary of a fixed size.
 
@@ -57,7 +62,7 @@ def with_fingerprint(
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of samples on which two fingerprints agree: 1 for equal texts, near 0 for others."""
+    """The share of samples on which two fingerprints agree, which is 1 for equal texts."""
     places = F.sequence(F.lit(1), F.length(left))
     agreeing = F.filter(places, lambda at: F.substring(left, at, 1) == F.substring(right, at, 1))
     return F.size(agreeing) / F.length(left)
@@ -70,17 +75,6 @@ def band_keys(fingerprint: Column, embedding: Embedding = Embedding()) -> Column
     return F.array(*(F.xxhash64(*band) for band in bands))
 
 
-def within_edits(left: Column, right: Column, share: float) -> Column:
-    """Whether the edit distance of two texts is at most a ``share`` of the longer one's length."""
-    allowed = F.floor(F.greatest(F.length(left), F.length(right)) * share).cast("int")
-    # Time grows with the limit, and most near copies pass a much lower one.
-    quickly, fully = (
-        F.call_function("levenshtein", left, right, limit) >= 0
-        for limit in (F.least(allowed, F.lit(32)), allowed)
-    )
-    return quickly | fully
-
-
 def near_duplicate_classes(
     docs: DataFrame,
     max_edit_share: float = 0.05,
@@ -108,10 +102,11 @@ def near_duplicate_classes(
     links = staged(_verified(members, texts, max_edit_share))
     rest = _pairs_across_classes(_with_root(members.drop("other"), components(links)))
     roots = components(links.union(_verified(rest, texts, max_edit_share)))
-    classed = staged(_with_root(texts, roots).select(digest("data").alias("text"), "doc_id", "root"))
+    identity = digest("data").alias("text")
+    classed = staged(_with_root(texts.select(identity, "doc_id", "node"), roots))
     names = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     named = lookup(classed, names, ["root"]).select("text", "class_id")
-    return lookup(rows.select("doc_id", digest("data").alias("text")), named, ["text"]).drop("text")
+    return lookup(rows.select("doc_id", identity), named, ["text"]).drop("text")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -139,16 +134,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, share: float) -> DataFrame:
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     pairs = pairs.where("node != other").select(*ends).distinct()
     for end in ("node", "other"):
-        spelled = F.col("data").cast("string").alias(f"{end}_text")
+        spelled = F.col("data").alias(f"{end}_text")
         pairs = pairs.join(texts.select(F.col("node").alias(end), spelled), end)
-    # Saving the pairs evenly keeps a popular text's verifications out of one task.
-    spread = staged(pairs.repartition("node", "other"))
-    near = within_edits(F.col("node_text"), F.col("other_text"), share)
-    return spread.where(near).select("node", "other")
+
+    def verify(*sides: pa.Array) -> tuple:
+        return ([within_edits(*pair, share) for pair in zip(*map(_decoded, sides), strict=True)],)
+
+    # Dealing the pairs anew keeps a popular text's verifications out of one task.
+    inputs = [F.col("node_text"), F.col("other_text")]
+    checked = with_computed(pairs.repartition("node", "other"), verify, inputs, "near boolean")
+    return checked.where("near").select("node", "other")
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
 def _fingerprints(embedding: Embedding, texts: pa.Array) -> tuple:
-    decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+    decoded = _decoded(texts)
     lengths = np.array([len(text) for text in decoded])
     prints = np.zeros((len(decoded), embedding.walks, embedding.samples), np.uint8)
     waiting = np.argsort(-lengths)[: np.count_nonzero(lengths)]
@@ -159,7 +162,7 @@ def _fingerprints(embedding: Embedding, texts: pa.Array) -> tuple:
         rows, waiting = waiting[:size], waiting[size:]
         codes = np.zeros((size, longest), np.uint32)
         for line, row in zip(codes, rows, strict=True):
-            line[: lengths[row]] = np.frombuffer(decoded[row].encode("utf-32-le"), np.uint32)
+            line[: lengths[row]] = code_points(decoded[row])
         prints[rows] = _sample(codes, lengths[rows], embedding)
     return ([row.tobytes() for row in prints],)
 
