@@ -3,6 +3,8 @@
 Trees predict one of a few dozen constants, while loads differ by thousands of MW between sites.
 So they learn the load's departure from a starting guess: the published forecast, or the earlier
 load where the forecast is not positive.
+
+The default settings had the lowest cross-validated error of the default tuning grid.
 """
 
 from abc import ABC, abstractmethod
@@ -150,8 +152,8 @@ class Forest(TreeLearner):
 class Boosting(TreeLearner):
     """Learns gradient-boosted trees."""
 
-    depth: int = 3
-    learning_rate: float = 0.3
+    trees: int = 10
+    learning_rate: float = 0.1
 
     name = "boosted"
     model_type = "Gradient-boosted regression trees on the departure from the forecast"
