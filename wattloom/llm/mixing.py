@@ -9,17 +9,20 @@ The plan has one row per source, and is worked out on word counts without shuffl
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.frames import column, with_looked_up
+from wattloom.functions.cells import column
+from wattloom.llm.frames import with_looked_up
 from wattloom.llm.words import WORD_PATTERN
 from wattloom.operators.joins import lookup, unused_name
 from wattloom.sources.workspace import staged
 
-# A source's queue is summed in 2 ** 14 stretches, so that no task sorts a whole source.
-_STRETCH_BITS = 14
+# The cut is narrowed down on the first 10 and then 20 bits of the draws, so that no task sorts more
+# than a millionth of a source.
+_STRETCH_BITS = (10, 20)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
@@ -69,7 +72,7 @@ def with_repetitions(
 
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.col("target") - whole * F.col("source_size")
-    cutoffs = _cutoffs(queue, targets.select("pool", rest.alias("rest")))
+    cutoffs = _cutoffs(queue, targets.select("pool", rest.alias("room")))
     plan = targets.select("pool", "source_size", "target", whole.alias("whole"))
 
     def derive(planned: Column) -> dict[str, Column]:
@@ -110,24 +113,22 @@ def _water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> D
         level = raised
 
 
-def _cutoffs(queue: DataFrame, rests: DataFrame) -> DataFrame:
-    """Per source, the last draw of which at least half the words fit into its ``rest``."""
-    queue = queue.withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
-    sums = queue.groupBy("pool", "stretch").agg(
-        F.sum("size").alias("words"), F.max("draw").alias("draw")
-    )
-    earlier = F.sum("words").over(Window.partitionBy("pool").orderBy("stretch")) - F.col("words")
-    rooms = sums.join(rests, "pool").withColumn("room", F.col("rest") - earlier)
-    reached = staged(rooms.where(F.col("room") > 0))
-    fits = F.col("words") <= F.col("room")
-
-    cut_through = reached.where(~fits).select("pool", "stretch", "room")
-    contenders = (
-        lookup(queue, cut_through, ["pool", "stretch"])
-        .groupBy("pool", "draw", "room")
-        .agg(F.sum("size").alias("words"))
-    )
-    middle = F.sum("words").over(Window.partitionBy("pool").orderBy("draw")) - F.col("words") / 2
-    admitted = contenders.withColumn("middle", middle).where(F.col("middle") <= F.col("room"))
-    taken = reached.where(fits).select("pool", "draw").union(admitted.select("pool", "draw"))
-    return taken.groupBy("pool").agg(F.max("draw").alias("cutoff"))
+def _cutoffs(queue: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per source, the last draw of which at least half the words fit into its ``room``."""
+    words = F.col("words")
+    earlier = F.sum(words).over(Window.partitionBy("pool").orderBy("stretch")) - words
+    taken = []
+    for bits in (*_STRETCH_BITS, 64):
+        queue = queue.withColumn("stretch", F.shiftright("draw", 64 - bits))
+        sums = queue.groupBy("pool", "stretch").agg(
+            F.sum("size").alias("words"), F.max("draw").alias("draw")
+        )
+        stretches = sums.join(rooms, "pool").withColumn("room", F.col("room") - earlier)
+        reached = stretches.where(F.col("room") > 0)
+        if bits < 64:
+            reached = staged(reached)
+            cut_through = reached.where(words > F.col("room"))
+            queue = lookup(queue, cut_through.select("pool", "stretch"), ["pool", "stretch"])
+            rooms = cut_through.select("pool", "room")
+        taken.append(reached.where(words * (1 if bits < 64 else 0.5) <= F.col("room")))
+    return reduce(DataFrame.union, taken).groupBy("pool").agg(F.max("draw").alias("cutoff"))
