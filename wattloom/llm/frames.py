@@ -15,6 +15,7 @@ from wattloom.llm.arrays import slices_within
 from wattloom.operators.joins import lookup, unused_name
 
 BLOCK_BYTES = 2**19
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**24
 
 #: Takes the columns of a block of rows and returns the columns of a result.
 BlockFunction = Callable[..., Sequence]
@@ -55,6 +56,22 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _bound_batches(rows: DataFrame) -> None:
+    """Unless the session has chosen, send Python smaller batches than Spark's 64 MB.
+
+    The JVM and the worker each hold several copies of a batch, all outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _task_blocks(batches: Iterator[Sequence[pa.Array]], budget: int) -> Iterator[list[pa.Array]]:
+    """The blocks of all of a task's batches. Arrow hands back its spare memory after each batch."""
+    for columns in batches:
+        yield from blocks(columns, budget)
+        pa.default_memory_pool().release_unused()
+
+
 def with_computed(
     rows: DataFrame,
     compute: BlockFunction,
@@ -66,12 +83,12 @@ def with_computed(
 
     Only the inputs go to Python; all other columns wait in the JVM.
     """
+    _bound_batches(rows)
     fields = arrow_schema(schema)
 
     def compute_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for block in blocks(batch.flatten(), block_bytes):
-                yield record_batch(compute(*block), fields).to_struct_array()
+        for block in _task_blocks((batch.flatten() for batch in batches), block_bytes):
+            yield record_batch(compute(*block), fields).to_struct_array()
 
     # Spark would otherwise evaluate the function a second time inside a later filter.
     function = F.arrow_udf(compute_columns, StructType.fromDDL(schema)).asNondeterministic()
@@ -85,12 +102,12 @@ def map_blocks(
     rows: DataFrame, compute: BlockFunction, schema: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows, however many, that ``compute`` makes of each block of ``rows``."""
+    _bound_batches(rows)
     fields = arrow_schema(schema)
 
     def compute_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.columns, block_bytes):
-                yield record_batch(compute(*block), fields)
+        for block in _task_blocks((batch.columns for batch in batches), block_bytes):
+            yield record_batch(compute(*block), fields)
 
     return rows.mapInArrow(compute_rows, schema)
 
@@ -105,9 +122,10 @@ def sum_over_tasks(
 
     The sum is a Spark aggregate, so one vector comes back however many tasks there are.
     """
+    _bound_batches(rows)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = (block for batch in batches for block in blocks(batch.columns, block_bytes))
+        own = _task_blocks((batch.columns for batch in batches), block_bytes)
         vector = np.ravel(compute(own)).astype(np.float64)
         filled = np.flatnonzero(vector)
         yield pa.record_batch({"cell": filled, "value": vector[filled]})

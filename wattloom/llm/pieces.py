@@ -28,7 +28,6 @@ from wattloom.llm.frames import with_computed
 from wattloom.llm.words import SPACE
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-_BLOCK_BYTES = 2**21
 # The log weight of spelling a character in bytes although it has a piece.
 _BARRED = -1e4
 
@@ -138,7 +137,7 @@ def encode(
 
     inputs = [column(text).cast("binary"), F.xxhash64(F.lit(seed), column(key))]
     schema = "piece_ids array<int>, n_pieces long, lossless boolean"
-    return with_computed(docs, encode_block, inputs, schema, _BLOCK_BYTES)
+    return with_computed(docs, encode_block, inputs, schema)
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "piece_ids") -> DataFrame:
