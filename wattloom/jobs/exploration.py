@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.columns import HEADERS
-from wattloom.functions.cells import marker_to_null, to_number, to_numbers
+from wattloom.functions.cells import marker_to_null, to_number
 from wattloom.functions.clock import parse_date
 from wattloom.functions.lines import ExportFormat
 from wattloom.operators.cards import CardMetadata, export_entries, save_card
@@ -59,17 +59,17 @@ def daily_sums(exports: Exports, output_dir: str) -> DataFrame:
     Dates that cannot be read are left out. They are reported, by file and text, in the table
     ``unreadable_dates`` and counted in a warning.
     """
-    measures = range(len(exports.form.measures))
-    numbers = [F.get("numbers", position) for position in measures]
+    measures = [f"measure_{position}" for position in range(len(exports.form.measures))]
     with exports.rows([*exports.form.measures, HEADERS["obs_date"]]) as rows:
         sums = checkpointed(
             rows.where("is_kept")
-            .withColumn("numbers", to_numbers([cell(position) for position in measures]))
+            .withColumns({name: cell(position) for position, name in enumerate(measures)})
+            .withColumns({name: to_number(F.col(name)) for name in measures})
             .groupBy("file_name", cell(len(measures)).alias("obs_date"))
             .agg(
                 F.count("*").alias("row_count"),
-                F.array(*map(F.sum, numbers)).alias("totals"),
-                F.array(*map(F.count, numbers)).alias("counts"),
+                F.array(*map(F.sum, measures)).alias("totals"),
+                F.array(*map(F.count, measures)).alias("counts"),
             )
         )
     unreadable = sums.where(parse_date(F.col("obs_date")).isNull()).drop("totals", "counts")

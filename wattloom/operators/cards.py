@@ -61,14 +61,10 @@ def export_entries(exports: Exports, dictionary: DataFrame | None = None) -> Dat
     first_kept = F.min(F.when(F.col("is_kept"), F.col("row_index"))).alias("first_seen")
     with exports.cells(numbered=True) as cells:
         texts = checkpointed(count_texts(cells, [], kept_cells, first_kept))
-    types = checkpointed(
-        texts.groupBy("position").agg(
-            type_label(F.count("value"), F.count("number")).alias("type_label"),
-            F.sum("value_count").alias("kept_cells"),
-        )
-    )
+    label = type_label(F.count("value"), F.count("number")).alias("type_label")
+    types = checkpointed(texts.groupBy("position").agg(label, F.sum("value_count").alias("kept")))
     is_required = F.col("position") == header_key(F.lit(exports.form.required))
-    kept_rows = sum(row.kept_cells for row in types.where(is_required).collect())
+    kept_rows = sum(row.kept for row in types.where(is_required).collect())
 
     is_numeric = F.col("type_label") == "float64"
     counts = checkpointed(

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from wattloom.functions.cells import column
-from wattloom.sources.workspace import checkpointed
+from wattloom.sources.workspace import measured
 
 BROADCAST_BYTES_SETTING = "spark.wattloom.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -22,11 +22,10 @@ def lookup(
     to every task and ``rows`` stay where they are. Beyond it both sides are shuffled, with the hot
     keys salted unless the caller knows that the keys of ``rows`` cannot be ``skewed``.
     """
-    measured = Observation()
     row_bytes = sum(map(_cell_bytes, table.schema.fields), F.lit(16))
-    table = checkpointed(table.observe(measured, F.sum(row_bytes).alias("bytes")))
+    table, size = measured(table, F.sum(row_bytes))
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if (measured.get["bytes"] or 0) <= limit:
+    if size <= limit:
         return rows.join(F.broadcast(table), list(on), how)
     if skewed:
         return _salted_join(rows, table, list(on), how)
@@ -43,14 +42,14 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = [rows.select(*on, F.lit(i).alias("_side")) for i, rows in enumerate((left, right))]
     lefts, rights = F.col("_lefts"), F.col("_rights")
-    sizes = checkpointed(
+    sizes, work = measured(
         DataFrame.union(*sides)
         .groupBy(*on)
         .agg(F.sum(1.0 - F.col("_side")).alias("_lefts"), F.sum("_side").alias("_rights"))
-        .withColumn("_work", lefts + rights + lefts * rights)
+        .withColumn("_work", lefts + rights + lefts * rights),
+        F.sum("_work"),
     )
-    cell_work = max((sizes.agg(F.sum("_work")).first()[0] or 0) / (4 * tasks), 1)
-    cells = F.col("_work") / cell_work
+    cells = F.col("_work") / max(work / (4 * tasks), 1)
     across = F.least(F.ceil(F.sqrt(cells * (lefts + 1) / (rights + 1))), F.ceil(cells))
     grid = F.array(across, F.ceil(cells / across))
     grids = sizes.where(cells > 1).select(*on, grid.alias("_grid"))
@@ -95,8 +94,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     """
     salt, ways = unused_name(rows, "_salt"), unused_name(rows, "_ways")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = checkpointed(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
-    fair_share = (sizes.agg(F.sum("_rows")).first()[0] or 1) / partitions
+    sizes, total = measured(rows.groupBy(*on).agg(F.count("*").alias("_rows")), F.sum("_rows"))
+    fair_share = max(total, 1) / partitions
     hot_keys = F.broadcast(
         sizes.where(F.col("_rows") > fair_share).select(
             *on, F.ceil(F.col("_rows") / fair_share).alias(ways)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.operators.joins import lookup
-from wattloom.sources.workspace import checkpointed
+from wattloom.sources.workspace import checkpointed, measured
 
 PIECE = "_piece"
 WINDOW_ROWS_SETTING = "spark.wattloom.maxWindowRows"
@@ -101,9 +101,9 @@ def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     They are checkpointed because Spark draws the bounds of a sort anew on each evaluation.
     """
     limit = int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, str(_DEFAULT_WINDOW_ROWS)))
-    rows = checkpointed(rows)
+    rows, size = measured(rows, F.count("*"))
     large = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit)
-    largest = large.orderBy(F.desc("_size")).first()
+    largest = large.orderBy(F.desc("_size")).first() if size > limit else None
     if largest is None:
         return rows
 

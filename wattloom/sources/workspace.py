@@ -3,7 +3,7 @@
 import logging
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wattloom.sources import files
 from wattloom.sources.tables import save_table
@@ -50,6 +50,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """The rows :func:`checkpointed`, and an aggregate over them from the same pass; 0 for null.
+
+    A retried task may count twice, so the figure is for choosing a plan and never for a result.
+    """
+    observation = Observation()
+    rows = checkpointed(rows.observe(observation, amount.alias("amount")))
+    return rows, observation.get["amount"] or 0
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, for the steps of a loop: the rows go to a scratch table.
 
