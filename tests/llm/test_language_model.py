@@ -26,9 +26,16 @@ def subwords():
 def network():
     model = AttentionModel(np.arange(1.0, 11), np.arange(10) % 2 == 1, SHAPE, seed=0)
     model.weights = np.random.default_rng(1).normal(0, 0.4, len(model.weights))
+    model.learn_pairs(np.random.default_rng(1).poisson(2.0, model.log_lift.size) * usable(model))
     return model
 
 
+def usable(model: AttentionModel) -> np.ndarray:
+    """Which cells of the table of pairs stand for any pair of ids."""
+    used = np.isin(np.arange(len(model.log_lift)), model.row_of)
+    return np.outer(used, used).ravel()
+
+
 def texts_of(*sizes: int) -> Ragged:
     ids = np.random.default_rng(2).integers(END, size=sum(sizes))
     return Ragged(ids, bounds_of(sizes)).suffixed(END)
@@ -128,6 +135,14 @@ def test_held_out_text_in_the_learned_word_order_scores_higher(spark, subwords):
     assert ordered > 0.8 * jumbled and ordered > baseline[0]
 
 
+def test_words_of_many_subwords_cost_no_more_than_under_the_word_baseline(spark, subwords):
+    texts = [prose(seed, 1_000, ("aa", "bb", "cc")[seed % 3]) for seed in range(303)]
+    model = language_model.fit(documents(spark, texts[3:]), subwords)
+    scored = language_model.score(documents(spark, texts[:3]), model)
+    assert sum(column_of(scored, "n_subwords")) > 2 * sum(column_of(scored, "n_tokens"))
+    assert sum(column_of(scored, "score")) > sum(column_of(scored, "base_score"))
+
+
 def test_an_empty_table_gives_the_uniform_model(spark, subwords):
     model = language_model.fit(documents(spark, []), subwords)
     assert language_model.score(documents(spark, []), model).collect() == []

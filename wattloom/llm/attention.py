@@ -1,9 +1,10 @@
 """A small causal self-attention model over subword ids, with its gradients, in NumPy.
 
 One attention layer reads a window of subwords and predicts the *class* of the next one. Classes
-are bins of about equal corpus frequency, so a common subword is a class by itself. Within a class,
-subwords keep their corpus frequencies (Goodman, 2001). That is an exact distribution over the
-whole vocabulary for the price of a small softmax, and an untrained model equals the unigram model.
+are bins of about equal corpus frequency, so a common subword is a class by itself. The subwords of
+a class share its probability by how often each has followed the last one read (Goodman, 2001). That
+is an exact distribution over the whole vocabulary for the price of a small softmax, and an
+untrained model equals the unigram model.
 """
 
 from __future__ import annotations
@@ -99,10 +100,11 @@ class AttentionModel:
         common = np.argsort(-counts, kind="stable")[: shape.own_inputs]
         self.row_of = self.class_of.copy()
         self.row_of[common] = shape.classes + np.arange(len(common))
+        rows, width = shape.classes + len(common), shape.width
+        self.log_lift = np.zeros((rows, rows), np.float32)
 
-        width = shape.width
         self._shapes = [
-            (shape.classes + len(common), width),
+            (rows, width),
             (shape.context, width),
             (width, width),
             (width, width),
@@ -125,7 +127,28 @@ class AttentionModel:
         """The natural log probability of every target, given the inputs up to its place."""
         seen, (_, cells) = self._forward(batch.inputs), self._target_cells(batch.targets)
         chosen = np.log(seen.raised.take(cells) / seen.totals)
-        return chosen.reshape(batch.targets.shape) + self.log_frequency.take(batch.targets)
+        shares = self.log_frequency.take(batch.targets) + self.log_lift.take(self.pairs(batch))
+        return chosen.reshape(batch.targets.shape) + shares
+
+    def pairs(self, batch: Windows) -> np.ndarray:
+        """The cell of ``log_lift`` for each input and the target after it."""
+        return self.row_of.take(batch.inputs) * len(self.log_lift) + self.row_of.take(batch.targets)
+
+    def learn_pairs(self, counts: np.ndarray) -> None:
+        """From the count of each of the :meth:`pairs`, set how an input shifts the classes' shares.
+
+        The more different followers an input has had in a class, the more of that class is still
+        shared by corpus frequency (Witten and Bell, 1991). The gradient does not depend on this.
+        """
+        counts = counts.reshape(self.log_lift.shape)
+        classes = np.zeros(len(counts), np.intp)
+        classes[self.row_of] = self.class_of
+        members = np.eye(self.shape.classes)[classes]
+        frequency = np.bincount(self.row_of, np.exp(self.log_frequency), len(counts))
+        followed = (counts @ members)[:, classes]
+        reserve = ((counts > 0) @ members)[:, classes] + 1
+        scaled = counts * self.class_prior[classes] / np.where(frequency > 0, frequency, 1)
+        self.log_lift = np.log((scaled + reserve) / (followed + reserve)).astype(np.float32, "C")
 
     def score(self, texts: Ragged) -> np.ndarray:
         """The natural log probability of each whole text."""

@@ -3,7 +3,8 @@
 Both learn from every training text. Words are counted in one aggregate. The commonest go to every
 task with their counts and subwords; all others are joined to the count table, so the baseline is
 exact for a vocabulary of any size. The network is trained by local SGD: in each of a few steps
-every task trains a copy on its own texts, and Spark averages the copies.
+every task trains a copy on its own texts, and Spark averages the copies. The same pass counts the
+pairs of neighbouring subwords, for the last layer of the network's softmax.
 """
 
 from __future__ import annotations
@@ -158,9 +159,11 @@ def fit(
     network = AttentionModel(frequencies, subwords.opens_word, shape, seed)
     for epoch in range(epochs):
         turn = F.pmod(F.xxhash64(F.lit(seed + epoch), "data"), F.lit(2**20)) / 2**20
+        pair_counts = np.zeros(network.log_lift.size)
         for start, stop in pairwise(_AVERAGED_AT):
             share = texts.where((turn >= start) & (turn < stop))
-            _train_and_average(share, network, vocabulary, rate, seed + epoch)
+            pair_counts += _train_and_average(share, network, vocabulary, rate, seed + epoch)
+        network.learn_pairs(pair_counts)
     return ScoringModel(network, vocabulary, word_counts, ends, tokens, types)
 
 
@@ -237,19 +240,23 @@ def _count_subwords(word_counts: DataFrame, subwords: Subwords) -> np.ndarray:
 
 def _train_and_average(
     texts: DataFrame, network: AttentionModel, vocabulary: Vocabulary, rate: float, seed: int
-) -> None:
-    """Move the weights by the mean of each task's change, weighted by the subwords it saw."""
-    context = network.shape.context
+) -> np.ndarray:
+    """Move the weights by the mean of each task's change, weighted by the subwords it saw.
+
+    Returns how often each of the network's pairs of subwords occurs in the texts.
+    """
+    context, size, pairs = network.shape.context, len(network.weights), network.log_lift.size
 
     def train(blocks: Iterator[list[pa.Array]]) -> np.ndarray:
-        optimiser, seen = Adam(copy.deepcopy(network), rate), 0
+        optimiser, counts = Adam(copy.deepcopy(network), rate), np.zeros(pairs)
         random = np.random.default_rng(seed)
         for (block,) in blocks:
             ids, _, _ = vocabulary.read(block)
-            seen += len(ids.values)
             for batch in windows(ids, context, context, _TRAINING_WINDOWS, random):
                 optimiser.step(batch)
-        return np.append((optimiser.model.weights - network.weights) * float(seen), seen)
+                np.add.at(counts, network.pairs(batch)[batch.counted], 1.0)
+        return np.append((optimiser.model.weights - network.weights) * counts.sum(), counts)
 
-    summed = sum_over_tasks(texts, train, len(network.weights) + 1, _BLOCK_BYTES)
-    network.weights += (summed[:-1] / max(summed[-1], 1)).astype(np.float32)
+    changes, counts = np.split(sum_over_tasks(texts, train, size + pairs, _BLOCK_BYTES), [size])
+    network.weights += (changes / max(counts.sum(), 1)).astype(np.float32)
+    return counts
