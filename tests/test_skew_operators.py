@@ -108,3 +108,24 @@ def test_the_pairs_of_a_hot_key_are_spread_over_the_tasks(spark):
     assert sum(sizes) == 2_000 * 2_000 + 200_000
     assert sum(checksums) == sum(range(2_000)) ** 2 + sum(n * n for n in range(2_000, 202_000))
     assert max(sizes) < 0.3 * sum(sizes)
+
+
+def test_a_table_declared_large_is_neither_saved_nor_broadcast(spark, skewed):
+    table = spark.range(50).select(F.col("id").cast("int").alias("key"), F.col("id").alias("name"))
+    plan = plan_of(lookup(skewed, table, ["key"], skewed=False, large=True))
+    assert "Range" in plan and "Broadcast" not in plan
+    assert_same_rows(
+        lookup(skewed, table, ["key"], large=True).toArrow(), skewed.join(table, "key").toArrow()
+    )
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("join", [lookup, balanced_join])
+def test_a_hot_key_is_spread_even_if_its_rows_are_all_equal(spark, join):
+    copies = spark.range(6_400, numPartitions=64).select((F.col("id") % 1).alias("key"))
+    table = small_table(spark, [(0, "hot")], "key long, name string")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = join(copies, table, ["key"]).groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 6_400
+    assert max(sizes) < 0.5 * sum(sizes)

@@ -11,22 +11,31 @@ from wattloom.sources.workspace import measured
 
 BROADCAST_BYTES_SETTING = "spark.wattloom.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# Hashing deals the pieces of a hot key unevenly, so each is only a part of a task's share.
+_PIECES_PER_TASK = 4
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", skewed: bool = True
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    skewed: bool = True,
+    large: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, as an inner, left, semi or anti join.
 
     The table is saved first, and measured in the same pass. Within the broadcast limit it is sent
     to every task and ``rows`` stay where they are. Beyond it both sides are shuffled, with the hot
-    keys salted unless the caller knows that the keys of ``rows`` cannot be ``skewed``.
+    keys salted unless the caller knows that the keys of ``rows`` cannot be ``skewed``. A table
+    that the caller declares ``large`` is shuffled at once, without being saved or measured.
     """
-    row_bytes = sum(map(_cell_bytes, table.schema.fields), F.lit(16))
-    table, size = measured(table, F.sum(row_bytes))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if size <= limit:
-        return rows.join(F.broadcast(table), list(on), how)
+    if not large:
+        row_bytes = sum(map(_cell_bytes, table.schema.fields), F.lit(16))
+        table, size = measured(table, F.sum(row_bytes))
+        limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+        if size <= int(limit):
+            return rows.join(F.broadcast(table), list(on), how)
     if skewed:
         return _salted_join(rows, table, list(on), how)
     return rows.join(table.hint("merge"), list(on), how)
@@ -49,7 +58,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
         .withColumn("_work", lefts + rights + lefts * rights),
         F.sum("_work"),
     )
-    cells = F.col("_work") / max(work / (4 * tasks), 1)
+    cells = F.col("_work") / max(work / (_PIECES_PER_TASK * tasks), 1)
     across = F.least(F.ceil(F.sqrt(cells * (lefts + 1) / (rights + 1))), F.ceil(cells))
     grid = F.array(across, F.ceil(cells / across))
     grids = sizes.where(cells > 1).select(*on, grid.alias("_grid"))
@@ -58,7 +67,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
         lines, copies = (F.coalesce(F.get("_grid", axis), F.lit(1)) for axis in (own, 1 - own))
         placed = (
             rows.join(F.broadcast(grids), list(on), "left")
-            .withColumn(f"_line{own}", F.pmod(F.xxhash64(*map(column, rows.columns)), lines))
+            .withColumn(f"_line{own}", F.pmod(_scatter(rows), lines))
             .withColumn(f"_line{1 - own}", F.explode(F.sequence(F.lit(0), copies - 1)))
         )
         # A fixed count keeps Spark from merging partitions that are small but yield many pairs.
@@ -87,6 +96,15 @@ def _cell_bytes(field: StructField) -> Column:
     return 8 + F.coalesce(F.octet_length(content), F.lit(0)).cast("long")
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A hash of a row and its partition, so that even equal rows go separate ways.
+
+    Unlike a random number, it is the same in a retried task whose rows come in another order.
+    """
+    hashable = [column(field.name) for field in rows.schema if "map<" not in field.simpleString()]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
     """Spread each key that outweighs a shuffle partition over as many as it needs.
 
@@ -98,12 +116,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     fair_share = max(total, 1) / partitions
     hot_keys = F.broadcast(
         sizes.where(F.col("_rows") > fair_share).select(
-            *on, F.ceil(F.col("_rows") / fair_share).alias(ways)
+            *on, F.ceil(F.col("_rows") / fair_share * _PIECES_PER_TASK).alias(ways)
         )
     )
     spread = F.coalesce(ways, F.lit(1))
-    hashable = [column(field.name) for field in rows.schema if "map<" not in field.simpleString()]
-    salted = rows.join(hot_keys, on, "left").withColumn(salt, F.pmod(F.xxhash64(*hashable), spread))
+    salted = rows.join(hot_keys, on, "left").withColumn(salt, F.pmod(_scatter(rows), spread))
     copies = table.join(hot_keys, on, "left").withColumn(
         salt, F.explode(F.sequence(F.lit(0), spread - 1))
     )

@@ -56,7 +56,8 @@ def proximity_groups(sites: DataFrame, distance_m: float) -> DataFrame:
     )
     results = ["group_id", "group_size", "neighbour_count"]
     per_place = lookup(labelled, groups, ["component"]).select("latitude", "longitude", *results)
-    return lookup(sites, per_place, ["latitude", "longitude"]).select("site_id", *results)
+    placed = lookup(sites, per_place, ["latitude", "longitude"], large=True)
+    return placed.select("site_id", *results)
 
 
 def _places(sites: DataFrame, side: float) -> DataFrame:
