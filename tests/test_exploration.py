@@ -11,7 +11,7 @@ from tests.comparison import plan_of
 from tests.tables import archive, write_exports, write_tables
 from wattloom.functions.lines import ExportFormat
 from wattloom.jobs.checking import check_files
-from wattloom.jobs.exploration import explore, infer_numeric_columns
+from wattloom.jobs.exploration import explore
 from wattloom.jobs.importing import import_exports, import_series
 from wattloom.operators.cards import CardMetadata
 from wattloom.operators.rollups import stack_series
@@ -21,6 +21,7 @@ from wattloom.plans.streams import stream_export_ingest
 from wattloom.session import temporary_settings
 from wattloom.sources.archive import restore_files, restored_pattern
 from wattloom.sources.exports import name_columns, read_exports, stored_headers
+from wattloom.sources.parsed import ParsedExports
 from wattloom.sources.tables import SCHEMAS, read_table, save_table, small_table, typed
 
 OTHER_SOURCES = "Fioul|Charbon|Nucléaire|Eolien|Solaire|Hydraulique"
@@ -164,12 +165,25 @@ def test_a_long_export_is_restored_in_volumes_and_read_as_one(spark, tmp_path):
 
     exports = read_exports(spark, restored_pattern(str(tmp_path / "files")))
     columns = exports.column_names()
-    with exports.table(columns, infer_numeric_columns(exports, columns)) as combined:
+    with exports.table(columns, ParsedExports(exports).numeric_columns()) as combined:
         table = save_table(combined, str(tmp_path / "table"))
     assert sorted(table.collect()) == [(i, "grid_final_é.xls", i, "é", 1) for i in range(50)]
     assert stored_headers(spark.read.parquet(str(tmp_path / "table")).schema) == columns
 
 
+def test_files_parsed_once_give_their_cells_in_either_type(spark, tmp_path):
+    files = {"grid_final_a.xls": ["Consommation|a|b|c", "1|7.0|2|NA", "|8|ND", "3"]}
+    parsed = ParsedExports(read_exports(spark, write_exports(tmp_path / "in", files)))
+    # The only text under b stands in a row that is dropped.
+    assert parsed.numeric_columns() == {"load_mw", "a", "c"}
+
+    columns = {name: name for name in ("a", "b", "absent")}
+    as_numbers, as_texts = parsed.table(columns, columns), parsed.table(columns, ())
+    assert sorted(as_numbers.drop("file_name").collect()) == [(0, 7, 2, None), (2, *[None] * 3)]
+    assert min(as_texts.drop("file_name").collect()) == (0, "7.0", "2", None)
+    assert all(path.endswith(".parquet") for path in as_texts.inputFiles())
+
+
 def test_imported_files_are_archived_exactly_and_can_be_queried(spark, tmp_path):
     pattern, data_dir = write_exports(tmp_path / "in", FILES), str(tmp_path / "data")
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):

@@ -1,7 +1,6 @@
 """Exploration: from export files to previews, a loaded table, two charts and a data card."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from wattloom.operators.cards import CardMetadata, export_entries, save_card
 from wattloom.operators.loaded_tables import number_in
 from wattloom.operators.readings import with_calendar
 from wattloom.operators.rollups import annual_mix, measure_periods, monthly_mix
-from wattloom.sources.exports import Exports, cell, header_key, read_exports, stored_headers
+from wattloom.sources.exports import Exports, cell, read_exports, stored_headers
 from wattloom.sources.tables import save_table
 from wattloom.sources.workspace import checkpointed
 
@@ -23,18 +22,6 @@ PREVIEW_ROWS = 10
 log = logging.getLogger(__name__)
 
 
-def infer_numeric_columns(exports: Exports, columns: Mapping[str, str]) -> set[str]:
-    """Those of the named ``columns`` whose present cells are all numbers, in all data rows.
-
-    A task sends at most one row per column: that it has seen a cell that is no number.
-    """
-    headers = exports.headers().select("header", header_key(F.col("header")).alias("position"))
-    with exports.cells() as cells:
-        others = cells.where(to_number(F.col("value")).isNull()).select("position").distinct()
-        textual = {row.header for row in headers.join(others, "position").collect()}
-    return {name for name, header in columns.items() if header not in textual}
-
-
 def previews(exports: Exports, size: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows as ``loaded``, and the first ``kept`` ones, which have the required cell."""
     stages = F.array(F.when(F.col("row_index") < size, "loaded"), F.when(F.col("is_kept"), "kept"))

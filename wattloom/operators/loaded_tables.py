@@ -1,13 +1,11 @@
 """Using a table loaded from export files, whose columns and types depend on those files."""
 
-from collections.abc import Collection, Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.columns import DATA_COLUMNS, NUMERIC_COLUMNS
-from wattloom.functions.cells import column, to_number, to_numbers
-from wattloom.operators.joins import lookup, unused_name
+from wattloom.functions.cells import column, to_number
+from wattloom.operators.joins import lookup
 
 
 def text_in(table: DataFrame, name: str) -> Column:
@@ -20,18 +18,6 @@ def number_in(table: DataFrame, name: str) -> Column:
     return column(name) if (name, "double") in table.dtypes else to_number(text_in(table, name))
 
 
-def with_types(texts: DataFrame, columns: Mapping[str, str], numeric: Collection[str]) -> DataFrame:
-    """From a table of texts, the named ``columns`` with their headers, some of them as numbers."""
-    numbers, places = unused_name(texts, "numbers"), {name: i for i, name in enumerate(numeric)}
-
-    def typed(name: str) -> Column:
-        value = F.get(numbers, places[name]) if name in places else text_in(texts, name)
-        return value.alias(name, metadata={"header": columns[name]})
-
-    parsed = texts.withColumn(numbers, to_numbers([text_in(texts, name) for name in places]))
-    return parsed.select("row_index", "file_name", *map(typed, columns))
-
-
 def as_readings(table: DataFrame, file_sites: DataFrame | None = None) -> DataFrame:
     """The table in the schema of the stored readings.
 

@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 
 from wattloom.columns import HEADERS, NUMERIC_COLUMNS
 from wattloom.jobs.checking import REPORT_SCHEMA, check_files
-from wattloom.jobs.exploration import daily_sums, explore, infer_numeric_columns, previews
+from wattloom.jobs.exploration import daily_sums, explore, previews
 from wattloom.jobs.importing import import_series
 from wattloom.jobs.study import fingerprint, run_stage, run_study
 from wattloom.jobs.training import CANDIDATES
 from wattloom.models.base import Learner
 from wattloom.operators.cards import CardMetadata, export_entries, save_card
-from wattloom.operators.loaded_tables import with_types
 from wattloom.operators.rollups import annual_mix, monthly_mix
 from wattloom.sources.archive import LIVE_EXPORTS, restore_files, restored_pattern
 from wattloom.sources.exports import Exports, list_files, read_exports
 from wattloom.sources.files import matching, new_path
+from wattloom.sources.parsed import ParsedExports
 from wattloom.sources.tables import read_table, save_table, small_table, table_path
-from wattloom.sources.workspace import checkpointed, output_folder, scratch_folder, staged
+from wattloom.sources.workspace import checkpointed, output_folder, scratch_folder
 
 
 def _restore(spark: SparkSession, data_dir: str, archive: str = "export_lines") -> str:
@@ -49,13 +49,10 @@ def load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The table ``readings`` is saved with every column that any file has, as a number if all of
     its cells are. The result has the fixed columns and types of the stored readings instead.
     """
-    exports = _final_exports(spark, data_dir)
-    columns = exports.column_names()
-    with exports.table(columns) as kept:
-        texts = staged(kept)
-    combined = with_types(texts, columns, infer_numeric_columns(exports, columns))
+    parsed = ParsedExports(_final_exports(spark, data_dir))
+    combined = parsed.table(parsed.columns, parsed.numeric_columns())
     save_table(combined, f"{output_folder(spark, output_dir, 'load_exports')}/readings")
-    return with_types(texts, HEADERS, NUMERIC_COLUMNS)
+    return parsed.table(HEADERS, NUMERIC_COLUMNS)
 
 
 def preview_exports(spark: SparkSession, data_dir: str) -> DataFrame:
