@@ -1,8 +1,10 @@
 """The walks against a step-by-step version, and the classes against planted edits."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ from tests.llm.corpus import column_of, documents, prose, table
 from wattloom.llm import edit_embedding
 from wattloom.llm.edit_distance import edit_distance, within_edits
 from wattloom.llm.edit_embedding import (
+    THOROUGH,
     Embedding,
+    band_keys,
     likeness,
     near_duplicate_classes,
     with_fingerprint,
@@ -29,8 +33,9 @@ def edited(text: str, edits: int, seed: int = 0) -> str:
     return text
 
 
-def test_the_walks_equal_tossing_a_coin_at_every_step():
-    embedding, texts = Embedding(walks=3, seed=5), [prose(1, 60, "cc"), "😀😀a"]
+@pytest.mark.parametrize("walks", [3, 20])
+def test_the_walks_equal_tossing_a_coin_at_every_step(walks):
+    embedding, texts = Embedding(walks=walks, seed=5), [prose(1, 60, "cc"), "😀😀a"]
     codes = np.array([list(map(ord, text.ljust(len(texts[0])))) for text in texts], np.uint32)
     stays = edit_embedding.stays(codes, np.array(list(map(len, texts))), embedding)
     tape, offsets = edit_embedding.coins(embedding), edit_embedding.tape_offsets(codes).tolist()
@@ -84,6 +89,25 @@ def test_near_copies_share_a_class_and_mere_candidates_do_not(spark):
     assert classes == [*range(8)] * 4 + [*range(32, 40), 0, 41, 41]
 
 
+def test_bands_survive_scattered_edits_and_propose_no_unrelated_text(spark):
+    originals = [prose(seed, 100) for seed in range(200)]
+    texts = originals + [edited(text, len(text) // 50, seed) for seed, text in enumerate(originals)]
+    keys = band_keys(F.col("fingerprint"), THOROUGH)
+    entries = with_fingerprint(documents(spark, texts), THOROUGH).withColumn("key", F.explode(keys))
+    buckets = entries.groupBy("key").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    proposed = {tuple(row.ids) for row in buckets.where(F.size("ids") > 1).collect()}
+    assert proposed <= {(number, number + 200) for number in range(200)}
+    assert len(proposed) >= 0.95 * 200
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_classes_of_odd_rows_when_nothing_is_broadcast(spark):
+    docs = corpus.odd_documents(spark)
+    # The empty text, number 1, is a copy of the null text before it.
+    expected = [(row.doc_id, 0 if row.doc_id == 1 else row.doc_id) for row in docs.collect()]
+    assert Counter(map(tuple, near_duplicate_classes(docs).collect())) == Counter(expected)
+
+
 def test_odd_rows(spark):
     docs = corpus.odd_documents(spark)
     printed = with_fingerprint(docs)

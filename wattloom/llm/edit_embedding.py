@@ -9,6 +9,7 @@ A fingerprint samples places from the whole length of several walks, one byte fo
 these samples propose near copies (Zhang and Zhang, KDD 2017), and their edit distance is verified.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,16 +30,23 @@ from wattloom.sources.workspace import staged
 _BLOCK_BYTES = 2**24
 _CELLS_AT_ONCE = 2**24
 _STEPS_AT_ONCE = 128
+# A step for all walks at once costs as much as this many steps of single walks.
+_FEW_WALKS = 26
 _PAIR_BLOCK = 256
 
 
 @dataclass(frozen=True)
 class Embedding:
-    """A fingerprint has ``samples`` bytes from each of ``walks``; a ``band`` of them is a key."""
+    """A fingerprint has ``samples`` bytes from each of ``walks``; a ``band`` of them is a key.
+
+    A sample hashes the ``run`` characters that the walk goes through from its place. Unrelated
+    texts seldom agree on a longer run, which allows shorter bands, and those survive more edits.
+    """
 
     walks: int = 8
     samples: int = 16
     band: int = 8
+    run: int = 1
     seed: int = 0
 
     @property
@@ -46,6 +54,10 @@ class Embedding:
         return self.walks * self.samples
 
 
+#: An embedding with many short bands, which finds more near copies for three times the walks.
+THOROUGH = Embedding(walks=24, band=4, run=4)
+
+
 def with_fingerprint(
     docs: DataFrame,
     embedding: Embedding = Embedding(),
@@ -78,7 +90,7 @@ def band_keys(fingerprint: Column, embedding: Embedding = Embedding()) -> Column
 def near_duplicate_classes(
     docs: DataFrame,
     max_edit_share: float = 0.05,
-    embedding: Embedding = Embedding(walks=24, samples=32),
+    embedding: Embedding = THOROUGH,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -91,22 +103,31 @@ def near_duplicate_classes(
     shared band. Null texts are empty, copies share a class, and repeated rows are repeated.
     """
     rows = docs.select(column(key).alias("doc_id"), text_bytes(text).alias("data"))
-    distinct = rows.groupBy("data").agg(F.min("doc_id").alias("doc_id"))
-    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
-    texts = staged(with_fingerprint(numbered, embedding, "data"))
-    bucket = F.explode(band_keys(F.col("fingerprint"), embedding)).alias("bucket")
-    entries = texts.select("node", bucket)
-    sizes = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    members = staged(lookup(entries, sizes.where(F.col("size") > 1), ["bucket"]))
-
+    rows = rows.withColumn("digest", digest("data"))
+    prints = staged(with_fingerprint(rows, embedding, "data").drop("data"))
+    distinct = prints.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    nodes = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
+    members = staged(_shared_buckets(nodes, embedding))
+
+    # Only texts that share a bucket are ever shuffled, and their copies are folded first.
+    proposed = nodes.join(members.select("node").distinct(), "node").select("digest", "node")
+    texts = staged(lookup(rows.drop("doc_id"), proposed, ["digest"]).drop("digest").distinct())
     links = staged(_verified(members, texts, max_edit_share))
     rest = _pairs_across_classes(_with_root(members.drop("other"), components(links)))
     roots = components(links.union(_verified(rest, texts, max_edit_share)))
-    identity = digest("data").alias("text")
-    classed = staged(_with_root(texts.select(identity, "doc_id", "node"), roots))
+
+    classed = staged(_with_root(nodes.drop("fingerprint"), roots))
     names = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    named = lookup(classed, names, ["root"]).select("text", "class_id")
-    return lookup(rows.select("doc_id", identity), named, ["text"]).drop("text")
+    named = lookup(classed, names, ["root"], large=True).select("digest", "class_id")
+    return lookup(prints.drop("fingerprint"), named, ["digest"], large=True).drop("digest")
+
+
+def _shared_buckets(nodes: DataFrame, embedding: Embedding) -> DataFrame:
+    """Each ``node`` in each ``bucket`` of several, with its ``size`` and first node, ``other``."""
+    bucket = F.explode(band_keys(F.col("fingerprint"), embedding)).alias("bucket")
+    entries = nodes.select("node", bucket)
+    sizes = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
+    return lookup(entries, sizes.where(F.col("size") > 1), ["bucket"])
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -191,14 +212,26 @@ def stays(codes: np.ndarray, lengths: np.ndarray, embedding: Embedding) -> np.nd
     padded_length = -(-len(offsets) // _STEPS_AT_ONCE) * _STEPS_AT_ONCE
     written = np.zeros((padded_length, embedding.walks, len(codes)), np.uint8)
     steps = np.repeat(first_steps(embedding)[:, None], len(codes), axis=1)
-    for offset, counts in zip(offsets, written):
-        steps += until_move.take(steps + offset, out=counts, mode="wrap")
+    if steps.size < _FEW_WALKS:
+        for (walk, text), first in np.ndenumerate(steps):
+            alone = _walk_alone(until_move.tobytes(), offsets[:, text].copy().data, int(first))
+            written[: len(offsets), walk, text] = np.frombuffer(bytes(alone), np.uint8)
+    else:
+        for offset, counts in zip(offsets, written):
+            steps += until_move.take(steps + offset, out=counts, mode="wrap")
     written *= (np.arange(padded_length)[:, None] < lengths)[:, None]
     return written
 
 
+def _walk_alone(until_move: bytes, offsets: Iterable[int], step: int) -> Iterator[int]:
+    for offset in offsets:
+        count = until_move[(step + offset) & 0xFFFF]
+        step += count
+        yield count
+
+
 def _sample(codes: np.ndarray, lengths: np.ndarray, embedding: Embedding) -> np.ndarray:
-    """A byte for each text, walk and sample: a hash of the sampled place and its character."""
+    """A byte for each text, walk and sample: a hash of the sampled place and its characters."""
     written = stays(codes, lengths, embedding)
     stretches = written.reshape(-1, _STEPS_AT_ONCE, *written.shape[1:])
     reached = np.cumsum(stretches.sum(axis=1, dtype=np.uint16), axis=0, dtype=np.int64)
@@ -216,8 +249,11 @@ def _sample(codes: np.ndarray, lengths: np.ndarray, embedding: Embedding) -> np.
     for step in range(_STEPS_AT_ONCE - 1):
         left -= written.ravel()[step * len(lanes) :].take(cell)
         character += left >= 0
-    symbols = scramble(places * embedding.size + slots) + codes[text, character] * GOLDEN
-    return scramble(symbols).astype(np.uint8).reshape(len(codes), embedding.walks, -1)
+    symbols = scramble(places * embedding.size + slots)
+    padded = np.pad(codes, ((0, 0), (0, embedding.run - 1)))
+    for ahead in range(embedding.run):
+        symbols = scramble(symbols + padded[text, character + ahead] * GOLDEN)
+    return symbols.astype(np.uint8).reshape(len(codes), embedding.walks, -1)
 
 
 def _consistent_places(slots: np.ndarray, sizes: np.ndarray, embedding: Embedding) -> np.ndarray:
