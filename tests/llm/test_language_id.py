@@ -31,6 +31,13 @@ def test_an_unknown_script_is_rejected(spark, model):
     assert column_of(drop_rejected(documents(spark, texts), model), "text") == texts[2:]
 
 
+def test_a_mix_of_known_languages_is_kept_but_a_long_unknown_text_is_not(spark, model):
+    mixed = [f"{prose(size, size)} {prose(size, 100, 'bb')}" for size in range(20, 400, 5)]
+    identified = identify(documents(spark, [*mixed, "αυτό είναι επινοημένο κείμενο " * 90]), model)
+    assert min(column_of(identified, "score")[:-1]) < model.threshold
+    assert column_of(identified, "rejected") == [False] * len(mixed) + [True]
+
+
 def test_languages_that_cannot_be_told_apart_get_low_scores(spark):
     rows = [(i, prose(i, 30), "xy"[i % 2], "web") for i in range(400)]
     confused = fit(table(spark, rows))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.cells import column
-from wattloom.llm.arrays import Ragged, uniform
+from wattloom.llm.arrays import Ragged, bounds_of, ranges, uniform
 from wattloom.llm.frames import map_blocks, text_bytes, with_computed
 from wattloom.llm.words import SPACE, between, is_wordlike, lower_case
 from wattloom.operators.joins import lookup
@@ -35,6 +35,8 @@ _EPOCHS = 3
 _EMBEDDING_RATE, _OUTPUT_RATE = 4.0, 0.1
 # Wrong labels can put a precision out of reach. Chasing it may cost this share of right answers.
 _MOST_LOST = 0.02
+# About a sentence: far longer than a training fragment, so that chance alone makes none certain.
+_STRETCH_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,9 @@ def fit(
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add the likeliest language ``lang_pred``, its probability ``score``, and ``rejected``.
 
+    A text below the model's threshold is rejected, unless its stretches reach it on average. It
+    then only mixes known languages, as when it quotes a passage, and its score stays low.
+
     Every subword of a text counts, however long it is. Texts that are null or have no letter get
     ``und`` with score 0 and are rejected, as are all if no language was learned. A tie goes to the
     first language by name. Equal texts get equal results, and an empty table an empty one.
@@ -91,17 +96,30 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         table, output = model.embeddings, model.output
     coordinates = np.ascontiguousarray(table.T)
 
+    def chances_of(buckets: Ragged) -> np.ndarray:
+        sums = [buckets.holding(axis.take(buckets.values)).reduce() for axis in coordinates]
+        counts = buckets.holding(buckets.values > 0).reduce(dtype=np.int32)
+        return _softmax(np.transpose(sums / np.maximum(counts, 1)) @ output)
+
+    def mean_stretch_score(buckets: Ragged) -> np.ndarray:
+        size = _STRETCH_BYTES * len(_ORDERS)
+        counts = np.maximum(buckets.sizes // size, 1)
+        starts = np.repeat(buckets.bounds[:-1], counts) + size * ranges(0, counts)
+        stretches = Ragged(buckets.values, np.append(starts, len(buckets.values)))
+        return Ragged(chances_of(stretches).max(axis=1), bounds_of(counts)).reduce() / counts
+
     def identify_block(texts: pa.Array, lettered: pa.Array) -> tuple:
         if not model.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         buckets = _subwords(Ragged.of_bytes(texts))
-        sums = [buckets.holding(axis.take(buckets.values)).reduce() for axis in coordinates]
-        counts = buckets.holding(buckets.values > 0).reduce(dtype=np.int32)
-        chances = _softmax(np.transpose(sums / np.maximum(counts, 1)) @ output)
+        chances = chances_of(buckets)
         lettered = lettered.to_numpy(zero_copy_only=False)
         score = chances.max(axis=1) * lettered
         best = np.where(lettered, chances.argmax(axis=1), len(model.languages))
-        return names.take(best), score, score < model.threshold
+        rejected = score < model.threshold
+        if len(doubtful := np.flatnonzero(rejected & lettered)):
+            rejected[doubtful] = mean_stretch_score(buckets.take(doubtful)) < model.threshold
+        return names.take(best), score, rejected
 
     schema = "lang_pred string, score double, rejected boolean"
     return with_computed(docs, identify_block, [text_bytes(text), _has_letter(text)], schema)
