@@ -57,6 +57,15 @@ def test_recall_over_many_shards(spark):
     assert recall(nearest(index, queries, 10), exact) >= 0.95
 
 
+def test_cutting_the_queries_into_blocks_changes_nothing(spark, monkeypatch):
+    vectors = table(spark, list(enumerate(point_cloud("even", 200).tolist())), SCHEMA)
+    index = build_index(vectors, shard_rows=80)
+    at_once = sorted(nearest(index, vectors, 5).collect())
+    monkeypatch.setattr("wattloom.llm.neighbours._BLOCK_VALUES", 4_000)
+    assert sorted(nearest(index, vectors, 5).collect()) == at_once
+    assert len(at_once) == 200 * 5
+
+
 def test_odd_rows_copies_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [9.0, 9.0]), (10, [1.0]), (10, [1.0]), (11, [1.0, 5.0])]

@@ -23,7 +23,9 @@ from wattloom.llm.frames import arrow_schema, digest
 from wattloom.llm.graph import GraphSettings, build, search
 from wattloom.sources.workspace import staged
 
-_QUERY_BLOCK = 4_096
+# The vector components and found nodes of a block of queries. Each block is sent its own copy of
+# the index, so it should be as large as a task can hold.
+_BLOCK_VALUES = 2**22
 _FOUND = "query_id long, point binary, score double"
 
 #: From a shard's vectors and edges, the queries and a number, that many nodes for each query.
@@ -126,7 +128,8 @@ def _best_of_all_shards(index: GraphIndex, queries: DataFrame, k: int, find: _Fi
         return pa.table([*found, scores[rows, places]], nothing.schema)
 
     queries = staged(queries.distinct())
-    blocks = queries.count() // _QUERY_BLOCK + 1
+    values = F.sum(F.size("vector") + max(index.settings.search_beam, 2 * (k + 1)))
+    blocks = (queries.agg(values).first()[0] or 0) // _BLOCK_VALUES + 1
     block = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int")
     every_shard, every_block = (
         F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (index.shards, blocks)
