@@ -6,12 +6,20 @@ go in the first stage; an empty table stays empty; columns beyond those of ``doc
 along until the texts are encoded.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.jobs.study import fingerprint, run_stage
 from wattloom.llm import language_id, mixing, pieces, repeats, simhash
 from wattloom.llm.queries import SOURCE_WEIGHTS
-from wattloom.sources.tables import read_table, save_table
+from wattloom.session import build_session
+from wattloom.sources.exports import list_files
+from wattloom.sources.files import new_path
+from wattloom.sources.tables import read_table, save_table, small_table, table_path
 from wattloom.sources.workspace import scratch_folder
 
 
@@ -61,3 +69,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like :func:`run`, but the stages' tables are kept in ``output_dir``.
+
+    A later run starts at the first unfinished stage, or at the beginning if the files of
+    ``documents`` have changed. It never overwrites a table. The result has a row for each
+    ``stage``: its ``row_count``, whether it was ``resumed``, and the ``path`` of its table.
+    """
+
+    def save(stage: Callable, docs: DataFrame, folder: str) -> dict:
+        path = new_path(folder, "rows")
+        return {"path": path, "rows": save_table(stage(spark, docs, sf_dir), path).count()}
+
+    path, report = table_path(sf_dir, "documents"), []
+    inputs = fingerprint(list_files(spark, path))
+    for name, stage in STAGES:
+        work = partial(save, stage, spark.read.parquet(path))
+        done = run_stage(spark, output_dir, name, inputs, work)
+        path, inputs = done.outcome["path"], done.run_id
+        report.append((name, done.outcome["rows"], done.resumed, path))
+    return small_table(spark, report, "stage string, row_count long, resumed boolean, path string")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where the stages' tables are kept")
+    arguments = parser.parse_args()
+    run_resumable(build_session(), arguments.data_dir, arguments.output_dir).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
