@@ -41,3 +41,25 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.dtypes == docs.dtypes
     assert stage(spark, with_length(documents(spark, [])), "").collect() == []
+
+
+def test_a_stopped_run_resumes_and_new_documents_start_it_again(spark, tmp_path, monkeypatch):
+    def drop_first(spark, docs, sf_dir):
+        return docs.where("doc_id > 0")
+
+    def stop(spark, docs, sf_dir):
+        raise InterruptedError
+
+    def run_with(last_stage) -> list:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", last_stage)])
+        report = corpus_pipeline.run_resumable(spark, str(tmp_path), f"{tmp_path}/out").collect()
+        assert spark.read.parquet(report[-1].path).count() == report[-1].row_count
+        return [(row.row_count, row.resumed) for row in report]
+
+    documents(spark, "abc").write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        run_with(stop)
+    assert run_with(drop_first) == [(2, True), (2, False)]
+    assert run_with(stop) == [(2, True), (2, True)]
+    documents(spark, "de").write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert run_with(drop_first) == [(3, False), (3, False)]
