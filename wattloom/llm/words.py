@@ -53,7 +53,12 @@ class Words:
     @classmethod
     def of(cls, texts: Ragged, belongs=is_visible) -> Words:
         """The maximal runs of bytes for which ``belongs`` holds, in lower case."""
-        texts = lower_case(texts).suffixed(SPACE)
+        return cls.as_written(lower_case(texts), belongs)
+
+    @classmethod
+    def as_written(cls, texts: Ragged, belongs=is_visible) -> Words:
+        """The same words in their own case."""
+        texts = texts.suffixed(SPACE)
         inside = belongs(texts.values)
         starts, stops = true_runs(inside)
         return cls(texts, inside, starts, stops, np.searchsorted(starts, texts.bounds))
