@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 
 from tests.comparison import assert_matches_sql
+from tests.llm.test_decontamination import plain_overlap
 from tests.llm.test_repeats import kept_bytes
 from tests.llm.test_simhash import fingerprint, groups_within
 from wattloom.llm import queries, queries_sql
@@ -67,6 +68,16 @@ def test_repeated_passages(spark, tiny_dir):
     assert (result.n_spans > 0).equals(result.n_removed > 0)
 
 
+def test_benchmark_overlap(spark, sample_dir):
+    items = stored(sample_dir, "benchmark").itertuples(index=False)
+    expected = plain_overlap(stored(sample_dir, "documents").text, items)
+    result = queries.benchmark_overlap(spark, sample_dir).orderBy("doc_id").collect()
+    assert any(row.contaminated for row in result)
+    for row, (size, hit, keys) in zip(result, expected, strict=True):
+        listed = hashlib.sha256(",".join(keys).encode()).hexdigest()
+        assert row[1:6] == (size, len(hit), len(keys), listed, bool(hit))
+
+
 def test_document_languages(spark, sample_dir):
     rows = held_out(queries.document_languages(spark, sample_dir), sample_dir, "documents", 5, 0)
     assert (rows.lang_pred == rows.lang).mean() > 0.98 > 0.02 > rows.rejected.mean()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm import (
+    decontamination,
     edit_embedding,
     language_id,
     language_model,
@@ -114,6 +115,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents share ten consecutive words with a benchmark item, where, and with which."""
+    benchmark = decontamination.Benchmark(read_table(spark, data_dir, "benchmark"))
+    return decontamination.with_overlap(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "spans",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
