@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from wattloom.functions.cells import column
 from wattloom.functions.maturity import CONSOLIDATED, FINAL, LIVE, precedence
 from wattloom.functions.scores import error_scores
+from wattloom.jobs.study import fingerprint, run_stage
 from wattloom.jobs.upkeep import VALUES, DailyEnergy, ReadingStore
 from wattloom.operators.reshape import aggregate_columns
 from wattloom.operators.revisions import READING_KEY, history, known_features, unusable, usable
-from wattloom.sources.tables import read_table, save_table
+from wattloom.sources.exports import list_files
+from wattloom.sources.tables import read_table, save_table, table_path
 from wattloom.sources.workspace import output_folder
 
 
@@ -17,12 +19,19 @@ def merge_revisions(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Upsert the feed into the stored readings, never replacing a figure by a less mature one.
 
     The table is kept in ``readings``. Updates without a slot or a load go to ``quarantine``. A
-    later run with the same ``output_dir`` writes only what new readings and updates change.
+    later run with the same ``output_dir`` writes only what new readings and updates change, and
+    does not open the readings if none of their files has changed.
     """
     folder = output_folder(spark, output_dir, "merge_revisions")
     updates = read_table(spark, data_dir, "reading_updates")
     store = ReadingStore(spark, f"{folder}/readings")
-    store.add_readings(read_table(spark, data_dir, "grid_readings"))
+
+    def add_readings(stage_folder: str) -> dict:
+        store.add_readings(read_table(spark, data_dir, "grid_readings"))
+        return {}
+
+    listing = fingerprint(list_files(spark, table_path(data_dir, "grid_readings")))
+    run_stage(spark, store.path, "_base", listing, add_readings)
     save_table(unusable(updates).distinct(), f"{folder}/quarantine")
     store.merge(updates)
     return store.read().select(*READING_KEY, *VALUES, "outcome")

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom.operators.joins import lookup
 from wattloom.sources import files
 from wattloom.sources.exports import list_files
-from wattloom.sources.tables import SCHEMAS, table_path
+from wattloom.sources.tables import SCHEMAS, save_table, table_path
 from wattloom.sources.versioned import AppendTable
+from wattloom.sources.workspace import staged
 
-# The columns by which a row of each table is recognised when it comes again.
+# The columns by which a row of each table is recognised when it comes again. The first is never
+# null, and tends to rise from one delivery to the next.
 _IDENTITY = {
     "export_lines": "file_name string",
     "grid_readings": "reading_id bigint, site_id bigint, obs_date string, obs_time string",
@@ -24,12 +27,18 @@ class Intake:
 
     Files in the ledger are not opened again. The rows of other files are checked against it, so a
     table may also be compacted or rewritten without any row counting twice.
+
+    The ledger has one row per file. It points to the keys that came with that file and gives their
+    range, so a run opens only those earlier keys among which its own could be.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
         self.spark, self.name = spark, name
-        self._keys = StructType.fromDDL(_IDENTITY[name]).names
-        self._ledger = AppendTable(spark, f"{folder}/intake", f"stamp string, {_IDENTITY[name]}")
+        identity = StructType.fromDDL(_IDENTITY[name])
+        self._keys, kind = identity.names, identity[0].dataType.simpleString()
+        self._range_type = f"struct<low: {kind}, high: {kind}>"
+        schema = f"stamp string, keys_path string, key_range {self._range_type}"
+        self._ledger = AppendTable(spark, f"{folder}/intake", schema)
 
     def latest(self) -> str | None:
         """The folder that the last :meth:`take` wrote."""
@@ -40,19 +49,40 @@ class Intake:
 
         That folder and the ledger's entry count from the same moment, or not at all.
         """
-        ledger = self._ledger.read()
+        table = table_path(data_dir, self.name)
         stamp = F.concat_ws(" ", "path", "length", F.unix_micros("modificationTime"))
-        listed = list_files(self.spark, table_path(data_dir, self.name))
-        unseen = listed.select("path", stamp.alias("stamp")).join(ledger, "stamp", "anti")
+        listed = list_files(self.spark, table).select("path", stamp.alias("stamp"))
+        unseen = listed.join(self._ledger.read(), "stamp", "anti")
         paths = [row.path for row in unseen.collect()]
         if not paths and self.latest():
             return
 
-        arrived = self.spark.read.schema(SCHEMAS[self.name]).parquet(*paths)
-        same_row = [arrived[key].eqNullSafe(ledger[key]) for key in self._keys]
-        rows = arrived.join(ledger, same_row, "anti")
+        # Without the table's folder, single files would lack the columns it is partitioned by.
+        reader = self.spark.read.schema(SCHEMAS[self.name]).option("basePath", table)
+        arrived = reader.parquet(*paths)
+        rows = self._new_rows(arrived) if self.latest() else arrived
         written = files.new_path(parent, str(self._ledger.next_version()))
         write(rows, written)
-        identities = rows.select(*self._keys).distinct()
-        entries = unseen.select("stamp").unionByName(identities, allowMissingColumns=True)
-        self._ledger.commit(entries, written=written)
+
+        keys_path = files.new_path(f"{self._ledger.path}/keys", "rows")
+        identities = rows.select(*self._keys).distinct().sortWithinPartitions(self._keys[0])
+        ends = map(F.lit, self._range(save_table(identities, keys_path)))
+        entry = {"keys_path": F.lit(keys_path), "key_range": F.struct(*ends).cast(self._range_type)}
+        self._ledger.commit(unseen.select("stamp").withColumns(entry), written=written)
+
+    def _range(self, rows: DataFrame) -> tuple:
+        return rows.agg(F.min(self._keys[0]), F.max(self._keys[0])).first()
+
+    def _new_rows(self, arrived: DataFrame) -> DataFrame:
+        """Drop the rows that the job has had. Of its earlier keys, only theirs are shuffled."""
+        (low, high), leading = self._range(arrived), self._keys[0]
+        overlaps = (F.col("key_range.low") <= high) & (F.col("key_range.high") >= low)
+        nearby = self._ledger.read().where(overlaps).select("keys_path").distinct().collect()
+        if not nearby:
+            return arrived
+        reader = self.spark.read.schema(_IDENTITY[self.name])
+        known = reader.parquet(*(row.keys_path for row in nearby))
+        known = known.where(F.col(leading).between(low, high))
+        again = lookup(known, arrived.select(leading).distinct(), [leading], "semi", skewed=False)
+        same_row = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self._keys]
+        return staged(arrived.alias("new").join(staged(again).alias("old"), same_row, "anti"))
