@@ -1,4 +1,4 @@
-"""The lines of an export file: text with separated cells and no quoting."""
+"""The lines of an export file: text with separated cells, which a delivery may quote."""
 
 import re
 from dataclasses import dataclass
@@ -16,6 +16,9 @@ class ExportFormat:
 
     The ``encoding`` must write line ends as ASCII does. Rows count only if they have a cell under
     the ``required`` header. Each gives the power of the ``measures`` for ``interval_minutes``.
+
+    With a ``quote``, a cell that starts with one may hold separators and doubled quotes. It cannot
+    hold a line break, since large files are split between lines. An unclosed quote is plain text.
     """
 
     separator: str = "\t"
@@ -23,16 +26,49 @@ class ExportFormat:
     required: str = HEADERS["load_mw"]
     measures: tuple[str, ...] = tuple(HEADERS[name] for name in SOURCES)
     interval_minutes: float = 30
+    quote: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.quote and (len(self.quote + self.separator) != 2 or self.quote == self.separator):
+            raise ValueError("The quote and the separator must be two different characters.")
+
+
+def is_blank(line: Column, form: ExportFormat = ExportFormat()) -> Column:
+    """Whether a line's cells hold nothing but spaces and tabs."""
+    filler = rf" \t{re.escape(form.separator)}"
+    if not form.quote:
+        return ~line.rlike(f"[^{filler}]")
+    quote = re.escape(form.quote)
+    return line.rlike(rf"\A(?:[{filler}]|{quote}[ \t]*+{quote}(?!{quote}))*+\z")
+
+
+def split_cells(line: Column, form: ExportFormat = ExportFormat()) -> Column:
+    """A line's cells, unquoted but untrimmed, the empty ones at its end included."""
+    separator = re.escape(form.separator)
+    plain = F.split(line, separator)
+    if not form.quote:
+        return plain
+
+    # Spark's CSV functions need the number of cells beforehand, which differs from file to file.
+    quote = re.escape(form.quote)
+    quoted = f"(?:{quote}((?:[^{quote}]++|{quote}{quote})*+){quote})?+"
+    closed = F.concat(line, F.lit(form.separator))
+    cells = F.regexp_extract_all(closed, F.lit(f"({quoted}[^{separator}]*+){separator}"), 1)
 
+    def unquoted(cell: Column) -> Column:
+        inside, after = (F.regexp_extract(cell, f"(?s){quoted}(.*)", group) for group in (1, 2))
+        undoubled = F.replace(inside, F.lit(2 * form.quote), F.lit(form.quote))
+        return F.when(cell.startswith(form.quote), F.concat(undoubled, after)).otherwise(cell)
 
-def is_blank(line: Column, separator: str = ExportFormat.separator) -> Column:
-    """Whether a line holds nothing but spaces, tabs and separators."""
-    return ~line.rlike(rf"[^ \t{re.escape(separator)}]")
+    return F.when(line.contains(form.quote), F.transform(cells, unquoted)).otherwise(plain)
 
 
-def split_cells(line: Column, separator: str = ExportFormat.separator) -> Column:
-    """A line's cells, untrimmed, the empty ones at its end included."""
-    return F.split(line, re.escape(separator))
+def tab_separated(line: Column, form: ExportFormat) -> Column:
+    """A line with tabs between its cells and no quotes. A tab in a cell becomes a space."""
+    if form.separator == ExportFormat.separator and not form.quote:
+        return line
+    cells = F.transform(split_cells(line, form), lambda cell: F.translate(cell, "\t", " "))
+    return F.array_join(cells, ExportFormat.separator)
 
 
 def cell_index(headers: Column, header: Column | str) -> Column:

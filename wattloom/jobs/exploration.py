@@ -1,6 +1,7 @@
 """Exploration: from export files to previews, a loaded table, two charts and a data card."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,31 +14,58 @@ from wattloom.operators.cards import CardMetadata, export_entries, save_card
 from wattloom.operators.loaded_tables import number_in
 from wattloom.operators.readings import with_calendar
 from wattloom.operators.rollups import annual_mix, measure_periods, monthly_mix
-from wattloom.sources.exports import Exports, cell, read_exports, stored_headers
+from wattloom.sources.exports import Exports, all_cells, cell, read_exports, stored_headers
 from wattloom.sources.tables import save_table
 from wattloom.sources.workspace import checkpointed
 
 PREVIEW_ROWS = 10
+_BRIEF_CELLS = ("obs_date", "obs_time", "load_text")
 
 log = logging.getLogger(__name__)
 
 
 def previews(exports: Exports, size: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows as ``loaded``, and the first ``kept`` ones, which have the required cell."""
+    return _in_brief(_first_rows(exports, size))
+
+
+def save_previews(exports: Exports, output_dir: str, size: int = PREVIEW_ROWS) -> None:
+    """Save the :func:`previews`, and their rows in full as ``preview_loaded`` and ``preview_kept``.
+
+    These two have every column that any file has, as text.
+    """
+    columns = exports.column_names()
+    heads = _first_rows(exports, size, list(columns.values()))
+    save_table(_in_brief(heads), f"{output_dir}/previews")
+    cells = [
+        F.get("cells", place).alias(name, metadata={"header": header})
+        for place, (name, header) in enumerate(columns.items(), len(_BRIEF_CELLS))
+    ]
+    for stage in ("loaded", "kept"):
+        rows = heads.where(F.col("stage") == stage).withColumn("cells", all_cells())
+        save_table(rows.select("row_index", "file_name", *cells), f"{output_dir}/preview_{stage}")
+
+
+def _first_rows(exports: Exports, size: int, further_headers: Sequence[str] = ()) -> DataFrame:
     stages = F.array(F.when(F.col("row_index") < size, "loaded"), F.when(F.col("is_kept"), "kept"))
-    shown = (HEADERS["obs_date"], HEADERS["obs_time"], exports.form.required)
+    shown = (HEADERS["obs_date"], HEADERS["obs_time"], exports.form.required, *further_headers)
     with exports.rows(shown, numbered=True) as rows:
         staged_rows = rows.withColumn("stage", F.explode(stages)).where(F.isnotnull("stage"))
         heads = checkpointed(staged_rows.orderBy(F.desc("stage"), "row_index").limit(2 * size))
+    position = F.row_number().over(Window.partitionBy("stage").orderBy("row_index"))
+    return heads.withColumn("row_position", position).where(F.col("row_position") <= size)
+
+
+def _in_brief(heads: DataFrame) -> DataFrame:
     under_headers = F.transform(F.slice("written", 1, F.size("header_keys")), marker_to_null)
     return heads.select(
         "stage",
-        F.row_number().over(Window.partitionBy("stage").orderBy("row_index")).alias("row_position"),
+        "row_position",
         "row_index",
         "file_name",
-        *(cell(i).alias(name) for i, name in enumerate(("obs_date", "obs_time", "load_text"))),
+        *(cell(place).alias(name) for place, name in enumerate(_BRIEF_CELLS)),
         F.size(F.array_compact(under_headers)).alias("present_cells"),
-    ).where(F.col("row_position") <= size)
+    )
 
 
 def daily_sums(exports: Exports, output_dir: str) -> DataFrame:
@@ -77,10 +105,10 @@ def explore(
 ) -> DataFrame:
     """Load the files that match ``pattern`` and write the results of the exploration.
 
-    ``output_dir`` receives the tables ``previews``, ``readings``, ``periods``, ``annual``,
+    ``output_dir`` receives the previews, the tables ``readings``, ``periods``, ``annual``,
     ``monthly``, ``card`` and ``unreadable_dates``, and the card once more as ``data_card.yaml``.
     ``dictionary`` describes the headers in its columns ``header_text`` and ``description``.
-    ``form`` gives the separator, encoding, required column, measures and interval.
+    ``form`` gives the separator, quote, encoding, required column, measures and interval.
 
     Nothing is written if no file matches or a needed column is in no file. Each output replaces
     the earlier one, so a run that was stopped can simply be started again. The result is the
@@ -89,7 +117,7 @@ def explore(
     exports = read_exports(spark, pattern, form)
     measures = form.measures if all_measures_needed else ()
     exports.require([form.required, HEADERS["obs_date"], *measures])
-    save_table(previews(exports), f"{output_dir}/previews")
+    save_previews(exports, output_dir)
 
     card = save_table(export_entries(exports, dictionary), f"{output_dir}/card")
     labels = dict(card.select("column_name", "type_label").collect())

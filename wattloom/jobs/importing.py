@@ -17,7 +17,11 @@ from wattloom.sources.workspace import staged
 
 
 def import_exports(
-    spark: SparkSession, pattern: str, data_dir: str, file_sites: DataFrame | None = None
+    spark: SparkSession,
+    pattern: str,
+    data_dir: str,
+    file_sites: DataFrame | None = None,
+    form: ExportFormat = ExportFormat(),
 ) -> DataFrame:
     """Store the files as ``export_lines``, and their rows with a load as ``grid_readings``.
 
@@ -30,8 +34,8 @@ def import_exports(
         stored = read_table(spark, data_dir, name)
         return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 
-    lines = store("export_lines", read_lines(spark, pattern))
-    with read_exports(spark, pattern).table(HEADERS, NUMERIC_COLUMNS) as loaded:
+    lines = store("export_lines", read_lines(spark, pattern, form))
+    with read_exports(spark, pattern, form).table(HEADERS, NUMERIC_COLUMNS) as loaded:
         return lines.union(store("grid_readings", as_readings(loaded, file_sites)))
 
 
@@ -42,12 +46,14 @@ def import_series(
     sites: DataFrame,
     output_dir: str,
     form: ExportFormat = ExportFormat(),
+    keep_cells: bool = False,
 ) -> DataFrame:
     """Join each site's files into one half-hour series, saved and returned as ``series``.
 
     ``file_sites`` gives the ``site_id`` of each ``file_name``, and ``sites`` its ``site_name``. Of
     the rows for one slot the last wins, by file name and line; ``file_count`` says how many files
     had one. Rows that have a consumption but cannot be used go to ``quarantine`` with the reason.
+    With ``keep_cells``, the struct ``delivered`` holds all of a row's cells as text.
     """
     others = (*FORECASTS, *SOURCES)
     columns = {name: HEADERS[name] for name in ("obs_date", "obs_time", *others)}
@@ -60,7 +66,13 @@ def import_series(
         .otherwise("off_the_half_hour")
     )
     exports = read_exports(spark, pattern, form)
-    with exports.table({"load_text": HEADERS["load_mw"], **columns}, others) as loaded:
+    names = exports.column_names() if keep_cells else {}
+    cells = {f"cell_{place}": header for place, header in enumerate(names.values())}
+    extras = ["delivered"] if cells else []
+    with exports.table({"load_text": HEADERS["load_mw"], **columns, **cells}, others) as loaded:
+        if cells:
+            delivered = F.struct(*(F.col(cell).alias(name) for cell, name in zip(cells, names)))
+            loaded = loaded.withColumn("delivered", delivered).drop(*cells)
         rows = staged(
             lookup(loaded, file_sites.select("file_name", "site_id"), ["file_name"], "left")
             .withColumn("load_mw", to_number(F.col("load_text")))
@@ -71,7 +83,7 @@ def import_series(
     save_table(rejected, f"{output_dir}/quarantine")
 
     def last(*names: str) -> list:
-        return [F.max_by(name, "row_index").alias(name) for name in names]
+        return [F.max_by(name, "row_index").alias(name) for name in (*names, *extras)]
 
     winners = (
         rows.where(F.isnull("reason"))
@@ -81,7 +93,7 @@ def import_series(
         .agg(*last("file_name", "load_mw", *others), F.count("*").alias("file_count"))
     )
     lagged = with_slot_time(with_lags(winners, {"lag_1d_mw": SLOTS_PER_DAY}))
-    series = lookup(lagged, sites.select("site_id", "site_name"), ["site_id"], "left").select(
-        "site_id", "slot", "site_name", "file_name", "file_count", "load_mw", *others, "lag_1d_mw"
-    )
+    named = lookup(lagged, sites.select("site_id", "site_name"), ["site_id"], "left")
+    values = ("load_mw", *others, "lag_1d_mw", *extras)
+    series = named.select("site_id", "slot", "site_name", "file_name", "file_count", *values)
     return save_table(series, f"{output_dir}/series")

@@ -13,11 +13,11 @@ LIVE_EXPORTS = "grid_live_*.xls"
 LINES_PER_VOLUME = 50_000
 
 
-def file_outlines(lines: DataFrame) -> DataFrame:
+def file_outlines(lines: DataFrame, form: ExportFormat = ExportFormat()) -> DataFrame:
     """One row per archived file: its header line, which is null if all lines are blank, that
     line's number, the file's first and last line numbers, and its counts of lines and data rows.
     """
-    filled_no = F.when(~is_blank(F.col("line_text")), F.col("line_no"))
+    filled_no = F.when(~is_blank(F.col("line_text"), form), F.col("line_no"))
     return (
         lines.withColumn("filled_no", filled_no)
         .groupBy("file_name")
@@ -37,15 +37,15 @@ def restore_files(
     folder: str,
     subfolders: Sequence[str] = (),
     lines_per_volume: int = LINES_PER_VOLUME,
-    encoding: str = ExportFormat.encoding,
+    form: ExportFormat = ExportFormat(),
 ) -> None:
-    """Lay archived lines out as files, in a folder that does not exist yet.
+    """Lay archived lines out as files of the given ``form``, in a folder that does not exist yet.
 
     One file is one task's work, so a long export becomes several volumes that each start with
     its header line: ``<folder>/volume=<number>/export=<file name>/<part>.txt``. Any
     ``subfolders`` name further columns of ``lines`` by which the files are sorted into folders.
     """
-    outlines = file_outlines(lines).withColumn(
+    outlines = file_outlines(lines, form).withColumn(
         "volumes", F.ceil(F.col("line_count") / lines_per_volume)
     )
     start = F.coalesce("header_no", "first_no")
@@ -62,7 +62,7 @@ def restore_files(
             F.lpad("volume", 9, "0").alias("volume"),
             "line_no",
             # The text sink writes the bytes of a string as they are.
-            F.encode("line_text", encoding).cast("string").alias("value"),
+            F.encode("line_text", form.encoding).cast("string").alias("value"),
         )
         .repartition("volume", "export")
         .sortWithinPartitions(*subfolders, "volume", "export", "line_no")

@@ -17,7 +17,14 @@ from pyspark.sql.types import StructType
 
 from wattloom.columns import DATA_COLUMNS, HEADERS
 from wattloom.functions.cells import marker_to_null, text_array, to_number
-from wattloom.functions.lines import ExportFormat, cell_at, cell_index, is_blank, split_cells
+from wattloom.functions.lines import (
+    ExportFormat,
+    cell_at,
+    cell_index,
+    is_blank,
+    split_cells,
+    tab_separated,
+)
 from wattloom.operators.joins import lookup
 from wattloom.operators.reshape import with_computed_once
 from wattloom.operators.windows import over_table, sum_before
@@ -44,9 +51,9 @@ class Exports:
         self.spark, self.form = lines.sparkSession, form
         fewest = self.spark.conf.get(_FEWEST_SPLITS) or self.spark.sparkContext.defaultParallelism
         self._settings = {**SCAN_SETTINGS, _FEWEST_SPLITS: str(fewest)}
-        self._lines = _with_ids(lines.where(~is_blank(F.col("line_text"), form.separator)))
+        self._lines = _with_ids(lines.where(~is_blank(F.col("line_text"), form)))
         with temporary_settings(self.spark, self._settings):
-            self._splits = checkpointed(_outline_splits(self._lines, form.separator))
+            self._splits = checkpointed(_outline_splits(self._lines, form))
 
     def file_headers(self) -> DataFrame:
         """One row per file and ``header``, with ``file_name``, ``path`` and ``place`` from 0."""
@@ -99,9 +106,7 @@ class Exports:
         rows = (
             lookup(self._lines, layouts, _SPLIT, "left", skewed=False)
             .where(F.when(fits, place >= 0).otherwise(changed))
-            .transform(
-                with_computed_once, "written", split_cells(F.col("line_text"), self.form.separator)
-            )
+            .transform(with_computed_once, "written", split_cells(F.col("line_text"), self.form))
             .withColumn("is_kept", cell_at(F.col("written"), F.col("required")).isNotNull())
         )
         index = [(F.col("rows_before") + place).alias("row_index")] if numbered else []
@@ -172,13 +177,14 @@ def read_exports(spark: SparkSession, pattern: str, form: ExportFormat = ExportF
     return Exports(scan_lines(_open(spark, pattern, "text"), form.encoding), form)
 
 
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+def read_lines(spark: SparkSession, pattern: str, form: ExportFormat = ExportFormat()) -> DataFrame:
     """The files that match a pattern as an archive: ``file_name``, ``line_no`` and ``line_text``.
 
-    The archive knows a file by its name alone, so two files must not share one.
+    The archive knows a file by its name alone, so two files must not share one. Its lines are
+    always :func:`tab_separated`, whatever the ``form`` of the delivery.
     """
     with temporary_settings(spark, SCAN_SETTINGS):
-        lines = checkpointed(_with_ids(scan_lines(_open(spark, pattern, "text"))))
+        lines = checkpointed(_with_ids(scan_lines(_open(spark, pattern, "text"), form.encoding)))
     splits = checkpointed(
         lines.groupBy(*_SPLIT).agg(
             _export_name(F.col("path")).alias("file_name"),
@@ -193,7 +199,8 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     last_no = F.sum("line_count").over(Window.partitionBy("path").orderBy("split_start"))
     line_no = F.col("last_no") - F.col("last_id") + F.col("line_id")
     numbered = lookup(lines, splits.withColumn("last_no", last_no), _SPLIT, skewed=False)
-    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
+    text = tab_separated(F.col("line_text"), form)
+    return numbered.select("file_name", line_no.alias("line_no"), text.alias("line_text"))
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -260,7 +267,7 @@ def _export_name(path: Column) -> Column:
     )
 
 
-def _outline_splits(lines: DataFrame, separator: str) -> DataFrame:
+def _outline_splits(lines: DataFrame, form: ExportFormat) -> DataFrame:
     """Per split: its file's headers, the id of its first data row and its number of data rows."""
     in_file = Window.partitionBy("path").orderBy("split_start")
     header_lines = F.col("opens_file").cast("int")
@@ -278,7 +285,7 @@ def _outline_splits(lines: DataFrame, separator: str) -> DataFrame:
             *_SPLIT,
             "opens_file",
             _export_name(F.col("path")).alias("file_name"),
-            split_cells(F.first("first_line").over(in_file), separator).alias("headers"),
+            split_cells(F.first("first_line").over(in_file), form).alias("headers"),
             (F.col("first_id") + header_lines).alias("first_row_id"),
             (F.col("line_count") - header_lines).alias("row_count"),
         )

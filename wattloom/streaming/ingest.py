@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from wattloom.functions.lines import ExportFormat
 from wattloom.sources.exports import SCAN_SETTINGS, Exports, scan_lines, stored_headers
 from wattloom.sources.versioned import AppendTable
 from wattloom.streaming.base import StreamJob
@@ -16,15 +17,18 @@ ANY_FILE_AGE = "36500d"
 
 
 def watch_exports(
-    spark: SparkSession, pattern: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    pattern: str,
+    form: ExportFormat = ExportFormat(),
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The lines of the files that match a pattern, as a stream. Files must appear whole."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return scan_lines(reader.text(pattern, recursiveFileLookup=True))
+    return scan_lines(reader.text(pattern, recursiveFileLookup=True), form.encoding)
 
 
 class ExportIngest(StreamJob):
-    """Appends the rows that have a consumption to the table ``readings``, as text.
+    """Appends the rows that have the ``form``'s required cell to ``readings``, as text.
 
     A stream's schema is fixed when it starts, but later files bring new columns. So the stream
     carries lines, and each batch matches them to their headers. A batch writes all columns known
@@ -33,8 +37,9 @@ class ExportIngest(StreamJob):
 
     settings = SCAN_SETTINGS
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, form: ExportFormat = ExportFormat()):
         super().__init__(spark, folder)
+        self.form = form
         self._table = AppendTable(spark, f"{folder}/readings", "file_name string")
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -42,7 +47,7 @@ class ExportIngest(StreamJob):
         return {"readings": stream.writeStream.foreachBatch(self._load)}
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        exports = Exports(lines)
+        exports = Exports(lines, self.form)
         columns = exports.column_names(known=stored_headers(self._schema()))
         with exports.table(columns, numbered=False) as rows:
             self._table.commit(rows, batch_id)

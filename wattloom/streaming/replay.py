@@ -41,10 +41,10 @@ def replay_exports(job: ExportIngest, data_dir: str) -> DataFrame:
 
     def prepare(lines: DataFrame, folder: str) -> None:
         wave = F.pmod(F.xxhash64("file_name"), F.lit(_batch_count(lines)))
-        restore_files(lines.withColumn("wave", wave), folder, subfolders=["wave"])
+        restore_files(lines.withColumn("wave", wave), folder, subfolders=["wave"], form=job.form)
 
     def watch(inbox: str) -> DataFrame:
-        return watch_exports(job.spark, restored_pattern(inbox))
+        return watch_exports(job.spark, restored_pattern(inbox), job.form)
 
     return _replay(job, data_dir, "export_lines", prepare, watch)
 
