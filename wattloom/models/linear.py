@@ -44,6 +44,17 @@ class LinearModel:
         document = {"intercept": self.intercept, "weights": dict(self.weights)}
         write_json(spark, f"{path}/model.json", document)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """Load saved weights."""
+        return cls(**read_json(spark, f"{path}/model.json"))
+
+    def plus(self, others: Sequence["LinearModel"], factors: np.ndarray) -> "LinearModel":
+        """This model with a multiple of each of some others on the same features added to it."""
+        table = np.array([[model.intercept, *model.weights.values()] for model in (self, *others)])
+        intercept, *weights = (table[0] + factors @ table[1:]).tolist()
+        return LinearModel(intercept, dict(zip(self.weights, weights)))
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -112,6 +123,21 @@ class Moments:
         intercept = float(means[-1] - weights @ means[:-1])
         return LinearModel(intercept, dict(zip(names, weights.tolist())))
 
+    def uncorrelated_axes(self) -> list[LinearModel]:
+        """Uncorrelated mixes of the features, of mean 0 and variance 1, that span them all."""
+        means, covariance, varying = self._pool([])
+        used = np.flatnonzero(varying[:-1])
+        spread = np.sqrt(covariance.diagonal()[used])
+        correlations = covariance[np.ix_(used, used)] / np.outer(spread, spread)
+        sizes, directions = np.linalg.eigh(correlations)
+        kept = sizes > _COLLINEAR_BELOW * sizes.max(initial=0)
+        axes = np.zeros((kept.sum(), len(self.features)))
+        axes[:, used] = (directions[:, kept] / np.sqrt(sizes[kept])).T / spread
+        return [
+            LinearModel(float(-axis @ means[:-1]), dict(zip(self.features, axis.tolist())))
+            for axis in axes
+        ]
+
     def _pool(self, flags: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The covariance of several groups is that within the groups plus that between them."""
         group_means, lows, highs = (
@@ -179,7 +205,7 @@ class LeastSquares:
 
     def load(self, spark: SparkSession, path: str) -> LinearModel:
         """Load a saved linear model."""
-        return LinearModel(**read_json(spark, f"{path}/model.json"))
+        return LinearModel.load(spark, path)
 
 
 @dataclass(frozen=True)
