@@ -14,6 +14,11 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
+def exact_mean(value: Column) -> Column:
+    """Aggregate: the mean, which for equal values is that very value and not one rounded off it."""
+    return F.when(varies(value), F.avg(value)).otherwise(F.min(value))
+
+
 def deviation(value: Column) -> Column:
     """Aggregate: the sample standard deviation, which is exactly 0 for equal values."""
     return F.stddev_samp(value) * varies(value).cast("int")
