@@ -22,8 +22,8 @@ from wattloom.operators.joins import lookup
 from wattloom.sources.workspace import checkpointed, staged
 
 EARTH_RADIUS_M = 6_371_000
+AXES = ("x", "y", "z")
 
-_AXES = ("x", "y", "z")
 _INDEX_BITS = 21
 # A box is opened into its single places once it has this few, or is this small.
 _LEAF_PLACES = 16
@@ -60,19 +60,22 @@ def proximity_groups(sites: DataFrame, distance_m: float) -> DataFrame:
     return placed.select("site_id", *results)
 
 
-def _places(sites: DataFrame, side: float) -> DataFrame:
+def in_space() -> dict[str, Column]:
+    """A site's position in metres from the centre of the Earth, along each of the ``AXES``."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    indexes = (F.floor(F.col(axis) / side) * 2 ** (_INDEX_BITS * n) for n, axis in enumerate(_AXES))
+    return {
+        "x": EARTH_RADIUS_M * F.cos(latitude) * F.cos(longitude),
+        "y": EARTH_RADIUS_M * F.cos(latitude) * F.sin(longitude),
+        "z": EARTH_RADIUS_M * F.sin(latitude),
+    }
+
+
+def _places(sites: DataFrame, side: float) -> DataFrame:
+    indexes = (F.floor(F.col(axis) / side) * 2 ** (_INDEX_BITS * n) for n, axis in enumerate(AXES))
     return (
         sites.groupBy("latitude", "longitude")
         .agg(F.min("site_id").alias("place"), F.count("*").alias("weight"))
-        .withColumns(
-            {
-                "x": EARTH_RADIUS_M * F.cos(latitude) * F.cos(longitude),
-                "y": EARTH_RADIUS_M * F.cos(latitude) * F.sin(longitude),
-                "z": EARTH_RADIUS_M * F.sin(latitude),
-            }
-        )
+        .withColumns(in_space())
         .withColumn("clique", add_up(indexes))
     )
 
@@ -80,7 +83,7 @@ def _places(sites: DataFrame, side: float) -> DataFrame:
 def _cube(side: float, shifts: tuple[float, ...] = (0, 0, 0)) -> Column:
     """The cube of a grid that holds a place, once that is shifted by so many sides."""
     return F.struct(
-        *(F.floor(F.col(axis) / side + shift).alias(axis) for axis, shift in zip(_AXES, shifts))
+        *(F.floor(F.col(axis) / side + shift).alias(axis) for axis, shift in zip(AXES, shifts))
     )
 
 
@@ -92,8 +95,8 @@ def _boxes(places: DataFrame, side: float, singly: Column) -> DataFrame:
         .agg(
             F.sum("weight").alias("weight"),
             F.count("*").alias("place_count"),
-            *(F.min(axis).alias(f"{axis}_low") for axis in _AXES),
-            *(F.max(axis).alias(f"{axis}_high") for axis in _AXES),
+            *(F.min(axis).alias(f"{axis}_low") for axis in AXES),
+            *(F.max(axis).alias(f"{axis}_high") for axis in AXES),
         )
         .drop("alone")
     )
@@ -101,11 +104,11 @@ def _boxes(places: DataFrame, side: float, singly: Column) -> DataFrame:
 
 def _links(places: DataFrame, reach: float, side: float) -> DataFrame:
     """For each ``place`` and its ``home`` clique, the ``weight`` it reaches in each ``clique``."""
-    below = [F.col(f"{axis}_low") - F.col(axis) for axis in _AXES]
-    above = [F.col(axis) - F.col(f"{axis}_high") for axis in _AXES]
+    below = [F.col(f"{axis}_low") - F.col(axis) for axis in AXES]
+    above = [F.col(axis) - F.col(f"{axis}_high") for axis in AXES]
     touches = add_up(F.greatest(a, b, F.lit(0.0)) ** 2 for a, b in zip(below, above)) <= reach**2
     covers = add_up(F.least(a, b) ** 2 for a, b in zip(below, above)) <= reach**2
-    probe = ["place", "home", *_AXES]
+    probe = ["place", "home", *AXES]
 
     # A place reaches into at most two cubes per axis of a grid whose side is twice the reach.
     around = F.array(*(_cube(2 * reach, shifts) for shifts in product((-0.5, 0.5), repeat=3)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.columns import SOURCES, in_unit
+from wattloom.functions.scores import exact_mean
 from wattloom.functions.units import total_mwh
 from wattloom.models.base import concurrently
 from wattloom.models.clustering import Cluster, PointSet
@@ -16,13 +17,15 @@ from wattloom.models.regions import (
     position,
 )
 from wattloom.models.shapes import cluster_shapes, daily_shapes
+from wattloom.operators.neighbourhoods import local_moran, nearest_sites
 from wattloom.operators.proximity import proximity_groups
 from wattloom.operators.readings import dated, loaded, points
 from wattloom.sources.tables import read_table, save_table, small_table
-from wattloom.sources.workspace import output_folder
+from wattloom.sources.workspace import output_folder, staged
 
 CLUSTER_COUNTS = range(2, 11)
 LINK_DISTANCE_M = 300
+NEIGHBOURS = 8
 CELLS_PER_DEGREE = 2
 SHAPE_CLUSTERS = 4
 
@@ -100,6 +103,25 @@ def site_proximity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity_groups(_located_sites(spark, data_dir), LINK_DISTANCE_M)
 
 
+def spatial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether nearby sites have like loads: Moran's I over each site's eight nearest neighbours.
+
+    Only located sites with points take part. ``reach_m`` is the distance of the last neighbour.
+    """
+    loads = points(read_table(spark, data_dir, "grid_readings")).groupBy("site_id")
+    means = loads.agg(exact_mean(F.col("load_mw")).alias("mean_load_mw"))
+    sites = staged(means.join(_located_sites(spark, data_dir), "site_id"))
+    return local_moran(sites, nearest_sites(sites, NEIGHBOURS), "mean_load_mw").select(
+        "site_id",
+        "mean_load_mw",
+        F.array_join(F.col("neighbour_ids").cast("array<string>"), ",").alias("neighbour_ids"),
+        "reach_m",
+        F.col("neighbour_mean").alias("neighbour_mean_mw"),
+        "local_i",
+        "moran_i",
+    )
+
+
 def spatial_energy_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly load, wind and solar energy on a map of half-degree cells."""
     powers = ("load_mw", "wind_mw", "solar_mw")

@@ -8,6 +8,12 @@ located AS (
     WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
 )"""
 
+_METRES = """2 * 6371000 * asin(least(1, sqrt(
+    pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude))
+        * pow(sin(radians(b.longitude - a.longitude) / 2), 2)
+)))"""
+
 SPATIAL_ENERGY_GRID_SQL = f"""
 WITH {READINGS}, {_LOCATED}
 SELECT floor(latitude * 2)::INT AS lat_cell, floor(longitude * 2)::INT AS lon_cell, obs_year,
@@ -22,11 +28,7 @@ WITH RECURSIVE {_LOCATED},
 links AS (
     SELECT a.site_id, b.site_id AS other_id
     FROM located a JOIN located b ON b.latitude BETWEEN a.latitude - 0.003 AND a.latitude + 0.003
-    WHERE 2 * 6371000 * asin(least(1, sqrt(
-        pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-        + cos(radians(a.latitude)) * cos(radians(b.latitude))
-            * pow(sin(radians(b.longitude - a.longitude) / 2), 2)
-    ))) <= 300
+    WHERE {_METRES} <= 300
 ),
 reached AS (
     SELECT site_id, site_id AS origin FROM located
@@ -37,3 +39,29 @@ counted AS (SELECT site_id, count(*) - 1 AS neighbour_count FROM links GROUP BY
 SELECT site_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size, neighbour_count
 FROM grouped JOIN counted USING (site_id)
 """
+
+SPATIAL_DEPENDENCE_SQL = f"""
+WITH {READINGS}, {_LOCATED},
+sites AS (
+    SELECT site_id, latitude, longitude, avg(load_mw) AS mean_load_mw
+    FROM points JOIN located USING (site_id) GROUP BY ALL
+),
+nearest AS (
+    SELECT a.site_id, b.site_id AS other_id, b.mean_load_mw, round({_METRES})::BIGINT AS metres
+    FROM sites a JOIN sites b ON a.site_id <> b.site_id
+    QUALIFY row_number() OVER (PARTITION BY a.site_id ORDER BY metres, other_id) <= 8
+),
+around AS (
+    SELECT site_id, string_agg(other_id, ',' ORDER BY metres, other_id) AS neighbour_ids,
+        max(metres) AS reach_m, avg(mean_load_mw) AS neighbour_mean_mw
+    FROM nearest GROUP BY site_id
+),
+overall AS (
+    SELECT avg(mean_load_mw) AS m,
+        CASE WHEN min(mean_load_mw) < max(mean_load_mw) THEN var_pop(mean_load_mw) END AS v
+    FROM sites
+)
+SELECT site_id, mean_load_mw, neighbour_ids, reach_m, neighbour_mean_mw,
+    (mean_load_mw - m) * (neighbour_mean_mw - m) / v AS local_i, avg(local_i) OVER () AS moran_i
+FROM sites LEFT JOIN around USING (site_id), overall
+"""
