@@ -18,19 +18,22 @@ from wattloom.functions.clock import (
     slot_time,
 )
 from wattloom.jobs.transformation import transform
+from wattloom.models import imputation
 from wattloom.models.examples import is_training
 from wattloom.operators import series
 from wattloom.operators.features import apply_scaling, learn_scaling, with_trend_features
 from wattloom.operators.joins import lookup
 from wattloom.operators.quantiles import exact_quantiles
 from wattloom.operators.readings import points, with_slot_time
+from wattloom.operators.smoothing import smoothed
 from wattloom.sources.tables import read_table, save_table
-from wattloom.sources.workspace import checkpointed, output_folder
+from wattloom.sources.workspace import checkpointed, output_folder, staged
 
 STUCK_SLOTS = 6
 LONGEST_BRIDGED_GAP = 12
 FENCE_FACTOR = 1.5
 FEWEST_PAIRS = 10
+NEGLIGIBLE_TREND_MW = 1e-4
 
 
 def _points(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("load_mw",)) -> DataFrame:
@@ -140,6 +143,32 @@ def impute_seasonal_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_slot_time(series.usual_values(measured, NUMERIC_COLUMNS))
 
 
+def impute_from_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill each missing numeric cell from the other columns of its point, with its uncertainty.
+
+    The joint distribution is saved as ``model``. The table ``hidden_cell_errors`` says for each
+    column how well a separate fit guesses known cells that were hidden from it.
+    """
+    key, folder = ["site_id", "slot_no"], output_folder(spark, output_dir, "impute_from_columns")
+    measured = staged(_points(spark, data_dir, NUMERIC_COLUMNS))
+    errors = imputation.hidden_cell_errors(measured, key, NUMERIC_COLUMNS)
+    save_table(errors, f"{folder}/hidden_cell_errors")
+    model = imputation.fit(measured, NUMERIC_COLUMNS)
+    model.save(spark, f"{folder}/model")
+    return with_slot_time(imputation.fill(measured, model, key))
+
+
+def smoothed_load_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A smoothed level and trend at every point, carried across gaps through the whole history.
+
+    ``expected_mw`` is the level before the point's own load was seen, so it is safe as a feature.
+    """
+    trend = F.when(F.abs("trend_mw") < NEGLIGIBLE_TREND_MW, 0.0).otherwise(F.col("trend_mw"))
+    return with_slot_time(smoothed(_points(spark, data_dir)).withColumn("trend_mw", trend))
+
+
 def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point with calendar fields, lags and trailing statistics of its site's load."""
     return with_slot_time(with_trend_features(_points(spark, data_dir)))

@@ -161,3 +161,23 @@ FROM points p LEFT {earlier("d", 48)} LEFT {earlier("w", 336)}
 LEFT JOIN days ON days.site_id = p.site_id AND days.obs_day = p.obs_day - 1
 WHERE forecast_mw IS NOT NULL
 """
+
+SMOOTHED_LOAD_TREND_SQL = f"""
+WITH RECURSIVE {READINGS},
+numbered AS MATERIALIZED (
+    SELECT site_id, slot, load_mw, row_number() OVER onwards AS place,
+        pow(0.98, date_diff('minute', lag(slot) OVER onwards, slot) / 30) AS faded,
+        0.98 * (1 - faded) / (1 - 0.98) AS carried
+    FROM points WINDOW onwards AS (PARTITION BY site_id ORDER BY slot)
+),
+states AS (
+    SELECT place, site_id, slot, load_mw, NULL::DOUBLE AS expected_mw, load_mw AS level_mw,
+        0::DOUBLE AS trend
+    FROM numbered WHERE place = 1
+    UNION ALL
+    SELECT n.place, n.site_id, n.slot, n.load_mw, s.level_mw + s.trend * carried AS guess,
+        guess + 0.05 * (n.load_mw - guess), s.trend * faded + 0.001 * (n.load_mw - guess)
+    FROM states s JOIN numbered n ON n.site_id = s.site_id AND n.place = s.place + 1
+)
+SELECT * EXCLUDE (place, trend), if(abs(trend) < 1e-4, 0, trend) AS trend_mw FROM states
+"""
