@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.maturity import LIVE
 from wattloom.operators.joins import BROADCAST_BYTES_SETTING
 from wattloom.operators.windows import WINDOW_ROWS_SETTING
-from wattloom.sources.tables import SCHEMAS
+from wattloom.sources.tables import SCHEMAS, small_table
 
 HALF_HOUR = timedelta(minutes=30)
 
@@ -59,6 +60,12 @@ def series(start: datetime, loads: Iterable[float | None], **cells: object) -> l
     return [reading(start + i * HALF_HOUR, load, **cells) for i, load in enumerate(loads)]
 
 
+def point_table(spark: SparkSession, sites: Mapping[int, tuple[Sequence, Sequence]]) -> DataFrame:
+    """The points of some sites, each given as its slot numbers and its loads."""
+    rows = [(site, *point) for site, own in sites.items() for point in zip(*own, strict=True)]
+    return small_table(spark, rows, "site_id bigint, slot_no int, load_mw double").repartition(3)
+
+
 def update(
     update_id: int,
     slot: datetime,
