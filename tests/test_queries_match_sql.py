@@ -27,7 +27,9 @@ WITH_A_PATH_FOR_HUGE_DATA = [
     "distribution_shift",
     "load_outliers",
     "preview_exports",
+    "reconcile_forecasts",
     "revision_history",
+    "smoothed_load_trend",
 ]
 CASES = [
     *((name, "awkward_dir", "usual") for name in WITH_SQL),

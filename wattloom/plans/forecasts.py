@@ -1,5 +1,7 @@
 """How good the published load forecasts are, and forecasts made from the load itself."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from wattloom.functions.clock import SLOTS_PER_DAY
 from wattloom.functions.scores import SCORES, error_scores, rmse, varies
 from wattloom.models.examples import is_training
 from wattloom.models.forecasting import forecast_ahead
+from wattloom.models.hierarchy import grid_levels, reconcile
 from wattloom.operators.joins import lookup
 from wattloom.operators.quantiles import ranked_values, value_at
 from wattloom.operators.readings import dated, points, with_area, with_slot_time
@@ -137,3 +140,21 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's next 24 hours, from its last load and from how the load moved a day before."""
     loads = points(read_table(spark, data_dir, "grid_readings"))
     return forecast_ahead(loads, lags=(1, SLOTS_PER_DAY, SLOTS_PER_DAY + 1), steps=SLOTS_PER_DAY)
+
+
+def reconcile_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjust the forecasts of sites, areas and the grid as little as possible, so that they add up.
+
+    ``base_mw`` is the day-ahead forecast after each node has corrected it by its own error of the
+    day before. Points without an area or a forecast take no part.
+    """
+    columns = ["area", "load_mw", "day_ahead_mw"]
+    measured = points(read_table(spark, data_dir, "grid_readings"), columns)
+    levels = reconcile(grid_levels(with_area(measured).where(F.isnotnull("day_ahead_mw"))))
+    names = {"site": F.col("site_id").cast("string"), "area": F.col("area"), "total": F.lit("all")}
+    figures = ("site_count", "load_mw", "day_ahead_mw", "base_mw", "reconciled_mw")
+    nodes = (
+        rows.select("slot_no", F.lit(kind).alias("node_kind"), name.alias("node_name"), *figures)
+        for rows, (kind, name) in zip(levels, names.items(), strict=True)
+    )
+    return with_slot_time(reduce(DataFrame.union, nodes))

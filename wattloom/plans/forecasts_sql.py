@@ -92,3 +92,40 @@ continued AS (
 )
 SELECT site_id, step_no, slot, loads[-1] AS predicted_mw FROM continued WHERE step_no > 0
 """
+
+# With these weights an area starts halfway between its own forecast and that of its sites, and the
+# total is the mean of all three levels' sums.
+RECONCILE_FORECASTS_SQL = f"""
+WITH {READINGS},
+nodes AS (
+    SELECT slot, area,
+        CASE grouping(area, site_id) WHEN 0 THEN 'site' WHEN 1 THEN 'area' ELSE 'total' END
+            AS node_kind,
+        coalesce(site_id::VARCHAR, area, 'all') AS node_name, count(*) AS site_count,
+        sum(load_mw) AS load_mw, sum(day_ahead_mw) AS day_ahead_mw
+    FROM (FROM points WHERE area IS NOT NULL AND day_ahead_mw IS NOT NULL)
+    GROUP BY slot, ROLLUP (area, site_id)
+),
+factors AS (
+    SELECT node_kind, node_name, slot::DATE + 1 AS day, sum(load_mw) / sum(day_ahead_mw) AS factor
+    FROM nodes GROUP BY ALL HAVING sum(load_mw) > 0 AND sum(day_ahead_mw) > 0
+),
+based AS (
+    SELECT *, day_ahead_mw * coalesce(factor, 1) AS base_mw
+    FROM (SELECT *, slot::DATE AS day FROM nodes)
+    LEFT JOIN factors USING (node_kind, node_name, day)
+),
+summed AS (
+    SELECT *, sum(base_mw) OVER whole / 3 AS total,
+        sum(base_mw) FILTER (node_kind <> 'total') OVER whole / 2 AS all_halfway,
+        sum(base_mw) OVER own / 2 AS halfway,
+        sum(base_mw) FILTER (node_kind = 'site') OVER own AS own_sites,
+        max(site_count) OVER whole AS all_count, max(site_count) OVER own AS own_count
+    FROM based WINDOW whole AS (PARTITION BY slot), own AS (PARTITION BY slot, area)
+)
+SELECT slot, node_kind, node_name, site_count, load_mw, day_ahead_mw, base_mw,
+    (total - all_halfway) * site_count / all_count + CASE node_kind
+        WHEN 'site' THEN base_mw + (halfway - own_sites) / own_count
+        WHEN 'area' THEN halfway ELSE all_halfway END AS reconciled_mw
+FROM summed
+"""
