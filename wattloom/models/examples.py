@@ -3,6 +3,7 @@
 An example has a ``site_id``, a ``slot``, the target ``load_mw`` and the features of its task.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -63,10 +64,13 @@ def with_calendar_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def day_ahead_examples(readings: DataFrame) -> DataFrame:
-    """The points that have a day-ahead forecast and a load 24 hours earlier."""
-    lagged = with_lags(points(readings, [TARGET, "day_ahead_mw"]), {"lag_1d_mw": SLOTS_PER_DAY})
-    return _complete(lagged, DAY_AHEAD)
+def day_ahead_examples(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The points that have a day-ahead forecast and a load 24 hours earlier.
+
+    ``carry`` names further columns of the readings to keep, which may be null.
+    """
+    measured = points(readings, [TARGET, "day_ahead_mw", *carry])
+    return _complete(with_lags(measured, {"lag_1d_mw": SLOTS_PER_DAY}), DAY_AHEAD)
 
 
 def next_slot_examples(readings: DataFrame) -> DataFrame:

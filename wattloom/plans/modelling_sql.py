@@ -84,3 +84,30 @@ SELECT model_name, (SELECT count(*) FROM training) AS train_count, count(*) AS t
 FROM (UNPIVOT guesses ON overall_mean, seasonal_mean, linear INTO NAME model_name VALUE guess)
 GROUP BY model_name
 """
+
+CONTENDER_ERRORS = f"""{EXAMPLES},
+training AS (SELECT 1 AS fit, * FROM examples WHERE obs_year < 2022),
+{least_squares("training", _FEATURES)},
+guesses AS (
+    SELECT slot::DATE AS day, load_mw, day_ahead_mw, {_PREDICTED} AS linear,
+        lag_1d_mw AS previous_day, same_day_mw
+    FROM examples JOIN (SELECT site_id, slot, same_day_mw FROM points) USING (site_id, slot), fits
+    WHERE obs_year >= 2022 AND same_day_mw IS NOT NULL
+),
+errors AS (
+    SELECT day, model, guess - load_mw AS error
+    FROM (UNPIVOT guesses ON COLUMNS(* EXCLUDE (day, load_mw)) INTO NAME model VALUE guess)
+)"""
+
+MODEL_GAPS_SQL = f"""
+WITH {CONTENDER_ERRORS},
+scored AS (
+    SELECT model, count(*) AS example_count, count(DISTINCT day) AS day_count,
+        unnest(['mae', 'rmse']) AS metric,
+        unnest([avg(abs(error)), sqrt(avg(error * error))]) AS score
+    FROM errors GROUP BY model
+)
+SELECT metric, a.model AS model_a, b.model AS model_b, a.example_count, a.day_count,
+    a.score - b.score AS gap_mw
+FROM scored a JOIN scored b USING (metric) WHERE a.model < b.model
+"""
