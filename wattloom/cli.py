@@ -1,4 +1,4 @@
-"""The command line: explore, check, study, import or watch export files, or run a named query."""
+"""The command line: work on export files, apply a saved model, or run a named query."""
 
 import argparse
 import logging
@@ -12,6 +12,7 @@ from wattloom.functions.lines import ExportFormat
 from wattloom.jobs.checking import check_files
 from wattloom.jobs.exploration import explore
 from wattloom.jobs.importing import import_exports
+from wattloom.jobs.scoring import score_readings
 from wattloom.jobs.study import run_study
 from wattloom.operators.cards import CardMetadata
 from wattloom.session import build_session
@@ -53,14 +54,22 @@ def _parser() -> argparse.ArgumentParser:
 
     store = commands.add_parser("import", help="turn export files into stored tables")
     _add_file_options(store)
+    _add_format_options(store)
     store.set_defaults(action=_import)
     for command in (commands.choices["study"], store):
         command.add_argument("--file-sites", help="Parquet table of file_name and site_id")
 
     watch = commands.add_parser("watch", help="load export files as they arrive")
     _add_file_options(watch)
+    _add_format_options(watch)
     watch.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     watch.set_defaults(action=_watch)
+
+    score = commands.add_parser("score", help="apply a saved model to a table of readings")
+    score.add_argument("--model", required=True, help="a model folder that training has written")
+    score.add_argument("--readings", required=True, help="Parquet table with the model's features")
+    score.add_argument("--output", required=True, help="folder for the predictions and scores")
+    score.set_defaults(action=_score)
     return parser
 
 
@@ -71,6 +80,7 @@ def _add_file_options(command: argparse.ArgumentParser) -> None:
 
 def _add_format_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--separator", help="the character between cells; a tab by default")
+    command.add_argument("--quote", help="the character that may enclose a cell; none by default")
     command.add_argument("--encoding", help="ISO-8859-1 by default")
     command.add_argument("--required", help="the header under which a row needs a cell to count")
     command.add_argument("--measures", nargs="+", help="the headers to chart")
@@ -114,12 +124,13 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    file_sites = _optional_table(spark, options.file_sites)
-    return import_exports(spark, options.files, options.output, file_sites)
+    file_sites, form = _optional_table(spark, options.file_sites), _settings(ExportFormat, options)
+    return import_exports(spark, options.files, options.output, file_sites, form)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job, lines = ExportIngest(spark, options.output), watch_exports(spark, options.files)
+    job = ExportIngest(spark, options.output, _settings(ExportFormat, options))
+    lines = watch_exports(spark, options.files, job.form)
     if options.every:
         job.start(lines, processingTime=options.every)
         spark.streams.awaitAnyTermination()
@@ -128,6 +139,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.result().groupBy("file_name").count()
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    score_readings(options.model, spark.read.parquet(options.readings), options.output)
+    return spark.read.parquet(f"{options.output}/scores")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = _parser().parse_args(arguments)

@@ -10,7 +10,10 @@ from wattloom.functions.scores import SCORES
 from wattloom.models.base import Learner, Split, concurrently, evaluate, split_in_time
 from wattloom.models.baselines import OverallMean
 from wattloom.models.cards import conclusion, lowest, save_model_card
+from wattloom.models.examples import DAY_AHEAD, PREDICTION, TARGET
 from wattloom.models.linear import LeastSquares, Ridge
+from wattloom.models.robust import Loss, Robust, fit_together
+from wattloom.models.saved import load_model, save_model
 from wattloom.models.trees import Boosting, Forest
 from wattloom.models.tuning import Grid, tune
 from wattloom.models.validation import run_trials
@@ -87,6 +90,43 @@ def train(examples: DataFrame, learner: Learner, output_dir: str) -> DataFrame:
     return _fit_and_save(split_in_time(examples, [learner]), learner, output_dir)
 
 
+def train_robust(
+    examples: DataFrame,
+    losses: Sequence[Loss],
+    output_dir: str,
+    features: tuple[str, ...] = DAY_AHEAD.features,
+) -> DataFrame:
+    """Fit a linear model for each loss on the training years, and report its weights and errors.
+
+    The folder ``<output_dir>/<name of the loss>`` receives the ``model``, and the test
+    ``predictions`` of that model as loaded back. ``below_share`` is the share of the test loads
+    that lie below their prediction, which for a quantile model should be near its level.
+    """
+    spark, (training, test) = examples.sparkSession, split_in_time(examples, [])
+    models = dict(zip(losses, fit_together(training, features, losses), strict=True))
+    residual = F.col(TARGET) - F.col(PREDICTION)
+
+    def report(loss: Loss) -> tuple:
+        folder = f"{output_dir}/{loss.name}"
+        save_model(spark, Robust(loss, features), models[loss], f"{folder}/model")
+        model = load_model(spark, f"{folder}/model").model
+        predictions = save_table(model.predict(test), f"{folder}/predictions")
+        fit = F.count("*"), F.avg(loss.of(residual))
+        misses = F.avg(F.abs(residual)), F.avg((residual < 0).cast("int"))
+        train_count, train_loss = model.predict(training).agg(*fit).first()
+        test_count, *errors = predictions.agg(*fit, *misses).first()
+        weights = [weight if train_count else None for weight in model.weights.values()]
+        return loss.name, model.intercept, *weights, train_count, test_count, train_loss, *errors
+
+    weights = typed((f"{name.removesuffix('_mw')}_weight" for name in features), "double")
+    return small_table(
+        spark,
+        concurrently(spark, report, losses),
+        f"model_name string, intercept double, {weights}, train_count bigint, test_count bigint, "
+        "train_loss double, test_loss double, test_mae double, below_share double",
+    )
+
+
 def _fit_and_save(
     split: Split,
     learner: Learner,
@@ -107,6 +147,6 @@ def _fit_and_save(
 
 def _saved_predictions(split: Split, learner: Learner, output_dir: str) -> DataFrame:
     spark = split.training.sparkSession
-    learner.fit(split.training).save(spark, f"{output_dir}/model")
+    save_model(spark, learner, learner.fit(split.training), f"{output_dir}/model")
     model = learner.load(spark, f"{output_dir}/model")
     return save_table(model.predict(split.test), f"{output_dir}/predictions")

@@ -105,6 +105,12 @@ class TreeLearner(ABC):
         settings = {name: value for name, value in asdict(self).items() if name != "task"}
         return {"features": list(self.task.features), **settings}
 
+    @classmethod
+    def from_hyperparameters(cls, features: list[str], **settings: float) -> "TreeLearner":
+        """The learner whose :meth:`hyperparameters` these are."""
+        forecast, earlier_load, *others = features
+        return cls(Task(forecast, earlier_load, tuple(others)), **settings)
+
     def for_task(self, task: Task) -> "TreeLearner":
         """The same settings on the features of another task."""
         return replace(self, task=task)

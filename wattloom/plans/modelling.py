@@ -5,13 +5,17 @@ load 24 hours earlier. Those before 2022 train, and the later ones only ever tes
 """
 
 import json
+from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattloom.columns import FORECASTS
 from wattloom.functions.scores import SCORES, error_scores, rmse
-from wattloom.jobs.training import train, train_best, train_tuned
+from wattloom.jobs.scoring import score_readings
+from wattloom.jobs.training import CANDIDATES, train, train_best, train_robust, train_tuned
 from wattloom.models.base import Learner, concurrently, evaluate, split_in_time
 from wattloom.models.baselines import OverallMean, SeasonalMean
 from wattloom.models.cards import conclusion, lowest, save_model_card
@@ -28,21 +32,26 @@ from wattloom.models.examples import (
     next_slot_examples,
 )
 from wattloom.models.linear import LeastSquares, YearlyMoments, predict_by_year
+from wattloom.models.resampling import gap_intervals
+from wattloom.models.robust import huber, quantile
+from wattloom.models.saved import save_model
 from wattloom.models.trees import Boosting, Forest
 from wattloom.models.tuning import PENALTIES, Grid, search
 from wattloom.operators.features import training_rows
 from wattloom.operators.readings import points
 from wattloom.operators.reshape import aggregate_columns
+from wattloom.plans.exports import import_site_series
 from wattloom.sources.tables import read_table, small_table, typed
 from wattloom.sources.workspace import checkpointed, output_folder
 
 FEWEST_TRAINING_EXAMPLES = 100
+ROBUST_LOSSES = (huber(50.0), quantile(0.05), quantile(0.5), quantile(0.95))
 
 _KEY = ("site_id", "slot")
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return day_ahead_examples(read_table(spark, data_dir, "grid_readings"))
+def _examples(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
+    return day_ahead_examples(read_table(spark, data_dir, "grid_readings"), carry)
 
 
 def linear_load_model(
@@ -217,3 +226,45 @@ def engineered_load_model(
     cluster = ("cluster_id", "centre_latitude", "centre_longitude")
     split = is_training().alias("is_training")
     return predictions.select(*_KEY, split, TARGET, *cluster, PREDICTION)
+
+
+def robust_load_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit a linear model that spikes barely move, and three for a low, middle and high load."""
+    folder = output_folder(spark, output_dir, "robust_load_models")
+    return train_robust(_examples(spark, data_dir), ROBUST_LOSSES, folder)
+
+
+def model_gap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a 95% interval around each gap in test error, by resampling whole days.
+
+    The contenders are the linear model, both published forecasts and the load of the day before.
+    """
+    training, test = split_in_time(_examples(spark, data_dir, carry=["same_day_mw"]), [])
+    contenders = {
+        **{name: F.col(name) for name in FORECASTS},
+        "linear": LeastSquares().fit(training).prediction(),
+        "previous_day": F.col(DAY_AHEAD.earlier_load),
+    }
+    return gap_intervals(test, contenders)
+
+
+def score_new_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save a linear, a forest and a boosted model, and score newly delivered files with each.
+
+    The models go to ``models/<name>``, and the scoring knows no more of them than these folders.
+    Its predictions and scores go to ``scored/<name>``.
+    """
+    folder = output_folder(spark, output_dir, "score_new_delivery")
+    readings = import_site_series(spark, data_dir, f"{folder}/delivery")
+    training, _ = split_in_time(_examples(spark, data_dir), CANDIDATES)
+
+    def train_and_score(learner: Learner) -> DataFrame:
+        model_dir = f"{folder}/models/{learner.name}"
+        save_model(spark, learner, learner.fit(training), model_dir)
+        return score_readings(model_dir, readings, f"{folder}/scored/{learner.name}")
+
+    return reduce(DataFrame.union, concurrently(spark, train_and_score, CANDIDATES))
