@@ -37,7 +37,8 @@ def lookup(
         if size <= int(limit):
             return rows.join(F.broadcast(table), list(on), how)
     if skewed:
-        return _salted_join(rows, table, list(on), how)
+        sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+        return salted_join(rows, table, list(on), how, *measured(sizes, F.sum("_rows")))
     return rows.join(table.hint("merge"), list(on), how)
 
 
@@ -105,14 +106,16 @@ def _scatter(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, sizes: DataFrame, total: int
+) -> DataFrame:
     """Spread each key that outweighs a shuffle partition over as many as it needs.
 
-    There are fewer such keys than partitions, which bounds their broadcast.
+    ``sizes`` gives the ``_rows`` that a key has of the ``total``; it may leave out the small keys.
+    There are fewer hot keys than partitions, which bounds their broadcast.
     """
     salt, ways = unused_name(rows, "_salt"), unused_name(rows, "_ways")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes, total = measured(rows.groupBy(*on).agg(F.count("*").alias("_rows")), F.sum("_rows"))
     fair_share = max(total, 1) / partitions
     hot_keys = F.broadcast(
         sizes.where(F.col("_rows") > fair_share).select(
