@@ -62,6 +62,26 @@ def test_densities_equal_those_of_the_shrunk_covariances():
     assert model.bad.log_density(classes[1]) == pytest.approx(expected)
 
 
+def test_texts_get_the_posterior_of_two_plain_gaussians(spark):
+    texts, good = [sample_text(seed) for seed in range(80)], np.arange(80) % 8 >= 3
+    docs = documents(spark, texts)
+    fitted = quality.fit(docs, table(spark, list(enumerate(good * 1)), LABELS), pooling=0)
+    points, densities = quality.statistics(pa.array(texts)), []
+    for members in (points[~good], points[good]):
+        own = np.cov(members.T, bias=True)
+        shrunk = 0.95 * own + np.diag(0.05 * own.diagonal() + 1e-4)
+        offsets = points - members.mean(axis=0)
+        distances = (offsets @ np.linalg.inv(shrunk) * offsets).sum(axis=1)
+        densities.append(np.log(len(members) + 1) - (distances + np.linalg.slogdet(shrunk)[1]) / 2)
+    log_odds = column_of(quality.score(docs, fitted), "log_odds")
+    assert log_odds == pytest.approx(densities[1] - densities[0])
+
+
+def test_a_fit_on_no_documents_is_undecided(spark):
+    untrained = quality.fit(documents(spark, []), table(spark, [(0, 1)], LABELS))
+    assert column_of(quality.score(documents(spark, ["a"]), untrained), "score") == [0.5]
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     seeds = range(1000, 1080)
     scores = column_of(quality.score(documents(spark, map(sample_text, seeds)), model), "score")

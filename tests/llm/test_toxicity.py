@@ -1,5 +1,6 @@
 """Toxic passages in made-up texts, whose insults are invented words."""
 
+import math
 from itertools import accumulate, combinations
 
 import pytest
@@ -50,6 +51,28 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert min(scores[:2]) > 0.5 > 0.1 > max(scores[2:])
 
 
+def test_log_odds_and_scores_follow_from_plain_counts(spark):
+    texts = [f"{prose(i, 20)} {'zzork' * (i % 4 == 0 or i == 1)}" for i in range(120)]
+    labels = [(i, int(i % 4 == 0)) for i in range(120)]
+    fitted = toxicity.fit(documents(spark, texts), table(spark, labels, LABELS))
+    clean, toxic = (1 + sum(len({*texts[i].split()}) for i, y in labels if y == k) for k in (0, 1))
+    pseudo = 4 / (clean + toxic)
+    log_odds = math.log((30 / toxic + pseudo) / (1 / clean + pseudo))
+    other = math.log((1 - 30 / toxic) / (1 - 1 / clean))
+
+    (row,) = toxicity.score(documents(spark, ["ka zzork lo zzork mi"]), fitted).collect()
+    passage = 2 * log_odds + other
+    assert [tuple(found) for found in row.passages] == [pytest.approx((3, 17, passage), abs=1e-5)]
+    evidence = math.log1p(fitted.decay * passage - math.log(fitted.rate * 5))
+    logit = fitted.intercept + fitted.slope * evidence
+    assert row.score == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_a_fit_on_no_documents_flags_nothing(spark):
+    untrained = toxicity.fit(documents(spark, []), table(spark, [(0, 1)], LABELS))
+    assert toxicity.score(documents(spark, [insulting(0)]), untrained).first().score < 0.5
+
+
 def test_every_passage_of_a_long_text_is_located(spark, model):
     first, last = "zzork grobbles zzork", "Grobblex… zzork zzork"
     text = f"é {first} {prose(3, 20_000)} {last}"

@@ -11,37 +11,47 @@ from wattloom.llm.frames import text_bytes, with_computed
 from wattloom.sources.workspace import staged
 
 _SHINGLE_BYTES = 24
+_SKETCH_SIZE = 16
+# A text counts as a copy if this share of its shingles occurs elsewhere in the sample.
+_COPIED_SHARE = 0.8
 
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, limit: int, key: str, text: str
 ) -> DataFrame:
-    """The bytes (``data``) and ``label`` of at most ``limit`` keys, chosen by their hash.
+    """The bytes (``data``), ``label`` and ``weight`` of at most ``limit`` keys, drawn by hash.
 
     Labels other than 0 and 1, null keys and keys without a document are ignored. A key with both
-    labels has label 1. Of texts with the same least shingle hash, which are mostly copies or near
-    copies, one stays with their majority label, or a large group would be all that is learned.
+    labels has label 1. Every row of a drawn key is there, whole and with its own label.
+
+    The weight is 1, unless four fifths of a text also occur in ``n - 1`` others with its label.
+    It is then ``1 / n``, or a large group of copies would be all that is learned.
     """
     texts = docs.select(column(key).alias("key"), text_bytes(text).alias("data"))
     given = labels.where(column(label).isin(0, 1)).groupBy(column(key).alias("key"))
     known = given.agg(F.max(column(label).cast("int")).alias("label")).join(texts, "key", "semi")
     drawn = F.broadcast(known.orderBy(F.xxhash64("key"), "key").limit(limit))
 
-    signed = with_computed(texts.join(drawn, "key"), _least_hashes, [F.col("data")], "family long")
-    typical = signed.groupBy("family").agg(
-        F.min("key").alias("key"), (F.avg("label") >= 0.5).cast("int").alias("label")
-    )
-    return texts.join(F.broadcast(staged(typical)), "key").select("data", "label")
+    sketched = with_computed(texts.join(drawn, "key"), _sketch, [F.col("data")], "all array<long>")
+    shingles = staged(sketched.drop("data")).select("key", "label", F.explode("all").alias("hash"))
+    # One hash has at most a row for each text of the sample, so this join needs no salt.
+    shared = shingles.join(shingles.groupBy("label", "hash").count(), ["label", "hash"])
+    copies = F.expr(f"percentile_disc({1 - _COPIED_SHARE}) WITHIN GROUP (ORDER BY count)")
+    weights = shared.groupBy("key", "label").agg((1 / copies).alias("weight"))
+    return texts.join(F.broadcast(staged(weights)), "key").select("data", "label", "weight")
 
 
-def _least_hashes(data: pa.Array) -> tuple:
+def _sketch(data: pa.Array) -> tuple:
+    """A sample of each text's shingles on which copies agree: the least hash of each remainder."""
     texts = Ragged.of_bytes(data)
-    # Zeros follow each text, so that no shingle reaches into the next one.
-    padded = Ragged(
-        np.insert(texts.values, np.repeat(texts.bounds[1:], _SHINGLE_BYTES), 0),
-        texts.bounds + _SHINGLE_BYTES * np.arange(len(texts) + 1),
-    )
-    hashes = rolling_hashes(padded.values, _SHINGLE_BYTES).view(np.int64)
-    cut_short = np.minimum(padded.sizes - 1, 2 * _SHINGLE_BYTES - 1)
-    hashes[ranges(padded.bounds[1:] - cut_short, cut_short)] = np.iinfo(np.int64).max
-    return (padded.holding(hashes).reduce(np.minimum),)
+    # Zeros follow each text, so that one shorter than a shingle does not reach into the next.
+    padded = np.insert(texts.values, np.repeat(texts.bounds[1:], _SHINGLE_BYTES), 0)
+    starts = texts.bounds[:-1] + _SHINGLE_BYTES * np.arange(len(texts))
+    counts = np.maximum(texts.sizes - _SHINGLE_BYTES + 1, 1)
+    hashes = rolling_hashes(padded, _SHINGLE_BYTES).view(np.int64)[ranges(starts, counts)]
+
+    unused = np.iinfo(np.int64).max
+    least = np.full((len(texts), _SKETCH_SIZE), unused)
+    cells = np.repeat(_SKETCH_SIZE * np.arange(len(texts)), counts) + (hashes & _SKETCH_SIZE - 1)
+    np.minimum.at(least.ravel(), cells, hashes)
+    return ([row[row != unused] for row in least],)

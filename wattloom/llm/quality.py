@@ -76,11 +76,10 @@ def fit(
 
     def products(blocks: Iterator[list[pa.Array]]) -> np.ndarray:
         total = np.zeros((2, width, width))
-        for texts, classes in blocks:
+        for texts, classes, weights in blocks:
             points = np.column_stack((np.ones(len(texts)), statistics(texts)))
             for number, sums in enumerate(total):
-                own = points[classes.to_numpy() == number]
-                sums += own.T @ own
+                sums += points.T * weights.to_numpy() * (classes.to_numpy() == number) @ points
         return total
 
     sample = labelled_sample(docs, labels, label, max_examples, key, text)

@@ -26,13 +26,11 @@ from wattloom.sources.workspace import staged
 
 # Stems are the first bytes of a word. In the lexicon a hyphen follows them.
 _STEM_BYTES = (7, 6, 5, 4)
-# An entry has at least this share of its class's counts, so the lexicon holds at most 100,000
-# words, and as many stems of each length.
-_LEAST_SHARE = 2e-5
 # Weaker log-odds mostly reflect the topics and languages that the toxic examples happen to have.
 _LEAST_LOG_ODDS = 2.0
 # Scores are whole multiples of this, so that their sums do not depend on the neighbouring texts.
 _UNIT = 2.0**-20
+_COUNTS = "word binary, clean double, toxic double"
 _SEGMENTS = "n_words long, passages array<struct<start: int, stop: int, log_odds: double>>"
 
 
@@ -72,13 +70,15 @@ def fit(
 
     total = F.aggregate("passages.log_odds", F.lit(0.0), lambda a, b: a + b)
     clean = scanned.where(F.col("label") == 0)
-    sums = clean.agg(F.sum("n_words"), F.sum(F.size("passages")), F.sum(total)).first()
+    amounts = F.col("n_words"), F.size("passages"), total
+    sums = clean.agg(*(F.sum(amount * F.col("weight")) for amount in amounts)).first()
     words, segments, scores = (1 + (value or 0) for value in sums)
     # Theory gives log-odds a decay of 1; real words come in bursts, which can only lower it.
     model = replace(model, decay=min(segments / scores, 1.0), rate=segments / words)
 
     evidence = F.round(_evidence(model), 2).alias("evidence")
-    histogram = scanned.groupBy(evidence, "label").count().orderBy("evidence", "label").toArrow()
+    weighed = scanned.groupBy(evidence, "label").sum("weight")
+    histogram = weighed.orderBy("evidence", "label").toArrow()
     intercept, slope = _logistic_curve(*(cells.to_numpy() for cells in histogram.columns))
     return replace(model, intercept=intercept, slope=slope)
 
@@ -120,7 +120,7 @@ def maximal_segments(rises: Iterable[tuple[int, int, int]]) -> list[tuple[int, i
 
 def _lexicon(sample: DataFrame, prior: float, least_z: float) -> tuple[pa.Array, np.ndarray]:
     """The words and stems seen often enough to judge, their log-odds, and those of the rest."""
-    partial_counts = map_blocks(sample, _count_words, "word binary, clean long, toxic long", 2**22)
+    partial_counts = map_blocks(sample, _count_words, _COUNTS, 2**22)
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
     counts = staged(partial_counts.groupBy("word").agg(*sums))
     clean, toxic = (1 + (total or 0) for total in counts.agg(*sums).first())
@@ -137,24 +137,24 @@ def _lexicon(sample: DataFrame, prior: float, least_z: float) -> tuple[pa.Array,
     log_odds = F.log(in_toxic / toxic) - F.log(in_clean / clean)
     margin = least_z * F.sqrt(1 / in_toxic + 1 / in_clean)
     judged = margin <= F.greatest(F.abs(log_odds), F.lit(_LEAST_LOG_ODDS))
-    common = F.greatest(F.col("clean") / clean, F.col("toxic") / toxic) >= _LEAST_SHARE
     telling = F.abs(log_odds) >= _LEAST_LOG_ODDS
 
-    told = counts.where(judged & common & telling).agg(*sums).first()
+    told = counts.where(judged & telling).agg(*sums).first()
     rest = np.log((1 - (told.toxic or 0) / toxic) / (1 - (told.clean or 0) / clean))
     rest = min(float(rest), -1e-3)
     own = F.when(telling, log_odds).otherwise(rest).alias("log_odds")
-    entries = counts.union(stems).where(judged & common).select("word", own).toArrow()
+    entries = counts.union(stems).where(judged).select("word", own).toArrow()
     return entries["word"].combine_chunks(), np.append(entries["log_odds"].to_numpy(), rest)
 
 
-def _count_words(texts: pa.Array, labels: pa.Array) -> tuple:
+def _count_words(texts: pa.Array, labels: pa.Array, weights: pa.Array) -> tuple:
     """In how many clean and toxic texts each word occurs; repeating it in a text adds nothing."""
     words, spellings = Words.of(Ragged.of_bytes(texts), is_wordlike).numbered()
     pairs = np.sort(words.owners() << 32 | words.values)
     pairs = pairs[opens_run(pairs)]
     cells = 2 * (pairs & 0xFFFFFFFF) + labels.to_numpy()[pairs >> 32]
-    return spellings, *np.bincount(cells, minlength=2 * len(spellings)).reshape(-1, 2).T
+    counts = np.bincount(cells, weights.to_numpy()[pairs >> 32], 2 * len(spellings))
+    return spellings, *counts.reshape(-1, 2).T
 
 
 def _with_segments(rows: DataFrame, model: ToxicityModel, data: Column) -> DataFrame:
