@@ -1,5 +1,8 @@
 """Language identification on made-up languages, judged on texts that it has not seen."""
 
+from dataclasses import replace
+
+import numpy as np
 import pytest
 
 from tests.llm import corpus
@@ -60,6 +63,35 @@ def test_partitions_change_neither_the_model_nor_a_score(spark, training, model)
     assert len(set(column_of(identify(docs, model), "score")[::2])) == 1
 
 
+def test_scores_equal_the_plain_mean_of_all_n_gram_embeddings(spark, model):
+    texts = ["Ka", "kalo, 7 sch!", prose(1, 3) + " " + prose(1, 3, "bb"), "жи " + prose(2, 1)]
+    expected = []
+    for text in texts:
+        letters = "".join(c if c.isalpha() else "\0" for c in f" {text}").encode().lower()
+        grams = (letters[at : at + size] for at in range(len(letters)) for size in (2, 3, 4))
+        buckets = [int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 15 for gram in grams]
+        raised = np.exp(model.embeddings[[*filter(None, buckets)]].mean(axis=0) @ model.output)
+        expected.append((model.languages[raised.argmax()], raised.max() / raised.sum()))
+    identified = identify(documents(spark, texts), model)
+    assert column_of(identified, "lang_pred") == [name for name, _ in expected]
+    assert column_of(identified, "score") == pytest.approx([p for _, p in expected], rel=1e-5)
+
+
+def test_one_word_anywhere_in_a_long_training_text_is_learned(spark):
+    rare = ["αυτό", "これは", "שלום"]
+    long_text = " ".join(f"{prose(place, 4_000)} {word}" for place, word in enumerate(rare))
+    rows = [(0, long_text, "aa", "web"), (1, prose(1, 4_000, "bb"), "bb", "web")]
+    identified = identify(documents(spark, rare), fit(table(spark, rows)))
+    assert column_of(identified, "lang_pred") == ["aa"] * 3
+    assert min(column_of(identified, "score")) > 0.5
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, embeddings=0 * model.embeddings)
+    row = identify(documents(spark, ["sch"]), undecided).first()
+    assert (row.lang_pred, row.score, row.rejected) == ("aa", pytest.approx(1 / 3), True)
+
+
 def test_odd_rows(spark):
     docs = corpus.odd_documents(spark)
     model = fit(docs)

@@ -2,36 +2,43 @@
 
 The subwords of a text are its byte n-grams, with everything but letters read as a space. Their
 embeddings are averaged and go through a linear softmax. Both are trained by stochastic gradient
-descent on a bounded sample, of which a part is kept back to calibrate the probabilities and the
+descent on every subword of a bounded sample of texts: each seeded shard of it trains a copy, and
+Spark averages the copies. A part of the sample is kept back to calibrate the probabilities and the
 score below which a prediction is rejected.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.cells import column
-from wattloom.llm.arrays import Ragged, bounds_of, ranges, uniform
-from wattloom.llm.frames import map_blocks, text_bytes, with_computed
+from wattloom.llm.arrays import Ragged, bounds_of, ranges
+from wattloom.llm.frames import sum_over_tasks, text_bytes, with_computed
+from wattloom.llm.shards import Block, sum_over_shards
 from wattloom.llm.words import SPACE, between, is_wordlike, lower_case
 from wattloom.operators.joins import lookup
+from wattloom.sources.workspace import staged
 
 UNDETERMINED = "und"
 
 _ORDERS = (2, 3, 4)
 _BUCKET_BITS = 17
 _DIMENSIONS = 16
-# Training sees a text through this many subwords, drawn from its whole length.
-_DRAWS = 256
-# Each step averages only so many of them, which teaches the model short texts as well.
-_FRAGMENTS = (16, 32, 64)
-_BATCH = 32
-_LEAST_STEPS = 1_500
-_EPOCHS = 3
+# A text's subwords are dealt out into examples of so many, which teaches short texts as well.
+_FRAGMENT = 32
+_BATCH = 256
+_LEAST_STEPS = 200
+_SHARD_BYTES = 2**22
+_TRAINING_BYTES = 2**19
+_WEIGHT_UNIT = 2.0**-30
+_HELD_OUT_ONE_IN = 8
+_SCALES = np.geomspace(0.25, 2, 25)
+_SCORE_STEPS = 1_000
 _EMBEDDING_RATE, _OUTPUT_RATE = 4.0, 0.1
 # Wrong labels can put a precision out of reach. Chasing it may cost this share of right answers.
 _MOST_LOST = 0.02
@@ -63,19 +70,13 @@ def fit(
     The threshold is the lowest score at which accepted held-out fragments reach ``precision``, and
     at least halfway from chance to certainty. Rows without a language or a letter teach nothing.
     Rows with the same key and language count once. Without any example, no language is learned.
+    Every sampled text is read whole, and neither partitions nor row order change the model.
     """
-    examples = _examples(docs, max_examples, seed, key, text, language)
-    languages, labels = np.unique(np.array(examples["language"], object), return_inverse=True)
-    subwords = Ragged.of_lists(examples["subwords"].combine_chunks()).values.reshape(-1, _DRAWS)
-    held_out = np.zeros(len(labels), bool)
-    for label in range(len(languages)):
-        held_out[np.flatnonzero(labels == label)[7::8]] = True
-    random = np.random.default_rng(seed)
-    weights = _descend(subwords[~held_out], labels[~held_out], len(languages), random)
-    model = LanguageModel(tuple(languages), *weights, (1 + 1 / max(len(languages), 1)) / 2)
-    if not held_out.any():
-        return model
-    return _calibrated(model, subwords[held_out], labels[held_out], precision)
+    sample = staged(_sample(docs, max_examples, seed, key, text, language))
+    training, held_out = (sample.where(F.col("held_out") == flag) for flag in (False, True))
+    sizes = dict(training.groupBy("language").agg(F.sum(F.length("data"))).collect())
+    shards = sum(sizes.values()) // _SHARD_BYTES + 1
+    return _calibrated(_trained(training, tuple(sorted(sizes)), shards, seed), held_out, precision)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -152,21 +153,10 @@ def _subwords(texts: Ragged) -> Ragged:
     return Ragged(buckets.ravel(), texts.bounds * len(_ORDERS))
 
 
-def _examples(
+def _sample(
     docs: DataFrame, limit: int, seed: int, key: str, text: str, language: str
-) -> pa.Table:
-    """The sampled rows' languages and drawn subwords, in an order that every run repeats."""
-
-    def draw_subwords(texts: pa.Array, draws: pa.Array, languages: pa.Array) -> tuple:
-        buckets = _subwords(Ragged.of_bytes(texts))
-        real = np.flatnonzero(buckets.values)
-        bounds = np.searchsorted(real, buckets.bounds)
-        rows = np.flatnonzero(np.diff(bounds))
-        shares = uniform(draws.to_numpy()[rows, None], np.arange(_DRAWS))
-        picks = bounds[rows, None] + (shares * np.diff(bounds)[rows, None]).astype(np.int64)
-        drawn = Ragged(buckets.values[real[picks.ravel()]], np.arange(len(rows) + 1) * _DRAWS)
-        return pc.take(draws, rows), pc.take(languages, rows), drawn.to_lists()
-
+) -> DataFrame:
+    """The drawn texts (data, language, draw). Every eighth of a language is ``held_out``."""
     name = column(language).cast("string")
     known = docs.where(name.isNotNull() & _has_letter(text)).select(
         text_bytes(text).alias("data"),
@@ -177,54 +167,104 @@ def _examples(
     # Stretching a language's draws by its size gives every language the same share of the front.
     turn = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     queue = lookup(tickets, tickets.groupBy("language").count(), ["language"])
-    chosen = F.broadcast(queue.orderBy(turn, "draw").limit(limit).select("draw"))
-    sample = known.join(chosen, "draw", "semi").select("data", "draw", "language")
-    drawn = map_blocks(sample, draw_subwords, "draw long, language string, subwords array<int>")
-    once = drawn.groupBy("draw", "language").agg(F.min("subwords").alias("subwords"))
-    return once.toArrow().sort_by("draw")
-
-
-def _descend(
-    subwords: np.ndarray, labels: np.ndarray, languages: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Embeddings and output weights by mini-batch descent, at a rate that falls to zero."""
-    embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
-    output = random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, languages)).astype(np.float32)
-    steps = max(_LEAST_STEPS, _EPOCHS * len(labels) // _BATCH) if len(labels) else 0
-    for step in range(steps):
-        rows = random.integers(len(labels), size=_BATCH)
-        size = _FRAGMENTS[step % len(_FRAGMENTS)]
-        buckets = subwords[rows[:, None], random.integers(_DRAWS, size=size)]
-        hidden = embeddings[buckets].mean(axis=1)
-        error = _softmax(hidden @ output)
-        error[np.arange(_BATCH), labels[rows]] -= 1
-        error *= 1 - step / steps
-        change = np.repeat(error @ output.T * (_EMBEDDING_RATE / size), size, axis=0)
-        cells = buckets.reshape(-1, 1) * _DIMENSIONS + np.arange(_DIMENSIONS)
-        np.subtract.at(embeddings.reshape(-1), cells.ravel(), change.ravel())
-        output -= hidden.T @ error * (_OUTPUT_RATE / _BATCH)
-    return embeddings, output
-
-
-def _calibrated(
-    model: LanguageModel, subwords: np.ndarray, labels: np.ndarray, precision: float
-) -> LanguageModel:
+    drawn = queue.orderBy(turn, "draw").limit(limit).select("draw", "language").distinct()
+    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
+    chosen = F.broadcast(drawn.withColumn("held_out", place % _HELD_OUT_ONE_IN == 0))
+    once = known.join(chosen, ["draw", "language"]).groupBy(*chosen.columns)
+    # A common language keeps only its lowest draws, so the languages mix only when hashed again.
+    return once.agg(F.min("data").alias("data")).withColumn("draw", F.xxhash64("draw"))
+
+
+def _fragments(block: Block, languages: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """All subwords of some texts as rows of ``_FRAGMENT``, and each row's language number.
+
+    A text is dealt out like cards, so each of its rows spans its whole length. The last places
+    are filled from its beginning again.
+    """
+    texts, names = block
+    buckets = _subwords(Ragged.of_bytes(texts))
+    real = np.flatnonzero(buckets.values)
+    subwords = Ragged(buckets.values[real], np.searchsorted(real, buckets.bounds))
+    counts = -(-subwords.sizes // _FRAGMENT)
+    owners = np.repeat(np.arange(len(texts)), counts)[:, None]
+    places = ranges(0, counts)[:, None] + counts[owners] * np.arange(_FRAGMENT)
+    labels = pc.index_in(names, pa.array(languages, names.type)).to_numpy()[owners[:, 0]]
+    return subwords.values[subwords.bounds[owners] + places % subwords.sizes[owners]], labels
+
+
+def _trained(texts: DataFrame, languages: tuple[str, ...], shards: int, seed: int) -> LanguageModel:
+    """The mean of the shards' copies. All start alike, so their dimensions mean the same."""
+    start = np.random.default_rng(seed).normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, len(languages)))
+    cells = 2**_BUCKET_BITS * _DIMENSIONS
+
+    def train(blocks: Iterator[Block]) -> np.ndarray:
+        descent, random = _Descent(start), np.random.default_rng(seed)
+        for block in blocks:
+            fragments, labels = _fragments(block, languages)
+            # A block too small to get the descent going is read several times.
+            wanted = max(len(labels), (_LEAST_STEPS - descent.steps) * _BATCH) if len(labels) else 0
+            order = np.resize(random.permutation(len(labels)), wanted)
+            for first in range(0, wanted, _BATCH):
+                rows = order[first : first + _BATCH]
+                descent.step(fragments[rows], labels[rows])
+        return np.concatenate((descent.embeddings, descent.output, 1), axis=None) / _WEIGHT_UNIT
+
+    rows = texts.select("data", "language", "draw")
+    sums = sum_over_shards(rows, shards, train, cells + start.size + 1, _TRAINING_BYTES)
+    embeddings, output = np.split((sums[:-1] / max(sums[-1], 1)).astype(np.float32), [cells])
+    halfway = (1 + 1 / max(len(languages), 1)) / 2
+    return LanguageModel(
+        languages, embeddings.reshape(-1, _DIMENSIONS), output.reshape(start.shape), halfway
+    )
+
+
+class _Descent:
+    """Mini-batch descent on the cross-entropy, at a rate that falls with the root of the steps."""
+
+    def __init__(self, output: np.ndarray):
+        self.embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
+        self.output, self.steps = output.astype(np.float32), 0
+
+    def step(self, fragments: np.ndarray, labels: np.ndarray) -> None:
+        hidden = self.embeddings.take(fragments.T, axis=0).mean(axis=0)
+        error = _softmax(hidden @ self.output)
+        error[np.arange(len(labels)), labels] -= 1
+        error *= (1 + self.steps / 20) ** -0.5
+        change = np.repeat(error @ self.output.T * (_EMBEDDING_RATE / _FRAGMENT), _FRAGMENT, axis=0)
+        cells = fragments.reshape(-1, 1) * _DIMENSIONS + np.arange(_DIMENSIONS)
+        np.subtract.at(self.embeddings.reshape(-1), cells.ravel(), change.ravel())
+        self.output -= hidden.T @ error * (_OUTPUT_RATE / _BATCH)
+        self.steps += 1
+
+
+def _calibrated(model: LanguageModel, held_out: DataFrame, precision: float) -> LanguageModel:
     """Scale the logits for the best held-out likelihood, and raise the threshold if need be."""
-    hidden = [model.embeddings[subwords[:, :size]].mean(axis=1) for size in _FRAGMENTS]
-    logits, labels = np.concatenate(hidden) @ model.output, np.tile(labels, len(hidden))
-
-    def log_likelihood(scale: float) -> float:
-        return np.log(_softmax(logits * scale)[np.arange(len(labels)), labels] + 1e-9).sum()
-
-    scale = float(max(np.geomspace(0.25, 2, 25), key=log_likelihood))
-    chances = _softmax(logits * scale)
-    order = np.argsort(-chances.max(axis=1))
-    scores, right = chances.max(axis=1)[order], (chances.argmax(axis=1) == labels)[order]
-    precise = np.cumsum(right) >= precision * np.arange(1, len(labels) + 1)
-    needed = 0.0 if precise[-1] else scores[precise].min(initial=1.0)
-    affordable = np.quantile(scores[right], _MOST_LOST) if right.any() else 1.0
+    shape = (len(_SCALES), 1 + 2 * (_SCORE_STEPS + 1))
+
+    def tally(blocks: Iterator[Block]) -> np.ndarray:
+        """Per scale, the log-likelihood in millionths, and the wrong and right answers by score."""
+        totals = np.zeros(shape)
+        for block in blocks:
+            fragments, labels = _fragments(block, model.languages)
+            logits = model.embeddings.take(fragments.T, axis=0).mean(axis=0) @ model.output
+            right = logits.argmax(axis=1) == labels
+            for sums, scale in zip(totals, _SCALES, strict=True):
+                chances = _softmax(logits * scale)
+                sums[0] += np.rint(1e6 * np.log(chances[range(len(labels)), labels] + 1e-9)).sum()
+                np.add.at(sums, 1 + 2 * (chances.max(axis=1) * _SCORE_STEPS).astype(int) + right, 1)
+        return totals
+
+    tallies = sum_over_tasks(held_out.select("data", "language"), tally, np.prod(shape))
+    best = tallies.reshape(shape)[:, 0].argmax()
+    # How many answers would be accepted at each threshold, from certainty down.
+    wrong, right = tallies.reshape(shape)[best, 1:].reshape(-1, 2)[::-1].cumsum(axis=0).T
+    if not wrong[-1] + right[-1]:
+        return model
+    scores, precise = np.linspace(1, 0, _SCORE_STEPS + 1), right >= precision * (right + wrong)
+    needed = scores[precise].min(initial=1.0)
+    affordable = scores[right >= (1 - _MOST_LOST) * right[-1]].max()
     threshold = max(model.threshold, float(min(needed, affordable)))
-    return replace(model, output=model.output * scale, threshold=threshold)
+    return replace(model, output=model.output * float(_SCALES[best]), threshold=threshold)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
