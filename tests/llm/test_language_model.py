@@ -12,6 +12,7 @@ from tests.llm.corpus import column_of, documents, prose, words_of
 from wattloom.llm import language_model
 from wattloom.llm.arrays import Ragged, bounds_of
 from wattloom.llm.attention import Adam, Architecture, AttentionModel, Windows, windows
+from wattloom.session import temporary_settings
 
 SHAPE = Architecture(width=8, context=6, stride=4, classes=6, own_inputs=7)
 END = 9
@@ -49,6 +50,22 @@ def next_log_probabilities(network: AttentionModel, history: list[int]) -> np.nd
     return network.log_probabilities(Windows(inputs, targets, None, None))[:, len(history) - 1]
 
 
+def plain_score(network: AttentionModel, ids: np.ndarray) -> float:
+    """A text's log10 probability from the model's equations, one subword at a time."""
+    embeddings, positions, query, value, output = network.layers(network.weights.astype(float))
+    shape, history, total = network.shape, [ids[-1], *ids], 0.0
+    for at, target in enumerate(ids):
+        start = max(0, math.ceil((at + 1 - shape.context) / shape.stride)) * shape.stride
+        rows = network.row_of[history[start : at + 1]]
+        seen = embeddings[rows] + positions[: len(rows)]
+        attention = np.exp(seen @ (seen[-1] @ query) / (4 * shape.width))
+        hidden = np.tanh(seen[-1] + attention @ seen @ value / attention.sum())
+        classes, own = network.class_prior * np.exp(hidden @ output), network.class_of[target]
+        within = network.log_frequency[target] + network.log_lift[rows[-1], network.row_of[target]]
+        total += math.log(classes[own] / classes.sum() / network.class_prior[own]) + within
+    return total / math.log(10)
+
+
 def test_overlapping_windows_score_each_id_once_and_never_look_ahead(network):
     texts = texts_of(0, 4, 5, 6, 9, 10, 23)
     expected = []
@@ -143,6 +160,22 @@ def test_words_of_many_subwords_cost_no_more_than_under_the_word_baseline(spark,
     assert sum(column_of(scored, "score")) > sum(column_of(scored, "base_score"))
 
 
+def test_partitions_and_batches_do_not_change_a_score(spark, subwords):
+    docs = documents(spark, [prose(seed, 150) for seed in range(120)])
+    batches = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    scores, weights = [], []
+    for count in (1, 12):
+        settings = {"spark.sql.shuffle.partitions": str(count), batches: str(200 // count)}
+        with temporary_settings(spark, settings):
+            model = language_model.fit(docs.repartition(count), subwords, shard_subwords=6_000)
+            scores.append(column_of(language_model.score(docs.repartition(count), model), "score"))
+            weights.append(model.network.weights.tolist())
+    assert weights[0] == weights[1] and scores[0] == pytest.approx(scores[1], rel=1e-6)
+
+    ids, _, _ = model.vocabulary.read(pa.array([prose(0, 150)]))
+    assert scores[0][0] == pytest.approx(plain_score(model.network, ids.values), rel=1e-5)
+
+
 def test_an_empty_table_gives_the_uniform_model(spark, subwords):
     model = language_model.fit(documents(spark, []), subwords)
     assert language_model.score(documents(spark, []), model).collect() == []

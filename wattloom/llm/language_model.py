@@ -3,14 +3,15 @@
 Both learn from every training text. Words are counted in one aggregate. The commonest go to every
 task with their counts and subwords; all others are joined to the count table, so the baseline is
 exact for a vocabulary of any size. The network is trained by local SGD: in each of a few steps
-every task trains a copy on its own texts, and Spark averages the copies. The same pass counts the
-pairs of neighbouring subwords, for the last layer of the network's softmax.
+every seeded shard of the texts trains a copy, and Spark averages the copies. The same pass counts
+the pairs of neighbouring subwords, for the last layer of the network's softmax.
 """
 
 from __future__ import annotations
 
 import base64
 import copy
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from wattloom.functions.cells import column
 from wattloom.llm.arrays import GOLDEN, Ragged, bounds_of, ranges
 from wattloom.llm.attention import Adam, Architecture, AttentionModel, windows
 from wattloom.llm.frames import map_blocks, sum_over_tasks, text_bytes, with_computed
+from wattloom.llm.shards import sum_over_shards
 from wattloom.llm.words import SPACE, Words
 from wattloom.sources.workspace import staged
 
@@ -35,9 +37,10 @@ _BLOCK_BYTES = 2**22
 _LONGEST_COMMON_WORD = 16
 _SLOT_BITS = 21
 _TRAINING_WINDOWS = 192
-# The shares of an epoch after which the copies are averaged. Early steps are short, so that the
-# copies agree on what their weights mean before they part for long.
-_AVERAGED_AT = (0, 1 / 32, 1 / 4, 1)
+# Each averaging comes after this many times the text of the one before. Early steps are short, so
+# that the copies agree on what their weights mean before they part for long.
+_STEP_GROWTH = 5
+_CHANGE_UNIT = 2.0**-22
 
 
 class Subwords:
@@ -135,11 +138,17 @@ def fit(
     epochs: int = 1,
     rate: float = 0.02,
     common_words: int = 200_000,
+    averagings: int = 3,
+    shard_subwords: int = 2**22,
     seed: int = 0,
+    key: str = "doc_id",
     text: str = "text",
 ) -> ScoringModel:
     """Count the words of all texts, and train the network on every subword once per epoch.
 
+    An epoch has so many ``averagings``, between which each copy sees about ``shard_subwords``. The
+    seed, keys and texts alone decide which, so partitions and row order do not change the model.
+
     ``common_words`` bounds what is sent to the tasks and does not change the result. Null texts
     are empty, and repeated rows all count. An empty table gives the uniform model.
     """
@@ -157,12 +166,16 @@ def fit(
     frequencies = _count_subwords(word_counts, subwords)
     frequencies[subwords.end_id] = ends
     network = AttentionModel(frequencies, subwords.opens_word, shape, seed)
+    turn = F.shiftrightunsigned("draw", 44) / 2**20
+    averaged_at = [0, *(_STEP_GROWTH**-later for later in reversed(range(averagings)))]
     for epoch in range(epochs):
-        turn = F.pmod(F.xxhash64(F.lit(seed + epoch), "data"), F.lit(2**20)) / 2**20
+        draw = F.xxhash64(F.lit(seed + epoch), column(key), text_bytes(text))
+        drawn = docs.select(text_bytes(text).alias("data"), draw.alias("draw"))
+        trainer = _Trainer(network, vocabulary, rate, shard_subwords, seed + epoch)
         pair_counts = np.zeros(network.log_lift.size)
-        for start, stop in pairwise(_AVERAGED_AT):
-            share = texts.where((turn >= start) & (turn < stop))
-            pair_counts += _train_and_average(share, network, vocabulary, rate, seed + epoch)
+        for start, stop in pairwise(averaged_at):
+            share = drawn.where((turn >= start) & (turn < stop))
+            pair_counts += trainer.train_and_average(share, (stop - start) * frequencies.sum())
         network.learn_pairs(pair_counts)
     return ScoringModel(network, vocabulary, word_counts, ends, tokens, types)
 
@@ -238,25 +251,48 @@ def _count_subwords(word_counts: DataFrame, subwords: Subwords) -> np.ndarray:
     return sum_over_tasks(word_counts, count, size, _BLOCK_BYTES)
 
 
-def _train_and_average(
-    texts: DataFrame, network: AttentionModel, vocabulary: Vocabulary, rate: float, seed: int
-) -> np.ndarray:
-    """Move the weights by the mean of each task's change, weighted by the subwords it saw.
-
-    Returns how often each of the network's pairs of subwords occurs in the texts.
-    """
-    context, size, pairs = network.shape.context, len(network.weights), network.log_lift.size
-
-    def train(blocks: Iterator[list[pa.Array]]) -> np.ndarray:
-        optimiser, counts = Adam(copy.deepcopy(network), rate), np.zeros(pairs)
-        random = np.random.default_rng(seed)
+@dataclass(frozen=True)
+class _Trainer:
+    network: AttentionModel
+    vocabulary: Vocabulary
+    rate: float
+    shard_subwords: int
+    seed: int
+
+    def train_and_average(self, texts: DataFrame, expected_subwords: float) -> np.ndarray:
+        """Move the weights by the mean of each shard's change, weighted by the subwords it saw.
+
+        Returns how often each of the network's pairs of subwords occurs in the texts.
+        """
+        size, shards = len(self.network.weights), math.ceil(expected_subwords / self.shard_subwords)
+        # Ids take less room in the shuffle than the text that they spell.
+        encoded = map_blocks(texts, self._encode, "ids binary, draw long", _BLOCK_BYTES)
+        sums = sum_over_shards(
+            encoded, max(shards, 1), self._train, size + self.network.log_lift.size, _BLOCK_BYTES
+        )
+        changes, counts = np.split(sums, [size])
+        scale = _CHANGE_UNIT * self.shard_subwords / max(counts.sum(), 1)
+        self.network.weights += (changes * scale).astype(np.float32)
+        return counts
+
+    @property
+    def _id_type(self) -> np.dtype:
+        return np.min_scalar_type(self.vocabulary.subwords.end_id)
+
+    def _encode(self, texts: pa.Array, draws: pa.Array) -> tuple:
+        ids, _, _ = self.vocabulary.read(texts)
+        narrow = ids.values.astype(self._id_type)
+        return Ragged(narrow.view(np.uint8), ids.bounds * narrow.itemsize).to_binary(), draws
+
+    def _train(self, blocks: Iterator[list[pa.Array]]) -> np.ndarray:
+        network, context = self.network, self.network.shape.context
+        optimiser, counts = Adam(copy.deepcopy(network), self.rate), np.zeros(network.log_lift.size)
+        random = np.random.default_rng(self.seed)
         for (block,) in blocks:
-            ids, _, _ = vocabulary.read(block)
+            packed = Ragged.of_bytes(block)
+            ids = Ragged(packed.values.view(self._id_type), packed.bounds // self._id_type.itemsize)
             for batch in windows(ids, context, context, _TRAINING_WINDOWS, random):
                 optimiser.step(batch)
                 np.add.at(counts, network.pairs(batch)[batch.counted], 1.0)
-        return np.append((optimiser.model.weights - network.weights) * counts.sum(), counts)
-
-    changes, counts = np.split(sum_over_tasks(texts, train, size + pairs, _BLOCK_BYTES), [size])
-    network.weights += (changes / max(counts.sum(), 1)).astype(np.float32)
-    return counts
+        change = (optimiser.model.weights - network.weights) / _CHANGE_UNIT
+        return np.append(change * (counts.sum() / self.shard_subwords), counts)
