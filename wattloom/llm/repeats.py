@@ -28,7 +28,7 @@ from wattloom.functions.cells import column
 from wattloom.llm.arrays import Ragged, opens_run, rolling_hashes, slices_within
 from wattloom.llm.burrows_wheeler import repeated_starts
 from wattloom.llm.frames import digest, map_blocks, text_bytes, with_computed, with_looked_up
-from wattloom.operators.joins import lookup, unused_name
+from wattloom.operators.joins import lookup, salted_join, unused_name
 from wattloom.sources.workspace import staged
 
 _SPANS = "array<struct<start: int, stop: int>>"
@@ -124,7 +124,7 @@ def _repeated_windows(
         )
     else:
         found = search(distinct, min_bytes)
-    placed = excerpts.select("excerpt", "key", "offset").join(found, "excerpt")
+    placed = lookup(excerpts.select("excerpt", "key", "offset"), found, ["excerpt"])
     start, stop = (F.col("offset") + F.col(end) for end in ("start", "stop"))
     return placed.select("key", start.alias("start"), stop.alias("stop"))
 
@@ -144,9 +144,11 @@ def _excerpts(texts: DataFrame, min_bytes: int, routing: _Routing) -> DataFrame:
     stretch = F.floor(F.col("start") / routing.home_bytes)
     place = F.shiftright(F.xxhash64("key"), 1) + stretch
     homes = runs.groupBy("anchor").agg(F.min(place).alias("home"), F.sum("uses").alias("uses"))
-    # Between two saved tables, adaptive execution splits the join of a hot anchor.
-    shared = staged(homes.where(F.col("uses") > 1).select("anchor", "home"))
-    routed = runs.join(shared, "anchor").withColumn("stop", F.col("start") + F.col("size"))
+    shared = staged(homes.where(F.col("uses") > 1))
+    # A run uses its anchor once or twice, so the uses tell the hot anchors without another count.
+    sizes = shared.select("anchor", (F.col("uses") / 2).alias("_rows"))
+    routed = salted_join(runs, shared.drop("uses"), ["anchor"], "inner", sizes, runs.count())
+    routed = routed.withColumn("stop", F.col("start") + F.col("size"))
     cuts = _merged(routed, "key", "home").groupBy("key")
     wanted = cuts.agg(F.collect_list(F.struct("home", "start", "stop")).alias("cuts"))
 
