@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,16 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import column_of, documents, prose, table
-from wattloom.llm import edit_embedding
+from wattloom.llm import edit_classes, edit_embedding
+from wattloom.llm.edit_classes import Banding, near_duplicate_classes
 from wattloom.llm.edit_distance import edit_distance, within_edits
-from wattloom.llm.edit_embedding import (
-    THOROUGH,
-    Embedding,
-    band_keys,
-    likeness,
-    near_duplicate_classes,
-    with_fingerprint,
-)
+from wattloom.llm.edit_embedding import Embedding, band_keys, likeness, with_fingerprint
+
+THOROUGH = Embedding(walks=24, band=4, run=4)
 
 
 def edited(text: str, edits: int, seed: int = 0) -> str:
@@ -100,6 +97,48 @@ def test_bands_survive_scattered_edits_and_propose_no_unrelated_text(spark):
     assert len(proposed) >= 0.95 * 200
 
 
+@pytest.mark.parametrize("length", [60, 300, 2_000, 10_000])
+def test_copies_near_the_limit_meet_whatever_their_length(length):
+    originals = [prose(seed, 2_000)[:length] for seed in range(100)]
+    copies = [edited(text, int(0.045 * length), seed) for seed, text in enumerate(originals)]
+    keys = [set(own.ravel()) for own in Banding().buckets(originals + copies)]
+    assert sum(bool(left & right) for left, right in zip(keys, keys[100:])) >= 95
+    assert len(set.union(*keys[:100])) == sum(map(len, keys[:100]))
+
+
+def test_segments_cover_every_character():
+    text = "".join(map(chr, range(0x4E00, 0x6000)))
+    assert set("".join(Banding().segments(text))) == set(text)
+
+
+def test_classes_equal_those_of_all_pairs(spark):
+    texts = [prose(seed, 60) for seed in range(3)] + ["ha " * 120]
+    for seed in range(70):
+        texts.append(edited(random.Random(seed).choice(texts), 3 + seed % 22, seed))
+    pairs = combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if within_edits(texts[a], texts[b], 0.05)]
+    expected = corpus.lowest_linked(len(texts), links)
+    assert 4 < len(set(expected)) < 40
+    assert column_of(near_duplicate_classes(documents(spark, texts)), "class_id") == expected
+
+
+def test_a_shared_header_proposes_few_pairs_per_text(spark, monkeypatch):
+    texts = [f"{prose(1_000, 50)} {prose(seed, 120)}"[:900] for seed in range(600)]
+    texts.append(edited(texts[77], 25))
+    proposed, verified, plausible = [], [], edit_classes._plausible
+
+    def counted(pairs, *arguments):
+        proposed.append(pairs.select("node", "other").distinct().count())
+        verified.append((passed := plausible(pairs, *arguments)).count())
+        return passed
+
+    monkeypatch.setattr(edit_classes, "_plausible", counted)
+    classes = column_of(near_duplicate_classes(documents(spark, texts)), "class_id")
+    assert classes == [*range(600), 77]
+    # Comparing all who share the header would propose 600 pairs for each text.
+    assert sum(proposed) < 30 * len(texts) and sum(verified) < len(texts)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_classes_of_odd_rows_when_nothing_is_broadcast(spark):
     docs = corpus.odd_documents(spark)

@@ -6,7 +6,8 @@ that an edit has parted drift until they meet, and then go on together. Few edit
 differing places: edit distance has become Hamming distance.
 
 A fingerprint samples places from the whole length of several walks, one byte for each. Bands of
-these samples propose near copies (Zhang and Zhang, KDD 2017), and their edit distance is verified.
+these samples propose near copies (Zhang and Zhang, KDD 2017), which
+:mod:`wattloom.llm.edit_classes` verifies and joins into classes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,13 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.cells import column
 from wattloom.llm.arrays import GOLDEN, scramble, uniform
-from wattloom.llm.components import components
-from wattloom.llm.edit_distance import code_points, within_edits
-from wattloom.llm.frames import digest, text_bytes, with_computed
-from wattloom.operators.joins import lookup
-from wattloom.sources.workspace import staged
+from wattloom.llm.edit_distance import code_points
+from wattloom.llm.frames import text_bytes, with_computed
 
 # Texts of like length walk side by side, so a block should offer many.
 _BLOCK_BYTES = 2**24
@@ -32,7 +29,6 @@ _CELLS_AT_ONCE = 2**24
 _STEPS_AT_ONCE = 128
 # A step for all walks at once costs as much as this many steps of single walks.
 _FEW_WALKS = 26
-_PAIR_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -54,10 +50,6 @@ class Embedding:
         return self.walks * self.samples
 
 
-#: An embedding with many short bands, which finds more near copies for three times the walks.
-THOROUGH = Embedding(walks=24, band=4, run=4)
-
-
 def with_fingerprint(
     docs: DataFrame,
     embedding: Embedding = Embedding(),
@@ -87,94 +79,18 @@ def band_keys(fingerprint: Column, embedding: Embedding = Embedding()) -> Column
     return F.array(*(F.xxhash64(*band) for band in bands))
 
 
-def near_duplicate_classes(
-    docs: DataFrame,
-    max_edit_share: float = 0.05,
-    embedding: Embedding = THOROUGH,
-    key: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
-    """For each row its key as ``doc_id``, and as ``class_id`` the smallest key of its class.
-
-    Two texts link if they share a band and pass :func:`within_edits`; a class is all that links
-    connect. Each member of a bucket is first verified against the bucket's first. Only members
-    outside the bucket's largest class are then verified against the others, so no link is lost and
-    a group of near copies is never compared pair by pair. The fewer the edits, the likelier a
-    shared band. Null texts are empty, copies share a class, and repeated rows are repeated.
-    """
-    rows = docs.select(column(key).alias("doc_id"), text_bytes(text).alias("data"))
-    rows = rows.withColumn("digest", digest("data"))
-    prints = staged(with_fingerprint(rows, embedding, "data").drop("data"))
-    distinct = prints.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    nodes = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
-    members = staged(_shared_buckets(nodes, embedding))
-
-    # Only texts that share a bucket are ever shuffled, and their copies are folded first.
-    proposed = nodes.join(members.select("node").distinct(), "node").select("digest", "node")
-    texts = staged(lookup(rows.drop("doc_id"), proposed, ["digest"]).drop("digest").distinct())
-    links = staged(_verified(members, texts, max_edit_share))
-    rest = _pairs_across_classes(_with_root(members.drop("other"), components(links)))
-    roots = components(links.union(_verified(rest, texts, max_edit_share)))
-
-    classed = staged(_with_root(nodes.drop("fingerprint"), roots))
-    names = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    named = lookup(classed, names, ["root"], large=True).select("digest", "class_id")
-    return lookup(prints.drop("fingerprint"), named, ["digest"], large=True).drop("digest")
-
-
-def _shared_buckets(nodes: DataFrame, embedding: Embedding) -> DataFrame:
-    """Each ``node`` in each ``bucket`` of several, with its ``size`` and first node, ``other``."""
-    bucket = F.explode(band_keys(F.col("fingerprint"), embedding)).alias("bucket")
-    entries = nodes.select("node", bucket)
-    sizes = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    return lookup(entries, sizes.where(F.col("size") > 1), ["bucket"])
-
-
-def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _pairs_across_classes(members: DataFrame) -> DataFrame:
-    """The pairs of each bucket that are not connected yet, in blocks of bounded size."""
-    members = staged(members)
-    classes = members.groupBy("bucket", "root").count().groupBy("bucket")
-    largest = classes.agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    blocks = F.ceil(F.col("size") / _PAIR_BLOCK)
-    outsiders = lookup(members, largest, ["bucket", "root"], "anti").select(
-        "bucket",
-        F.col("node").alias("other"),
-        F.col("root").alias("other_root"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-    )
-    blocked = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    return blocked.join(outsiders, ["bucket", "block"]).where("root != other_root")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, share: float) -> DataFrame:
-    """The distinct pairs (node, other) whose texts are near enough."""
-    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    pairs = pairs.where("node != other").select(*ends).distinct()
-    for end in ("node", "other"):
-        spelled = F.col("data").alias(f"{end}_text")
-        pairs = pairs.join(texts.select(F.col("node").alias(end), spelled), end)
-
-    def verify(*sides: pa.Array) -> tuple:
-        return ([within_edits(*pair, share) for pair in zip(*map(_decoded, sides), strict=True)],)
-
-    # Dealing the pairs anew keeps a popular text's verifications out of one task.
-    inputs = [F.col("node_text"), F.col("other_text")]
-    checked = with_computed(pairs.repartition("node", "other"), verify, inputs, "near boolean")
-    return checked.where("near").select("node", "other")
-
-
-def _decoded(texts: pa.Array) -> list[str]:
+def decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_pylist()]
 
 
 def _fingerprints(embedding: Embedding, texts: pa.Array) -> tuple:
-    decoded = _decoded(texts)
-    lengths = np.array([len(text) for text in decoded])
-    prints = np.zeros((len(decoded), embedding.walks, embedding.samples), np.uint8)
+    return ([row.tobytes() for row in samples(decoded(texts), embedding, np.uint8)],)
+
+
+def samples(texts: list[str], embedding: Embedding, width: type = np.uint64) -> np.ndarray:
+    """The hashes of the sampled places, by text, walk and sample. An empty text has zeros."""
+    lengths = np.array([len(text) for text in texts])
+    prints = np.zeros((len(texts), embedding.walks, embedding.samples), width)
     waiting = np.argsort(-lengths)[: np.count_nonzero(lengths)]
     while len(waiting):
         longest = lengths[waiting[0]]
@@ -183,9 +99,9 @@ def _fingerprints(embedding: Embedding, texts: pa.Array) -> tuple:
         rows, waiting = waiting[:size], waiting[size:]
         codes = np.zeros((size, longest), np.uint32)
         for line, row in zip(codes, rows, strict=True):
-            line[: lengths[row]] = code_points(decoded[row])
+            line[: lengths[row]] = code_points(texts[row])
         prints[rows] = _sample(codes, lengths[rows], embedding)
-    return ([row.tobytes() for row in prints],)
+    return prints
 
 
 def coins(embedding: Embedding) -> np.ndarray:
@@ -231,7 +147,7 @@ def _walk_alone(until_move: bytes, offsets: Iterable[int], step: int) -> Iterato
 
 
 def _sample(codes: np.ndarray, lengths: np.ndarray, embedding: Embedding) -> np.ndarray:
-    """A byte for each text, walk and sample: a hash of the sampled place and its characters."""
+    """For each text, walk and sample, a hash of the sampled place and its characters."""
     written = stays(codes, lengths, embedding)
     stretches = written.reshape(-1, _STEPS_AT_ONCE, *written.shape[1:])
     reached = np.cumsum(stretches.sum(axis=1, dtype=np.uint16), axis=0, dtype=np.int64)
@@ -250,10 +166,10 @@ def _sample(codes: np.ndarray, lengths: np.ndarray, embedding: Embedding) -> np.
         left -= written.ravel()[step * len(lanes) :].take(cell)
         character += left >= 0
     symbols = scramble(places * embedding.size + slots)
-    padded = np.pad(codes, ((0, 0), (0, embedding.run - 1)))
+    # A run goes on at the text's start, or unrelated texts would agree on samples near their ends.
     for ahead in range(embedding.run):
-        symbols = scramble(symbols + padded[text, character + ahead] * GOLDEN)
-    return symbols.astype(np.uint8).reshape(len(codes), embedding.walks, -1)
+        symbols = scramble(symbols + codes[text, (character + ahead) % lengths[text]] * GOLDEN)
+    return symbols.reshape(len(codes), embedding.walks, -1)
 
 
 def _consistent_places(slots: np.ndarray, sizes: np.ndarray, embedding: Embedding) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm import (
     decontamination,
-    edit_embedding,
+    edit_classes,
     language_id,
     language_model,
     mixing,
@@ -76,7 +76,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that are linked by editing at most one character in twenty."""
-    return edit_embedding.near_duplicate_classes(_documents(spark, data_dir))
+    return edit_classes.near_duplicate_classes(_documents(spark, data_dir))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
