@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import table
-from wattloom.llm.graph import GraphSettings, build, robust_prune, search
+from wattloom.llm.graph import GraphSettings, build, robust_prune, search, sufficient_beam
 from wattloom.llm.neighbours import build_index, exact_nearest, nearest, recall
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -34,6 +34,16 @@ def test_recall_within_one_shard(kind):
     assert np.mean([np.isin(wanted, nodes) for wanted, nodes in zip(best, found)]) >= 0.9
 
 
+def test_the_beam_widens_until_hard_vectors_are_found():
+    queries, points = np.split(np.random.default_rng(0).normal(size=(6_100, 256)), [100])
+    settings, best = GraphSettings(), np.argsort(-queries @ points.T)[:, :20]
+    edges = build(points, settings)
+    beams = settings.search_beam, sufficient_beam(points, edges, 20, settings)
+    found = (search(points, edges, queries, beam) for beam in beams)
+    narrow, wide = (np.mean([*map(np.isin, best, nodes)]) for nodes in found)
+    assert narrow < 0.9 < wide
+
+
 @pytest.mark.parametrize(("relaxation", "expected"), [(1.0, [1, 3, -1]), (1.2, [1, 3, 4])])
 def test_pruning_drops_edges_that_a_kept_neighbour_covers(relaxation, expected):
     points = np.array([[0.0], [1], [2], [-3], [9]])

@@ -18,16 +18,21 @@ from wattloom.llm.arrays import ranges
 _BATCH = 256
 _ENTRY_POINTS = 64
 _EXPANDED_PER_STEP = 4
+_TRIAL_QUERIES = 32
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """An edge to ``p`` is dropped if a kept neighbour is ``relaxation`` times nearer to ``p``."""
+    """An edge to ``p`` is dropped if a kept neighbour is ``relaxation`` times nearer to ``p``.
+
+    Searches start with the ``search_beam``, and widen it where it falls short of the ``recall``.
+    """
 
     degree: int = 32
     relaxation: float = 1.2
     build_beam: int = 48
     search_beam: int = 96
+    recall: float = 0.96
 
 
 def build(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
@@ -64,6 +69,24 @@ def search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: in
     return np.vstack([_beam_search(points, edges, entries, some, beam) for some in batches])
 
 
+def sufficient_beam(vectors: np.ndarray, edges: np.ndarray, k: int, settings: GraphSettings) -> int:
+    """Double the beam until trial searches find enough of the ``k`` best that a scan finds.
+
+    The trials are the last vectors, taken out of the graph so that their edges cannot help them.
+    """
+    beam, size = max(settings.search_beam, 2 * k), len(vectors) - _TRIAL_QUERIES
+    if beam >= size:
+        return beam
+    others, trials = np.split(vectors, [size])
+    edges = np.where(edges < size, edges, -1)[:size]
+    exact = np.argpartition(-trials @ others.T, k)[:, :k]
+    while beam < size:
+        if np.mean([*map(np.isin, exact, search(others, edges, trials, beam))]) >= settings.recall:
+            break
+        beam *= 2
+    return beam
+
+
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings
 ) -> np.ndarray:
@@ -144,7 +167,8 @@ def _beam_search(
         active, nodes, scores, is_open = (a[going] for a in (active, nodes, scores, is_open))
 
         rows, reached = np.arange(len(active)), []
-        for _ in range(_EXPANDED_PER_STEP):
+        # A wide beam expands more nodes at once, so that it is not sorted more often.
+        for _ in range(max(_EXPANDED_PER_STEP, beam // 24)):
             first = is_open.argmax(axis=1)
             neighbours = edges[nodes[rows, first]]
             cells = active[:, None] * stride + neighbours

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.cells import column
 from wattloom.llm.arrays import Ragged, bounds_of, ranges
 from wattloom.llm.frames import arrow_schema, digest
-from wattloom.llm.graph import GraphSettings, build, search
+from wattloom.llm.graph import GraphSettings, build, search, sufficient_beam
 from wattloom.sources.workspace import staged
 
 # The vector components and found nodes of a block of queries. Each block is sent its own copy of
@@ -73,12 +73,13 @@ def nearest(
     """The ``k`` best rows found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The row with the query's own id is left out. Ties go to the smaller id. Query rows that share
-    an id are one query, which scores each row by its best vector.
+    an id are one query, which scores each row by its best vector. In each shard the beam is set by
+    measured recall, so that harder vectors cost time and not neighbours.
     """
-    beam = index.settings.search_beam
+    settings = index.settings
 
     def walk_graph(vectors: np.ndarray, edges: np.ndarray, asked: np.ndarray, n: int) -> np.ndarray:
-        return search(vectors, edges, asked, max(beam, 2 * n))
+        return search(vectors, edges, asked, sufficient_beam(vectors, edges, n, settings))
 
     return _best_of_all_shards(index, _usable(queries, key, vector), k, walk_graph)
 
