@@ -20,7 +20,7 @@ from wattloom.llm.arrays import Ragged, bounds_of, ranges
 
 # Exponents stay below this, which single precision can hold without shifting by the maximum.
 _EXPONENT_LIMIT = 40.0
-_SCORING_WINDOWS = 192
+_SCORING_WINDOWS = 256
 # Powers of two are much quicker to compute than powers of e.
 _LOG2_E = float(np.log2(np.e))
 # BLAS multiplies up to about this many rows directly, and more only after repacking them.
@@ -61,9 +61,9 @@ def windows(
     overlap, places = context - stride, np.arange(context)
     counts = np.maximum(-(-(texts.sizes - overlap) // stride), 1)
     owners, numbers = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
-    if random is not None:
-        order = random.permutation(len(owners))
-        owners, numbers = owners[order], numbers[order]
+    # In order, first windows come together, so that most batches need not predict their overlap.
+    order = random.permutation(len(owners)) if random else np.argsort(numbers > 0, kind="stable")
+    owners, numbers = owners[order], numbers[order]
     starts, skipped = texts.bounds[owners] + numbers * stride, (numbers > 0) * overlap
     left = texts.bounds[owners + 1] - starts
     padded = np.pad(texts.values, (1, context), constant_values=texts.values[-1])
@@ -123,9 +123,11 @@ class AttentionModel:
         spans = zip(self._bounds, self._bounds[1:], self._shapes)
         return [vector[start:stop].reshape(shape) for start, stop, shape in spans]
 
-    def log_probabilities(self, batch: Windows) -> np.ndarray:
-        """The natural log probability of every target, given the inputs up to its place."""
-        seen, (_, cells) = self._forward(batch.inputs), self._target_cells(batch.targets)
+    def log_probabilities(self, batch: Windows, first: int = 0) -> np.ndarray:
+        """The natural log probability of each target from place ``first`` on, given its inputs."""
+        seen = self._forward(batch.inputs, first)
+        batch = Windows(batch.inputs[:, first:], batch.targets[:, first:].copy(), *batch[2:])
+        _, cells = self._target_cells(batch.targets)
         chosen = np.log(seen.raised.take(cells) / seen.totals)
         shares = self.log_frequency.take(batch.targets) + self.log_lift.take(self.pairs(batch))
         return chosen.reshape(batch.targets.shape) + shares
@@ -154,7 +156,9 @@ class AttentionModel:
         """The natural log probability of each whole text."""
         totals = np.zeros(len(texts))
         for batch in windows(texts, self.shape.context, self.shape.stride, _SCORING_WINDOWS):
-            sums = np.einsum("wt,wt->w", self.log_probabilities(batch), batch.counted)
+            first = int(batch.counted.any(axis=0).argmax())
+            scores = self.log_probabilities(batch, first)
+            sums = np.einsum("wt,wt->w", scores, batch.counted[:, first:])
             np.add.at(totals, batch.owners, sums)
         return totals
 
@@ -196,19 +200,19 @@ class AttentionModel:
             np.add.at(totals, seen.rows, errors)
         return gradient
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
+    def _forward(self, inputs: np.ndarray, first: int = 0) -> _Activations:
         embeddings, positions, query, value, output = self.layers(self.weights)
         rows, width = self.row_of.take(inputs).ravel(), self.shape.width
-        flat = embeddings.take(rows, axis=0)
-        embedded = flat.reshape(*inputs.shape, width)
+        embedded = embeddings.take(rows, axis=0).reshape(*inputs.shape, width)
         embedded += positions
+        flat = embedded[:, first:].reshape(-1, width)
         # With one head, a key matrix would only multiply into the query matrix.
         keys = np.ascontiguousarray(embedded.mT)
-        queries = _times(flat, query * self._scale).reshape(embedded.shape)
+        queries = _times(flat, query * self._scale).reshape(len(inputs), -1, width)
         attention = queries @ keys
         attention *= _LOG2_E
         np.exp2(attention.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=attention), out=attention)
-        attention *= self._mask
+        attention *= self._mask[first:]
         attention /= self._row_sums(attention)
 
         attended = (attention @ embedded).reshape(-1, width)
