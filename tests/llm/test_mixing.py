@@ -75,3 +75,14 @@ def test_tables_without_any_word(spark, texts):
     docs = documents(spark, texts)
     planned = with_repetitions(docs, cyclic_weights(docs, (1,)))
     assert planned.select("size", "target", "repetitions").collect() == [(0, 0, 0)] * len(texts)
+
+
+def test_the_fractional_epoch_equals_a_plain_cut_of_the_seeded_queue(spark):
+    docs = table(spark, [(key, "w " * (1 + key % 17), "aa", "web") for key in range(3_000)])
+    weights = table(spark, [("web", 1.0)], "source string, weight double")
+    rows = with_repetitions(docs, weights, budget_share=1.37)
+    queue = rows.orderBy(F.xxhash64(F.lit(0), "doc_id")).collect()
+    room = 0.37 * sum(row.size for row in queue)
+    for row in queue:
+        assert row.repetitions == 1 + (row.size / 2 <= room)
+        room -= row.size

@@ -43,6 +43,28 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     assert stage(spark, with_length(documents(spark, [])), "").collect() == []
 
 
+def test_what_each_stage_makes_of_odd_rows(spark):
+    docs = with_length(corpus.odd_documents(spark))
+    given = Counter((row.doc_id, row.text) for row in docs.collect())
+    language, near, passages, mixed, encoded = (
+        stage(spark, docs, "") for _, stage in corpus_pipeline.STAGES
+    )
+
+    def kept(rows, text: str = "text") -> Counter:
+        return Counter(map(tuple, rows.select("doc_id", text).collect()))
+
+    def without(*keys: int) -> Counter:
+        return Counter({row: count for row, count in given.items() if row[0] not in keys})
+
+    # Of the texts with letters, only those of a few characters may be in doubt.
+    assert without(*range(10)) <= kept(language) <= without(0, 1, 2, 3, 5, 9)
+    assert kept(near) == Counter(list(without(1, 2, 3)))
+    assert kept(passages) == without(21, 23)
+    assert all(count <= 3 * given[row] for row, count in kept(mixed).items())
+    assert kept(mixed.where("doc_id IN (22, 23)")).total() == 9
+    assert kept(decode(encoded, PieceModel.load()), "decoded") == given
+
+
 def test_a_stopped_run_resumes_and_new_documents_start_it_again(spark, tmp_path, monkeypatch):
     def drop_first(spark, docs, sf_dir):
         return docs.where("doc_id > 0")

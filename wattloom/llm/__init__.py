@@ -3,10 +3,3 @@
 Nothing else in the library depends on this package. Unless an operator says otherwise, it returns
 every input row with all its columns, and a result column replaces an input column of its name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the task, so executors need only the third-party packages.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
