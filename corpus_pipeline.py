@@ -3,7 +3,7 @@
 Each stage works on all that the stage before it kept. Its result is written to the shared folder
 and read again, so a lost executor costs only the tasks of the current stage. Null and empty texts
 go in the first stage; an empty table stays empty; columns beyond those of ``documents`` are carried
-along until the texts are encoded.
+along until the texts are encoded. Every stage reads a text whole, however long it is.
 """
 
 import argparse
@@ -27,28 +27,42 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from ``lang``, and drop the documents whose language is not certain.
 
     Texts that are null or have no letter go, and so do all texts if no row names a language.
+    All n-grams of a very long text count. Repeated rows stay or go together.
     """
     return language_id.drop_rejected(docs, language_id.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group, once even if it is repeated."""
+    """Keep the row with the smallest id of each SimHash group, once even if it is repeated.
+
+    All shingles of a very long text count. Null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, distance=2)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeat of 200 bytes or more. A document of which nothing is left goes."""
+    """Cut out every repeat of 200 bytes or more. A document of which nothing is left goes.
+
+    ``n_chars`` becomes the length of what is left. Null and empty texts stay, very long ones are
+    searched whole, and a repeated row repeats its whole text.
+    """
     cut = repeats.remove_repeats(docs, min_bytes=200)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat rows, at most three times, so that the sources meet their weights."""
+    """Leave out or repeat rows, at most three times, so that the sources meet their weights.
+
+    A very long text is taken whole or not at all. Null is a source, and a null text has no words.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), max_epochs=3)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled piece ids, and say whether they decode to it."""
+    """Replace each text by sampled piece ids, and say whether they decode to it.
+
+    A very long text is encoded whole, and repeated rows get the same ids.
+    """
     encoded = pieces.encode(docs, pieces.PieceModel.load())
     return encoded.select("doc_id", "lang", "source", "piece_ids", "n_pieces", "lossless")
 
