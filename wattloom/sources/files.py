@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location) and storage.getFileStatus(location).isDirectory()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a wildcard pattern, sorted."""
     storage, location = _locate(spark, pattern)

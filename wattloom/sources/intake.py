@@ -57,8 +57,10 @@ class Intake:
         if not paths and self.latest():
             return
 
-        # Without the table's folder, single files would lack the columns it is partitioned by.
-        reader = self.spark.read.schema(SCHEMAS[self.name]).option("basePath", table)
+        reader = self.spark.read.schema(SCHEMAS[self.name])
+        if files.is_folder(self.spark, table):
+            # Files that are named one by one would lack the columns the table is partitioned by.
+            reader = reader.option("basePath", table)
         arrived = reader.parquet(*paths)
         rows = self._new_rows(arrived) if self.latest() else arrived
         written = files.new_path(parent, str(self._ledger.next_version()))
