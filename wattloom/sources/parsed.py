@@ -11,10 +11,11 @@ from wattloom.sources.workspace import staged
 
 
 class ParsedExports:
-    """Every data row with each cell both as written and as a number.
+    """Every kept row with each cell both as written and as a number.
 
     ``columns`` gives the name and exact header of every column that any file has. No later step
-    opens the files, splits a line or reads a number again.
+    opens the files, splits a line or reads a number again. Of the other rows, all that is saved is
+    which of their cells are no numbers.
     """
 
     def __init__(self, exports: Exports) -> None:
@@ -22,16 +23,18 @@ class ParsedExports:
         self._places = {name: place for place, name in enumerate(self.columns)}
         with exports.rows(list(self.columns.values()), numbered=True) as rows:
             cells = rows.select("row_index", "file_name", "is_kept", all_cells().alias("texts"))
-            self._rows = staged(cells.withColumn("numbers", F.transform("texts", to_number)))
+            parsed = cells.withColumn("numbers", F.transform("texts", to_number))
+            marked = parsed.withColumn("textual", F.array_compact(F.transform("texts", _if_text)))
+            if_kept = {name: F.when(F.col("is_kept"), F.col(name)) for name in ("texts", "numbers")}
+            self._rows = staged(marked.withColumns(if_kept))
 
     def numeric_columns(self) -> set[str]:
         """The columns whose present cells are all numbers, in all data rows.
 
         A task sends at most one row per column: that it has seen a cell that is no number.
         """
-        cells = self._rows.select("numbers", F.posexplode("texts").alias("place", "text"))
-        is_text = F.isnotnull("text") & F.isnull(F.get("numbers", F.col("place")))
-        textual = {row.place for row in cells.where(is_text).select("place").distinct().collect()}
+        places = self._rows.select(F.explode("textual")).distinct().collect()
+        textual = {place for (place,) in places}
         return {name for name, place in self._places.items() if place not in textual}
 
     def table(self, columns: Mapping[str, str], numeric: Collection[str]) -> DataFrame:
@@ -42,3 +45,7 @@ class ParsedExports:
             return value.alias(name, metadata={"header": columns[name]})
 
         return self._rows.where("is_kept").select("row_index", "file_name", *map(typed, columns))
+
+
+def _if_text(text: Column, place: Column) -> Column:
+    return F.when(text.isNotNull() & F.isnull(F.get("numbers", place)), place)
