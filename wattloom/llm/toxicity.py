@@ -124,13 +124,7 @@ def _lexicon(sample: DataFrame, prior: float, least_z: float) -> tuple[pa.Array,
     sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
     counts = staged(partial_counts.groupBy("word").agg(*sums))
     clean, toxic = (1 + (total or 0) for total in counts.agg(*sums).first())
-    stem = F.concat(F.substring("word", 1, F.col("size")), F.lit(b"-"))
-    stems = (
-        counts.withColumn("size", F.explode(F.lit(list(_STEM_BYTES))))
-        .where(F.length("word") >= F.col("size"))
-        .groupBy(stem.alias("word"))
-        .agg(*sums)
-    )
+    stems = _with_stems(counts).groupBy(F.col("stem").alias("word")).agg(*sums)
     # Sharing the pseudo-counts by class size centres the prior on log-odds of zero.
     in_clean = F.col("clean") + prior * clean / (clean + toxic)
     in_toxic = F.col("toxic") + prior * toxic / (clean + toxic)
@@ -143,10 +137,21 @@ def _lexicon(sample: DataFrame, prior: float, least_z: float) -> tuple[pa.Array,
     rest = np.log((1 - (told.toxic or 0) / toxic) / (1 - (told.clean or 0) / clean))
     rest = min(float(rest), -1e-3)
     own = F.when(telling, log_odds).otherwise(rest).alias("log_odds")
-    entries = counts.union(stems).where(judged).select("word", own).toArrow()
+    known = staged(counts.union(stems).where(judged).select("word", own, telling.alias("telling")))
+    # An entry that scores like any other word matters only if it overrules a stem that does not.
+    overruled = known.where("telling").select(F.col("word").alias("stem"))
+    overruling = _with_stems(known).join(overruled, "stem", "semi").drop("stem")
+    entries = known.where("telling").union(overruling).distinct().toArrow()
     return entries["word"].combine_chunks(), np.append(entries["log_odds"].to_numpy(), rest)
 
 
+def _with_stems(words: DataFrame) -> DataFrame:
+    """A row for each ``stem`` of each word."""
+    sized = words.withColumn("size", F.explode(F.lit(list(_STEM_BYTES))))
+    stem = F.concat(F.substring("word", 1, F.col("size")), F.lit(b"-"))
+    return sized.where(F.length("word") >= F.col("size")).withColumn("stem", stem).drop("size")
+
+
 def _count_words(texts: pa.Array, labels: pa.Array, weights: pa.Array) -> tuple:
     """In how many clean and toxic texts each word occurs; repeating it in a text adds nothing."""
     words, spellings = Words.of(Ragged.of_bytes(texts), is_wordlike).numbered()
