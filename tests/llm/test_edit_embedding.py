@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm import corpus
 from tests.llm.corpus import column_of, documents, prose, table
 from wattloom.llm import edit_classes, edit_embedding
+from wattloom.llm.arrays import GOLDEN, scramble, uniform
 from wattloom.llm.edit_classes import Banding, near_duplicate_classes
 from wattloom.llm.edit_distance import edit_distance, within_edits
 from wattloom.llm.edit_embedding import Embedding, band_keys, likeness, with_fingerprint
@@ -46,6 +47,31 @@ def test_the_walks_equal_tossing_a_coin_at_every_step(walks):
             assert "".join(map(chr, embedded)) == written
 
 
+def test_a_fingerprint_samples_the_written_out_walks(spark):
+    embedding, texts = Embedding(walks=2, samples=5), ["é", prose(1, 4), prose(2, 90, "cc")]
+    tape, slots = edit_embedding.coins(embedding), np.arange(embedding.size)
+    draws = uniform(scramble(slots)[:, None], np.arange(60)).reshape(2, 5, -1)
+
+    def plain_fingerprint(text: str) -> bytes:
+        codes, sampled = np.array([*map(ord, text)], np.uint32), []
+        for walk, first in enumerate(edit_embedding.first_steps(embedding).tolist()):
+            written = []
+            for code, offset in zip(codes.tolist(), edit_embedding.tape_offsets(codes).tolist()):
+                written.append(code)
+                while not tape[(offset + first + len(written) - 1) % len(tape)]:
+                    written.append(code)
+            for own in draws[walk]:
+                held = accumulate(own, lambda at, draw: int((at + 1) / (1 - draw)), initial=0)
+                place = max(at for at in held if at < len(written))
+                sampled.append((place, written[place]))
+        places, characters = np.array(sampled).T
+        located = scramble(places * embedding.size + slots)
+        return scramble(located + characters.astype(np.uint64) * GOLDEN).astype(np.uint8).tobytes()
+
+    found = column_of(with_fingerprint(documents(spark, texts), embedding), "fingerprint")
+    assert found == [*map(plain_fingerprint, texts)]
+
+
 def test_likeness_falls_with_the_edits_wherever_they_are(spark):
     text = prose(0, 3_000)
     others = [text, "#" + text, edited(text, 100), text[:10_000] + prose(2, 1_500), prose(1, 3_000)]

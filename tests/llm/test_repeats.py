@@ -9,12 +9,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import column_of, documents, prose
+from wattloom.llm import repeats
 from wattloom.llm.arrays import Ragged
 from wattloom.llm.burrows_wheeler import common_prefixes, repeated_starts, sort_rotations
 from wattloom.llm.repeats import remove_repeats, with_kept_bytes
+from wattloom.session import temporary_settings
 
 
 def repeated_windows(texts: list[bytes], size: int) -> set[tuple[int, int]]:
@@ -97,6 +100,35 @@ def test_odd_rows_without_any_broadcast(spark):
     corpus.assert_carried_along(docs.where("doc_id IS NULL OR doc_id NOT IN (21, 23)"), left)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_passage_in_every_document_is_spread_over_the_tasks(spark, monkeypatch):
+    shares = {}
+
+    def watched(join):
+        def run(rows, table, on, *options):
+            joined = join(rows, table, on, *options)
+            if on in (["anchor"], ["excerpt"]):
+                counts = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
+                shares[on[0]] = max(counts) / sum(counts)
+            return joined
+
+        return run
+
+    for name in ("lookup", "salted_join"):
+        monkeypatch.setattr(repeats, name, watched(getattr(repeats, name)))
+    passage = prose(9, 80)[:200]
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "16",
+        # Equal rows are salted by their input partition, of which a large table has many.
+        "spark.sql.files.minPartitionNum": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, many_tasks):
+        assert remove_repeats(documents(spark, [passage] * 3_000).repartition(32)).count() == 0
+    assert set(shares) == {"anchor", "excerpt"} and max(shares.values()) < 1 / 3
+
+
 def test_a_character_that_a_span_cuts_goes_whole(spark):
     texts = [f"a{prose(1, 60)}é!", f"b{prose(1, 60)}è?"]
     assert column_of(remove_repeats(documents(spark, texts)), "text") == ["a!", "b?"]
