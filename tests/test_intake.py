@@ -1,5 +1,6 @@
 """Taking in only what is new of a table, whatever its layout. The rows are made up."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -7,10 +8,10 @@ import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.tables import reading, update, write_rows, write_tables
+from tests.test_queries_match_sql import QUERIES, statement_of
 from wattloom.jobs.upkeep import ReadingStore
+from wattloom.plans.estimates import merged_yearly_profiles
 from wattloom.plans.revisions import merge_revisions
-from wattloom.plans.streams import stream_latest_readings
-from wattloom.plans.streams_sql import STREAM_LATEST_READINGS_SQL
 from wattloom.sources.intake import Intake
 from wattloom.sources.tables import read_table, save_table, table_path
 
@@ -32,10 +33,21 @@ def test_a_partitioned_table_keeps_its_partition_column(spark, awkward_dir, tmp_
     assert_same_rows(taken.fillna(-1.0).toArrow(), whole.fillna(-1.0).toArrow())
 
 
-def test_a_stream_gives_the_same_result_from_a_partitioned_feed(spark, awkward_dir, tmp_path):
-    data_dir = partitioned(spark, awkward_dir, "reading_updates", "site_id", tmp_path)
-    result = stream_latest_readings(spark, data_dir, f"{tmp_path}/job")
-    assert_matches_sql(result, STREAM_LATEST_READINGS_SQL, awkward_dir)
+def test_every_incremental_query_gives_the_same_from_partitions(spark, awkward_dir, tmp_path):
+    columns = {"reading_updates": "site_id", "grid_readings": "bio_mw", "export_lines": "file_name"}
+    for name, column in columns.items():
+        data_dir = partitioned(spark, awkward_dir, name, column, tmp_path)
+
+    def compare(name: str) -> None:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "2")
+        assert_matches_sql(QUERIES[name](session, data_dir), statement_of(name), awkward_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, [name for name in QUERIES if name.startswith("stream_")]))
+    exact = ("through_year", "column_name", "present_count", "mean", "max_value")
+    profiles = (merged_yearly_profiles(spark, folder) for folder in (data_dir, awkward_dir))
+    assert_same_rows(*(rows.select(*exact).toArrow() for rows in profiles))
 
 
 def test_only_the_earlier_keys_in_the_range_of_the_new_ones_are_opened(spark, tmp_path):
