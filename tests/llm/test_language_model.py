@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from wattloom.llm.arrays import Ragged, bounds_of
 from wattloom.llm.attention import Adam, Architecture, AttentionModel, Windows, windows
 from wattloom.session import temporary_settings
 
-SHAPE = Architecture(width=8, context=6, stride=4, classes=6, own_inputs=7)
+SHAPE = Architecture(width=8, context=6, stride=4, classes=6, own_vectors=7)
 END = 9
 
 
@@ -27,16 +29,9 @@ def subwords():
 def network():
     model = AttentionModel(np.arange(1.0, 11), np.arange(10) % 2 == 1, SHAPE, seed=0)
     model.weights = np.random.default_rng(1).normal(0, 0.4, len(model.weights))
-    model.learn_pairs(np.random.default_rng(1).poisson(2.0, model.log_lift.size) * usable(model))
     return model
 
 
-def usable(model: AttentionModel) -> np.ndarray:
-    """Which cells of the table of pairs stand for any pair of ids."""
-    used = np.isin(np.arange(len(model.log_lift)), model.row_of)
-    return np.outer(used, used).ravel()
-
-
 def texts_of(*sizes: int) -> Ragged:
     ids = np.random.default_rng(2).integers(END, size=sum(sizes))
     return Ragged(ids, bounds_of(sizes)).suffixed(END)
@@ -52,7 +47,8 @@ def next_log_probabilities(network: AttentionModel, history: list[int]) -> np.nd
 
 def plain_score(network: AttentionModel, ids: np.ndarray) -> float:
     """A text's log10 probability from the model's equations, one subword at a time."""
-    embeddings, positions, query, value, output = network.layers(network.weights.astype(float))
+    weights = network.layers(network.weights.astype(float))
+    embeddings, positions, query, value, output, members = weights
     shape, history, total = network.shape, [ids[-1], *ids], 0.0
     for at, target in enumerate(ids):
         start = max(0, math.ceil((at + 1 - shape.context) / shape.stride)) * shape.stride
@@ -61,8 +57,10 @@ def plain_score(network: AttentionModel, ids: np.ndarray) -> float:
         attention = np.exp(seen @ (seen[-1] @ query) / (4 * shape.width))
         hidden = np.tanh(seen[-1] + attention @ seen @ value / attention.sum())
         classes, own = network.class_prior * np.exp(hidden @ output), network.class_of[target]
-        within = network.log_frequency[target] + network.log_lift[rows[-1], network.row_of[target]]
-        total += math.log(classes[own] / classes.sum() / network.class_prior[own]) + within
+        fellows = np.flatnonzero(network.class_of == own)
+        within = np.exp(network.log_frequency[fellows] + members[network.row_of[fellows]] @ hidden)
+        total += math.log(classes[own] / classes.sum())
+        total += math.log(within[fellows == target].item() / within.sum())
     return total / math.log(10)
 
 
@@ -92,11 +90,12 @@ def test_the_gradient_equals_finite_differences(network):
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
-def test_attention_learns_what_the_last_id_alone_cannot_tell():
+@pytest.mark.parametrize("classes", [6, 2], ids=["between_classes", "within_a_class"])
+def test_attention_learns_what_the_last_id_alone_cannot_tell(classes):
     letters = np.random.default_rng(0).integers(1, 3, size=400)
     ids = np.column_stack((letters, 0 * letters, letters + 2, 0 * letters + 5))
     texts = Ragged(ids.ravel(), np.arange(401) * 4)
-    model = AttentionModel(np.ones(6), np.arange(6) < 3, SHAPE, seed=0)
+    model = AttentionModel(np.ones(6), np.arange(6) < 3, replace(SHAPE, classes=classes), seed=0)
     optimiser = Adam(model, 0.05)
     for _ in range(20):
         for batch in windows(texts, SHAPE.context, SHAPE.context, batch=40):
@@ -160,6 +159,26 @@ def test_words_of_many_subwords_cost_no_more_than_under_the_word_baseline(spark,
     assert sum(column_of(scored, "score")) > sum(column_of(scored, "base_score"))
 
 
+def test_held_out_documents_are_likelier_than_under_a_bigram_model(spark, sample_dir, subwords):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    training, held_out = docs.where("doc_id % 7 != 2"), docs.where("doc_id % 7 = 2")
+    model = language_model.fit(training, subwords)
+    known, unseen = (
+        model.vocabulary.read(pa.array([row.text or "" for row in rows.collect()]))[0].values
+        for rows in (training, held_out)
+    )
+    counts = np.bincount(known, minlength=subwords.end_id + 1)
+    unigram = (counts + 0.1) / (counts + 0.1).sum()
+    pairs = Counter(pairwise([subwords.end_id, *known.tolist()]))
+    # Witten-Bell smoothing: each different follower reserves one count for the unigram model.
+    reserve = 1 + np.bincount([first for first, _ in pairs], minlength=len(counts))
+    bigram = sum(
+        math.log10((pairs[a, b] + reserve[a] * unigram[b]) / (counts[a] + reserve[a]))
+        for a, b in pairwise([subwords.end_id, *unseen.tolist()])
+    )
+    assert sum(column_of(language_model.score(held_out, model), "score")) > 0.98 * bigram
+
+
 def test_partitions_and_batches_do_not_change_a_score(spark, subwords):
     docs = documents(spark, [prose(seed, 150) for seed in range(120)])
     batches = "spark.sql.execution.arrow.maxRecordsPerBatch"

@@ -1,10 +1,10 @@
 """A small causal self-attention model over subword ids, with its gradients, in NumPy.
 
-One attention layer reads a window of subwords and predicts the *class* of the next one. Classes
-are bins of about equal corpus frequency, so a common subword is a class by itself. The subwords of
-a class share its probability by how often each has followed the last one read (Goodman, 2001). That
-is an exact distribution over the whole vocabulary for the price of a small softmax, and an
-untrained model equals the unigram model.
+One attention layer reads a window of subwords, and its hidden state predicts the next one with two
+softmaxes: first its *class*, then which member of the class it is (Goodman, 2001). Classes are bins
+of corpus frequency, and the commoner a subword, the smaller its class. That is an exact
+distribution over the whole vocabulary for the price of two small softmaxes. Both are weighted by
+corpus frequency, so an untrained model equals the unigram model.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,14 +32,15 @@ _PANEL_ROWS = 512
 class Architecture:
     """Scoring windows have ``context`` subwords and start every ``stride``.
 
-    The ``own_inputs`` commonest subwords have their own embedding, the others their class's.
+    The ``own_vectors`` commonest subwords have their own input and output vectors. The other
+    members of a class have one pair between them, and share its probability by frequency.
     """
 
     width: int = 16
     context: int = 16
     stride: int = 12
-    classes: int = 48
-    own_inputs: int = 1_024
+    classes: int = 32
+    own_vectors: int = 4_096
 
 
 class Windows(NamedTuple):
@@ -87,6 +89,21 @@ class _Activations(NamedTuple):
     totals: np.ndarray
 
 
+class _MemberChoice(NamedTuple):
+    """The second softmax, for targets in the ``order`` of their classes.
+
+    ``raised`` has every target's exponentiated logits, and its own among them at ``cells``. Each of
+    the ``blocks`` is one class: its targets, its members, and its part of ``raised`` as a matrix.
+    """
+
+    order: np.ndarray
+    hidden: np.ndarray
+    raised: np.ndarray
+    cells: np.ndarray
+    totals: np.ndarray
+    blocks: list[tuple[slice, slice, np.ndarray]]
+
+
 class AttentionModel:
     """All weights lie in the one vector ``weights``, which tasks train and Spark averages."""
 
@@ -97,18 +114,24 @@ class AttentionModel:
         self.class_of = _frequency_classes(frequency, opens_word, shape.classes)
         prior = np.bincount(self.class_of, frequency, shape.classes)
         self.class_prior, self.log_frequency = prior.astype(np.float32), np.log(frequency)
-        common = np.argsort(-counts, kind="stable")[: shape.own_inputs]
-        self.row_of = self.class_of.copy()
-        self.row_of[common] = shape.classes + np.arange(len(common))
-        rows, width = shape.classes + len(common), shape.width
-        self.log_lift = np.zeros((rows, rows), np.float32)
-
+        common = np.argsort(-counts, kind="stable")[: shape.own_vectors]
+        own = np.zeros(len(counts), np.intp)
+        own[common] = (1 + np.arange(len(common))) * (counts[common] > 0)
+        # The vectors of a class lie together, so that its softmax is one matrix product.
+        keys, self.row_of = np.unique(self.class_of * (len(common) + 1) + own, return_inverse=True)
+        row_classes = keys // (len(common) + 1)
+        self._members = bounds_of(np.bincount(row_classes, minlength=shape.classes))
+        row_prior = np.bincount(self.row_of, frequency) / prior[row_classes]
+        self.row_prior = row_prior.astype(np.float32)
+
+        rows, width = len(keys), shape.width
         self._shapes = [
             (rows, width),
             (shape.context, width),
             (width, width),
             (width, width),
             (width, shape.classes),
+            (rows, width),
         ]
         self._bounds = bounds_of(np.prod(self._shapes, axis=1)).tolist()
         self._mask = np.tri(shape.context, dtype=np.float32)
@@ -116,41 +139,26 @@ class AttentionModel:
         self._scale = 0.25 / width
         random = np.random.default_rng(seed)
         self.weights = random.normal(0, 0.2, self._bounds[-1]).astype(np.float32)
-        self.layers(self.weights)[-1][:] = 0
+        self.output_weights()[:] = 0
 
     def layers(self, vector: np.ndarray) -> list[np.ndarray]:
-        """Views of the embeddings, the positions, and the query, value and output matrices."""
+        """Views of the embeddings, positions, and the query, value, class and member matrices."""
         spans = zip(self._bounds, self._bounds[1:], self._shapes)
         return [vector[start:stop].reshape(shape) for start, stop, shape in spans]
 
+    def output_weights(self) -> np.ndarray:
+        """A view of the weights of both softmaxes."""
+        return self.weights[self._bounds[-3] :]
+
     def log_probabilities(self, batch: Windows, first: int = 0) -> np.ndarray:
         """The natural log probability of each target from place ``first`` on, given its inputs."""
-        seen = self._forward(batch.inputs, first)
-        batch = Windows(batch.inputs[:, first:], batch.targets[:, first:].copy(), *batch[2:])
-        _, cells = self._target_cells(batch.targets)
-        chosen = np.log(seen.raised.take(cells) / seen.totals)
-        shares = self.log_frequency.take(batch.targets) + self.log_lift.take(self.pairs(batch))
-        return chosen.reshape(batch.targets.shape) + shares
-
-    def pairs(self, batch: Windows) -> np.ndarray:
-        """The cell of ``log_lift`` for each input and the target after it."""
-        return self.row_of.take(batch.inputs) * len(self.log_lift) + self.row_of.take(batch.targets)
-
-    def learn_pairs(self, counts: np.ndarray) -> None:
-        """From the count of each of the :meth:`pairs`, set how an input shifts the classes' shares.
-
-        The more different followers an input has had in a class, the more of that class is still
-        shared by corpus frequency (Witten and Bell, 1991). The gradient does not depend on this.
-        """
-        counts = counts.reshape(self.log_lift.shape)
-        classes = np.zeros(len(counts), np.intp)
-        classes[self.row_of] = self.class_of
-        members = np.eye(self.shape.classes)[classes]
-        frequency = np.bincount(self.row_of, np.exp(self.log_frequency), len(counts))
-        followed = (counts @ members)[:, classes]
-        reserve = ((counts > 0) @ members)[:, classes] + 1
-        scaled = counts * self.class_prior[classes] / np.where(frequency > 0, frequency, 1)
-        self.log_lift = np.log((scaled + reserve) / (followed + reserve)).astype(np.float32, "C")
+        seen, targets = self._forward(batch.inputs, first), batch.targets[:, first:].ravel()
+        _, cells = self._target_cells(targets)
+        within = self._choose_members(seen.hidden, targets)
+        lifts = np.log(seen.raised.take(cells) / seen.totals)
+        lifts[within.order] += np.log(within.raised.take(within.cells) / within.totals)
+        scores = lifts + self.log_frequency.take(targets)
+        return scores.reshape(len(batch.targets), -1)
 
     def score(self, texts: Ragged) -> np.ndarray:
         """The natural log probability of each whole text."""
@@ -164,22 +172,22 @@ class AttentionModel:
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of the targets that count."""
-        _, _, query, value, output = self.layers(self.weights)
+        _, _, query, value, output, _ = self.layers(self.weights)
         gradient = np.zeros_like(self.weights)
-        d_embeddings, d_positions, d_query, d_value, d_output = self.layers(gradient)
+        d_embeddings, d_positions, d_query, d_value, d_output, d_members = self.layers(gradient)
         seen = self._forward(batch.inputs)
         stacked, flat = seen.embedded.shape, seen.hidden.shape
 
         # The error of the logits is ``raised`` times these factors by row and the prior by column.
         classes, cells = self._target_cells(batch.targets)
         np.subtract.at(seen.raised.ravel(), cells, seen.totals / self.class_prior.take(classes))
-        factors = batch.counted.ravel() / (seen.totals * int(batch.counted.sum()))
-        factors = np.repeat(factors, self.shape.width).reshape(flat)
-        weighted = seen.hidden * factors
-        d_output[:] = _summed_outer(weighted, seen.raised) * self.class_prior
+        shares = batch.counted.ravel().astype(self.weights.dtype) / int(batch.counted.sum())
+        factors = np.repeat(shares / seen.totals, self.shape.width).reshape(flat)
+        d_output[:] = _summed_outer(seen.hidden * factors, seen.raised) * self.class_prior
         d_sum = _times(seen.raised, (output * self.class_prior).T)
-        weighted *= seen.hidden
-        d_sum *= np.subtract(factors, weighted, out=factors)
+        d_sum *= factors
+        d_sum += self._member_errors(seen.hidden, batch.targets.ravel(), shares, d_members)
+        d_sum *= 1 - seen.hidden * seen.hidden
 
         d_value[:] = _summed_outer(seen.attended, d_sum)
         d_attended = _times(d_sum, value.T).reshape(stacked)
@@ -200,8 +208,49 @@ class AttentionModel:
             np.add.at(totals, seen.rows, errors)
         return gradient
 
+    def _member_errors(
+        self, hidden: np.ndarray, targets: np.ndarray, shares: np.ndarray, d_vectors: np.ndarray
+    ) -> np.ndarray:
+        """Fill in the second softmax's gradient, and return the error of each hidden state."""
+        within, vectors = self._choose_members(hidden, targets), self.layers(self.weights)[-1]
+        priors = self.row_prior.take(self.row_of.take(targets.take(within.order)))
+        np.subtract.at(within.raised, within.cells, within.totals / priors)
+        factors = shares.take(within.order) / within.totals
+        factors = np.repeat(factors, self.shape.width).reshape(hidden.shape)
+        states, weighted = within.hidden * factors, vectors * self.row_prior[:, None]
+        errors = np.empty_like(hidden)
+        for places, members, block in within.blocks:
+            block.T.dot(states[places], out=d_vectors[members])
+            block.dot(weighted[members], out=errors[places])
+        d_vectors *= self.row_prior[:, None]
+        errors *= factors
+        back = np.empty_like(within.order)
+        back[within.order] = np.arange(len(back))
+        return errors.take(back, axis=0)
+
+    def _choose_members(self, hidden: np.ndarray, targets: np.ndarray) -> _MemberChoice:
+        classes, sizes = self.class_of.take(targets), np.diff(self._members)
+        order = np.argsort(classes.astype(np.min_scalar_type(len(sizes))), kind="stable")
+        hidden, classes = hidden.take(order, axis=0), classes.take(order)
+        counts, starts = np.bincount(classes, minlength=len(sizes)), bounds_of(sizes.take(classes))
+        raised, totals = np.empty(starts[-1], hidden.dtype), np.empty(len(order), hidden.dtype)
+        spans = map(_slices, (bounds_of(counts), self._members, bounds_of(counts * sizes)))
+        blocks = [
+            (places, members, raised[part].reshape(places.stop - places.start, -1))
+            for places, members, part in zip(*spans, strict=True)
+            if places.stop > places.start
+        ]
+        vectors = self.layers(self.weights)[-1] * _LOG2_E
+        for places, members, block in blocks:
+            hidden[places].dot(vectors[members].T, out=block)
+        np.exp2(raised, out=raised)
+        for places, members, block in blocks:
+            block.dot(self.row_prior[members], out=totals[places])
+        cells = starts[:-1] + self.row_of.take(targets.take(order)) - self._members.take(classes)
+        return _MemberChoice(order, hidden, raised, cells, totals, blocks)
+
     def _forward(self, inputs: np.ndarray, first: int = 0) -> _Activations:
-        embeddings, positions, query, value, output = self.layers(self.weights)
+        embeddings, positions, query, value, output, _ = self.layers(self.weights)
         rows, width = self.row_of.take(inputs).ravel(), self.shape.width
         embedded = embeddings.take(rows, axis=0).reshape(*inputs.shape, width)
         embedded += positions
@@ -235,6 +284,10 @@ class AttentionModel:
         return classes, np.arange(targets.size) * self.shape.classes + classes
 
 
+def _slices(bounds: np.ndarray) -> list[slice]:
+    return [slice(start, stop) for start, stop in pairwise(bounds.tolist())]
+
+
 def _panels(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(-1, math.gcd(len(rows), _PANEL_ROWS), rows.shape[1])
 
@@ -258,26 +311,38 @@ class Adam:
 
     def step(self, batch: Windows) -> None:
         # The offset keeps the averages of unused weights from decaying into slow subnormal numbers.
-        gradient = self.model.gradient(batch) + np.float32(1e-15)
+        gradient = self.model.gradient(batch)
+        gradient += np.float32(1e-15)
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.01 * (gradient * gradient - self.square)
+        # The averages are kept as sums, and their factors of 0.1 and 0.01 cancel in the quotient.
+        self.mean *= 0.9
+        self.mean += gradient
+        self.square *= 0.99
+        self.square += np.square(gradient, out=gradient)
         rate = self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        rate /= (1 + self.steps / 100) ** 0.5
-        self.model.weights -= rate * self.mean / (np.sqrt(self.square) + 1e-7)
-        output = self.model.layers(self.model.weights)[-1]
-        output.clip(-_EXPONENT_LIMIT / len(output), _EXPONENT_LIMIT / len(output), out=output)
+        change = np.sqrt(self.square, out=gradient)
+        change += 1e-6
+        np.divide(self.mean, change, out=change)
+        change *= rate / (1 + self.steps / 100) ** 0.5
+        self.model.weights -= change
+        outputs, limit = self.model.output_weights(), _EXPONENT_LIMIT / self.model.shape.width
+        outputs.clip(-limit, limit, out=outputs)
 
 
 def _frequency_classes(frequency: np.ndarray, opens_word: np.ndarray, classes: int) -> np.ndarray:
-    """Half the classes for subwords that open a word and half for the rest, of about equal mass."""
-    class_of = np.zeros(len(frequency), np.intp)
+    """Half the classes for subwords that open a word and half for the rest.
+
+    Each has about the same sum of square roots of frequencies, which makes the class of the
+    average target, and with it the second softmax, smallest. Unseen subwords count for nothing.
+    """
+    class_of, mass = np.zeros(len(frequency), np.intp), np.sqrt(frequency - frequency.min())
+    mass = mass if mass.any() else frequency
     for kind, numbers in zip((True, False), np.array_split(np.arange(classes), 2), strict=True):
         left = np.flatnonzero(opens_word == kind)
         left = left[np.argsort(-frequency[left], kind="stable")]
         for done, number in enumerate(numbers):
             class_of[left] = number
-            middles = np.cumsum(frequency[left]) - frequency[left] / 2
-            share = frequency[left].sum() / (len(numbers) - done)
+            middles = np.cumsum(mass[left]) - mass[left] / 2
+            share = mass[left].sum() / (len(numbers) - done)
             left = left[max(1, np.searchsorted(middles, share)) :]
     return class_of

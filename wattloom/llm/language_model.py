@@ -3,8 +3,7 @@
 Both learn from every training text. Words are counted in one aggregate. The commonest go to every
 task with their counts and subwords; all others are joined to the count table, so the baseline is
 exact for a vocabulary of any size. The network is trained by local SGD: in each of a few steps
-every seeded shard of the texts trains a copy, and Spark averages the copies. The same pass counts
-the pairs of neighbouring subwords, for the last layer of the network's softmax.
+every seeded shard of the texts trains a copy, and Spark averages the copies.
 """
 
 from __future__ import annotations
@@ -136,7 +135,7 @@ def fit(
     subwords: Subwords,
     shape: Architecture = Architecture(),
     epochs: int = 1,
-    rate: float = 0.02,
+    rate: float = 0.04,
     common_words: int = 200_000,
     averagings: int = 3,
     shard_subwords: int = 2**22,
@@ -172,11 +171,9 @@ def fit(
         draw = F.xxhash64(F.lit(seed + epoch), column(key), text_bytes(text))
         drawn = docs.select(text_bytes(text).alias("data"), draw.alias("draw"))
         trainer = _Trainer(network, vocabulary, rate, shard_subwords, seed + epoch)
-        pair_counts = np.zeros(network.log_lift.size)
         for start, stop in pairwise(averaged_at):
             share = drawn.where((turn >= start) & (turn < stop))
-            pair_counts += trainer.train_and_average(share, (stop - start) * frequencies.sum())
-        network.learn_pairs(pair_counts)
+            trainer.train_and_average(share, (stop - start) * frequencies.sum())
     return ScoringModel(network, vocabulary, word_counts, ends, tokens, types)
 
 
@@ -259,21 +256,14 @@ class _Trainer:
     shard_subwords: int
     seed: int
 
-    def train_and_average(self, texts: DataFrame, expected_subwords: float) -> np.ndarray:
-        """Move the weights by the mean of each shard's change, weighted by the subwords it saw.
-
-        Returns how often each of the network's pairs of subwords occurs in the texts.
-        """
+    def train_and_average(self, texts: DataFrame, expected_subwords: float) -> None:
+        """Move the weights by the mean of each shard's change, weighted by the subwords it saw."""
         size, shards = len(self.network.weights), math.ceil(expected_subwords / self.shard_subwords)
         # Ids take less room in the shuffle than the text that they spell.
         encoded = map_blocks(texts, self._encode, "ids binary, draw long", _BLOCK_BYTES)
-        sums = sum_over_shards(
-            encoded, max(shards, 1), self._train, size + self.network.log_lift.size, _BLOCK_BYTES
-        )
-        changes, counts = np.split(sums, [size])
-        scale = _CHANGE_UNIT * self.shard_subwords / max(counts.sum(), 1)
-        self.network.weights += (changes * scale).astype(np.float32)
-        return counts
+        sums = sum_over_shards(encoded, max(shards, 1), self._train, size + 1, _BLOCK_BYTES)
+        scale = _CHANGE_UNIT * self.shard_subwords / max(sums[size], 1)
+        self.network.weights += (sums[:size] * scale).astype(np.float32)
 
     @property
     def _id_type(self) -> np.dtype:
@@ -286,13 +276,13 @@ class _Trainer:
 
     def _train(self, blocks: Iterator[list[pa.Array]]) -> np.ndarray:
         network, context = self.network, self.network.shape.context
-        optimiser, counts = Adam(copy.deepcopy(network), self.rate), np.zeros(network.log_lift.size)
+        optimiser, seen = Adam(copy.deepcopy(network), self.rate), 0
         random = np.random.default_rng(self.seed)
         for (block,) in blocks:
             packed = Ragged.of_bytes(block)
             ids = Ragged(packed.values.view(self._id_type), packed.bounds // self._id_type.itemsize)
             for batch in windows(ids, context, context, _TRAINING_WINDOWS, random):
                 optimiser.step(batch)
-                np.add.at(counts, network.pairs(batch)[batch.counted], 1.0)
+            seen += len(ids.values)
         change = (optimiser.model.weights - network.weights) / _CHANGE_UNIT
-        return np.append(change * (counts.sum() / self.shard_subwords), counts)
+        return np.append(change * (seen / self.shard_subwords), seen)
