@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -120,7 +120,9 @@ class AttentionModel:
         # The vectors of a class lie together, so that its softmax is one matrix product.
         keys, self.row_of = np.unique(self.class_of * (len(common) + 1) + own, return_inverse=True)
         row_classes = keys // (len(common) + 1)
-        self._members = bounds_of(np.bincount(row_classes, minlength=shape.classes))
+        self._class_sizes = np.bincount(row_classes, minlength=shape.classes)
+        self._members = _slices(self._class_sizes)
+        self._member_of = self.row_of - bounds_of(self._class_sizes)[self.class_of]
         row_prior = np.bincount(self.row_of, frequency) / prior[row_classes]
         self.row_prior = row_prior.astype(np.float32)
 
@@ -229,24 +231,25 @@ class AttentionModel:
         return errors.take(back, axis=0)
 
     def _choose_members(self, hidden: np.ndarray, targets: np.ndarray) -> _MemberChoice:
-        classes, sizes = self.class_of.take(targets), np.diff(self._members)
+        classes, sizes = self.class_of.take(targets), self._class_sizes
         order = np.argsort(classes.astype(np.min_scalar_type(len(sizes))), kind="stable")
-        hidden, classes = hidden.take(order, axis=0), classes.take(order)
-        counts, starts = np.bincount(classes, minlength=len(sizes)), bounds_of(sizes.take(classes))
+        hidden, counts = hidden.take(order, axis=0), np.bincount(classes, minlength=len(sizes))
+        starts = bounds_of(sizes.repeat(counts))
         raised, totals = np.empty(starts[-1], hidden.dtype), np.empty(len(order), hidden.dtype)
-        spans = map(_slices, (bounds_of(counts), self._members, bounds_of(counts * sizes)))
+        spans = zip(_slices(counts), self._members, _slices(counts * sizes), strict=True)
         blocks = [
             (places, members, raised[part].reshape(places.stop - places.start, -1))
-            for places, members, part in zip(*spans, strict=True)
+            for places, members, part in spans
             if places.stop > places.start
         ]
-        vectors = self.layers(self.weights)[-1] * _LOG2_E
+        # BLAS multiplies small matrices fastest if neither is transposed.
+        vectors = np.multiply(self.layers(self.weights)[-1].T, _LOG2_E, order="C")
         for places, members, block in blocks:
-            hidden[places].dot(vectors[members].T, out=block)
+            np.matmul(hidden[places], vectors[:, members], out=block)
         np.exp2(raised, out=raised)
         for places, members, block in blocks:
             block.dot(self.row_prior[members], out=totals[places])
-        cells = starts[:-1] + self.row_of.take(targets.take(order)) - self._members.take(classes)
+        cells = starts[:-1] + self._member_of.take(targets).take(order)
         return _MemberChoice(order, hidden, raised, cells, totals, blocks)
 
     def _forward(self, inputs: np.ndarray, first: int = 0) -> _Activations:
@@ -284,8 +287,9 @@ class AttentionModel:
         return classes, np.arange(targets.size) * self.shape.classes + classes
 
 
-def _slices(bounds: np.ndarray) -> list[slice]:
-    return [slice(start, stop) for start, stop in pairwise(bounds.tolist())]
+def _slices(sizes: np.ndarray) -> list[slice]:
+    """Consecutive slices of the given sizes."""
+    return [*starmap(slice, pairwise(accumulate(sizes.tolist(), initial=0)))]
 
 
 def _panels(rows: np.ndarray) -> np.ndarray:
