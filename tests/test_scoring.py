@@ -10,12 +10,15 @@ from tests.comparison import run_sql
 from wattloom import cli
 from wattloom.jobs.scoring import score_readings
 from wattloom.models.baselines import OverallMean, SeasonalMean
+from wattloom.models.engineered import LOADS, NUMBERS, EngineeredModel, EngineeredRidge
 from wattloom.models.examples import NEXT_SLOT, next_slot_examples
 from wattloom.models.linear import LeastSquares, LinearModel
 from wattloom.models.saved import load_model, save_model
 from wattloom.models.trees import Boosting, Forest, TreeModel
+from wattloom.operators.features import training_rows
+from wattloom.operators.readings import points
 from wattloom.plans.exports_sql import IMPORT_SITE_SERIES_SQL
-from wattloom.plans.modelling import score_new_delivery
+from wattloom.plans.modelling import engineered_load_model, score_new_delivery
 from wattloom.plans.modelling_sql import EXAMPLES
 from wattloom.plans.shared_sql import least_squares
 from wattloom.sources.tables import read_table, small_table
@@ -103,3 +106,33 @@ def test_other_kinds_and_tasks_predict_as_before_they_were_saved(spark, tiny_dir
         shown = F.struct("site_id", "slot", "predicted_mw")
         before, after = (rows.select(shown).collect() for rows in (model.predict(examples), scored))
         assert sorted(before) == sorted(after)
+
+
+def test_the_engineered_model_scores_from_its_folder_as_in_training(spark, tiny_dir, tmp_path):
+    expected = engineered_load_model(spark, tiny_dir, str(tmp_path)).toPandas()
+    measured = points(read_table(spark, tiny_dir, "grid_readings"), ["load_mw", "day_ahead_mw"])
+    training_rows(measured).select("site_id", "slot", *LOADS).write.parquet(f"{tmp_path}/new")
+    tables = ["--readings", f"{tmp_path}/new", "--sites", f"{tiny_dir}/grid_sites.parquet"]
+    cli.main(["score", "--model", f"{tmp_path}/model", *tables, "--output", f"{tmp_path}/out"])
+
+    found = pd.read_parquet(tmp_path / "out" / "predictions")
+    both = found.merge(expected, on=["site_id", "slot"])
+    assert len(both) == len(found) == len(expected) and both.cluster_id.notna().any()
+    assert both.predicted_mw_x.to_numpy() == pytest.approx(both.predicted_mw_y.to_numpy())
+
+
+def test_new_sites_are_placed_by_their_own_coordinates(spark, model_dir, tmp_path):
+    effects = {"cluster_id=0": 10.0, "cluster_id=1": 20.0, "half_hour=5": 1.0, "day_of_week=7": 2.0}
+    linear = LinearModel(100.0, dict.fromkeys(NUMBERS, 0.0) | effects)
+    model = EngineeredModel(None, [[0, 1.0, 1.0, 5], [1, 50.0, 3.0, 5]], linear)
+    save_model(spark, EngineeredRidge(None), model, model_dir)
+    places = [(2.0, 0.0), (48.0, 2.0), (999.0, 999.0), (float("nan"), 1.0), (None, None)]
+    rows = [(site, SUNDAY, *place) for site, place in enumerate(places)]
+    schema = "site_id bigint, slot timestamp_ntz, latitude double, longitude double"
+    readings = small_table(spark, rows, schema).withColumns(dict.fromkeys(LOADS, F.lit(1.0)))
+
+    with pytest.raises(ValueError, match="latitude"):
+        score_readings(model_dir, readings.drop("latitude"), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+    scored = sorted(score_readings(model_dir, readings, f"{tmp_path}/out").collect())
+    assert [row.predicted_mw for row in scored] == [113, 123, 103, 103, 103]

@@ -12,7 +12,7 @@ from wattloom.functions.lines import ExportFormat
 from wattloom.jobs.checking import check_files
 from wattloom.jobs.exploration import explore
 from wattloom.jobs.importing import import_exports
-from wattloom.jobs.scoring import score_readings
+from wattloom.jobs.scoring import score_readings, with_coordinates
 from wattloom.jobs.study import run_study
 from wattloom.operators.cards import CardMetadata
 from wattloom.session import build_session
@@ -69,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True, help="a model folder that training has written")
     score.add_argument("--readings", required=True, help="Parquet table with the model's features")
     score.add_argument("--output", required=True, help="folder for the predictions and scores")
+    score.add_argument("--sites", help="Parquet table of coordinates, if the readings have none")
     score.set_defaults(action=_score)
     return parser
 
@@ -140,7 +141,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    score_readings(options.model, spark.read.parquet(options.readings), options.output)
+    readings = spark.read.parquet(options.readings)
+    if options.sites:
+        readings = with_coordinates(readings, spark.read.parquet(options.sites))
+    score_readings(options.model, readings, options.output)
     return spark.read.parquet(f"{options.output}/scores")
 
 

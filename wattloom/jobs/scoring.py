@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.columns import FORECASTS
 from wattloom.functions.cells import any_true
+from wattloom.functions.clock import day_of_week
 from wattloom.functions.scores import SCORES, error_scores
 from wattloom.models.examples import (
     FROM_TRAINING_TABLE,
@@ -12,20 +13,24 @@ from wattloom.models.examples import (
     TARGET,
     with_calendar_features,
 )
+from wattloom.models.regions import COORDINATES, located
 from wattloom.models.saved import SavedModel, load_model
+from wattloom.operators.joins import lookup
 from wattloom.operators.readings import without_nan
 from wattloom.sources.tables import save_table
 
 _KEY = ("site_id", "slot")
-_FROM_SLOT = ("hour", "weekend")
+_FROM_SLOT = ("hour", "weekend", "obs_month", "day_of_week", "half_hour")
 _PUBLISHED = (*FORECASTS, FROM_TRAINING_TABLE.forecast)
 
 
 def score_readings(model_dir: str, readings: DataFrame, output_dir: str) -> DataFrame:
     """Predict the load of every reading with the model in a folder, of whatever kind it is.
 
-    The readings need a ``site_id``, a ``slot`` and the model's features, but for the hour and the
-    weekend, which follow from the slot. Nothing is written if they lack one of these columns.
+    The readings need a ``site_id``, a ``slot`` and the model's features, but for those of the
+    calendar, which follow from the slot. Nothing is written if they lack one of these columns. A
+    model with geographic clusters also needs the columns of :func:`with_coordinates`, and scores a
+    reading without real coordinates as belonging to no cluster.
 
     ``output_dir`` receives the ``predictions``, which are also returned, and their ``scores``
     against those loads that are known already. Both replace earlier ones. A prediction is null
@@ -33,12 +38,12 @@ def score_readings(model_dir: str, readings: DataFrame, output_dir: str) -> Data
     examples, and ``no_slot``, ``no_forecast`` and ``no_history`` for a missing feature.
     """
     saved = load_model(readings.sparkSession, model_dir)
-    needed = [*_KEY, *(name for name in saved.features if name not in _FROM_SLOT)]
+    needed = [*_KEY, *(name for name in saved.features if name not in _FROM_SLOT), *saved.nullable]
     if absent := [name for name in needed if name not in readings.columns]:
         raise ValueError(f"The readings lack the columns {absent}, which {saved.name} needs.")
 
     load = (F.col(TARGET) if TARGET in readings.columns else F.lit(None)).cast("double")
-    examples = with_calendar_features(without_nan(readings.select(*needed, load.alias(TARGET))))
+    examples = _with_calendar(without_nan(readings.select(*needed, load.alias(TARGET))))
     predictions = save_table(_predict(saved, examples), f"{output_dir}/predictions")
     scores = predictions.agg(
         F.lit(saved.name).alias("model_name"),
@@ -50,6 +55,21 @@ def score_readings(model_dir: str, readings: DataFrame, output_dir: str) -> Data
     return predictions
 
 
+def with_coordinates(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Give each reading its site's ``latitude`` and ``longitude``; null if it is not located."""
+    return lookup(readings.drop(*COORDINATES), located(sites), ["site_id"], "left")
+
+
+def _with_calendar(rows: DataFrame) -> DataFrame:
+    return with_calendar_features(rows).withColumns(
+        {
+            "obs_month": F.month("slot"),
+            "day_of_week": day_of_week(F.col("slot")),
+            "half_hour": 2 * F.hour("slot") + (F.minute("slot") >= 30).cast("int"),
+        }
+    )
+
+
 def _predict(saved: SavedModel, examples: DataFrame) -> DataFrame:
     """Trees refuse nulls, so missing features are zeroed and the prediction is then withheld."""
     obstacle = (

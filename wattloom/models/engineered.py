@@ -14,30 +14,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.cells import add_up
+from wattloom.models.clustering import nearest
 from wattloom.models.examples import PREDICTION
 from wattloom.models.linear import LinearModel, Moments
-from wattloom.models.regions import CENTRE_SCHEMA, SITE_CLUSTERS, assign_sites, fit_centres
+from wattloom.models.regions import (
+    CENTRE_SCHEMA,
+    SITE_CLUSTERS,
+    assign_sites,
+    fit_centres,
+    is_located,
+    position,
+)
 from wattloom.operators.features import TREND_ORIGIN
 from wattloom.operators.joins import lookup
 from wattloom.sources.files import read_json, write_json
 from wattloom.sources.tables import small_table
 
-NUMBERS = ("forecast_mw", "lag_1d_mw", "lag_7d_mw", "prev_day_mean_mw", "day_index")
+LOADS = ("forecast_mw", "lag_1d_mw", "lag_7d_mw", "prev_day_mean_mw")
+NUMBERS = (*LOADS, "day_index")
 CATEGORIES = ("obs_month", "day_of_week", "half_hour", "cluster_id")
 
 
-def _with_features(rows: DataFrame, sites: DataFrame, centres: list) -> DataFrame:
-    assigned = assign_sites(sites, small_table(rows.sparkSession, centres, CENTRE_SCHEMA))
-    placed = lookup(rows, assigned.drop("latitude", "longitude"), ["site_id"], "left")
+def _with_features(rows: DataFrame, sites: DataFrame | None, centres: list) -> DataFrame:
+    if sites is None:
+        best = nearest(position(), [centre[1:3] for centre in sorted(centres)])
+        placed = rows.withColumn("cluster_id", F.when(is_located(), best.cluster_id))
+    else:
+        assigned = assign_sites(sites, small_table(rows.sparkSession, centres, CENTRE_SCHEMA))
+        placed = lookup(rows, assigned.drop("latitude", "longitude"), ["site_id"], "left")
     day = F.col("slot").cast("date")
     return placed.withColumn("day_index", F.datediff(day, F.lit(TREND_ORIGIN)))
 
 
 @dataclass(frozen=True)
 class EngineeredModel:
-    """The cluster ``centres`` and the ``linear`` fit, with flags named like ``half_hour=7``."""
+    """The cluster ``centres`` and the ``linear`` fit, with flags named like ``half_hour=7``.
 
-    sites: DataFrame
+    Without a register of ``sites``, each row is placed by its own ``latitude`` and ``longitude``.
+    """
+
+    sites: DataFrame | None
     centres: list
     linear: LinearModel
 
@@ -58,6 +74,14 @@ class EngineeredModel:
         """Save the centres and the weights together, as ``model.json`` in a folder."""
         write_json(spark, f"{path}/model.json", {"centres": self.centres, **vars(self.linear)})
 
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, sites: DataFrame | None = None
+    ) -> EngineeredModel:
+        """Load what :meth:`save` wrote."""
+        document = read_json(spark, f"{path}/model.json")
+        return cls(sites, document.pop("centres"), LinearModel(**document))
+
 
 @dataclass(frozen=True)
 class EngineeredRidge:
@@ -91,5 +115,4 @@ class EngineeredRidge:
 
     def load(self, spark: SparkSession, path: str) -> EngineeredModel:
         """Load saved centres and weights, to be applied to this learner's sites."""
-        document = read_json(spark, f"{path}/model.json")
-        return EngineeredModel(self.sites, document.pop("centres"), LinearModel(**document))
+        return EngineeredModel.load(spark, path, self.sites)

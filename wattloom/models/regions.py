@@ -6,20 +6,25 @@ from pyspark.sql import functions as F
 from wattloom.models.clustering import PointSet, nearest
 from wattloom.sources.tables import small_table
 
+COORDINATES = ("latitude", "longitude")
 SITE_CLUSTERS = 8
 TOLERANCE_DEGREES = 0.005
 CENTRE_SCHEMA = "cluster_id int, centre_latitude double, centre_longitude double, site_count bigint"
 
 
+def is_located() -> Column:
+    """Whether a row has real coordinates. NaN and the placeholder 999 are out of range."""
+    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+
+
 def located(sites: DataFrame) -> DataFrame:
-    """The sites with real coordinates. NaN and the placeholder 999 are out of range."""
-    in_range = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    return sites.where(in_range).select("site_id", "latitude", "longitude")
+    """The sites with real coordinates."""
+    return sites.where(is_located()).select("site_id", *COORDINATES)
 
 
 def position() -> Column:
     """A site's coordinates as a point."""
-    return F.array("latitude", "longitude")
+    return F.array(*COORDINATES)
 
 
 def fit_centres(sites: DataFrame, k: int = SITE_CLUSTERS) -> DataFrame:

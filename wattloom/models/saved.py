@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 
 from wattloom.models.base import Learner, Model
 from wattloom.models.baselines import OverallMean, SeasonalMean
+from wattloom.models.engineered import LOADS, EngineeredModel, EngineeredRidge
 from wattloom.models.linear import LeastSquares, LinearModel, Ridge
+from wattloom.models.regions import COORDINATES
 from wattloom.models.robust import Robust
 from wattloom.models.trees import Boosting, Forest
 from wattloom.sources import files
@@ -17,11 +19,15 @@ _TREE_KINDS = {kind.__name__: kind for kind in (Forest, Boosting)}
 
 
 class SavedModel(NamedTuple):
-    """A loaded model, with its name and the columns that it reads."""
+    """A loaded model, with its name and the columns that it reads.
+
+    A row needs a value for all ``features``. The ``nullable`` columns only have to be there.
+    """
 
     name: str
     features: list[str]
     model: Model
+    nullable: tuple[str, ...] = ()
 
 
 def save_model(spark: SparkSession, learner: Learner, model: Model, path: str) -> None:
@@ -53,4 +59,6 @@ def load_model(spark: SparkSession, path: str) -> SavedModel:
         return SavedModel(name, settings["features"], learner.load(spark, path))
     if kind == SeasonalMean.__name__:
         return SavedModel(name, settings["group_by"], SeasonalMean().load(spark, path))
-    raise ValueError(f"A model of kind {kind} needs more than its folder; use its learner.")
+    if kind == EngineeredRidge.__name__:
+        return SavedModel(name, list(LOADS), EngineeredModel.load(spark, path), COORDINATES)
+    raise ValueError(f"{path} holds a model of the unknown kind {kind}.")
