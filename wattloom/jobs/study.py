@@ -20,6 +20,7 @@ from wattloom.operators.loaded_tables import as_readings
 from wattloom.sources import files
 from wattloom.sources.exports import list_files
 from wattloom.sources.tables import small_table
+from wattloom.sources.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,7 @@ def run_stage(
 
     ``inputs`` is any JSON value that changes when the stage must run again. The stage's marker is
     blanked before its outputs are touched, and filled in only when all of them are written.
+    The scratch tables of the work are removed when it ends.
     """
     folder, inputs = f"{output_dir}/{name}", json.dumps(inputs)
     marker = f"{folder}/stage.json"
@@ -50,7 +52,8 @@ def run_stage(
     log.info("Stage %s: %s", name, "finished earlier" if resumed else "starting")
     if not resumed:
         files.write_json(spark, marker, {})
-        state = {"inputs": inputs, "outcome": work(folder), "run_id": uuid.uuid4().hex}
+        with scratch_scope():
+            state = {"inputs": inputs, "outcome": work(folder), "run_id": uuid.uuid4().hex}
         files.write_json(spark, marker, state)
     return Stage(name, folder, state["run_id"], state["outcome"], resumed)
 

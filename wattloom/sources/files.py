@@ -5,6 +5,8 @@ PySpark has no file API, so this module alone calls Hadoop's through the JVM gat
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -66,6 +68,18 @@ def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a new name, and remove it when the block ends."""
+    path = new_temporary_folder(spark, parent, label)
+    storage, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        if storage.delete(location, True):
+            storage.cancelDeleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a UTF-8 file. It is renamed into place, so nobody sees half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs

@@ -2,6 +2,9 @@
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +14,7 @@ from wattloom.sources.tables import save_table
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,9 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block, however it ends.
+
+    Results that are still lazy read those folders, so save or collect them inside the block.
+    Scopes may nest, and each removes only its own folders.
+    """
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new shared folder that lasts as long as the application."""
-    return files.new_temporary_folder(spark, shared_folder(spark), label)
+    """A new shared folder that lasts as long as the :func:`scratch_scope`, or the application."""
+    if (folders := _scope.get()) is None:
+        return files.new_temporary_folder(spark, shared_folder(spark), label)
+    return folders.enter_context(files.temporary_folder(spark, shared_folder(spark), label))
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
