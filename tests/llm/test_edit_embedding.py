@@ -1,6 +1,7 @@
 """The walks against a step-by-step version, and the classes against planted edits."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, combinations
 
@@ -15,8 +16,10 @@ from tests.llm.corpus import column_of, documents, prose, table
 from wattloom.llm import edit_classes, edit_embedding
 from wattloom.llm.arrays import GOLDEN, scramble, uniform
 from wattloom.llm.edit_classes import Banding, near_duplicate_classes
-from wattloom.llm.edit_distance import edit_distance, within_edits
+from wattloom.llm.edit_crowds import crowd_links
+from wattloom.llm.edit_distance import Comparer, edit_distance, within_edits
 from wattloom.llm.edit_embedding import Embedding, band_keys, likeness, with_fingerprint
+from wattloom.llm.edit_sketch import Tolerance
 
 THOROUGH = Embedding(walks=24, band=4, run=4)
 
@@ -31,6 +34,20 @@ def edited(text: str, edits: int, seed: int = 0) -> str:
     return text
 
 
+def all_links(texts: list[str]) -> list[tuple[int, int]]:
+    pairs = combinations(range(len(texts)), 2)
+    return [(a, b) for a, b in pairs if within_edits(texts[a], texts[b], 0.05)]
+
+
+@pytest.fixture(scope="module")
+def variants() -> tuple[list[str], list[tuple[int, int]]]:
+    """Variants of a template, many too far from it and near only to each other, and their links."""
+    template = prose(0, 50)
+    texts = [f"{template} {prose(seed, 1 + seed % 8, 'bb')}" for seed in range(40)]
+    texts += [edited(text, 2 + seed % 9, seed) for seed, text in enumerate(texts)]
+    return texts, all_links(texts)
+
+
 @pytest.mark.parametrize("walks", [3, 20])
 def test_the_walks_equal_tossing_a_coin_at_every_step(walks):
     embedding, texts = Embedding(walks=walks, seed=5), [prose(1, 60, "cc"), "😀😀a"]
@@ -103,6 +120,26 @@ def test_the_edit_distance_equals_the_full_table(left, right, limit):
     assert edit_distance(left, right, limit) == min(row[-1], limit + 1)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("abé", max_size=20), max_size=7), st.sampled_from([0, 0.2, 0.4, 0.6, 1]))
+def test_pairs_compared_together_get_the_verdicts_of_single_pairs(texts, share):
+    lefts, rights = np.indices((len(texts), len(texts))).reshape(2, -1)
+    expected = [within_edits(left, right, share) for left in texts for right in texts]
+    assert Comparer(texts, share).near(lefts, rights).tolist() == expected
+
+
+def test_pairs_of_very_different_lengths_are_judged_at_their_own_limits():
+    originals = [prose(1, 9_000)[:length] for length in (20, 400, 30_000)] + ["ha " * 300]
+    texts = [
+        text
+        for original in originals
+        for edits in (len(original) // 20, len(original) // 20 + 1)
+        for text in (original, re.sub("(.{9}).", r"\1#", original, count=edits))
+    ]
+    lefts, rights = np.arange(len(texts)).reshape(-1, 2).T
+    assert Comparer(texts, 0.05).near(lefts, rights).tolist() == [True, False] * 4
+
+
 def test_near_copies_share_a_class_and_mere_candidates_do_not(spark):
     originals = [prose(seed, 300) for seed in range(8)]
     texts = originals + [edited(text, 4, seed) for seed in range(3) for text in originals]
@@ -141,24 +178,44 @@ def test_classes_equal_those_of_all_pairs(spark):
     texts = [prose(seed, 60) for seed in range(3)] + ["ha " * 120]
     for seed in range(70):
         texts.append(edited(random.Random(seed).choice(texts), 3 + seed % 22, seed))
-    pairs = combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if within_edits(texts[a], texts[b], 0.05)]
-    expected = corpus.lowest_linked(len(texts), links)
+    expected = corpus.lowest_linked(len(texts), all_links(texts))
     assert 4 < len(set(expected)) < 40
     assert column_of(near_duplicate_classes(documents(spark, texts)), "class_id") == expected
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("block_chars", [2**14, 2**20])
+def test_blocks_of_any_size_connect_a_crowd_as_all_pairs_do(spark, variants, block_chars):
+    (texts, links), tolerance = variants, Tolerance(0.05)
+    known = [(0, node) for node in range(20)]
+    roots = corpus.lowest_linked(len(texts), known)
+    crowd = table(spark, [*enumerate(roots)], "node long, root long").withColumn("crowd", F.lit(0))
+    rows = [(i, len(text), tolerance.sketch(text), text.encode()) for i, text in enumerate(texts)]
+    described = table(spark, rows, "node long, length int, sketch binary, data binary")
+    found = crowd_links(crowd, described, tolerance, block_chars).collect()
+    assert found and {tuple(sorted(link)) for link in found} <= set(links)
+    connected, expected = (corpus.lowest_linked(len(texts), known + own) for own in (found, links))
+    assert connected == expected
+
+
 def test_a_shared_header_proposes_few_pairs_per_text(spark, monkeypatch):
     texts = [f"{prose(1_000, 50)} {prose(seed, 120)}"[:900] for seed in range(600)]
     texts.append(edited(texts[77], 25))
-    proposed, verified, plausible = [], [], edit_classes._plausible
+    proposed, verified, settings, plausible = [], [], [], edit_classes._plausible
 
     def counted(pairs, *arguments):
+        settings[:] = arguments
         proposed.append(pairs.select("node", "other").distinct().count())
         verified.append((passed := plausible(pairs, *arguments)).count())
         return passed
 
+    def counted_in_crowds(crowds, *arguments):
+        others = crowds.selectExpr("crowd", "node AS other", "root AS other_root")
+        counted(crowds.join(others, "crowd").where("root != other_root"), *settings)
+        return crowd_links(crowds, *arguments)
+
     monkeypatch.setattr(edit_classes, "_plausible", counted)
+    monkeypatch.setattr(edit_classes, "crowd_links", counted_in_crowds)
     classes = column_of(near_duplicate_classes(documents(spark, texts)), "class_id")
     assert classes == [*range(600), 77]
     # Comparing all who share the header would propose 600 pairs for each text.

@@ -9,34 +9,34 @@ Texts that merely share a passage meet too, and three things keep that cheap:
 - Each text first tries the likest of its buckets' first members, which joins a large group of near
   copies at once. Only the members outside a bucket's largest class then try the others.
 - In a crowded bucket, only those do that resemble its first or consist mostly of common segments.
-  Any other text finds its near copies through the part that is its own.
+  They meet in blocks (:mod:`wattloom.llm.edit_crowds`). Any other text finds its near copies
+  through the part that is its own.
 - Lengths and a sketch of the substrings refuse most false pairs before a text is fetched.
 """
 
-import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.cells import column
-from wattloom.llm.arrays import GOLDEN, opens_run, scramble
+from wattloom.llm.arrays import opens_run
 from wattloom.llm.components import components
-from wattloom.llm.edit_distance import code_points, within_edits
-from wattloom.llm.edit_embedding import Embedding, decoded, likeness, samples
+from wattloom.llm.edit_crowds import crowd_links, crowds_of
+from wattloom.llm.edit_distance import Comparer
+from wattloom.llm.edit_embedding import Embedding, decoded, samples
+from wattloom.llm.edit_sketch import Tolerance, agreement, sketch_rows, substring_hashes
 from wattloom.llm.frames import digest, text_bytes, with_computed
 from wattloom.operators.joins import lookup
 from wattloom.sources.workspace import staged
 
 _ANCHOR_CHARS = 4
+# Segments walk side by side, and so do the pairs that are verified, so a block should offer many.
+_BLOCK_BYTES = 2**22
 _CROWDED_ABOVE = 16
 _MOSTLY_COMMON = 2 / 3
-_PAIR_BLOCK = 256
-_SKETCH_BYTES = 128
-# The sketched substrings are so short that the allowed edits spoil at most this share of them.
-_SPOILED_SHARE = 0.4
 _DESCRIPTION = "length int, sketch binary, segments int, buckets array<long>"
 
 
@@ -53,7 +53,7 @@ class Banding:
         hash is the least of some stretch of a segment's length.
         """
         size = self.segment_chars
-        hashes = _substring_hashes(text, _ANCHOR_CHARS)
+        hashes = substring_hashes(text, _ANCHOR_CHARS)
         least, covered = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64), 1
         while covered < size:
             step = min(covered, size - covered)
@@ -90,36 +90,46 @@ def near_duplicate_classes(
     Null texts are empty, copies share a class, and repeated rows are repeated. Long texts are read
     whole; verifying a pair costs the square of its edits. An empty table gives an empty result.
     """
-    chars = max(1, min(int(_SPOILED_SHARE / max(max_edit_share, 1e-9)), 32))
+    tolerance = Tolerance(max_edit_share)
 
     def describe(data: pa.Array) -> tuple:
         texts = decoded(data)
-        keys, sketches = banding.buckets(texts), [_sketch(text, chars) for text in texts]
+        keys, sketches = banding.buckets(texts), [*map(tolerance.sketch, texts)]
         return [*map(len, texts)], sketches, [*map(len, keys)], [*map(np.ravel, keys)]
 
     rows = docs.select(column(key).alias("doc_id"), text_bytes(text).alias("data"))
     rows = rows.withColumn("digest", digest("data"))
-    described = with_computed(rows, describe, [F.col("data")], _DESCRIPTION).drop("data")
-    described = staged(described.withColumn("node", F.monotonically_increasing_id()))
+    described = with_computed(rows, describe, [F.col("data")], _DESCRIPTION, _BLOCK_BYTES)
+    described = staged(described.drop("data").withColumn("node", F.monotonically_increasing_id()))
     firsts = described.groupBy("digest", "length", "sketch")
     nodes = staged(firsts.agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id")))
     members = staged(_shared_buckets(described.join(nodes, "node", "semi")))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        return staged(_verified(staged(pairs), nodes, rows, max_edit_share))
-
-    with_firsts = staged(_plausible(members, nodes, max_edit_share, chars))
-    likest = F.max_by("other", F.struct("likeness", "other")).alias("other")
-    links = linked(with_firsts.groupBy("node").agg(likest))
-    rest = _pairs_across_classes(_with_root(_searching(members, with_firsts), components(links)))
-    links = links.union(linked(_plausible(rest, nodes, max_edit_share, chars)))
-
-    classed = staged(_with_root(nodes.drop("sketch"), components(links)))
+    roots = components(_links(members, nodes, rows, tolerance))
+    classed = staged(_with_root(nodes.drop("sketch"), roots))
     names = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     named = lookup(classed, names, ["root"], large=True).select("digest", "class_id")
     return lookup(described.select("digest", "doc_id"), named, ["digest"]).drop("digest")
 
 
+def _links(
+    members: DataFrame, nodes: DataFrame, rows: DataFrame, tolerance: Tolerance
+) -> DataFrame:
+    """Each text's link to the likest first of its buckets, then those between the classes left."""
+    with_firsts = staged(_plausible(members, nodes, tolerance))
+    likest = F.max_by("other", F.struct("likeness", "other")).alias("other")
+    tried = with_firsts.groupBy("node").agg(likest)
+    links = staged(_verified(tried, _texts(_ends(tried), nodes, rows), tolerance))
+
+    searching = staged(_with_root(_searching(members, with_firsts), components(links)))
+    crowds = staged(crowds_of(searching.where(_is_crowded())))
+    pairs = _pairs_across_classes(searching.where(~_is_crowded()))
+    pairs = staged(_plausible(pairs, nodes, tolerance))
+    texts = _texts(_ends(pairs).union(crowds.select("node")), nodes, rows)
+    later = _verified(pairs, texts, tolerance).union(crowd_links(crowds, texts, tolerance))
+    return links.union(later)
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each ``node`` in each ``bucket`` of several, with its ``size`` and first node, ``other``."""
     entries = nodes.selectExpr(
@@ -129,16 +139,19 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return lookup(entries, sizes.where(F.col("size") > 1), ["bucket"])
 
 
+def _is_crowded() -> Column:
+    return F.col("size") > _CROWDED_ABOVE
+
+
 def _searching(members: DataFrame, with_firsts: DataFrame) -> DataFrame:
     """The members of small buckets, and of crowded ones those that share more than a passage."""
-    is_crowded = F.col("size") > _CROWDED_ABOVE
-    crowd = members.where(is_crowded)
+    crowd = members.where(_is_crowded())
     shares = crowd.groupBy("node").agg(
         (F.count_distinct("segment") / F.max("segments")).alias("common")
     )
     dependent = crowd.join(shares.where(F.col("common") > _MOSTLY_COMMON), "node", "semi")
     resembling = crowd.join(with_firsts, ["node", "other"], "semi")
-    others = members.where(~is_crowded | (F.col("node") == F.col("other")))
+    others = members.where(~_is_crowded() | (F.col("node") == F.col("other")))
     searching = others.unionByName(dependent).unionByName(resembling)
     return searching.select("node", "bucket", "size").distinct()
 
@@ -148,82 +161,71 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _pairs_across_classes(members: DataFrame) -> DataFrame:
-    """The pairs of each bucket that are not connected yet, in blocks of bounded size.
+    """The pairs that are not connected yet, of buckets that are too small to be crowded.
 
     A shared passage gives many buckets with the same members, of which one is enough.
     """
-    members = staged(members)
-    signed = members.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("roll"))
-    needed = signed.groupBy("roll").agg(F.min("bucket").alias("bucket"))
-    members = staged(lookup(members, needed, ["bucket"], "semi"))
-
-    classes = members.groupBy("bucket", "root").count().groupBy("bucket")
-    largest = classes.agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    blocks = F.ceil(F.col("size") / _PAIR_BLOCK)
-    outsiders = lookup(members, largest, ["bucket", "root"], "anti").select(
-        "bucket",
-        F.col("node").alias("other"),
-        F.col("root").alias("other_root"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+    listed = F.sort_array(F.collect_list(F.struct("root", "node"))).alias("members")
+    mixed = (F.min("root") < F.max("root")).alias("mixed")
+    buckets = members.groupBy("bucket").agg(listed, mixed).where("mixed").select("members")
+    return (
+        buckets.distinct()
+        .select("members", F.inline("members"))
+        .select("root", "node", F.inline("members").alias("other_root", "other"))
+        .where("root < other_root")
     )
-    blocked = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    return blocked.join(outsiders, ["bucket", "block"]).where("root != other_root")
 
 
 def _with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
     """Add the rows of ``table`` for a pair's two nodes, as ``of_node`` and ``of_other``."""
+    values = [name for name in table.columns if name != "node"]
     for end in ("node", "other"):
-        packed = table.select(F.col("node").alias(end), F.struct("*").alias(f"of_{end}"))
-        pairs = lookup(pairs, packed, [end])
+        found = lookup(pairs, table.withColumnRenamed("node", end), [end])
+        pairs = found.withColumn(f"of_{end}", F.struct(*values)).drop(*values)
     return pairs
 
 
-def _plausible(pairs: DataFrame, nodes: DataFrame, share: float, chars: int) -> DataFrame:
+def _plausible(pairs: DataFrame, nodes: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The distinct pairs (node, other) whose lengths and sketch ``likeness`` allow a link."""
+
+    def compare(left: pa.Array, right: pa.Array) -> tuple:
+        return (agreement(sketch_rows(left), sketch_rows(right)),)
+
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     distinct = staged(pairs.where("node != other").select(*ends).distinct())
     lengths = F.col("of_node.length"), F.col("of_other.length")
-    # An edit spoils at most ``chars`` substrings. The sketches may err by three standard errors.
-    least = (1 - chars * share) / (1 + chars * share) - 1.5 / math.sqrt(_SKETCH_BYTES)
+    fitting = _with_both_ends(distinct, nodes.select("node", "length", "sketch")).where(
+        F.abs(lengths[0] - lengths[1]) <= F.greatest(*lengths) * tolerance.share
+    )
+    sketches = [F.col("of_node.sketch"), F.col("of_other.sketch")]
     return (
-        _with_both_ends(distinct, nodes.select("node", "length", "sketch"))
-        .where(F.abs(lengths[0] - lengths[1]) <= F.greatest(*lengths) * share)
-        .withColumn("likeness", likeness(F.col("of_node.sketch"), F.col("of_other.sketch")))
-        .where(F.col("likeness") >= least)
+        with_computed(fitting, compare, sketches, "likeness double")
+        .where(F.col("likeness") >= tolerance.least_likeness)
         .select("node", "other", "likeness")
     )
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, share: float) -> DataFrame:
-    """The pairs whose texts are near enough. Only their texts are shuffled, each copy once."""
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("node", "other")).alias("node"))
 
-    def verify(*sides: pa.Array) -> tuple:
-        return ([within_edits(*pair, share) for pair in zip(*map(decoded, sides), strict=True)],)
 
-    ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    wanted = nodes.join(ends, "node").select("digest", "node")
-    texts = staged(lookup(rows, wanted, ["digest"]).select("node", "data").distinct())
-    # A fixed count keeps Spark from merging partitions that are small but slow to verify.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = _with_both_ends(pairs.repartition(tasks, "node", "other"), texts)
-    inputs = [F.col("of_node.data"), F.col("of_other.data")]
-    checked = with_computed(dealt, verify, inputs, "near boolean")
-    return checked.where("near").select("node", "other")
+def _texts(wanted: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``wanted`` nodes with their ``data``. Only these texts are shuffled, each copy once."""
+    chosen = nodes.join(wanted, "node", "semi").select("digest", "node", "length", "sketch")
+    found = lookup(rows.select("digest", "data"), chosen, ["digest"])
+    return staged(found.drop("digest").distinct())
 
 
-def _substring_hashes(text: str, chars: int) -> np.ndarray:
-    """A hash of so many characters from every place of a text on, with zeros past its end."""
-    codes = code_points(text + "\0" * chars).astype(np.uint64)
-    hashes = np.zeros(len(text), np.uint64)
-    for ahead in range(chars):
-        hashes = hashes * GOLDEN + codes[ahead : ahead + len(text)]
-    return scramble(hashes)
+def _verified(pairs: DataFrame, texts: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The pairs whose texts are near enough."""
 
+    def verify(left: pa.Array, right: pa.Array) -> tuple:
+        comparer = Comparer(decoded(left) + decoded(right), tolerance.share)
+        return (comparer.near(*np.arange(2 * len(left)).reshape(2, -1)),)
 
-def _sketch(text: str, chars: int) -> bytes:
-    """Least hashes of the substrings, which agree as often as those do. Repeats count again."""
-    hashes, places = np.sort(_substring_hashes(text, chars)), np.arange(len(text), dtype=np.uint64)
-    numbered = scramble(hashes + places - np.maximum.accumulate(places * opens_run(hashes)))
-    least = np.full(_SKETCH_BYTES, np.iinfo(np.uint64).max)
-    np.minimum.at(least, (numbered % _SKETCH_BYTES).astype(np.intp), numbered // _SKETCH_BYTES)
-    return least.astype(np.uint8).tobytes()
+    # A fixed count keeps Spark from merging partitions that are small but slow to verify.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _with_both_ends(pairs.repartition(tasks, "node", "other"), texts.select("node", "data"))
+    inputs = [F.col("of_node.data"), F.col("of_other.data")]
+    checked = with_computed(dealt, verify, inputs, "near boolean", _BLOCK_BYTES)
+    return checked.where("near").select("node", "other")

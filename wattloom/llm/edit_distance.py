@@ -4,9 +4,16 @@ The time grows with the square of the distance rather than of the length, so tha
 with few differences are compared at once. Spark's ``levenshtein`` is quadratic in their length.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
+from wattloom.llm.arrays import Ragged, bounds_of, slices_within
+
 _COMPARED_AT_ONCE = 2**20
+_DIAGONALS_AT_ONCE = 2**16
+# Most matches are accidents that end within so many characters.
+_SHORT_MATCH = 5
 
 
 def code_points(text: str) -> np.ndarray:
@@ -38,6 +45,70 @@ def edit_distance(left: str, right: str, limit: int) -> int:
     return limit + 1
 
 
+class Comparer:
+    """:func:`within_edits` for many pairs of some texts, whose diagonals advance side by side."""
+
+    def __init__(self, texts: Sequence[str], share: float):
+        self._lengths, self._share = np.array([*map(len, texts)], np.int64), share
+        codes = Ragged(code_points("".join(texts)), bounds_of(self._lengths))
+        self._first, self._second = codes.suffixed(-1), codes.suffixed(-2)
+
+    def near(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """Whether each pair of texts, given by their numbers, is within the share of edits."""
+        goals = self._lengths[rights] - self._lengths[lefts]
+        shorter, longer = np.where(goals < 0, (rights, lefts), (lefts, rights))
+        limits = (self._lengths[longer] * self._share).astype(np.int64)
+        # Pairs with like limits and differences in length need the same diagonals.
+        order = np.lexsort((abs(goals), limits))
+        order = order[abs(goals[order]) <= limits[order]]
+        near = np.zeros(len(goals), bool)
+        for some in slices_within(limits[order] + 1, _DIAGONALS_AT_ONCE):
+            pairs = order[some]
+            near[pairs] = self._arrive(shorter[pairs], longer[pairs], limits[pairs])
+        return near
+
+    def _arrive(self, lefts: np.ndarray, rights: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """``reach`` has a row per diagonal from ``low`` on, and a column per undecided pair."""
+        starts, lengths = self._first.bounds, self._lengths
+        shifts, goals = starts[rights] - starts[lefts], lengths[rights] - lengths[lefts]
+        stops = starts[lefts] + lengths[lefts]
+        undecided = np.stack((np.arange(len(lefts)), stops, shifts, goals, limits))
+        near, reach, low = np.zeros(len(lefts), bool), starts[None, lefts], 0
+        for edits in range(limits.max() + 1):
+            pairs, stops, shifts, goals, limits = undecided
+            diagonals = shifts + np.arange(low, low + len(reach))[:, None]
+            reach = np.minimum(np.minimum(reach, stops), (stops + shifts + goals) - diagonals)
+            self._slide(reach, diagonals)
+            on_goal = reach[(goals - low).clip(0, len(reach) - 1), np.arange(len(pairs))]
+            near[pairs] = (goals <= edits) & (on_goal == stops)
+            going = ~near[pairs] & (limits > edits)
+            if not going.any():
+                break
+            if not going.all():
+                undecided, reach = undecided.compress(going, 1), reach.compress(going, 1)
+
+            # Diagonals from which no pair can get to its goal with the edits left are given up.
+            spare = limits - edits - 1
+            lowest = max(low - 1, (goals - spare)[going].min())
+            highest = min(low + len(reach), (goals + spare)[going].max())
+            margin = np.full((2, reach.shape[1]), -2)
+            padded = np.concatenate((margin, reach, margin))[lowest - low + 1 : highest - low + 4]
+            reach, low = np.maximum(padded[:-2], np.maximum(padded[1:-1], padded[2:]) + 1), lowest
+        return near
+
+    def _slide(self, reach: np.ndarray, diagonals: np.ndarray) -> None:
+        """Like :func:`_follow_matches`, but one character at a time while many diagonals go on."""
+        first, second = self._first.values, self._second.values
+        cells, places, others = np.arange(reach.size), reach.ravel(), (reach + diagonals).ravel()
+        for _ in range(_SHORT_MATCH):
+            equal = first.take(places, mode="clip") == second.take(others, mode="clip")
+            going = np.flatnonzero(equal)
+            cells, places, others = cells[going], places[going] + 1, others[going] + 1
+            reach.put(cells, places)
+        _follow_matches(first, second, places, others - places)
+        reach.put(cells, places)
+
+
 def _follow_matches(
     first: np.ndarray, second: np.ndarray, reach: np.ndarray, diagonals: np.ndarray
 ) -> None:
