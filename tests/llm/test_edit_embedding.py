@@ -183,6 +183,13 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert column_of(near_duplicate_classes(documents(spark, texts)), "class_id") == expected
 
 
+def test_variants_of_one_template_get_the_classes_of_all_pairs(spark, variants):
+    texts, links = variants
+    expected = corpus.lowest_linked(len(texts), links)
+    assert 10 < len(set(expected)) < len(texts) / 2
+    assert column_of(near_duplicate_classes(documents(spark, texts)), "class_id") == expected
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("block_chars", [2**14, 2**20])
 def test_blocks_of_any_size_connect_a_crowd_as_all_pairs_do(spark, variants, block_chars):

@@ -118,13 +118,13 @@ def _links(
     """Each text's link to the likest first of its buckets, then those between the classes left."""
     with_firsts = staged(_plausible(members, nodes, tolerance))
     likest = F.max_by("other", F.struct("likeness", "other")).alias("other")
-    tried = with_firsts.groupBy("node").agg(likest)
+    tried = with_firsts.where("fits").groupBy("node").agg(likest)
     links = staged(_verified(tried, _texts(_ends(tried), nodes, rows), tolerance))
 
     searching = staged(_with_root(_searching(members, with_firsts), components(links)))
     crowds = staged(crowds_of(searching.where(_is_crowded())))
     pairs = _pairs_across_classes(searching.where(~_is_crowded()))
-    pairs = staged(_plausible(pairs, nodes, tolerance))
+    pairs = staged(_plausible(pairs, nodes, tolerance).where("fits"))
     texts = _texts(_ends(pairs).union(crowds.select("node")), nodes, rows)
     later = _verified(pairs, texts, tolerance).union(crowd_links(crowds, texts, tolerance))
     return links.union(later)
@@ -186,22 +186,24 @@ def _with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The distinct pairs (node, other) whose lengths and sketch ``likeness`` allow a link."""
+    """The distinct pairs (node, other) whose sketch ``likeness`` allows a link.
+
+    A pair ``fits`` if its lengths do too. One that does not still shows that the texts resemble.
+    """
 
     def compare(left: pa.Array, right: pa.Array) -> tuple:
         return (agreement(sketch_rows(left), sketch_rows(right)),)
 
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     distinct = staged(pairs.where("node != other").select(*ends).distinct())
+    both = _with_both_ends(distinct, nodes.select("node", "length", "sketch"))
     lengths = F.col("of_node.length"), F.col("of_other.length")
-    fitting = _with_both_ends(distinct, nodes.select("node", "length", "sketch")).where(
-        F.abs(lengths[0] - lengths[1]) <= F.greatest(*lengths) * tolerance.share
-    )
+    fits = F.abs(lengths[0] - lengths[1]) <= F.greatest(*lengths) * tolerance.share
     sketches = [F.col("of_node.sketch"), F.col("of_other.sketch")]
     return (
-        with_computed(fitting, compare, sketches, "likeness double")
+        with_computed(both, compare, sketches, "likeness double")
         .where(F.col("likeness") >= tolerance.least_likeness)
-        .select("node", "other", "likeness")
+        .select("node", "other", "likeness", fits.alias("fits"))
     )
 
 
