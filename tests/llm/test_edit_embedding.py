@@ -205,6 +205,19 @@ def test_blocks_of_any_size_connect_a_crowd_as_all_pairs_do(spark, variants, blo
     assert connected == expected
 
 
+def test_hot_and_other_buckets_get_their_exact_size_and_first(spark):
+    count = 30_000
+    keys = "array(-1, id div 3, 100000 + id) AS buckets"
+    nodes = spark.range(count).selectExpr("id AS node", "3 AS segments", keys)
+    members = edit_classes._shared_buckets(nodes)
+    found = members.select("node", "bucket", "segment", "other", "size").collect()
+    expected = [(node, -1, 0, 0, count) for node in range(count)]
+    expected += [(node, node // 3, 1, node - node % 3, 3) for node in range(count)]
+    assert sorted(found) == sorted(expected)
+    tasks = members.select("bucket", F.spark_partition_id().alias("task")).where("bucket = -1")
+    assert tasks.distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_a_shared_header_proposes_few_pairs_per_text(spark, monkeypatch):
     texts = [f"{prose(1_000, 50)} {prose(seed, 120)}"[:900] for seed in range(600)]
     texts.append(edited(texts[77], 25))

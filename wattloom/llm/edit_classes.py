@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.cells import column
@@ -37,6 +37,8 @@ _ANCHOR_CHARS = 4
 _BLOCK_BYTES = 2**22
 _CROWDED_ABOVE = 16
 _MOSTLY_COMMON = 2 / 3
+# One node in so many is a scout. A bucket of 50,000 is all but sure to hold enough to count as hot.
+_NODES_PER_SCOUT, _HOT_SCOUTS = 1_024, 8
 _DESCRIPTION = "length int, sketch binary, segments int, buckets array<long>"
 
 
@@ -101,8 +103,9 @@ def near_duplicate_classes(
     rows = rows.withColumn("digest", digest("data"))
     described = with_computed(rows, describe, [F.col("data")], _DESCRIPTION, _BLOCK_BYTES)
     described = staged(described.drop("data").withColumn("node", F.monotonically_increasing_id()))
-    firsts = described.groupBy("digest", "length", "sketch")
-    nodes = staged(firsts.agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id")))
+    firsts = F.min("node").alias("node"), F.min("doc_id").alias("doc_id")
+    copies = described.groupBy("digest", "length", "sketch")
+    nodes = staged(copies.agg(*firsts, (F.count("*") > 1).alias("copied")))
     members = staged(_shared_buckets(described.join(nodes, "node", "semi")))
 
     roots = components(_links(members, nodes, rows, tolerance))
@@ -121,66 +124,78 @@ def _links(
     tried = with_firsts.where("fits").groupBy("node").agg(likest)
     links = staged(_verified(tried, _texts(_ends(tried), nodes, rows), tolerance))
 
-    searching = staged(_with_root(_searching(members, with_firsts), components(links)))
-    crowds = staged(crowds_of(searching.where(_is_crowded())))
-    pairs = _pairs_across_classes(searching.where(~_is_crowded()))
-    pairs = staged(_plausible(pairs, nodes, tolerance).where("fits"))
+    roots = components(links)
+    searching = _searching(members.where(_is_crowded()), with_firsts)
+    crowds = staged(crowds_of(staged(_with_root(searching, roots))))
+    pairs = _pairs_across_classes(members.where(~_is_crowded()), roots)
+    untried = pairs.join(tried, ["node", "other"], "anti")
+    pairs = staged(_plausible(untried, nodes, tolerance).where("fits"))
     texts = _texts(_ends(pairs).union(crowds.select("node")), nodes, rows)
     later = _verified(pairs, texts, tolerance).union(crowd_links(crowds, texts, tolerance))
     return links.union(later)
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``bucket`` of several, with its ``size`` and first node, ``other``."""
-    entries = nodes.selectExpr(
-        "node", "segments", "size(buckets) div segments AS width", "posexplode(buckets)"
-    ).selectExpr("node", "segments", "pos div width AS segment", "col AS bucket")
-    sizes = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    return lookup(entries, sizes.where(F.col("size") > 1), ["bucket"])
+    """Each ``node`` in each ``bucket`` of several, with its ``size`` and first node, ``other``.
+
+    Most entries are shuffled once, into a window. Those of hot buckets stay where they are and get
+    their figures from an aggregate. A sample decides only which way a bucket takes.
+    """
+
+    def entries(some: DataFrame) -> DataFrame:
+        return some.selectExpr(
+            "node", "segments", "size(buckets) div segments AS width", "posexplode(buckets)"
+        ).selectExpr("node", "segments", "pos div width AS segment", "col AS bucket")
+
+    scouts = entries(nodes.where(F.pmod(F.xxhash64("node"), F.lit(_NODES_PER_SCOUT)) == 0))
+    hot = scouts.groupBy("bucket").count().where(F.col("count") >= _HOT_SCOUTS)
+    marked = lookup(entries(nodes), hot, ["bucket"], "left")
+    in_hot, rest = (marked.where(side("count")).drop("count") for side in (F.isnotnull, F.isnull))
+
+    figures = {"other": F.min("node"), "size": F.count("*")}
+    sizes = in_hot.groupBy("bucket").agg(*(value.alias(name) for name, value in figures.items()))
+    bucket = Window.partitionBy("bucket")
+    rest = rest.withColumns({name: value.over(bucket) for name, value in figures.items()})
+    return rest.where("size > 1").unionByName(lookup(in_hot, sizes, ["bucket"]))
 
 
 def _is_crowded() -> Column:
     return F.col("size") > _CROWDED_ABOVE
 
 
-def _searching(members: DataFrame, with_firsts: DataFrame) -> DataFrame:
-    """The members of small buckets, and of crowded ones those that share more than a passage."""
-    crowd = members.where(_is_crowded())
-    shares = crowd.groupBy("node").agg(
+def _searching(crowded: DataFrame, with_firsts: DataFrame) -> DataFrame:
+    """Of each crowded bucket its first, and the members that share more than a passage."""
+    shares = crowded.groupBy("node").agg(
         (F.count_distinct("segment") / F.max("segments")).alias("common")
     )
-    dependent = crowd.join(shares.where(F.col("common") > _MOSTLY_COMMON), "node", "semi")
-    resembling = crowd.join(with_firsts, ["node", "other"], "semi")
-    others = members.where(~_is_crowded() | (F.col("node") == F.col("other")))
-    searching = others.unionByName(dependent).unionByName(resembling)
-    return searching.select("node", "bucket", "size").distinct()
+    dependent = crowded.join(shares.where(F.col("common") > _MOSTLY_COMMON), "node", "semi")
+    resembling = crowded.join(with_firsts, ["node", "other"], "semi")
+    searching = crowded.where("node = other").unionByName(dependent).unionByName(resembling)
+    return searching.select("node", "bucket").distinct()
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _pairs_across_classes(members: DataFrame) -> DataFrame:
+def _pairs_across_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The pairs that are not connected yet, of buckets that are too small to be crowded.
 
     A shared passage gives many buckets with the same members, of which one is enough.
     """
-    listed = F.sort_array(F.collect_list(F.struct("root", "node"))).alias("members")
-    mixed = (F.min("root") < F.max("root")).alias("mixed")
-    buckets = members.groupBy("bucket").agg(listed, mixed).where("mixed").select("members")
-    return (
-        buckets.distinct()
-        .select("members", F.inline("members"))
-        .select("root", "node", F.inline("members").alias("other_root", "other"))
-        .where("root < other_root")
+    buckets = members.groupBy("bucket").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
+    listed = buckets.select("nodes").distinct().withColumn("node", F.explode("nodes"))
+    pairs = _with_root(listed, roots).selectExpr(
+        "node AS other", "root AS other_root", "explode(nodes) AS node"
     )
+    return _with_root(pairs.where("node > other").distinct(), roots).where("root != other_root")
 
 
-def _with_both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
+def _with_both_ends(pairs: DataFrame, table: DataFrame, large: bool = False) -> DataFrame:
     """Add the rows of ``table`` for a pair's two nodes, as ``of_node`` and ``of_other``."""
     values = [name for name in table.columns if name != "node"]
     for end in ("node", "other"):
-        found = lookup(pairs, table.withColumnRenamed("node", end), [end])
+        found = lookup(pairs, table.withColumnRenamed("node", end), [end], "left", large=large)
         pairs = found.withColumn(f"of_{end}", F.struct(*values)).drop(*values)
     return pairs
 
@@ -212,10 +227,10 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 
 def _texts(wanted: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``wanted`` nodes with their ``data``. Only these texts are shuffled, each copy once."""
-    chosen = nodes.join(wanted, "node", "semi").select("digest", "node", "length", "sketch")
-    found = lookup(rows.select("digest", "data"), chosen, ["digest"])
-    return staged(found.drop("digest").distinct())
+    """The ``wanted`` nodes with their ``data``. Only copied texts are shuffled, to keep one."""
+    chosen = nodes.join(wanted, "node", "semi").drop("doc_id")
+    found = staged(lookup(rows.drop("doc_id"), chosen, ["digest"]).drop("digest"))
+    return found.where("NOT copied").union(staged(found.where("copied").distinct())).drop("copied")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -225,9 +240,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, tolerance: Tolerance) -> DataF
         comparer = Comparer(decoded(left) + decoded(right), tolerance.share)
         return (comparer.near(*np.arange(2 * len(left)).reshape(2, -1)),)
 
-    # A fixed count keeps Spark from merging partitions that are small but slow to verify.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = _with_both_ends(pairs.repartition(tasks, "node", "other"), texts.select("node", "data"))
+    dealt = _with_both_ends(pairs, texts.select("node", "data"), large=True)
     inputs = [F.col("of_node.data"), F.col("of_other.data")]
     checked = with_computed(dealt, verify, inputs, "near boolean", _BLOCK_BYTES)
     return checked.where("near").select("node", "other")
