@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.models.base import SEED
+from wattloom.models.binning import TreeRows, tree_rows
 from wattloom.models.examples import DAY_AHEAD, PREDICTION, TARGET, Task
 from wattloom.sources.files import read_json, write_json
 
@@ -32,10 +33,10 @@ def _starting_guess(task: Task) -> Column:
     return F.when(forecast > 0, forecast).otherwise(F.col(task.earlier_load))
 
 
-def _inputs(task: Task) -> Column:
+def _inputs(task: Task) -> list[Column]:
     """The features, and a difference that splits on single features could not find."""
     difference = F.col(task.earlier_load) - _starting_guess(task)
-    return array_to_vector(F.array(*task.features, difference))
+    return [*map(F.col, task.features), difference]
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ class TreeModel:
         if self.ensemble is None:
             return examples.withColumn(PREDICTION, F.lit(None).cast("double"))
         task = self.learner.task
-        rows, departure = examples.withColumn("features", _inputs(task)), F.lit(0.0)
+        features = array_to_vector(F.array(*_inputs(task)))
+        rows, departure = examples.withColumn("features", features), F.lit(0.0)
         for number, (part, weight) in enumerate(self._weighted_parts()):
             rows = part.transform(rows).withColumnRenamed("prediction", f"_part_{number}")
             departure += F.col(f"_part_{number}") * weight
@@ -93,7 +95,7 @@ class TreeLearner(ABC):
     is_random = True
 
     @abstractmethod
-    def _estimator(self, **shared: int) -> Estimator:
+    def _estimator(self, **shared: object) -> Estimator:
         """The MLlib estimator with the ``shared`` parameters and its own."""
 
     @abstractmethod
@@ -117,16 +119,21 @@ class TreeLearner(ABC):
 
     def fit(self, training: DataFrame) -> TreeModel:
         """Learn from examples."""
-        if training.isEmpty():
+        return self.fit_prepared(self.prepare(training, training.count()))
+
+    def prepare(self, training: DataFrame, count: int) -> TreeRows:
+        """The ``count`` examples in a form that all ensembles of this task and seed can learn from."""
+        departure = F.col(TARGET) - _starting_guess(self.task)
+        return tree_rows(training, count, _inputs(self.task), departure, self.seed)
+
+    def fit_prepared(self, prepared: TreeRows) -> TreeModel:
+        """Learn from the result of :meth:`prepare`."""
+        if not prepared.example_count:
             return TreeModel(self, None)
-        rows = training.select(
-            _inputs(self.task).alias("features"),
-            (F.col(TARGET) - _starting_guess(self.task)).alias("label"),
-        )
         estimator = self._estimator(
-            maxDepth=self.depth, minInstancesPerNode=self.min_leaf_rows, seed=self.seed
+            maxDepth=self.depth, seed=self.seed, **prepared.parameters(self.min_leaf_rows)
         )
-        return TreeModel(self, estimator.fit(rows))
+        return TreeModel(self, estimator.fit(prepared.rows))
 
     def reuse(self, larger: TreeModel) -> TreeModel:
         """Take the first trees of a model that has more, and otherwise the same settings."""
@@ -146,7 +153,7 @@ class Forest(TreeLearner):
     model_type = "Random forest of regression trees on the departure from the forecast"
     _saved_as = RandomForestRegressionModel
 
-    def _estimator(self, **shared: int) -> Estimator:
+    def _estimator(self, **shared: object) -> Estimator:
         return RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy="sqrt", **shared)
 
     def tree_weights(self) -> list[float]:
@@ -165,7 +172,7 @@ class Boosting(TreeLearner):
     model_type = "Gradient-boosted regression trees on the departure from the forecast"
     _saved_as = GBTRegressionModel
 
-    def _estimator(self, **shared: int) -> Estimator:
+    def _estimator(self, **shared: object) -> Estimator:
         return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate, **shared)
 
     def tree_weights(self) -> list[float]:
