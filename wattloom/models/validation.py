@@ -3,17 +3,19 @@
 import hashlib
 import json
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cache
+from collections.abc import Callable, Hashable, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cache, partial
 from itertools import chain, product
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.scores import SCORES
-from wattloom.models.base import Learner, concurrently, evaluate
+from wattloom.models.base import Learner, Model, Result, concurrently, evaluate
 from wattloom.models.examples import VALIDATION_YEARS
+from wattloom.models.linear import Ridge, YearlyMoments
 from wattloom.models.trees import TreeLearner
 from wattloom.sources import files
 from wattloom.sources.tables import small_table, typed
@@ -26,13 +28,33 @@ _TRIAL_SCHEMA = (
 
 @dataclass(frozen=True)
 class Fold:
-    """The examples of one year and of all earlier ones, with a checksum over both."""
+    """The examples of one year and of all earlier ones, with a checksum over both.
+
+    What several trials need of the examples is computed once, when the first one asks for it.
+    """
 
     year: int
     training: DataFrame
     validation: DataFrame
     train_count: int
     checksum: str
+    _shared: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def fit(self, learner: Learner) -> Model:
+        """Learn from the earlier years."""
+        if isinstance(learner, TreeLearner):
+            prepare = partial(learner.prepare, self.training, self.train_count)
+            return learner.fit_prepared(self._once((learner.task, learner.seed), prepare))
+        if isinstance(learner, Ridge):
+            features = tuple(learner.features)
+            moments = self._once(features, lambda: YearlyMoments(self.training, features))
+            return moments.fit(penalty=learner.penalty)
+        return learner.fit(self.training)
+
+    def _once(self, key: Hashable, compute: Callable[[], Result]) -> Result:
+        lock, cached = self._shared.setdefault(key, (Lock(), cache(compute)))
+        with lock:
+            return cached()
 
 
 def run_trials(
@@ -52,7 +74,7 @@ def run_trials(
     def run(job: tuple[list[Learner], Fold]) -> list[dict]:
         family, fold = job
         largest = family[-1]
-        fit_largest = cache(lambda: largest.fit(fold.training))
+        fit_largest = cache(lambda: fold.fit(largest))
         records = []
         for learner in family:
             settings = json.dumps(learner.hyperparameters())
