@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from wattloom.models import linear, trees
+from wattloom.models import linear, trees, validation
 from wattloom.models.linear import LeastSquares, Ridge
 from wattloom.models.trees import Boosting, Forest
 from wattloom.models.validation import run_trials
@@ -39,3 +39,10 @@ def test_a_fold_is_summed_up_once_for_all_settings(examples, tmp_path, monkeypat
     trials = run_trials(examples, [*ensembles, Ridge(), Ridge(penalty=1)], str(tmp_path)).collect()
     assert (prepared.call_count, moments.call_count) == (1, 1)
     assert trials[2].rmse < 1e-6 < trials[3].rmse
+
+
+def test_a_fold_sets_its_own_year_aside_once_and_only_if_needed(examples, tmp_path, monkeypatch):
+    set_aside = watch(monkeypatch, validation, "checkpointed")
+    for _ in range(2):
+        trials = run_trials(examples, [LeastSquares(), Ridge()], str(tmp_path)).collect()
+        assert ([trial.test_count for trial in trials], set_aside.call_count) == ([24, 24], 1)

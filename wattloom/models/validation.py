@@ -19,6 +19,7 @@ from wattloom.models.linear import Ridge, YearlyMoments
 from wattloom.models.trees import TreeLearner
 from wattloom.sources import files
 from wattloom.sources.tables import small_table, typed
+from wattloom.sources.workspace import checkpointed
 
 _TRIAL_SCHEMA = (
     "model_name string, hyperparameters string, validation_year int, train_count bigint, "
@@ -51,6 +52,11 @@ class Fold:
             return moments.fit(penalty=learner.penalty)
         return learner.fit(self.training)
 
+    def score(self, model: Model) -> dict:
+        """A model's scores on the fold's own year."""
+        validation = self._once("validation", lambda: checkpointed(self.validation))
+        return evaluate(model.predict(validation))
+
     def _once(self, key: Hashable, compute: Callable[[], Result]) -> Result:
         lock, cached = self._shared.setdefault(key, (Lock(), cache(compute)))
         with lock:
@@ -88,7 +94,7 @@ def run_trials(
                     "validation_year": fold.year,
                     "train_count": fold.train_count,
                 }
-                files.write_json(spark, path, trial | evaluate(model.predict(fold.validation)))
+                files.write_json(spark, path, trial | fold.score(model))
             records.append(files.read_json(spark, path))
         return records
 
