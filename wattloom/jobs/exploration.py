@@ -19,6 +19,8 @@ from wattloom.sources.tables import save_table
 from wattloom.sources.workspace import checkpointed
 
 PREVIEW_ROWS = 10
+# For each kept row of a preview, so many rows are split into cells before all of them are.
+_LIKELY_WITHIN = 1_000
 _BRIEF_CELLS = ("obs_date", "obs_time", "load_text")
 
 log = logging.getLogger(__name__)
@@ -49,9 +51,15 @@ def save_previews(exports: Exports, output_dir: str, size: int = PREVIEW_ROWS) -
 def _first_rows(exports: Exports, size: int, further_headers: Sequence[str] = ()) -> DataFrame:
     stages = F.array(F.when(F.col("row_index") < size, "loaded"), F.when(F.col("is_kept"), "kept"))
     shown = (HEADERS["obs_date"], HEADERS["obs_time"], exports.form.required, *further_headers)
-    with exports.rows(shown, numbered=True) as rows:
+
+    def first_of(rows: DataFrame) -> DataFrame:
         staged_rows = rows.withColumn("stage", F.explode(stages)).where(F.isnotnull("stage"))
-        heads = checkpointed(staged_rows.orderBy(F.desc("stage"), "row_index").limit(2 * size))
+        return checkpointed(staged_rows.orderBy(F.desc("stage"), "row_index").limit(2 * size))
+
+    with exports.rows(shown, numbered=True) as rows:
+        heads = first_of(rows.where(F.col("row_index") < size * _LIKELY_WITHIN))
+        if heads.count() < 2 * size:
+            heads = first_of(rows)
     position = F.row_number().over(Window.partitionBy("stage").orderBy("row_index"))
     return heads.withColumn("row_position", position).where(F.col("row_position") <= size)
 
