@@ -82,18 +82,19 @@ def import_series(
     rejected = rows.where(F.isnotnull("reason")).drop("load_mw", "slot_no")
     save_table(rejected, f"{output_dir}/quarantine")
 
-    def last(*names: str) -> list:
-        return [F.max_by(name, "row_index").alias(name) for name in (*names, *extras)]
-
+    # Winners and lags need only a few numbers. The other cells join them last, in one shuffle.
+    usable = rows.where(F.isnull("reason"))
+    last = F.max("row_index").alias("row_index"), F.max_by("load_mw", "row_index").alias("load_mw")
     winners = (
-        rows.where(F.isnull("reason"))
-        .groupBy("site_id", "slot_no", "file_name")
-        .agg(*last("row_index", "load_mw", *others))
+        usable.groupBy("site_id", "slot_no", "file_name")
+        .agg(*last)
         .groupBy("site_id", "slot_no")
-        .agg(*last("file_name", "load_mw", *others), F.count("*").alias("file_count"))
+        .agg(*last, F.count("*").alias("file_count"))
     )
     lagged = with_slot_time(with_lags(winners, {"lag_1d_mw": SLOTS_PER_DAY}))
-    named = lookup(lagged, sites.select("site_id", "site_name"), ["site_id"], "left")
+    contents = usable.select("row_index", "file_name", *others, *extras)
+    filled = lookup(lagged, contents, ["row_index"], skewed=False, large=True)
+    named = lookup(filled, sites.select("site_id", "site_name"), ["site_id"], "left")
     values = ("load_mw", *others, "lag_1d_mw", *extras)
     series = named.select("site_id", "slot", "site_name", "file_name", "file_count", *values)
     return save_table(series, f"{output_dir}/series")
