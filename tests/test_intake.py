@@ -74,3 +74,26 @@ def test_unchanged_readings_are_not_merged_again(spark, tmp_path, monkeypatch):
     write_rows(tmp_path / "reading_updates.parquet", "reading_updates", [update(1, NOON, 2.0)])
     (merged,) = merge_revisions(spark, data_dir, f"{tmp_path}/out").collect()
     assert (merged.load_mw, merged.outcome) == (2, "replaced")
+
+
+def test_the_keys_of_readings_are_saved_without_being_held(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows, path):
+        rows.explain()
+        return save_table(rows, path)
+
+    monkeypatch.setattr("wattloom.sources.intake.save_table", explained)
+    data_dir = write_tables(tmp_path, grid_readings=[reading(NOON, 1.0)])
+    Intake(spark, f"{tmp_path}/job", "grid_readings").take(data_dir, str(tmp_path), save_table)
+    plan = capsys.readouterr().out
+    assert "reading_id" in plan
+    assert not any(step in plan for step in ("Aggregate", "Sort", "Exchange"))
+
+
+def test_a_key_that_came_twice_is_known_afterwards(spark, tmp_path):
+    intake = Intake(spark, f"{tmp_path}/job", "reading_updates")
+    for ids, expected in (((1, 1, 3), [1, 1, 3]), ((1, 2, 2), [2, 2])):
+        path = tmp_path / "reading_updates.parquet" / f"{ids[-1]}.parquet"
+        write_rows(path, "reading_updates", [update(number, NOON, 1.0) for number in ids])
+        intake.take(str(tmp_path), f"{tmp_path}/taken", save_table)
+        taken = spark.read.parquet(intake.latest()).collect()
+        assert sorted(row.update_id for row in taken) == expected

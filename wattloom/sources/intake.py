@@ -20,6 +20,8 @@ _IDENTITY = {
     "grid_readings": "reading_id bigint, site_id bigint, obs_date string, obs_time string",
     "reading_updates": "update_id bigint",
 }
+# The tables in which one key stands for many rows.
+_FEW_KEYS = {"export_lines"}
 
 
 class Intake:
@@ -67,11 +69,19 @@ class Intake:
         write(rows, written)
 
         keys_path = files.new_path(f"{self._ledger.path}/keys", "rows")
-        identities = rows.select(*self._keys).distinct().sortWithinPartitions(self._keys[0])
-        ends = map(F.lit, self._range(save_table(identities, keys_path)))
+        ends = map(F.lit, self._range(save_table(self._identities(rows), keys_path)))
         entry = {"keys_path": F.lit(keys_path), "key_range": F.struct(*ends).cast(self._range_type)}
         self._ledger.commit(unseen.select("stamp").withColumns(entry), written=written)
 
+    def _identities(self, rows: DataFrame) -> DataFrame:
+        """The keys to remember. A key that is saved twice does no harm.
+
+        Where keys are about as many as rows, they stream from the scan to their files. Grouping
+        or sorting them would make each task hold its share of the whole table.
+        """
+        keys = rows.select(*self._keys)
+        return keys.distinct() if self.name in _FEW_KEYS else keys
+
     def _range(self, rows: DataFrame) -> tuple:
         return rows.agg(F.min(self._keys[0]), F.max(self._keys[0])).first()
 
@@ -85,6 +95,6 @@ class Intake:
         reader = self.spark.read.schema(_IDENTITY[self.name])
         known = reader.parquet(*(row.keys_path for row in nearby))
         known = known.where(F.col(leading).between(low, high))
-        again = lookup(known, arrived.select(leading).distinct(), [leading], "semi", skewed=False)
+        again = lookup(known, arrived.select(leading).distinct(), [leading], "semi").distinct()
         same_row = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self._keys]
         return staged(arrived.alias("new").join(staged(again).alias("old"), same_row, "anti"))
